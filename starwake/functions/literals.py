@@ -1,0 +1,11 @@
+"""Python values spelled as Spark SQL literals."""
+
+from collections.abc import Iterable
+
+
+def quoted(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"
+
+
+def quoted_list(texts: Iterable[str]) -> str:
+    return ", ".join(map(quoted, texts))

@@ -1,0 +1,97 @@
+"""Tables that a stream keeps current, and the jobs that own them."""
+
+from abc import ABC, abstractmethod
+from collections.abc import Callable
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
+
+from starwake.model.table import Table
+from starwake.operators.joins import having_key
+from starwake.operators.versions import latest_per_key
+from starwake.sources.scratch import Materializer, scratch_tables
+from starwake.sources.store import Snapshot, Store, Transaction
+from starwake.streaming.batches import for_each_batch
+
+
+@dataclass(frozen=True)
+class LiveTable:
+    """A stored table with one row per key, where ``combine`` reduces several rows of a key to one.
+
+    Rewriting the table for every batch would cost its whole size each time. Instead, batch n is combined with
+    as many of the newest parts as 2 divides n. After n batches a reader combines at most log2(n) + 1 parts,
+    and no row has been written more often than that.
+    """
+
+    table: Table
+    combine: Callable[[DataFrame], DataFrame]
+
+    @classmethod
+    def of_latest(cls, table: Table, *order: str) -> "LiveTable":
+        return cls(table, lambda rows: latest_per_key(rows, table.key, order))
+
+    def read(self, snapshot: Snapshot) -> DataFrame:
+        stored = snapshot.read(self.table)
+        return self.combine(stored) if len(snapshot.parts_of(self.table)) > 1 else stored
+
+    def stored_for(self, snapshot: Snapshot, keys: DataFrame) -> DataFrame:
+        """The stored rows, not yet combined, that match ``keys``, whose last column is an integer.
+
+        Parts are sorted by key, so the range of that column lets Parquet skip most of a large table.
+        """
+        stored, column = snapshot.read(self.table), keys.columns[-1]
+        if not snapshot.parts_of(self.table):
+            return stored
+        low, high = keys.selectExpr(f"min({column})", f"max({column})").first()
+        in_range = "false" if low is None else f"{column} >= {low} AND {column} <= {high}"
+        return having_key(stored.where(in_range), keys.distinct())
+
+    def merge(self, transaction: Transaction, rows: DataFrame) -> None:
+        """Add ``rows``, which have each key once."""
+        stored, mark = transaction.base, f"batches:{self.table.name}"
+        number = stored.marks.get(mark, 0) + 1
+        parts = stored.parts_of(self.table)
+        absorbed = parts[len(parts) - (number & -number).bit_length() + 1 :]
+        rows = rows.selectExpr(*self.table.columns)
+        if absorbed:
+            rows = self.combine(rows.union(stored.store.read_parts(self.table, absorbed)))
+        transaction.retire(self.table, absorbed)
+        transaction.append(self.table, rows.sortWithinPartitions(*self.table.key))
+        transaction.set_mark(mark, number)
+
+
+class LiveView(ABC):
+    """A result that is kept current in a store, one batch at a time.
+
+    A batch's state and output are committed together, and the state itself tells which input is new. A
+    batch that is read again after a stop, or a whole stream that is replayed, therefore changes nothing.
+    """
+
+    def __init__(self, store: Store):
+        self.store = store
+
+    @abstractmethod
+    def prepare(self, rows: DataFrame) -> DataFrame:
+        """The row-by-row part of the work. It runs on the stream itself, so the source reads only what is needed."""
+
+    @abstractmethod
+    def update(self, batch: DataFrame, transaction: Transaction, keep: Materializer) -> None:
+        """Write what a prepared batch changes."""
+
+    @abstractmethod
+    def result(self) -> DataFrame:
+        """The result as of the last committed batch."""
+
+    def apply(self, rows: DataFrame) -> None:
+        """Take in a batch of input rows outside a stream, to backfill for example."""
+        self._commit(self.prepare(rows))
+
+    def start(self, stream: DataFrame, progress_path: str, interval: str | None = None) -> StreamingQuery:
+        return for_each_batch(self.prepare(stream), self._commit, progress_path, interval)
+
+    def _commit(self, batch: DataFrame) -> None:
+        transaction = self.store.begin()
+        with scratch_tables(self.store.spark) as keep:
+            self.update(batch, transaction, keep)
+        transaction.commit()
