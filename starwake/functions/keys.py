@@ -46,9 +46,10 @@ def case_folded(text: str) -> str:
     """SQL for the full Unicode case folding of ``text``, under which ``ß`` equals ``SS``.
 
     A detour through upper case expands ligatures and sharp s. The dotless ``ı`` is kept out of that
-    detour, which would turn it into ``i``.
+    detour, which would turn it into ``i``. The capital sharp s is replaced between the two conversions,
+    which also keeps the optimizer from collapsing them into one.
     """
-    lowered = f"array_join(transform(split({text}, 'ı'), part -> lower(upper(lower(part)))), 'ı')"
+    lowered = f"array_join(transform(split({text}, 'ı'), part -> lower(replace(upper(part), 'ẞ', 'SS'))), 'ı')"
     return f"translate({lowered}, '{_LOWER_FORMS}', '{_FOLDED_FORMS}')"
 
 

@@ -1,7 +1,8 @@
 """The queries stated a second time as plain DuckDB SQL, which the tests hold the Spark plans against.
 
-``sql/<query>.sql`` defines one query. Its first line may name files of ``sql/shared`` as ``-- with: a, b``;
-each becomes a common table expression of that name, and may name others in turn.
+``sql/<query>.sql`` defines one query, and ``sql/partial/<query>.sql`` the exact columns of a query that also has
+free ones, such as an estimate. A first line ``-- with: a, b`` names files of ``sql/shared``; each becomes a
+common table expression of that name, and may name others in turn. The statements expect the time zone UTC.
 """
 
 from pathlib import Path
@@ -22,15 +23,16 @@ def _gather(file: Path, shared: dict[str, str]) -> str:
     return body
 
 
-def sql_definition(name: str) -> str:
-    """One self-contained statement over views that are named like the tables."""
+def _statement(file: Path) -> str:
     shared: dict[str, str] = {}
-    body = _gather(_FOLDER / f"{name}.sql", shared)
+    body = _gather(file, shared)
     if not shared:
         return body
     prelude = ",\n".join(f"{name} AS (\n{sql})" for name, sql in shared.items())
     return f"WITH {prelude}\nSELECT * FROM (\n{body})"
 
 
-def sql_definitions() -> dict[str, str]:
-    return {file.stem: sql_definition(file.stem) for file in sorted(_FOLDER.glob("*.sql"))}
+def sql_definitions(partial: bool = False) -> dict[str, str]:
+    """For each query's name, one self-contained statement over views that are named like the tables."""
+    folder = _FOLDER / "partial" if partial else _FOLDER
+    return {file.stem: _statement(file) for file in sorted(folder.glob("*.sql"))}

@@ -43,16 +43,18 @@ def message_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_replay_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the stream, forget its progress and ingest it again; the ledger's totals for each pass."""
     work = Workspace(spark, data_dir)
-
-    def ingest_pass(number: int) -> DataFrame:
-        name = f"ingest_pass_{number}"
-        ingest_available(work.stream(CHANGE_MESSAGES), work.log, work.path(f"{name}_progress"), name)
-        runs = work.log.ledger.runs().where(f"job_name = '{name}' AND status = 'SUCCESS'")
-        counters = (f"coalesce(sum(records_{kind}), 0) AS records_{kind}" for kind in ("read", "written", "failed"))
-        totals = runs.selectExpr(f"{number} AS pass_number", "count(*) AS runs", *counters)
-        return totals.withColumn("staged_events", work.log.events().selectExpr("count(*)").scalar())
-
-    return union_all([ingest_pass(1), ingest_pass(2)])
+    logs = {}
+    for number in (1, 2):
+        ingest_available(work.stream(CHANGE_MESSAGES), work.log, work.path(f"progress_{number}"), f"pass_{number}")
+        logs[number] = work.log.events()
+    successes = work.log.ledger.runs().where("status = 'SUCCESS'")
+    counters = [f"coalesce(sum(records_{kind}), 0) AS records_{kind}" for kind in ("read", "written", "failed")]
+    return union_all(
+        successes.where(f"job_name = 'pass_{number}'")
+        .selectExpr(f"{number} AS pass_number", "count(*) AS runs", *counters)
+        .withColumn("staged_events", log.selectExpr("count(*)").scalar())
+        for number, log in logs.items()
+    )
 
 
 def partition_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:

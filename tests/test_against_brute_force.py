@@ -1,0 +1,204 @@
+"""The queries that need BLAKE2b, case folding or JSON values give the rows of a plain Python version."""
+
+from collections import Counter, defaultdict
+from datetime import datetime
+from decimal import Decimal
+
+import pytest
+
+from starwake.model.entities import ENTITIES
+from starwake.model.star import FACT_ORDERS, STAR_TABLES
+from tests.support import brute_force as brute
+from tests.support.rows import assert_same_rows, at
+
+pytestmark = pytest.mark.parametrize("folder", ["sample", "tangled", "empty"])
+
+
+def of_query(*names):
+    return pytest.mark.parametrize("query", names)
+
+
+@pytest.fixture
+def actual(result_of, query, folder):
+    rows = result_of(query, folder).to_pylist()
+    assert rows or folder == "empty"
+    return rows
+
+
+@pytest.fixture
+def tables(tables_of, folder):
+    return tables_of(folder)
+
+
+@pytest.fixture
+def load(tables):
+    return brute.Load(brute.with_json_values(tables["cdc_events"]), tables)
+
+
+@pytest.fixture
+def load_with_messages(tables):
+    staged = brute.newly_staged(tables["change_messages"], tables["cdc_events"])
+    return brute.Load(brute.with_json_values(tables["cdc_events"]) + staged, tables)
+
+
+def grouped(rows, key):
+    groups = defaultdict(list)
+    for row in rows:
+        groups[key(row)].append(row)
+    return groups
+
+
+def totals(lines):
+    return {
+        "line_count": len(lines),
+        "units": sum(line["quantity"] or 0 for line in lines),
+        "distinct_orders": len({line["order_id"] for line in lines}),
+        "net_revenue": brute.revenue(lines),
+    }
+
+
+@of_query("decoded_messages")
+def test_decoded_messages(actual, tables):
+    assert_same_rows(brute.with_json_values(actual), brute.decoded_positions(tables["change_messages"]))
+
+
+@of_query("stream_ingest_to_staging")
+def test_streamed_events(actual, tables):
+    assert_same_rows(brute.with_json_values(actual), brute.newly_staged(tables["change_messages"], tables["cdc_events"]))
+
+
+@of_query(
+    "business_key_map",
+    "customer_upserts",
+    "product_upserts",
+    "new_geographies",
+    "fact_upserts",
+    "fact_tombstones",
+    "unresolved_lookups",
+)
+def test_previewed_rows(actual, load, query):
+    assert_same_rows(actual, getattr(load, query)())
+
+
+@of_query("incremental_warehouse_load")
+def test_load_appends_the_previewed_rows(actual, load):
+    counts = {
+        "dim_geography": (load.new_geographies(), []),
+        "dim_date": (load.new_date_keys(), []),
+        "dim_customer": (load.customer_upserts(), load.deleted_ids("customer")),
+        "dim_products": (load.product_upserts(), load.deleted_ids("product")),
+        "fact_orders": (load.fact_upserts(), load.fact_tombstones()),
+    }
+    shared = {"events": len(load.pending), "watermark": max((e["event_id"] for e in load.pending), default=load.watermark)}
+    expected = [{"table_name": n, "upserts": len(u), "tombstones": len(t), **shared} for n, (u, t) in counts.items()]
+    assert_same_rows(actual, expected)
+
+
+@of_query("scheduled_catch_up")
+def test_several_runs_equal_one(actual, load):
+    orders = grouped(load.facts_afterwards(), lambda fact: fact["order_id"])
+    assert_same_rows(actual, [{"order_id": order_id, **totals(lines)} for order_id, lines in orders.items()])
+
+
+@of_query("messages_to_monthly_revenue")
+def test_end_to_end(actual, load_with_messages):
+    months = grouped(load_with_messages.facts_afterwards(), lambda f: f["order_date"] and f["order_date"].date().replace(day=1))
+    assert_same_rows(actual, [{"order_month": month, **totals(lines)} for month, lines in months.items()])
+
+
+@of_query("continuous_warehouse_sync")
+def test_continuous_sync_applies_every_event_once(actual, load_with_messages):
+    due, supported = load_with_messages.pending, {entity.table for entity in ENTITIES}
+    counts = Counter(event["source_table"] if event["source_table"] in supported else None for event in due)
+    expected = [
+        {"source_table": table, "events_due": events, "events_applied": events, "events_skipped": 0, "events_pending": 0}
+        | {"watermark": due[-1]["event_id"]}
+        for table, events in counts.items()
+    ]
+    assert_same_rows(actual, expected)
+
+
+@of_query("rebuild_warehouse_from_log")
+def test_rebuild(actual, tables):
+    events = [{**event, "processed": False} for event in brute.with_json_values(tables["cdc_events"])]
+    kept = {name: tables[name] for name in ("dim_suppliers", "dim_employees", "dim_shippers")}
+    assert_same_rows(actual, brute.Load(events, kept).fact_upserts())
+
+
+@of_query("duplicate_geographies")
+def test_duplicate_geographies(actual, tables, load):
+    facts = Counter(fact["geography_key"] for fact in brute.active_facts(tables["fact_orders"]))
+    active = [row for row in brute.newest(tables["dim_geography"], "geography_key") if row["is_deleted"] == 0]
+    pairs = [(row["geography_key"], load.places[brute.identity(row)]) for row in active]
+    expected = [{"geography_key": key, "preferred_key": best, "active_facts": facts[key]} for key, best in pairs if key != best]
+    assert_same_rows(actual, expected)
+
+
+@of_query("stream_order_totals")
+def test_live_order_totals(actual, tables):
+    events = brute.decoded_positions(tables["change_messages"])
+    lines = grouped(brute.current(events, "Order Details"), lambda line: line["order_id"])
+    assert_same_rows(actual, [{**order, **totals(lines[order["order_id"]])} for order in brute.current(events, "Orders")])
+
+
+@of_query("warehouse_column_profile")
+def test_column_profile(actual, tables):
+    expected = [
+        {"table_name": table.name, "column_name": name, "column_number": number, "data_type": kind}
+        | {"row_count": len(tables[table.name]), "null_count": sum(row[name] is None for row in tables[table.name])}
+        for table in STAR_TABLES
+        for number, (name, kind) in enumerate(table.types.items(), start=1)
+    ]
+    assert_same_rows(actual, expected)
+
+
+def fact_from_json(text: str) -> dict:
+    def typed(name, value):
+        kind = FACT_ORDERS.types[name]
+        if value is None or kind in ("string", "int", "bigint"):
+            return value
+        assert isinstance(value, str) or (kind == "float" and isinstance(value, Decimal))
+        return datetime.fromisoformat(value) if kind == "timestamp" else brute.fit(value, kind)
+
+    return {name: typed(name, value) for name, value in brute.load_json(text).items()}
+
+
+@of_query("export_facts_json_lines")
+def test_exported_lines_hold_the_facts(actual, tables):
+    def cut(value):
+        return value.replace(microsecond=value.microsecond // 1000 * 1000) if isinstance(value, datetime) else value
+
+    facts = {(fact["order_id"], fact["product_key"]): fact for fact in brute.active_facts(tables["fact_orders"])}
+    for row in actual:
+        fact = facts.pop((row["order_id"], row["product_key"]))
+        assert fact_from_json(row["json_line"]) == {k: cut(v) for k, v in fact.items() if v is not None and k != "insert_seq"}
+        assert all(letter in row["json_line"] for letter in fact["ship_name"] or "" if not letter.isascii())
+    assert not facts
+
+
+@of_query("snapshot_to_change_events")
+def test_snapshot_images_hold_the_facts(actual, tables):
+    facts = {(fact["order_id"], fact["product_key"]): fact for fact in brute.active_facts(tables["fact_orders"])}
+    for event in brute.with_json_values(actual):
+        (line,), fact = brute.current([event], "Order Details"), facts[event["order_id"], event["product_key"]]
+        assert list(event["after_data"]) == ["OrderID", "ProductID", "UnitPrice", "Quantity", "Discount"]
+        assert all(line[column] == fact[column] for column in ("order_id", "unit_price", "quantity", "discount"))
+
+
+@of_query("snapshot_diff_to_changes")
+def test_applying_the_diff_to_the_old_snapshot_gives_the_new_one(actual, tables):
+    def snapshot(versions):
+        compared = FACT_ORDERS.columns_except("insert_seq", "updated_at", "is_deleted")
+        return {(f["order_id"], f["product_key"]): {c: f[c] for c in compared} for f in brute.active_facts(versions)}
+
+    state = snapshot([version for version in tables["fact_orders"] if version["updated_at"] < at("2025-04-01")])
+    for event in actual:
+        key = (event["order_id"], event["product_key"])
+        before, after = (event[side] and fact_from_json(event[side]) for side in ("before_data", "after_data"))
+        assert state.pop(key, None) == before != after
+        assert event["operation"] == ("c" if before is None else "d" if after is None else "u")
+        assert event["changed_columns"] == (before and after and ",".join(sorted(c for c in before if before[c] != after[c])))
+        assert (event["before_quantity"], event["after_quantity"]) == (before and before["quantity"], after and after["quantity"])
+        if after:
+            state[key] = after
+    assert state == snapshot(tables["fact_orders"])

@@ -1,0 +1,25 @@
+"""Every query that SQL can state gives the rows of its DuckDB definition."""
+
+import pytest
+
+from starwake.queries.definitions import sql_definitions
+from tests.support.rows import assert_same_rows, run_sql
+
+COMPLETE, PARTIAL = sql_definitions(), sql_definitions(partial=True)
+
+pytestmark = pytest.mark.parametrize("folder", ["sample", "tangled", "empty"])
+
+
+@pytest.mark.parametrize("query", COMPLETE)
+def test_query_equals_its_definition(result_of, folders, query, folder):
+    actual, expected = result_of(query, folder), run_sql(folders[folder], COMPLETE[query])
+    assert actual.column_names == expected.column_names
+    assert_same_rows(actual.to_pylist(), expected.to_pylist())
+    assert actual.num_rows or folder == "empty"
+
+
+@pytest.mark.parametrize("query", PARTIAL)
+def test_exact_columns_equal_their_definition(result_of, folders, query, folder):
+    actual, expected = result_of(query, folder), run_sql(folders[folder], PARTIAL[query])
+    assert_same_rows(actual.to_pylist(), expected.to_pylist(), expected.column_names)
+    assert actual.num_rows or folder == "empty"
