@@ -5,7 +5,7 @@ from datetime import UTC, datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from starwake.functions.literals import quoted_list
+from starwake.functions.sql import quoted_list
 
 # The names of quarters 1 to 4.
 SEASON_NAMES = ("Winter", "Spring", "Summer", "Autumn")

@@ -1,111 +1,169 @@
-"""Strict JSON parsing, and conversion of a member's text to its declared type.
+"""Strict JSON parsing, and conversion of members to their declared types.
 
-The functions take and return Spark SQL expressions, so they nest. Nothing here raises on bad data: text
-that is not JSON and values that do not fit their type become null.
+The functions take and return Spark SQL expressions, so they nest. Nothing here raises on bad data: text that is
+not JSON and values that do not fit their type become null.
 """
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
-from starwake.functions.literals import quoted
+from starwake.functions.sql import if_present, let, named_struct, quoted
+from starwake.model.entities import Field
 
-_STRICT = (
-    "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'corrupt')"
-)
+_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'corrupt')"
 
 _INTEGER = r"r'\A[+-]?[0-9]+\z'"
 _NUMBER = r"r'\A[+-]?([0-9]++(\.[0-9]*+)?|\.[0-9]++)([eE][+-]?[0-9]{1,4})?\z'"
+# An amount with so few digits that it is still exact after passing through a double.
+_SHORT_AMOUNT = r"r'\A-?[0-9]{1,11}(\.[0-9]{1,4})?\z'"
 
 # Epoch milliseconds of 0001-01-01T00:00:00.000Z and 9999-12-31T23:59:59.999Z.
 _FIRST_MILLISECOND = -62135596800000
 _LAST_MILLISECOND = 253402300799999
 
 
-def text_members(names: Iterable[str]) -> str:
-    """The type that reads these members of a JSON object as text, whatever their JSON type."""
-    return "struct<" + ", ".join(f"`{name}`: string" for name in names) + ">"
-
+def object_shape(members: Mapping[str, str]) -> str:
+    """The type of a JSON object with these members and types. The parser skips all other members."""
+    return "struct<" + ", ".join(f"`{name}`: {kind}" for name, kind in members.items()) + ">"
 
-def parse_attempt(text: str, shape: str) -> str:
-    """SQL that tries to parse ``text`` as one JSON value of type ``shape``; see ``parsed_value``.
 
-    Spark's parser stops after the first value and ignores what follows. Embedding the text in a larger
-    document turns trailing characters into a syntax error or into a second array element.
-    """
-    document = f"""concat('{{"value":[', {text}, '],"complete":true}}')"""
-    schema = f"value array<{shape}>, complete boolean, corrupt string"
-    return f"from_json({document}, '{schema}', {_STRICT})"
+def text_shape(names: Iterable[str]) -> str:
+    """The type that reads these members of a JSON object as text, whatever their JSON type."""
+    return object_shape(dict.fromkeys(names, "string"))
 
 
-def parse_succeeded(attempt: str) -> str:
-    return f"({attempt}.complete AND {attempt}.corrupt IS NULL AND size({attempt}.value) = 1)"
+def _parsed_or(text: str, shape: str, result: str, otherwise: str) -> str:
+    # Spark's parser stops after the first value and ignores what follows. Embedding the text in a larger document
+    # turns trailing characters into a syntax error or into a second array element.
+    document = f"""concat('{{"value":[', {text}, '],"complete":true}}')"""
+    attempt = f"from_json({document}, 'value array<{shape}>, complete boolean, corrupt string', {_STRICT})"
+    succeeded = "attempt.complete AND attempt.corrupt IS NULL AND size(attempt.value) = 1"
+    return let("attempt", attempt, f"IF({succeeded}, {result}, {otherwise})")
 
 
-def parsed_value(attempt: str) -> str:
-    """SQL for the value of a ``parse_attempt``, null unless the text was exactly one JSON value."""
-    return f"CASE WHEN {parse_succeeded(attempt)} THEN get({attempt}.value, 0) END"
+def parsed(text: str, shape: str) -> str:
+    """``text`` as a value of type ``shape``; null unless it is exactly one JSON value of that type."""
+    return _parsed_or(text, shape, "attempt.value[0]", "NULL")
 
 
 def raw_json(text: str) -> str:
+    """``{"raw": text}``, the form in which text that is not JSON is kept."""
     return f"to_json(named_struct('raw', {text}))"
 
 
 def json_or_raw(text: str) -> str:
-    """SQL for ``text`` itself if it is JSON, else ``{"raw": text}``. Null and JSON null give null."""
-    choice = f"""CASE WHEN {parsed_value("attempt")} IS NOT NULL THEN {text}
-                      WHEN attempt IS NULL OR {parse_succeeded("attempt")} THEN NULL
-                      ELSE {raw_json(text)} END"""
-    return f"get(transform(array({parse_attempt(text, 'string')}), attempt -> {choice}), 0)"
+    """``text`` itself if it is JSON, else its ``raw_json``. Null and JSON null give null."""
+    as_it_is = "IF(attempt.value[0] IS NULL, NULL, content)"
+    return if_present("content", text, _parsed_or("content", "string", as_it_is, raw_json("content")))
+
+
+def exact_member(document: str, path: str) -> str:
+    """The text of a member with every digit of its numbers.
+
+    ``from_json`` passes unquoted fractions through a double. The variant parser does not, so it is asked in the
+    rare cases where digits may have been lost.
+    """
+    return f"try_variant_get(try_parse_json({document}), '$.{path}', 'string')"
+
+
+def _finite(number: str) -> str:
+    return f"IF(abs({number}) < double('Infinity'), {number}, NULL)"
+
+
+def _from_epoch(millis: str) -> str:
+    return f"IF({millis} >= {_FIRST_MILLISECOND} AND {millis} <= {_LAST_MILLISECOND}, timestamp_millis({millis}), NULL)"
 
 
 def typed(text: str, data_type: str) -> str:
-    """SQL that converts a member's text to ``data_type``, or gives null if it does not fit.
+    """A member's text converted to ``data_type``, or null if it does not fit.
 
-    Integers must be in range and have no fraction, decimals are rounded half away from zero, floats must
-    be finite, booleans are ``true`` and ``false``, and timestamps are epoch milliseconds in years 1 to 9999.
+    Integers must be in range and have no fraction, decimals are rounded half away from zero, floats must be
+    finite, booleans are ``true`` and ``false``, and timestamps are epoch milliseconds in years 1 to 9999.
     """
     converted = f"try_cast({text} AS {data_type})"
     if data_type == "string":
         return text
     if data_type in ("smallint", "int", "bigint"):
-        return f"CASE WHEN {text} RLIKE {_INTEGER} THEN {converted} END"
+        return f"IF({text} RLIKE {_INTEGER}, {converted}, NULL)"
     if data_type.startswith("decimal"):
-        return f"CASE WHEN {text} RLIKE {_NUMBER} THEN {converted} END"
+        return f"IF({text} RLIKE {_NUMBER}, {converted}, NULL)"
     if data_type in ("float", "double"):
-        finite = f"abs({converted}) < double('Infinity')"
-        return f"CASE WHEN {text} RLIKE {_NUMBER} AND {finite} THEN {converted} END"
+        return f"IF({text} RLIKE {_NUMBER}, {_finite(converted)}, NULL)"
     if data_type == "boolean":
         return f"CASE {text} WHEN 'true' THEN true WHEN 'false' THEN false END"
     if data_type == "timestamp":
-        millis = f"try_cast({text} AS bigint)"
-        in_range = f"{millis} >= {_FIRST_MILLISECOND} AND {millis} <= {_LAST_MILLISECOND}"
-        return f"CASE WHEN {text} RLIKE {_INTEGER} AND {in_range} THEN timestamp_millis({millis}) END"
+        return f"IF({text} RLIKE {_INTEGER}, {_from_epoch(f'try_cast({text} AS bigint)')}, NULL)"
     raise ValueError(f"no JSON conversion to {data_type}")
 
 
-def reread_exactly(document: str, member: str, text: str) -> str:
-    """SQL for a member's text with every digit of its numbers, falling back to ``text``.
+def field_from_text(field: Field, text: str, document: str) -> str:
+    """A field's typed value, given its text and the document that it came from."""
+    if not field.type.startswith("decimal"):
+        return typed(text, field.type)
+    exact = let("digits", f"coalesce({exact_member(document, field.name)}, {text})", typed("digits", field.type))
+    return f"IF(NOT {text} RLIKE {_SHORT_AMOUNT}, {exact}, try_cast({text} AS {field.type}))"
+
+
+def _wire_type(field: Field) -> str:
+    """The JSON type in which the feed normally sends a field: decimals as strings, times as milliseconds."""
+    if field.type.startswith("decimal"):
+        return "string"
+    return "bigint" if field.type == "timestamp" else field.type
+
+
+def _field_from_wire(field: Field, value: str, document: str) -> str:
+    if field.type == "timestamp":
+        return _from_epoch(value)
+    if field.type in ("float", "double"):
+        return _finite(value)
+    return field_from_text(field, value, document) if _wire_type(field) == "string" else value
+
+
+def _wire_members(text: str, fields: Sequence[Field]) -> str:
+    return parsed(text, object_shape({field.name: _wire_type(field) for field in fields}))
 
-    ``from_json`` passes unquoted fractions through a double. The slower variant parser does not, so it
-    is asked in the rare cases where the lost digits matter.
+
+def typed_image(text: str, fields: Sequence[Field]) -> str:
+    """A row image as a struct of typed columns; null if ``text`` is no JSON object.
+
+    Missing, null and unfit fields are null. A regular image is parsed once, straight into its types. Only an image
+    with a quoted or unfit number is parsed again, as text, which costs about twice as much.
     """
-    return f"coalesce(try_variant_get(try_parse_json({document}), '$.{member}', 'string'), {text})"
+    from_wire = {f.column: _field_from_wire(f, f"members.`{f.name}`", text) for f in fields}
+    from_text = {f.column: field_from_text(f, f"members.`{f.name}`", text) for f in fields}
+    regular = if_present("members", _wire_members(text, fields), named_struct(from_wire))
+    if from_wire == from_text:
+        return regular
+    irregular = if_present("members", parsed(text, text_shape(f.name for f in fields)), named_struct(from_text))
+    return f"IF({text} IS NULL, NULL, coalesce({regular}, {irregular}))"
+
 
+def is_regular_image(text: str, fields: Sequence[Field]) -> str:
+    """True if the first parse of ``typed_image`` succeeds and loses no value, so that no field can be unfit."""
+    sent = {field: f"members.`{field.name}`" for field in fields}
+    kept = (f"({value} IS NULL OR {_field_from_wire(field, value, text)} IS NOT NULL)" for field, value in sent.items())
+    return f"coalesce({if_present('members', _wire_members(text, fields), ' AND '.join(kept))}, false)"
 
-def decimal_text(document: str, member: str, text: str) -> str:
-    """SQL for the text of a decimal member, read again if it is very large or exactly on a half."""
-    doubtful = rf"{text} RLIKE r'E|\.[0-9]{{4}}5\z'"
-    return f"CASE WHEN {doubtful} THEN {reread_exactly(document, member, text)} ELSE {text} END"
+
+def leading_member(text: str, field: Field) -> str:
+    """The text of a field that an image plainly begins with, else the empty string; null for a null image.
+
+    This looks at the first few characters and proves nothing about the rest, which may not even be JSON.
+    """
+    value = r'"([^"\\]++)"' if field.type == "string" else "(0|-?[1-9][0-9]*+)"
+    name = f'"{field.name}"'
+    first = rf"regexp_extract({text}, r'\A\{{{name}: ?{value}[,}}]')"
+    return f"IF(contains(substring({text}, 3), {quoted(name)}), '', {first})"
 
 
 def json_object(types: Mapping[str, str], prefix: str = "", lossless: bool = False) -> str:
-    """SQL that spells columns as one JSON object, with decimals as strings and times as ISO text in UTC.
+    """Columns spelled as one JSON object, with decimals as strings and times as ISO text in UTC.
 
     Nulls are omitted and times are cut to milliseconds, unless ``lossless`` is set.
     """
-    members = ", ".join(
-        f"'{name}', string({prefix}{name})" if kind.startswith("decimal") else f"'{name}', {prefix}{name}"
+    members = {
+        name: f"string({prefix}{name})" if kind.startswith("decimal") else f"{prefix}{name}"
         for name, kind in types.items()
-    )
+    }
     time_format = quoted(f"yyyy-MM-dd'T'HH:mm:ss.{'SSSSSS' if lossless else 'SSS'}xxx")
     options = f"map('timeZone', 'UTC', 'timestampFormat', {time_format}, 'ignoreNullFields', '{not lossless}')"
-    return f"to_json(named_struct({members}), {options})"
+    return f"to_json({named_struct(members)}, {options})"

@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from starwake.functions.calendar import as_utc
-from starwake.functions.literals import quoted
+from starwake.functions.sql import quoted
 from starwake.model.entities import ENTITIES
 from starwake.model.star import (
     DIM_CUSTOMER,

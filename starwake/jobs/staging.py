@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from starwake.functions.calendar import as_utc, instant
-from starwake.functions.literals import quoted
+from starwake.functions.sql import quoted
 from starwake.model.staging import ARCHIVED_EVENTS, CDC_EVENTS, MESSAGE_ERRORS, PARTITION, POSITION
 from starwake.model.table import Table
 from starwake.operators.frames import empty, expressions, union_all

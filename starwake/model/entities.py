@@ -35,6 +35,11 @@ class Entity:
     def fields(self) -> tuple[Field, ...]:
         return self.key + self.attributes
 
+    @property
+    def id_field(self) -> Field:
+        """The field that identifies the subject."""
+        return self.key[0]
+
     @property
     def key_columns(self) -> list[str]:
         return [field.column for field in self.key]

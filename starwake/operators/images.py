@@ -4,43 +4,29 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from starwake.functions.json_fields import decimal_text, parse_attempt, parsed_value, text_members, typed
+from starwake.functions.json_fields import parsed, text_shape, typed_image
 from starwake.model.entities import Field
 
 
 def computed_once(rows: DataFrame, expression: str, alias: str) -> DataFrame:
     """Add an expensive SQL expression as a column that later filters cannot duplicate.
 
-    Spark pushes a filter below a projection by copying the projected expression into it, once for each
-    use. It cannot do so with the output of a generator.
+    Spark pushes a filter below a projection by copying the projected expression into it, once for each use. It
+    cannot do so with the output of a generator.
     """
     return rows.selectExpr("*", f"explode(array({expression})) AS {alias}")
 
 
 def with_json(rows: DataFrame, text: str, shape: str, alias: str) -> DataFrame:
     """Add ``text`` parsed as ``shape``; null unless it is exactly one JSON value of that shape."""
-    attempted = computed_once(rows, parse_attempt(text, shape), "_attempt")
-    return attempted.selectExpr("* EXCEPT (_attempt)", f"{parsed_value('_attempt')} AS {alias}")
-
-
-def field_value(field: Field, members: str, document: str) -> str:
-    """SQL for a field's typed value, given the struct of member texts and the document it came from."""
-    text = f"{members}.`{field.name}`"
-    if field.type.startswith("decimal"):
-        text = decimal_text(document, field.name, text)
-    return typed(text, field.type)
+    return computed_once(rows, parsed(text, shape), alias)
 
 
 def with_members(rows: DataFrame, text: str, fields: Sequence[Field], alias: str) -> DataFrame:
     """Add a struct with the text of each field, under its JSON name; null if ``text`` is no JSON object."""
-    return with_json(rows, text, text_members(field.name for field in fields), alias)
+    return with_json(rows, text, text_shape(field.name for field in fields), alias)
 
 
-def with_image(rows: DataFrame, text: str, fields: Sequence[Field], alias: str) -> DataFrame:
-    """Add a row image as a struct of typed columns; null if ``text`` is no JSON object.
-
-    Missing, null and unfit fields are null.
-    """
-    values = ", ".join(f"'{f.column}', {field_value(f, '_members', text)}" for f in fields)
-    image = f"CASE WHEN _members IS NOT NULL THEN named_struct({values}) END"
-    return computed_once(with_members(rows, text, fields, "_members"), image, alias).drop("_members")
+def with_image(rows: DataFrame, column: str, fields: Sequence[Field], alias: str, where: str = "true") -> DataFrame:
+    """Add the row image in ``column`` as a struct of typed fields, parsing only the rows that satisfy ``where``."""
+    return computed_once(rows, f"IF({where}, {typed_image(column, fields)}, NULL)", alias)

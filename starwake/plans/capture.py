@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from starwake.functions.calendar import instant
 from starwake.functions.json_fields import json_object
-from starwake.functions.literals import quoted
+from starwake.functions.sql import quoted
 from starwake.model.entities import Entity, Field
 from starwake.model.table import Table
 from starwake.operators.diff import diff_snapshots

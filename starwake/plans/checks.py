@@ -5,7 +5,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starwake.functions.literals import quoted_list
+from starwake.functions.sql import quoted_list
 from starwake.model.entities import OPERATIONS
 from starwake.model.star import (
     DIM_CUSTOMER,

@@ -4,11 +4,17 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from starwake.functions.literals import quoted, quoted_list
+from starwake.functions.json_fields import leading_member, typed_image
+from starwake.functions.sql import quoted, quoted_list
 from starwake.model.entities import ENTITIES, Entity, all_fields, distinct_fields, key_fields
-from starwake.operators.images import with_image
+from starwake.operators.images import computed_once, with_image
+from starwake.operators.joins import lookup
 
+# A row of a source table.
 ROW_KEY = ("source_table", "business_key")
+# A customer, product or order. Both an order's header and its lines belong to the order.
+SUBJECT = ("entity", "business_id")
+
 KEYS_ONLY = tuple(entity.only() for entity in ENTITIES)
 
 
@@ -23,42 +29,71 @@ def per_entity(entities: Sequence[Entity], expression: Callable[[Entity], str])
     return f"CASE source_table {branches} END"
 
 
-def keyed_events(log: DataFrame, entities: Sequence[Entity] = KEYS_ONLY) -> DataFrame:
-    """The events of ``entities`` that have a business key, with these columns added:
+def with_business_key(log: DataFrame, entities: Sequence[Entity] = KEYS_ONLY) -> DataFrame:
+    """All events, with these columns added:
 
     * one typed column per declared field of the after image, and all of them as the struct ``after``;
     * key columns, taken from the before image where the after image lacks them;
-    * ``business_key``, the key as text, its fields joined by ``/``;
+    * ``business_key``, the key as text, its fields joined by ``/``; null if the event has no key;
     * ``is_live``, true unless the operation is a delete or null or the after image lacks the key.
 
     The before image is parsed only for the few events that need it.
     """
+
+    def key_text(entity: Entity) -> str:
+        return " || '/' || ".join(f"string({column})" for column in entity.key_columns)
+
     keys = key_fields(entities)
     holds_key = per_entity(entities, lambda e: " AND ".join(f"after.{c} IS NOT NULL" for c in e.key_columns))
-    events = with_image(log.where(is_of(entities)), "after_data", all_fields(entities), "after")
-    events = with_image(events, f"IF({holds_key}, NULL, before_data)", keys, "_before")
-    events = events.selectExpr(
+    events = with_image(log, "after_data", all_fields(entities), "after")
+    events = with_image(events, "before_data", keys, "_before", where=f"NOT {holds_key}").selectExpr(
         "* EXCEPT (_before)",
         *(f"coalesce(after.{f.column}, _before.{f.column}) AS {f.column}" for f in keys),
         *(f"after.{f.column}" for f in all_fields(entities) if f not in keys),
         f"coalesce(operation != 'd' AND {holds_key}, false) AS is_live",
     )
-    has_key = per_entity(entities, lambda e: " AND ".join(f"{c} IS NOT NULL" for c in e.key_columns))
-    key_text = per_entity(entities, lambda e: f"concat_ws('/', {', '.join(e.key_columns)})")
-    return events.where(has_key).selectExpr("*", f"{key_text} AS business_key")
+    return computed_once(events, per_entity(entities, key_text), "business_key")
+
+
+def keyed_events(log: DataFrame, entities: Sequence[Entity] = KEYS_ONLY) -> DataFrame:
+    """The events of ``entities`` that have a business key, with the columns of ``with_business_key``."""
+    return with_business_key(log.where(is_of(entities)), entities).where("business_key IS NOT NULL")
+
+
+def subject_columns(entities: Sequence[Entity] = ENTITIES) -> list[str]:
+    """SQL for the ``SUBJECT`` of each of the ``keyed_events``."""
+    business_id = per_entity(entities, lambda entity: f"string({entity.id_field.column})")
+    return [_subject_name(entities), f"{business_id} AS business_id"]
 
 
 def touched_ids(events: DataFrame, entities: Sequence[Entity] = ENTITIES) -> DataFrame:
-    """One row per event and id that either of its images names: ``entity`` and ``business_id`` are added.
+    """One row per event and ``SUBJECT`` that either of its images names."""
+    named = f"explode(array_distinct({_parsed_ids(entities)})) AS business_id"
+    return events.where(is_of(entities)).selectExpr("*", _subject_name(entities), named).dropna(subset="business_id")
+
 
-    The id is that of the entity's subject, so both an order and its lines name the order.
+def events_about(log: DataFrame, subjects: DataFrame, entities: Sequence[Entity] = ENTITIES) -> DataFrame:
+    """The events whose business key belongs to one of the distinct ``subjects``, with that subject's columns.
+
+    This is how a few histories are fished out of a long log at little more than the cost of reading it. Images
+    normally begin with their id, and an event whose images both begin with the same id can have no other, so it
+    is not parsed. Events without any key may slip through; ``keyed_events`` drops those afterwards.
     """
-    ids = distinct_fields(entity.key[0] for entity in entities)
-    images = with_image(events.where(is_of(entities)), "before_data", ids, "_before")
-    images = with_image(images, "after_data", ids, "_after")
-    named = per_entity(entities, lambda e: "array(string(_before.{0}), string(_after.{0}))".format(e.key[0].column))
-    return images.selectExpr(
-        "* EXCEPT (_before, _after)",
-        f"{per_entity(entities, lambda e: quoted(e.subject))} AS entity",
-        f"explode(array_distinct({named})) AS business_id",
-    ).where("business_id IS NOT NULL")
+    events = log.where(is_of(entities))
+    for side in ("after", "before"):
+        glimpse = per_entity(entities, lambda entity, side=side: leading_member(f"{side}_data", entity.id_field))
+        events = computed_once(events, glimpse, f"_{side}_id")
+    agreed = "IF(_after_id != _before_id OR coalesce(_after_id, _before_id) = '', NULL, coalesce(_after_id, _before_id))"
+    events = computed_once(events, f"coalesce({agreed}, get(array_compact({_parsed_ids(entities)}), 0))", "business_id")
+    return lookup(events.selectExpr(*log.columns, _subject_name(entities), "business_id"), subjects, SUBJECT, "inner")
+
+
+def _subject_name(entities: Sequence[Entity]) -> str:
+    return f"{per_entity(entities, lambda entity: quoted(entity.subject))} AS entity"
+
+
+def _parsed_ids(entities: Sequence[Entity]) -> str:
+    """SQL for the subject's ids, as text, in the after and in the before image."""
+    fields = distinct_fields(entity.id_field for entity in entities)
+    images = f"transform(array(after_data, before_data), text -> {typed_image('text', fields)})"
+    return f"transform({images}, image -> {per_entity(entities, lambda e: f'string(image.{e.id_field.column})')})"

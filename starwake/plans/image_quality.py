@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from starwake.functions.literals import quoted
+from starwake.functions.sql import quoted
 from starwake.model.entities import ENTITIES, Entity, Field, all_fields
 from starwake.operators.frames import expressions, from_records, union_all
 from starwake.operators.images import field_value, with_image, with_json, with_members

@@ -1,23 +1,15 @@
-"""From raw broker messages to change events and rejections."""
+"""From raw broker messages to change events and rejections. Everything here works on streams too."""
 
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 
 from starwake.functions.calendar import instant
-from starwake.functions.json_fields import (
-    json_or_raw,
-    parse_attempt,
-    parse_succeeded,
-    raw_json,
-    reread_exactly,
-    text_members,
-    typed,
-)
-from starwake.functions.literals import quoted, quoted_list
+from starwake.functions.json_fields import exact_member, json_or_raw, object_shape, parsed, raw_json, text_shape, typed
+from starwake.functions.sql import if_present, named_struct, quoted, quoted_list
 from starwake.model.entities import OPERATIONS
-from starwake.model.staging import CHANGE_MESSAGES, MAX_ERROR_LENGTH, POSITION
-from starwake.operators.images import computed_once, with_json
+from starwake.model.staging import MAX_ERROR_LENGTH, POSITION
+from starwake.operators.images import computed_once
 
 # Members of the envelope's source block that are staged as they are, with their staging columns.
 SOURCE_COLUMNS = {
@@ -28,38 +20,47 @@ SOURCE_COLUMNS = {
     "commit_lsn": "source_commit_lsn",
 }
 
-# An image given as a string (its member name possibly escaped), and a number too long for a double.
-_STRING_IMAGE = r"""r'"(?:before|after)"\s*:\s*"|\\u00[67]'"""
-_LONG_NUMBER = r"r'[:,\[\s-][0-9.]{17}'"
+# Why a message is rejected, by error type.
+REJECTION_REASONS = {
+    "empty": "The message has no value.",
+    "malformed": "The value is not one complete UTF-8 JSON object.",
+    "no_operation": "The envelope has no operation, as in a heartbeat.",
+    "unknown_operation": f"The operation is not one of {', '.join(OPERATIONS)}.",
+}
+
+_SOURCE_SHAPE = text_shape([*SOURCE_COLUMNS, "ts_ms", "snapshot"])
+# A key of whole numbers and plain words. It is JSON, so the parser need not be asked.
+_PLAIN_KEY = r"""r'\A\{("\w++":([1-9][0-9]*+|"\w*+")(,(?=")|(?=\}))){1,4}\}\z'"""
+
+
+def _envelope(images: bool) -> str:
+    """SQL for the envelope of ``text``: its non-null ``payload``, else itself. Null if that is no JSON object."""
+
+    def unwrapped(source_shape: str) -> str:
+        members = {**dict.fromkeys(texts, "string"), "source": source_shape}
+        value = parsed("text", object_shape({"payload": object_shape(members), **members}))
+        return if_present("value", value, f"coalesce(value.payload, {named_struct({m: f'value.{m}' for m in members})})")
+
+    texts = ["op", "before", "after"] if images else ["op"]
+    # A source block that is no object fails the first parse, but it is no reason to reject the message.
+    repaired = {**{name: f"loose.{name}" for name in texts}, "source": parsed("loose.source", _SOURCE_SHAPE)}
+    return f"coalesce({unwrapped(_SOURCE_SHAPE)}, {if_present('loose', unwrapped('string'), named_struct(repaired))})"
 
 
 def read_envelopes(messages: DataFrame, images: bool = False) -> DataFrame:
-    """Add each message's ``envelope`` and its ``error_type``, which is null if the message is accepted.
+    """Add each message's ``text``, its ``envelope`` and its ``error_type``, which is null if it is accepted.
 
-    The envelope is the value's non-null ``payload``, else the value. A regular message is parsed once; only
-    one that fails is parsed again, to tell broken JSON from a member of an unexpected type.
+    A regular message is parsed once. The row images are skipped unless ``images`` is set.
     """
-    source = text_members([*SOURCE_COLUMNS, "ts_ms", "snapshot"])
-    members = {"op": "string", "source": source, **({"before": "string", "after": "string"} if images else {})}
-    shape = ", ".join(f"{name}: {kind}" for name, kind in members.items())
-
-    rows = messages.selectExpr("*", "try_validate_utf8(string(message_value)) AS text")
-    rows = computed_once(rows, parse_attempt("text", f"struct<payload: struct<{shape}>, {shape}>"), "_first")
-    regular = f"coalesce({parse_succeeded('_first')}, false)"
-    rows = with_json(rows, f"IF({regular}, NULL, text)", text_members(["payload"]), "_second")
-    rows = rows.selectExpr("*", f"IF({regular} OR _second IS NOT NULL, get(_first.value, 0), NULL) AS _value")
-
-    unwrapped = ", ".join(f"'{name}', _value.{name}" for name in members)
-    is_wrapped = "_value.payload IS NOT NULL OR _second.payload IS NOT NULL"
-    rows = rows.selectExpr("*", f"IF({is_wrapped}, _value.payload, named_struct({unwrapped})) AS envelope")
+    rows = computed_once(messages, "try_validate_utf8(string(message_value))", "text")
     error_type = f"""CASE
+        WHEN envelope.op IN ({quoted_list(OPERATIONS)}) THEN NULL
+        WHEN envelope.op IS NOT NULL THEN 'unknown_operation'
         WHEN coalesce(length(message_value), 0) = 0 THEN 'empty'
-        WHEN _value IS NULL AND _second IS NULL THEN 'malformed'
-        WHEN envelope.op IS NULL THEN 'no_operation'
-        WHEN envelope.op NOT IN ({quoted_list(OPERATIONS)}) THEN 'unknown_operation'
+        WHEN envelope IS NULL AND {parsed("text", text_shape(["payload"]))} IS NULL THEN 'malformed'
+        ELSE 'no_operation'
     END"""
-    judged = computed_once(rows, error_type, "error_type")
-    return judged.selectExpr(*CHANGE_MESSAGES.columns, "text", "envelope", "error_type")
+    return computed_once(computed_once(rows, _envelope(images), "envelope"), error_type, "error_type")
 
 
 def _source_columns() -> list[str]:
@@ -72,12 +73,22 @@ def _source_columns() -> list[str]:
 
 
 def _image(member: str) -> str:
-    text = f"envelope.{member}"
-    exact = reread_exactly("text", f"payload.{member}", reread_exactly("text", member, text))
-    return f"""CASE WHEN {text} IS NULL THEN NULL
-                    WHEN _has_long_number THEN {json_or_raw(exact)}
-                    WHEN _has_string_image THEN {json_or_raw(text)}
-                    ELSE {text} END"""
+    """SQL for an image as JSON text.
+
+    An image that stands in the message letter for letter was an object and has lost no digit. Any other may have
+    been a string, whose content must be checked, or may hold numbers that the parser has respelled.
+    """
+    image = f"envelope.{member}"
+    verbatim = f"""startswith({image}, '{{') AND contains(text, concat('"{member}":', {image}))"""
+    exact = f"coalesce({exact_member('text', f'payload.{member}')}, {exact_member('text', member)}, {image})"
+    return f"IF({image} IS NULL OR {verbatim}, {image}, {json_or_raw(exact)})"
+
+
+def _event_key() -> str:
+    key = "string(message_key)"
+    return f"""CASE WHEN {key} RLIKE {_PLAIN_KEY} THEN {key}
+                    WHEN NOT is_valid_utf8({key}) THEN {raw_json(f"make_valid_utf8({key})")}
+                    ELSE {json_or_raw(key)} END"""
 
 
 def message_headers(messages: DataFrame) -> DataFrame:
@@ -89,19 +100,13 @@ def message_headers(messages: DataFrame) -> DataFrame:
 def parse_messages(messages: DataFrame) -> DataFrame:
     """Every delivery with its staging columns and ``error_type``; rejected ones keep their raw bytes.
 
-    Keys and images stay JSON text. An image given as a string stands for its content, and text that is not
-    JSON becomes ``{"raw": text}``, so a bad key or image never rejects a message. Works on streams too.
+    Keys and images stay JSON text. An image given as a string stands for its content, and text that is not JSON
+    becomes ``{"raw": text}``, so a bad key or image never rejects a message.
     """
-    rows = read_envelopes(messages, images=True).selectExpr(
-        "*",
-        "make_valid_utf8(string(message_key)) AS _key",
-        f"text RLIKE {_STRING_IMAGE} AS _has_string_image",
-        f"text RLIKE {_LONG_NUMBER} AS _has_long_number",
-    )
-    return rows.selectExpr(
+    return read_envelopes(messages, images=True).selectExpr(
         *POSITION,
         "kafka_timestamp",
-        f"IF(NOT is_valid_utf8(string(message_key)), {raw_json('_key')}, {json_or_raw('_key')}) AS event_key",
+        f"{_event_key()} AS event_key",
         f"{_image('before')} AS before_data",
         f"{_image('after')} AS after_data",
         *_source_columns(),
@@ -111,26 +116,21 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     )
 
 
-def accepted_events(parsed: DataFrame) -> DataFrame:
+def accepted_events(parsed_messages: DataFrame) -> DataFrame:
     """The accepted deliveries among ``parse_messages``, repeats included."""
-    return parsed.where("error_type IS NULL").drop("error_type", "message_key", "message_value")
+    return parsed_messages.where("error_type IS NULL").drop("error_type", "message_key", "message_value")
 
 
 def rejections(judged: DataFrame, job_name: str, at: datetime) -> DataFrame:
     """An error-table row for each rejected position among ``read_envelopes`` or ``parse_messages``."""
-    reason = f"""CASE error_type
-        WHEN 'empty' THEN 'The message has no value.'
-        WHEN 'malformed' THEN 'The value is not one complete UTF-8 JSON object.'
-        WHEN 'no_operation' THEN 'The envelope has no operation, as in a heartbeat.'
-        ELSE 'The operation is not one of {", ".join(OPERATIONS)}.'
-    END"""
+    reasons = " ".join(f"WHEN {quoted(kind)} THEN {quoted(reason)}" for kind, reason in REJECTION_REASONS.items())
     excerpt = "nullif(try_validate_utf8(string(message_value)), '')"
     rejected = judged.where("error_type IS NOT NULL").select(*POSITION, "error_type", "message_key", "message_value")
     return rejected.dropDuplicates(list(POSITION)).selectExpr(
         f"{quoted(job_name)} AS job_name",
         *POSITION,
         "error_type",
-        f"left(concat_ws(' Value: ', {reason}, {excerpt}), {MAX_ERROR_LENGTH}) AS error_message",
+        f"left(concat_ws(' Value: ', CASE error_type {reasons} END, {excerpt}), {MAX_ERROR_LENGTH}) AS error_message",
         "message_key",
         "message_value",
         f"{instant(at)} AS created_at",

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starwake.functions.literals import quoted
+from starwake.functions.sql import quoted
 from starwake.model.entities import ENTITIES, ORDER_DETAILS, ORDERS, Entity, all_fields
 from starwake.operators.joins import having_key, lookup
 from starwake.operators.versions import latest_per_key
