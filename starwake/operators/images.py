@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from starwake.functions.json_fields import parsed, text_shape, typed_image
+from starwake.functions.json_fields import field_from_text, parsed, text_shape, typed_image
 from starwake.model.entities import Field
 
 
@@ -27,6 +27,11 @@ def with_members(rows: DataFrame, text: str, fields: Sequence[Field], alias: str
     return with_json(rows, text, text_shape(field.name for field in fields), alias)
 
 
+def field_value(field: Field, members: str, document: str) -> str:
+    """SQL for a field's typed value, given the struct of ``with_members`` and the document that it came from."""
+    return field_from_text(field, f"{members}.`{field.name}`", document)
+
+
 def with_image(rows: DataFrame, column: str, fields: Sequence[Field], alias: str, where: str = "true") -> DataFrame:
     """Add the row image in ``column`` as a struct of typed fields, parsing only the rows that satisfy ``where``."""
     return computed_once(rows, f"IF({where}, {typed_image(column, fields)}, NULL)", alias)
