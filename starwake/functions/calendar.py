@@ -36,6 +36,7 @@ def _key_of_day(day: str) -> str:
 
 
 def utc_day(timestamp: str) -> Column:
+    """The timestamp's date."""
     return F.expr(_day(timestamp))
 
 
@@ -45,9 +46,16 @@ def utc_month(timestamp: str) -> Column:
 
 
 def utc_year(timestamp: str) -> Column:
+    """The timestamp's year."""
     return F.expr(f"year({_day(timestamp)})")
 
 
+def in_year(timestamp: str, year: int) -> Column:
+    """Whether the timestamp falls in ``year``, as a range that a Parquet scan can use to skip other years."""
+    start, end = (f"make_timestamp({int(number)}, 1, 1, 0, 0, 0, 'UTC')" for number in (year, year + 1))
+    return F.expr(f"{timestamp} >= {start} AND {timestamp} < {end}")
+
+
 def month_label(day: str) -> Column:
     """A date's month as ``yyyy-MM``."""
     return F.date_format(day, "yyyy-MM")

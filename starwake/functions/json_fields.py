@@ -9,10 +9,13 @@ from collections.abc import Iterable, Mapping, Sequence
 from starwake.functions.sql import if_present, let, named_struct, quoted
 from starwake.model.entities import Field
 
-_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'corrupt')"
+_STRICT = (
+    "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'corrupt')"
+)
 
 _INTEGER = r"r'\A[+-]?[0-9]+\z'"
 _NUMBER = r"r'\A[+-]?([0-9]++(\.[0-9]*+)?|\.[0-9]++)([eE][+-]?[0-9]{1,4})?\z'"
+_DATE = r"r'\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z'"
 # An amount with so few digits that it is still exact after passing through a double.
 _SHORT_AMOUNT = r"r'\A-?[0-9]{1,11}(\.[0-9]{1,4})?\z'"
 
@@ -76,8 +79,8 @@ def _from_epoch(millis: str) -> str:
 def typed(text: str, data_type: str) -> str:
     """A member's text converted to ``data_type``, or null if it does not fit.
 
-    Integers must be in range and have no fraction, decimals are rounded half away from zero, floats must be
-    finite, booleans are ``true`` and ``false``, and timestamps are epoch milliseconds in years 1 to 9999.
+    Integers must be in range and have no fraction, decimals are rounded half away from zero, floats must be finite,
+    booleans are ``true`` and ``false``, dates are ISO text, and timestamps are epoch milliseconds in years 1 to 9999.
     """
     converted = f"try_cast({text} AS {data_type})"
     if data_type == "string":
@@ -90,6 +93,8 @@ def typed(text: str, data_type: str) -> str:
         return f"IF({text} RLIKE {_NUMBER}, {_finite(converted)}, NULL)"
     if data_type == "boolean":
         return f"CASE {text} WHEN 'true' THEN true WHEN 'false' THEN false END"
+    if data_type == "date":
+        return f"IF({text} RLIKE {_DATE}, {converted}, NULL)"
     if data_type == "timestamp":
         return f"IF({text} RLIKE {_INTEGER}, {_from_epoch(f'try_cast({text} AS bigint)')}, NULL)"
     raise ValueError(f"no JSON conversion to {data_type}")
@@ -144,17 +149,6 @@ def is_regular_image(text: str, fields: Sequence[Field]) -> str:
     return f"coalesce({if_present('members', _wire_members(text, fields), ' AND '.join(kept))}, false)"
 
 
-def leading_member(text: str, field: Field) -> str:
-    """The text of a field that an image plainly begins with, else the empty string; null for a null image.
-
-    This looks at the first few characters and proves nothing about the rest, which may not even be JSON.
-    """
-    value = r'"([^"\\]++)"' if field.type == "string" else "(0|-?[1-9][0-9]*+)"
-    name = f'"{field.name}"'
-    first = rf"regexp_extract({text}, r'\A\{{{name}: ?{value}[,}}]')"
-    return f"IF(contains(substring({text}, 3), {quoted(name)}), '', {first})"
-
-
 def json_object(types: Mapping[str, str], prefix: str = "", lossless: bool = False) -> str:
     """Columns spelled as one JSON object, with decimals as strings and times as ISO text in UTC.
 

@@ -1,31 +1,33 @@
-"""Surrogate keys that any run can derive alone, and the identity under which addresses match."""
+"""Surrogate keys that any run can derive alone, and the identity under which addresses match.
+
+Spark has neither BLAKE2b nor Unicode case folding, so these are the library's two Python functions on executors.
+Both take Arrow batches and see only dimension rows, never events or facts. They are nested so that they are shipped
+by value and executors need not have the library installed.
+"""
 
 import hashlib
 
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
+from pyspark.sql.types import LongType, StringType
 
+from starwake.functions.sql import quoted
 from starwake.model.star import ADDRESS
 
-_OUTER_SPACE = r"r'\A\p{IsWhite_Space}++|(?<!\p{IsWhite_Space})\p{IsWhite_Space}++\z'"
-
-# Letters whose folded form is not their lower case: the final sigma, and Cherokee, which folds upwards.
-_CHEROKEE_CAPITALS = "".join(map(chr, range(0x13A0, 0x13F6)))
-_LOWER_FORMS = "ς" + _CHEROKEE_CAPITALS.lower()
-_FOLDED_FORMS = "σ" + _CHEROKEE_CAPITALS
+# The characters that Unicode counts as white space.
+_WHITE_SPACE = "\t\n\v\f\r " + "".join(
+    map(chr, (0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000))
+)
 
 
 def derived_key(namespace: str, business_id: str, where: str = "true") -> Column:
     """The surrogate key of ``namespace:business_id``: its 8-byte BLAKE2b digest with the top bit set.
 
-    Derived keys are negative, so they never meet the positive keys of a snapshot, and they need no
-    sequence, so retries and parallel tasks agree on them. Spark has no BLAKE2b; this is the library's one
-    Python function on executors. It takes Arrow batches and hashes only the rows that satisfy ``where``.
+    Derived keys are negative, so they never meet the positive keys of a snapshot, and they need no sequence, so
+    retries and parallel tasks agree on them. Rows that do not satisfy ``where`` are not hashed and get null.
     """
 
-    # Defined here so that it is shipped by value and executors need not have the library installed.
     def blake2b_key(names: pa.Array) -> pa.Array:
         def key(name: bytes) -> int:
             digest = hashlib.blake2b(name, digest_size=8).digest()
@@ -39,25 +41,29 @@ def derived_key(namespace: str, business_id: str, where: str = "true") -> Column
 
 def stripped(text: str) -> str:
     """SQL for ``text`` without outer Unicode white space; ``trim`` would leave tabs and no-break spaces."""
-    return f"regexp_replace({text}, {_OUTER_SPACE}, '')"
+    return f"btrim({text}, {quoted(_WHITE_SPACE)})"
 
 
-def case_folded(text: str) -> str:
-    """SQL for the full Unicode case folding of ``text``, under which ``ß`` equals ``SS``.
+def case_folded(text: Column | str) -> Column:
+    """The full Unicode case folding of ``text``, under which ``ß`` equals ``SS``. Null counts as empty."""
 
-    A detour through upper case expands ligatures and sharp s. The dotless ``ı`` is kept out of that
-    detour, which would turn it into ``i``. The capital sharp s is replaced between the two conversions,
-    which also keeps the optimizer from collapsing them into one.
-    """
-    lowered = f"array_join(transform(split({text}, 'ı'), part -> lower(replace(upper(part), 'ẞ', 'SS'))), 'ı')"
-    return f"translate({lowered}, '{_LOWER_FORMS}', '{_FOLDED_FORMS}')"
+    def casefold(texts: pa.Array) -> pa.Array:
+        return pa.array([value and value.casefold() for value in texts.to_pylist()], texts.type)
 
+    # A result that cannot be null also keeps joins from calling the function a second time to filter out nulls.
+    return F.coalesce(F.arrow_udf(casefold, StringType())(F.make_valid_utf8(text)), F.lit(""))
 
-def address_identity(prefix: str = "") -> Column:
-    """The text under which two addresses are the same: its five fields, stripped and case-folded.
+
+def address_text(prefix: str = "") -> Column:
+    """An address as one text: the five columns that start with ``prefix``, stripped and joined by ``|``.
 
     Null counts as empty. Separators inside a field are escaped, so text cannot move between fields.
     """
     fields = (stripped(f"coalesce({prefix}{name}, '')") for name in ADDRESS)
     escaped = (rf"replace(replace({field}, '\\', '\\\\'), '|', '\\|')" for field in fields)
-    return F.expr(case_folded(f"concat_ws('|', {', '.join(escaped)})"))
+    return F.expr(f"concat_ws('|', {', '.join(escaped)})")
+
+
+def address_identity() -> Column:
+    """The text under which two addresses are the same: their ``address_text``, case-folded."""
+    return case_folded(address_text())

@@ -1,29 +1,32 @@
-"""The sales measures that all reports share."""
+"""The sales measures that all reports share, as aggregates over order lines."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A line's net revenue, without freight. A null price, quantity or discount counts as 0.
-LINE_REVENUE = (
-    "coalesce(double(unit_price), 0) * coalesce(quantity, 0) * (1 - coalesce(double(discount), 0))"
-)
+LINE_REVENUE = "coalesce(double(unit_price), 0) * coalesce(quantity, 0) * (1 - coalesce(double(discount), 0))"
 
 
 def net_revenue() -> Column:
+    """The lines' revenue after discounts; 0 without lines."""
     return F.expr(f"coalesce(sum({LINE_REVENUE}), 0) AS net_revenue")
 
 
 def units(alias: str = "units_sold") -> Column:
+    """The sum of the quantities, with null as 0."""
     return F.expr(f"coalesce(sum(quantity), 0) AS {alias}")
 
 
 def distinct_orders() -> Column:
+    """The exact number of orders that the lines belong to."""
     return F.expr("count(DISTINCT order_id) AS distinct_orders")
 
 
 def line_count() -> Column:
+    """The number of lines."""
     return F.expr("count(*) AS line_count")
 
 
 def average_discount() -> Column:
+    """The mean of the known discounts, every line weighing the same."""
     return F.expr("avg(discount) AS avg_discount")

@@ -13,6 +13,7 @@ def quoted(text: str) -> str:
 
 
 def quoted_list(texts: Iterable[str]) -> str:
+    """String literals, separated by commas."""
     return ", ".join(map(quoted, texts))
 
 

@@ -2,36 +2,16 @@
 
 import logging
 from collections.abc import Callable
-from dataclasses import replace
-from functools import partial
-from typing import TypeVar
 
-from pyspark.sql import DataFrame
-
-from starwake.jobs.incremental import (
-    Backlog,
-    LoadOptions,
-    LoadResult,
-    applied_mark,
-    find_backlog,
-    load_from,
-    settled_watermark,
-)
+from starwake.jobs.incremental import LoadOptions, LoadResult, applied_mark, load_batch
 from starwake.jobs.validation import keep_report
-from starwake.model.star import UNRESOLVED_LOOKUPS
-from starwake.plans.backlog import pending_events
-from starwake.plans.changes import ids_to_rebuild
 from starwake.plans.checks import ChecksFailed, require_passed, validate_incremental_load
-from starwake.plans.state import current_source_rows
 from starwake.sources.lease import DEFAULT_LEASE_SECONDS, Lease
-from starwake.sources.scratch import Materializer, scratch_tables
 from starwake.sources.staging_log import StagingLog
 from starwake.sources.store import Store
 
 _logger = logging.getLogger(__name__)
 
-Result = TypeVar("Result")
-
 
 def catch_up(
     log: StagingLog,
@@ -41,37 +21,20 @@ def catch_up(
 ) -> list[LoadResult]:
     """Load and validate, batch by batch, until the events that are pending now have all been applied.
 
-    Only one catch-up per load name is active at a time; another one raises ``AlreadyRunning``. Each run reads
-    the stored watermark and commits its own, so the job can be stopped anywhere and started again. A failed
-    run is tried once more. Every run's validation report is kept; a strict load also stops on a failed check.
+    Only one catch-up per load name is active at a time; another one raises ``AlreadyRunning``. Each run reads the
+    stored watermark and commits its own, so the job can be stopped anywhere and started again. A failed run is tried
+    once more. Every run's validation report is kept; a strict load also stops on a failed check.
     """
     options = options or LoadOptions()
-    results = []
-    with Lease(warehouse, options.load_name, lease_seconds) as lease, scratch_tables(log.spark) as keep:
-        backlog = find_backlog(log, warehouse.snapshot(), options)
+    runs: list[LoadResult] = []
+    with Lease(warehouse, options.load_name, lease_seconds) as lease:
         _validate_last_run(warehouse, options)
-        source_rows = _rows_for_all_runs(backlog, warehouse, options, keep)
-        watermark = backlog.watermark
-        while watermark < backlog.end:
-            results.append(_retried_once(partial(_run, backlog, log, warehouse, options, source_rows)))
-            _retried_once(partial(_validate_last_run, warehouse, options))
-            watermark = results[-1].watermark
+        while not runs or runs[-1].watermark < runs[0].log_end:
+            runs.append(_retried_once(lambda: load_batch(log, warehouse, options)))
+            _retried_once(lambda: _validate_last_run(warehouse, options))
+            _logger.info("loaded up to event %d of %d", runs[-1].watermark, runs[-1].log_end)
             lease.renew()
-    return results
-
-
-def _rows_for_all_runs(backlog: Backlog, warehouse: Store, options: LoadOptions, keep: Materializer) -> DataFrame | None:
-    """The current rows behind a backlog of several batches, so that the log is scanned once, not per run."""
-    if options.batch_size is None or backlog.end - backlog.watermark <= options.batch_size:
-        return None
-    ids = ids_to_rebuild(pending_events(backlog.events, backlog.watermark), warehouse.read(UNRESOLVED_LOOKUPS))
-    return keep(current_source_rows(backlog.events, keep(ids)))
-
-
-def _run(backlog: Backlog, log: StagingLog, warehouse: Store, options: LoadOptions, source_rows: DataFrame | None) -> LoadResult:
-    snapshot = warehouse.snapshot()
-    remaining = replace(backlog, watermark=settled_watermark(log, snapshot, options))
-    return load_from(remaining, log, snapshot, options, source_rows)
+    return [run for run in runs if run.events]
 
 
 def _validate_last_run(warehouse: Store, options: LoadOptions) -> None:
@@ -81,14 +44,15 @@ def _validate_last_run(warehouse: Store, options: LoadOptions) -> None:
     applied = loaded.marks.get(applied_mark(options.load_name))
     if applied == loaded.marks.get(mark):
         return
-    report = keep_report(transaction, "incremental", validate_incremental_load(loaded), loaded.version, options.run_time)
+    checks = validate_incremental_load(loaded)
+    report = keep_report(transaction, "incremental", checks, loaded.version, options.run_time)
     transaction.set_mark(mark, applied)
     transaction.commit()
     if options.strict:
         require_passed(report)
 
 
-def _retried_once(step: Callable[[], Result]) -> Result:
+def _retried_once[Result](step: Callable[[], Result]) -> Result:
     try:
         return step()
     except ChecksFailed:

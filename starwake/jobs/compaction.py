@@ -1,19 +1,48 @@
-"""Shrinking the append-only tables. Both jobs may run while the ingest and the load go on."""
+"""Shrinking the append-only tables. These jobs may run while the ingest and the load go on."""
+
+from collections.abc import Iterable
+from contextlib import suppress
+from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from starwake.concurrency import side_by_side
 from starwake.functions.calendar import storage_month
-from starwake.model.staging import ARCHIVED_EVENTS, CDC_EVENTS
-from starwake.model.star import FACT_ORDERS
+from starwake.model.staging import ARCHIVED_EVENTS, CDC_EVENTS, MESSAGE_ERRORS
+from starwake.model.star import FACT_ORDERS, FED_TABLES, UNSUPPORTED_EVENTS, VALIDATION_REPORTS
 from starwake.model.table import Table
 from starwake.operators.frames import expressions, union_all
 from starwake.plans.backlog import with_obsolete_flag
 from starwake.sources.staging_log import StagingLog
-from starwake.sources.store import Store
+from starwake.sources.store import ConcurrentChange, Store
 from starwake.sources.warehouse import ORDER_MONTH, replace_table
 
 
+def merge_small_parts(store: Store, tables: Iterable[Table]) -> None:
+    """Merge the small files that frequent batches leave behind. No row changes, and large parts are not touched."""
+
+    def merge(table: Table) -> None:
+        transaction = store.begin()
+        if parts := transaction.base.small_parts(table):
+            transaction.retire(table, parts)
+            transaction.append(table, store.read_parts(table, parts).orderBy(*table.stored_order))
+            # A job that has replaced these parts meanwhile has made the merge needless.
+            with suppress(ConcurrentChange):
+                transaction.commit()
+
+    side_by_side(store.spark, *(partial(merge, table) for table in tables))
+
+
+def tidy_log(log: StagingLog) -> None:
+    """Merge the small files of the ingest. This is cheap enough to run after every load."""
+    merge_small_parts(log.store, [CDC_EVENTS, MESSAGE_ERRORS])
+
+
+def tidy_warehouse(warehouse: Store) -> None:
+    """Merge the small files of the loads. This is cheap enough to run after every load."""
+    merge_small_parts(warehouse, [*FED_TABLES, UNSUPPORTED_EVENTS, VALIDATION_REPORTS])
+
+
 def compact_log(log: StagingLog) -> DataFrame:
     """Move superseded processed events to the archive and return the log that remains.
 
@@ -41,10 +70,16 @@ def compact_table(warehouse: Store, table: Table) -> tuple[DataFrame, DataFrame]
     """
     transaction = warehouse.begin()
     kept = replace_table(transaction, table, transaction.base.newest(table))
+    transaction.mark_compacted(table)
     transaction.commit()
     return transaction.base.read(table), kept
 
 
+def compact_warehouse(warehouse: Store) -> None:
+    """Compact every table that follows the change feed."""
+    side_by_side(warehouse.spark, *(partial(compact_table, warehouse, table) for table in FED_TABLES))
+
+
 def compact_facts(warehouse: Store) -> DataFrame:
     """Compact the facts into one folder per order month, and count each month's rows before and after.
 

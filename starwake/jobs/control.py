@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from starwake.functions.calendar import as_utc
 from starwake.operators.frames import expressions, union_all
-from starwake.sources.staging_log import DEFAULT_LOAD, StagingLog
+from starwake.sources.staging_log import DEFAULT_LOAD, StagingLog, last_event_id
 
 
 def initialize_load_control(
@@ -18,7 +18,7 @@ def initialize_load_control(
     log's state afterwards, one row per source table.
     """
     before = log.events()
-    end = before.selectExpr("greatest(max(event_id), 0)").first()[0]
+    end = last_event_id(before)
     log.advance_watermark(load_name, None, end, as_utc(run_time), only_if_unset=True)
 
     was_open = before.where("NOT processed").selectExpr("source_table", "true AS was_unprocessed")

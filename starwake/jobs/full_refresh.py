@@ -7,13 +7,13 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starwake.concurrency import once, side_by_side
 from starwake.functions.calendar import as_utc, instant
 from starwake.jobs.validation import keep_report
 from starwake.model.star import STAR_TABLES, UNRESOLVED_LOOKUPS, UNSUPPORTED_EVENTS, star_tables
 from starwake.model.table import Table
 from starwake.operators.frames import from_records
 from starwake.plans.checks import ChecksFailed, require_passed, validate_initial_load
-from starwake.session import side_by_side
 from starwake.sources.store import Store
 from starwake.sources.tables import Tables
 from starwake.sources.warehouse import Tally, record_insert_seq, replace_table, tally
@@ -28,33 +28,36 @@ def full_refresh(
 ) -> DataFrame:
     """Replace all ten tables by the source's active rows, stamped with the run time.
 
-    Nothing is written if a source count differs from ``expected_rows``, and nothing is published if a written
-    table's count differs from its source's. The initial-load checks run on the new tables and their report is
-    kept; with ``strict``, a failed check also prevents publishing. Readers switch from the old warehouse to
-    the new one at once. Returns the source and target count of each table.
+    Nothing is written if a source count differs from ``expected_rows``, and nothing is published if a written table's
+    count differs from its source's. The initial-load checks run on the new tables and their report is kept; with
+    ``strict``, a failed check also prevents publishing. Readers switch from the old warehouse to the new one at once.
+    Returns the source and target count of each table.
     """
-    spark, at = target.spark, as_utc(run_time)
+    spark, at, transaction = target.spark, as_utc(run_time), target.begin()
     rows = {table: source.active(table) for table in STAR_TABLES}
-    in_source = tally(rows)
-    expected = {table: expected_rows[table.name] for table in star_tables(expected_rows or {})}
-    _require_counts("source", in_source, expected)
-
-    transaction = target.begin()
+    count_source = once(lambda: tally(rows))
+    if expected_rows:
+        _require_counts("source", count_source(), {t: expected_rows[t.name] for t in star_tables(expected_rows)})
 
     def write(table: Table) -> DataFrame:
         stamped = rows[table].withColumn("updated_at", F.expr(instant(at))) if table.audited else rows[table]
         return replace_table(transaction, table, stamped)
 
-    written = side_by_side(spark, *(partial(write, table) for table in STAR_TABLES))
-    refreshed = transaction.preview()
-    in_target, report = side_by_side(
-        spark,
-        lambda: tally(dict(zip(STAR_TABLES, written, strict=True))),
-        lambda: keep_report(transaction, "initial", validate_initial_load(refreshed, expected_rows), refreshed.version, at),
-    )
+    def validate() -> DataFrame:
+        refreshed = transaction.preview()
+        checks = validate_initial_load(refreshed, expected_rows)
+        return keep_report(transaction, "initial", checks, refreshed.version, at)
+
+    in_source, *written = side_by_side(spark, count_source, *(partial(write, table) for table in STAR_TABLES))
+    in_target, report = side_by_side(spark, lambda: tally(dict(zip(STAR_TABLES, written, strict=True))), validate)
     _require_counts("target", in_target, {table: found.rows for table, found in in_source.items()})
     if strict:
         require_passed(report)
+
+    passed = {check.check_name: check.passed for check in report.collect()}
+    for table in STAR_TABLES:
+        if passed[f"rows:{table.name}"]:
+            transaction.mark_compacted(table)
     transaction.retire(UNRESOLVED_LOOKUPS)
     transaction.retire(UNSUPPORTED_EVENTS)
     record_insert_seq(transaction, in_target)

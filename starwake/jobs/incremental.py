@@ -3,32 +3,25 @@
 from collections.abc import Callable
 from dataclasses import dataclass, field
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starwake.concurrency import once, side_by_side
 from starwake.functions.calendar import as_utc
 from starwake.functions.sql import quoted
+from starwake.jobs.source_state import latest_events_of, refresh_source_state
 from starwake.model.entities import ENTITIES
-from starwake.model.star import (
-    DIM_CUSTOMER,
-    DIM_DATE,
-    DIM_GEOGRAPHY,
-    DIM_PRODUCTS,
-    FACT_ORDERS,
-    FED_TABLES,
-    UNRESOLVED_LOOKUPS,
-    UNSUPPORTED_EVENTS,
-)
+from starwake.model.star import FACT_ORDERS, FED_TABLES, UNRESOLVED_LOOKUPS, UNSUPPORTED_EVENTS
 from starwake.model.table import Table
 from starwake.operators.frames import from_records
-from starwake.operators.joins import having_key
+from starwake.operators.ranges import Range, covering_ranges
 from starwake.operators.sequences import nth_position
 from starwake.plans.backlog import DEFAULT_BATCH_SIZE, pending_events
 from starwake.plans.changes import ChangeSet, ids_to_rebuild
 from starwake.plans.checks import ChecksFailed, describe_unresolved, describe_unsupported
-from starwake.plans.events import is_of
-from starwake.plans.state import current_source_rows
-from starwake.session import side_by_side
+from starwake.plans.events import is_of, touched_ids
+from starwake.plans.state import ID_NUMBER, current_source_rows
 from starwake.sources.scratch import Materializer, scratch_tables
 from starwake.sources.staging_log import DEFAULT_LOAD, StagingLog
 from starwake.sources.store import Snapshot, Store, Transaction
@@ -41,11 +34,12 @@ class LoadOptions:
 
     batch_size: the most events in one run; None takes all that are pending.
     run_time: the time of tombstones and of changes without a source time; now if None.
-    strict: fail before any write on unsupported events and unresolved lookups instead of quarantining them.
+    strict: fail on unsupported events and unresolved lookups, before anything is written to the warehouse, instead
+        of quarantining them.
     load_name: the name under which the watermark is kept, one for each warehouse that a log feeds.
-    last_write_wins: raise a new version's ``updated_at`` to that of the stored one where needed. Versions
-        carry source times but tombstones carry run times, so without this, a row that was created again
-        before the run that deleted it stays hidden behind its tombstone.
+    last_write_wins: raise a new version's ``updated_at`` to that of the stored one where needed. Versions carry
+        source times but tombstones carry run times, so without this, a row that was created again before the run
+        that deleted it stays hidden behind its tombstone.
     """
 
     batch_size: int | None = DEFAULT_BATCH_SIZE
@@ -61,22 +55,45 @@ class LoadOptions:
 
 @dataclass(frozen=True)
 class Backlog:
-    """The log as one run sees it: its ``events``, of which those above ``watermark`` up to ``end`` are pending."""
+    """The ``events`` of one commit of the ``log`` that lie above ``watermark``, up to the id ``end``.
 
+    ``counts`` has their number for each source table; None stands for the unsupported ones.
+    """
+
+    log: Snapshot
     events: DataFrame
     watermark: int
     end: int
+    counts: dict[str | None, int]
+
+    @classmethod
+    def measured(cls, log: Snapshot, events: DataFrame, watermark: int) -> "Backlog":
+        """The backlog that consists of ``events``."""
+        tests = {entity.table: f"source_table = {quoted(entity.table)}" for entity in ENTITIES}
+        tests[None] = f"NOT {is_of()}"
+        counters = (f"count_if({test})" for test in tests.values())
+        end, *counts = events.selectExpr(f"coalesce(max(event_id), {watermark})", *counters).first()
+        return cls(log, events, watermark, end, dict(zip(tests, counts, strict=True)))
 
     @property
-    def is_empty(self) -> bool:
-        return self.end <= self.watermark
+    def size(self) -> int:
+        """The number of events."""
+        return sum(self.counts.values())
+
+    def first(self, size: int | None) -> "Backlog":
+        """The first ``size`` events by id, or all of them."""
+        if size is None or self.size <= size:
+            return self
+        through = nth_position(self.events, "event_id", size)
+        return Backlog.measured(self.log, self.events.where(f"event_id <= {through}"), self.watermark)
 
 
 @dataclass(frozen=True)
 class LoadResult:
-    """What one run did. ``events`` are counted by source table; None stands for unsupported ones."""
+    """What one run did: its new ``watermark``, the ``log_end`` that it saw, and what it read and wrote."""
 
     watermark: int
+    log_end: int
     events: dict[str | None, int] = field(default_factory=dict)
     written: dict[Table, Tally] = field(default_factory=dict)
 
@@ -88,7 +105,37 @@ class LoadResult:
             {"table_name": name, "upserts": found.rows - found.tombstones, "tombstones": found.tombstones, **shared}
             for name, found in tallies.items()
         ]
-        return from_records(spark, rows, "table_name string, upserts bigint, tombstones bigint, events bigint, watermark bigint")
+        ddl = "table_name string, upserts bigint, tombstones bigint, events bigint, watermark bigint"
+        return from_records(spark, rows, ddl)
+
+
+def load_batch(log: StagingLog, warehouse: Store, options: LoadOptions | None = None) -> LoadResult:
+    """Apply the next pending events to the warehouse, then advance the watermark.
+
+    All tables change in one commit, so a failed run leaves the warehouse and the watermark as they were and can
+    simply be run again. A run without pending events changes nothing.
+    """
+    options, transaction = options or LoadOptions(), warehouse.begin()
+    backlog = find_backlog(log, transaction.base, options)
+    if not backlog.size:
+        return LoadResult(backlog.watermark, backlog.end)
+    batch, at = backlog.first(options.batch_size), as_utc(options.run_time)
+
+    with log.ledger.record(options.load_name, batch.size) as run, scratch_tables(log.spark) as keep:
+        more_pending = batch.end < backlog.end
+        changes = plan_changes(touched_ids(batch.events), backlog, transaction.base, at, keep, more_pending)
+        if options.strict:
+            _refuse_problems(batch.events, changes)
+        written, _ = side_by_side(
+            log.spark,
+            lambda: append_changes(transaction, changes, options.last_write_wins),
+            lambda: _quarantine_unsupported(transaction, batch),
+        )
+        transaction.set_mark(applied_mark(options.load_name), batch.end)
+        transaction.commit()
+        run.records_written = sum(found.rows for found in written.values())
+        log.advance_watermark(options.load_name, batch.watermark, batch.end, at)
+    return LoadResult(batch.end, backlog.end, batch.counts, written)
 
 
 def applied_mark(load_name: str) -> str:
@@ -96,101 +143,70 @@ def applied_mark(load_name: str) -> str:
     return f"applied:{load_name}"
 
 
-def settled_watermark(log: StagingLog, warehouse: Snapshot, options: LoadOptions) -> int:
-    """The stored watermark, after completing a run that stopped between its writes and its watermark."""
-    watermark = log.watermark(options.load_name)
-    applied = warehouse.marks.get(applied_mark(options.load_name))
-    if applied is None or applied <= watermark:
-        return watermark
-    log.advance_watermark(options.load_name, watermark, applied, as_utc(options.run_time))
-    return applied
+def find_backlog(log: StagingLog, warehouse: Snapshot, options: LoadOptions) -> Backlog:
+    """What the load has yet to apply, after completing a run that stopped between its writes and its watermark."""
+    snapshot = log.store.snapshot()
+    watermark = log.watermark(options.load_name, snapshot)
+    applied = warehouse.marks.get(applied_mark(options.load_name), watermark)
+    if applied > watermark:
+        log.advance_watermark(options.load_name, watermark, applied, as_utc(options.run_time))
+        watermark = applied
+    return Backlog.measured(snapshot, pending_events(log.events(snapshot), watermark), watermark)
 
 
-def find_backlog(log: StagingLog, warehouse: Snapshot, options: LoadOptions) -> Backlog:
-    watermark, events = settled_watermark(log, warehouse, options), log.events()
-    end = pending_events(events, watermark).selectExpr(f"coalesce(max(event_id), {watermark})").first()[0]
-    return Backlog(events, watermark, end)
+def plan_changes(
+    touched: DataFrame, backlog: Backlog, warehouse: Snapshot, at: datetime, keep: Materializer, more_pending: bool
+) -> ChangeSet:
+    """The changes that rebuild the ``touched`` subjects and retry the quarantine, from the whole log's current rows."""
 
+    def find_affected() -> tuple[DataFrame, list[Range]]:
+        ids = keep(ids_to_rebuild(touched, warehouse.read(UNRESOLVED_LOOKUPS)))
+        return ids, covering_ranges(ids, ID_NUMBER)
 
-def load_batch(log: StagingLog, warehouse: Store, options: LoadOptions | None = None) -> LoadResult:
-    """Apply the next pending events to the warehouse, then advance the watermark.
+    refresh = partial(refresh_source_state, backlog.log, backlog.end)
+    log, (affected, id_ranges) = side_by_side(warehouse.spark, refresh, find_affected)
+    source_rows = keep(current_source_rows(latest_events_of(log, affected, id_ranges)))
+    return ChangeSet(affected, source_rows, warehouse, at, keep, more_pending, id_ranges)
 
-    All tables change in one commit, so a failed run leaves the warehouse and the watermark as they were and
-    can simply be run again. A run without pending events changes nothing.
-    """
-    options, snapshot = options or LoadOptions(), warehouse.snapshot()
-    return load_from(find_backlog(log, snapshot, options), log, snapshot, options)
-
-
-def load_from(
-    backlog: Backlog, log: StagingLog, warehouse: Snapshot, options: LoadOptions, source_rows: DataFrame | None = None
-) -> LoadResult:
-    """``load_batch`` for a known backlog. ``source_rows`` that cover the batch spare a scan of the log."""
-    if backlog.is_empty:
-        return LoadResult(backlog.watermark)
-    at, through = as_utc(options.run_time), backlog.end
-    if options.batch_size is not None and options.batch_size < backlog.end - backlog.watermark:
-        through = nth_position(pending_events(backlog.events, backlog.watermark), "event_id", options.batch_size)
-    batch = pending_events(backlog.events, backlog.watermark, through)
-    retried = warehouse.read(UNRESOLVED_LOOKUPS)
-    transaction = warehouse.store.begin(warehouse)
-
-    with scratch_tables(log.spark) as keep:
-        counts, affected, last_seq = side_by_side(
-            log.spark, lambda: _count_by_table(batch), lambda: keep(ids_to_rebuild(batch, retried)), lambda: last_insert_seq(warehouse)
-        )
-        with log.ledger.record(options.load_name, sum(counts.values())) as run:
-            if source_rows is None:
-                source_rows = current_source_rows(backlog.events, affected)
-            else:
-                source_rows = having_key(source_rows, affected.select("entity", "business_id"))
-            changes = ChangeSet(affected, keep(source_rows), warehouse, at, keep, more_pending=through < backlog.end)
-            if options.strict:
-                _refuse_problems(batch, changes)
-            if counts[None]:
-                transaction.append(UNSUPPORTED_EVENTS, batch.where(f"NOT {is_of()}"))
-
-            def append(table: Table) -> DataFrame:
-                return append_versions(transaction, table, changes.versions(table, options.last_write_wins), last_seq)
-
-            written = write_changes(transaction, changes, append)
-            for table in FED_TABLES:
-                if not written[table].rows:
-                    transaction.discard(table)
-            record_insert_seq(transaction, written, last_seq)
-            transaction.set_mark(applied_mark(options.load_name), through)
-            transaction.commit()
-            run.records_written = sum(written[table].rows for table in FED_TABLES)
-            log.advance_watermark(options.load_name, backlog.watermark, through, at)
-    return LoadResult(through, counts, written)
-
-
-def write_changes(transaction: Transaction, changes: ChangeSet, write: Callable[[Table], DataFrame]) -> dict[Table, Tally]:
+
+def append_changes(transaction: Transaction, changes: ChangeSet, last_write_wins: bool) -> dict[Table, Tally]:
+    """Add the changes to the stored rows as later writes; see ``write_changes``."""
+    last_seq = once(lambda: last_insert_seq(transaction.base))
+
+    def append(table: Table) -> DataFrame:
+        return append_versions(transaction, table, changes.versions(table, last_write_wins), last_seq())
+
+    written = write_changes(transaction, changes, append)
+    for table, found in written.items():
+        if not found.rows:
+            transaction.discard(table)
+    record_insert_seq(transaction, written, last_seq())
+    return written
+
+
+def write_changes(
+    transaction: Transaction, changes: ChangeSet, write: Callable[[Table], DataFrame]
+) -> dict[Table, Tally]:
     """Write the dimensions, then the facts that use them and the quarantine, and count what was written.
 
-    Every open lookup has just been tried again, so the new quarantine replaces the old one.
+    The facts' lookups already run while the dimensions are written. Every open lookup has just been tried again, so
+    the new quarantine replaces the old one.
     """
     spark = transaction.base.spark
-
-    def write_addressed() -> list[DataFrame]:
-        changes.addresses()
-        return side_by_side(spark, lambda: write(DIM_GEOGRAPHY), lambda: write(DIM_CUSTOMER))
-
-    (geographies, customers), dates, products, _, _ = side_by_side(
-        spark, write_addressed, lambda: write(DIM_DATE), lambda: write(DIM_PRODUCTS), changes.orders, changes.lines
-    )
+    dimensions = [table for table in FED_TABLES if table != FACT_ORDERS]
+    _, _, *rows = side_by_side(spark, changes.orders, changes.lines, *(partial(write, table) for table in dimensions))
     facts, _ = side_by_side(
         spark, lambda: write(FACT_ORDERS), lambda: transaction.replace(UNRESOLVED_LOOKUPS, changes.unresolved_lookups())
     )
-    return tally(dict(zip(FED_TABLES, (geographies, dates, customers, products, facts), strict=True)))
+    return tally({**dict(zip(dimensions, rows, strict=True)), FACT_ORDERS: facts})
 
 
-def _count_by_table(batch: DataFrame) -> dict[str | None, int]:
-    tests = {**{entity.table: f"source_table = {quoted(entity.table)}" for entity in ENTITIES}, None: f"NOT {is_of()}"}
-    return dict(zip(tests, batch.selectExpr(*(f"count_if({test})" for test in tests.values())).first(), strict=True))
+def _quarantine_unsupported(transaction: Transaction, batch: Backlog) -> None:
+    if batch.counts[None]:
+        transaction.append(UNSUPPORTED_EVENTS, batch.events.where(f"NOT {is_of()}"))
 
 
-def _refuse_problems(batch: DataFrame, changes: ChangeSet) -> None:
-    problems = f"{describe_unsupported(batch)} {describe_unresolved(changes.unresolved_lookups())}".strip()
+def _refuse_problems(events: DataFrame, changes: ChangeSet) -> None:
+    problems = f"{describe_unsupported(events)} {describe_unresolved(changes.unresolved_lookups())}".strip()
     if problems:
         raise ChecksFailed(problems)

@@ -2,15 +2,15 @@
 
 from datetime import datetime
 
+from starwake.concurrency import side_by_side
 from starwake.functions.calendar import as_utc
 from starwake.jobs.incremental import applied_mark, write_changes
 from starwake.model.star import DIM_EMPLOYEES, DIM_SHIPPERS, DIM_SUPPLIERS, FACT_KEYS
 from starwake.plans.changes import ChangeSet
 from starwake.plans.checks import ChecksFailed, orphan_keys
-from starwake.plans.state import current_source_rows
-from starwake.session import side_by_side
+from starwake.plans.state import current_source_rows, latest_events
 from starwake.sources.scratch import scratch_tables
-from starwake.sources.staging_log import DEFAULT_LOAD, StagingLog
+from starwake.sources.staging_log import DEFAULT_LOAD, StagingLog, last_event_id
 from starwake.sources.store import Snapshot, Store
 from starwake.sources.tables import Frames
 from starwake.sources.warehouse import record_insert_seq, replace_table
@@ -33,15 +33,16 @@ def rebuild_from_log(
     kept = Frames(spark, {table.name: transaction.base.read(table) for table in UNFED_DIMENSIONS})
     with scratch_tables(spark) as keep:
         rows, end = side_by_side(
-            spark, lambda: keep(current_source_rows(events)), lambda: events.selectExpr("greatest(max(event_id), 0)").first()[0]
+            spark, lambda: keep(current_source_rows(latest_events(events))), lambda: last_event_id(events)
         )
-        ids = rows.selectExpr("entity", "business_id", "false AS is_retry").distinct()
-        changes = ChangeSet(ids, rows, kept, at, keep)
+        changes = ChangeSet.from_scratch(rows, kept, at, keep)
         written = write_changes(transaction, changes, lambda t: replace_table(transaction, t, changes.versions(t)))
 
     orphan = orphan_keys(transaction.preview(), FACT_KEYS).first()
     if orphan:
         raise ChecksFailed(f"Rebuilt facts use {orphan.column_name} {orphan.missing_key}, which its dimension lacks.")
+    for table in written:
+        transaction.mark_compacted(table)
     record_insert_seq(transaction, written)
     transaction.set_mark(applied_mark(load_name), end)
     rebuilt = transaction.commit()

@@ -1,41 +1,32 @@
 """Appending messages to the staging log, each position once. Backfills and stream batches share this."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 
+from starwake.concurrency import side_by_side
 from starwake.functions.calendar import as_utc, instant
-from starwake.functions.sql import quoted
 from starwake.model.staging import ARCHIVED_EVENTS, CDC_EVENTS, MESSAGE_ERRORS, PARTITION, POSITION
-from starwake.model.table import Table
 from starwake.operators.frames import empty, expressions, union_all
-from starwake.operators.joins import lookup
-from starwake.operators.sequences import number_rows
-from starwake.plans.messages import accepted_events, parse_messages, read_envelopes, rejections
-from starwake.session import side_by_side
-from starwake.sources.scratch import scratch_tables
+from starwake.operators.positions import at_positions, counted_bitmap, number_by_position, unseen_positions
+from starwake.plans.messages import accepted_events, distinct_messages, parse_messages, read_envelopes, rejections
+from starwake.sources.offsets import MAX_TRACKED_PARTITIONS, OffsetSpans
+from starwake.sources.scratch import Materializer, scratch_tables
 from starwake.sources.staging_log import StagingLog
-from starwake.sources.store import Snapshot
-
-# With more topic partitions than this, no offsets are tracked and every batch is checked against the log.
-MAX_TRACKED_PARTITIONS = 10_000
+from starwake.sources.store import Snapshot, Transaction
 
 _LOG_END = "log_end"
-_MAX_PUSHED_RANGES = 64
-
-OffsetRanges = dict[tuple[str, int], tuple[int, int]]
 
 
 @dataclass(frozen=True)
-class Extent:
-    """A summary of messages or events. ``offsets`` is None if there are too many partitions to track."""
+class _Extent:
+    """A summary of a batch of messages, or of the log."""
 
-    accepted: int
-    rejected: int
+    offsets: OffsetSpans
     last_event_id: int
-    offsets: OffsetRanges | None
+    accepted: int = 0
+    rejected: int = 0
 
 
 def stage_messages(
@@ -43,41 +34,35 @@ def stage_messages(
 ) -> DataFrame:
     """Stage the accepted positions that the log lacks and keep rejected ones in its error table.
 
-    New events continue the log's ids without gaps, in the order of topic, partition and offset. They become
-    visible in one commit that also moves the end of the log, so ids appear strictly in order and no load can
-    pass an event that is still to come. Staging the same messages again adds nothing. Returns the new events.
+    New events continue the log's ids without gaps, in the order of topic, partition and offset. They become visible
+    in one commit that also moves the end of the log, so ids appear strictly in order and no load can pass an event
+    that is still to come. Staging the same messages again adds nothing. Returns the new events.
     """
     spark, at = log.spark, as_utc(run_time)
     transaction = log.store.begin()
     with scratch_tables(spark) as keep:
-        parsed, stored = side_by_side(spark, lambda: keep(parse_messages(messages)), lambda: _log_end(transaction.base))
-        batch = _measure(parsed.selectExpr(*POSITION, "error_type", "bigint(NULL) AS event_id"))
+        parsed, stored = side_by_side(
+            spark, lambda: keep(parse_messages(distinct_messages(messages))), lambda: _log_end(transaction.base)
+        )
+        batch = _measure(parsed.selectExpr(*POSITION, "error_type", "deliveries", "bigint(NULL) AS event_id"))
         if not batch.accepted and not batch.rejected:
             return empty(spark, CDC_EVENTS)
-        overlap = _overlap(batch.offsets, stored.offsets)
+        overlap = batch.offsets.overlap(stored.offsets)
 
         def append_events() -> tuple[DataFrame, int]:
-            unseen = _unseen(accepted_events(parsed), transaction.base, [CDC_EVENTS, ARCHIVED_EVENTS], overlap)
-            rows = number_rows(unseen, PARTITION, "kafka_offset", "place").selectExpr(
-                "*",
-                f"place + {stored.last_event_id} AS event_id",
-                "false AS processed",
-                "timestamp(NULL) AS processed_at",
-                f"{instant(at)} AS ingested_at",
-            )
-            written = transaction.append(CDC_EVENTS, rows)
+            events = _new_events(accepted_events(parsed), transaction.base, overlap, stored.last_event_id, at, keep)
+            written = transaction.append(CDC_EVENTS, events)
             return written, written.count()
 
         def append_errors() -> None:
             if batch.rejected:
-                unseen = _unseen(parsed, transaction.base, [MESSAGE_ERRORS], overlap)
-                transaction.append(MESSAGE_ERRORS, rejections(unseen, job_name, at))
+                _append_unseen_errors(transaction, rejections(parsed, job_name, at), overlap)
 
         with log.ledger.record(job_name, batch.accepted) as run:
             (events, staged), _ = side_by_side(spark, append_events, append_errors)
             if not staged:
                 transaction.discard(CDC_EVENTS)
-            offsets = _merged(stored.offsets, batch.offsets)
+            offsets = stored.offsets.merged(batch.offsets).to_rows()
             transaction.set_mark(_LOG_END, {"last_event_id": stored.last_event_id + staged, "offsets": offsets})
             transaction.commit()
             run.records_written = staged
@@ -89,60 +74,63 @@ def keep_dead_letters(
 ) -> DataFrame:
     """Add the rejected positions that the error table lacks, stage nothing, and return the whole table."""
     transaction = log.store.begin()
-    rejected = rejections(read_envelopes(messages), job_name, as_utc(run_time))
-    transaction.append(MESSAGE_ERRORS, _unseen(rejected, transaction.base, [MESSAGE_ERRORS], "true"))
-    # The tracked offsets do not cover these rows, so the next batch measures the tables again.
+    with scratch_tables(log.spark) as keep:
+        rejected = rejections(read_envelopes(messages), job_name, as_utc(run_time))
+        _append_unseen_errors(transaction, keep(rejected.dropDuplicates(list(POSITION))), "true")
+    # The recorded offsets do not cover these rows, so the next batch measures the tables again.
     transaction.set_mark(_LOG_END, None)
     return transaction.commit().read(MESSAGE_ERRORS)
 
 
-def _measure(rows: DataFrame) -> Extent:
-    totals = expressions("count_if(error_type IS NULL) AS accepted", "count(error_type) AS rejected", "max(event_id) AS last_id")
-    ranges = expressions("min(kafka_offset) AS low", "max(kafka_offset) AS high")
-    groups = rows.groupBy(*PARTITION).agg(*totals, *ranges).take(MAX_TRACKED_PARTITIONS + 1)
-    offsets = {(row.kafka_topic, row.kafka_partition): (row.low, row.high) for row in groups}
-    if len(groups) > MAX_TRACKED_PARTITIONS:
-        groups, offsets = [rows.agg(*totals).first()], None
-    last_event_id = max((row.last_id for row in groups if row.last_id is not None), default=0)
-    return Extent(sum(row.accepted for row in groups), sum(row.rejected for row in groups), last_event_id, offsets)
+def _new_events(
+    accepted: DataFrame, log: Snapshot, overlap: str, last_event_id: int, at: datetime, keep: Materializer
+) -> DataFrame:
+    """Complete staging rows for the positions that neither the log nor its archive has.
+
+    The log is read only where its offsets overlap the batch's, and usually they do not. Which positions are new and
+    which ids they get is worked out on a bitmap, so the wide rows are never sorted globally.
+    """
+    seen = union_all(log.read(table).where(overlap) for table in (CDC_EVENTS, ARCHIVED_EVENTS))
+    positions = keep(counted_bitmap(unseen_positions(accepted, seen)))
+    events = number_by_position(accepted, positions, "place").selectExpr(
+        "*",
+        f"place + {last_event_id} AS event_id",
+        "false AS processed",
+        "timestamp(NULL) AS processed_at",
+        f"{instant(at)} AS ingested_at",
+    )
+    return events.sortWithinPartitions("event_id")
 
 
-def _log_end(log: Snapshot) -> Extent:
+def _append_unseen_errors(transaction: Transaction, errors: DataFrame, overlap: str) -> None:
+    seen = transaction.base.read(MESSAGE_ERRORS).where(overlap)
+    if overlap != "false" and transaction.base.parts_of(MESSAGE_ERRORS):
+        errors = at_positions(errors, unseen_positions(errors, seen))
+    transaction.append(MESSAGE_ERRORS, errors.hint("rebalance"))
+
+
+def _log_end(log: Snapshot) -> _Extent:
     """The last event id and the offsets seen so far. Each batch records them, so only the first one scans."""
-    mark = log.marks.get(_LOG_END)
-    if not mark:
-        return _measure(union_all(log.read(table) for table in (CDC_EVENTS, ARCHIVED_EVENTS, MESSAGE_ERRORS)))
-    tracked = mark["offsets"]
-    offsets = None if tracked is None else {(topic, number): (low, high) for topic, number, low, high in tracked}
-    return Extent(0, 0, mark["last_event_id"], offsets)
-
-
-def _merged(stored: OffsetRanges | None, batch: OffsetRanges | None) -> list[list] | None:
-    if stored is None or batch is None:
-        return None
-    ends = {partition: stored.get(partition, ()) + batch.get(partition, ()) for partition in stored | batch}
-    return [[*partition, min(offsets), max(offsets)] for partition, offsets in ends.items()]
-
-
-def _overlap(batch: OffsetRanges | None, stored: OffsetRanges | None) -> str:
-    """SQL that holds for every position of the batch that may have been seen before."""
-    if batch is None or stored is None:
-        return "true"
-    shared = {p: (max(batch[p][0], stored[p][0]), min(batch[p][1], stored[p][1])) for p in batch if p in stored}
-    shared = {partition: (low, high) for partition, (low, high) in shared.items() if low <= high}
-    if len(shared) > _MAX_PUSHED_RANGES:
-        lows, highs = zip(*shared.values(), strict=True)
-        return f"kafka_offset >= {min(lows)} AND kafka_offset <= {max(highs)}"
-    ranges = (
-        f"kafka_topic = {quoted(topic)} AND kafka_partition = {number} AND kafka_offset >= {low} AND kafka_offset <= {high}"
-        for (topic, number), (low, high) in shared.items()
-    )
-    return " OR ".join(ranges) or "false"
+    if mark := log.marks.get(_LOG_END):
+        return _Extent(OffsetSpans.from_rows(mark["offsets"]), mark["last_event_id"])
+    stored = union_all(log.read(table) for table in (CDC_EVENTS, ARCHIVED_EVENTS, MESSAGE_ERRORS))
+    return _measure(stored.selectExpr(*POSITION, "error_type", "1 AS deliveries", "event_id"))
 
 
-def _unseen(rows: DataFrame, log: Snapshot, tables: Sequence[Table], overlap: str) -> DataFrame:
-    """The rows at positions that the tables lack. Only the overlap is joined, and usually there is none."""
-    if not any(log.parts_of(table) for table in tables):
-        return rows
-    stored = union_all(log.read(table).where(overlap).select(*POSITION) for table in tables)
-    return rows.where(f"NOT ({overlap})").union(lookup(rows.where(overlap), stored, POSITION, "left_anti"))
+def _measure(rows: DataFrame) -> _Extent:
+    totals = expressions(
+        "max(event_id) AS last_id",
+        "sum(IF(error_type IS NULL, deliveries, 0)) AS accepted",
+        "count(error_type) AS rejected",
+    )
+    span = expressions("min(kafka_offset)", "max(kafka_offset)")
+    groups = rows.groupBy(*PARTITION).agg(*span, *totals).take(MAX_TRACKED_PARTITIONS + 1)
+    offsets = OffsetSpans.from_rows(group[:4] for group in groups)
+    if len(groups) > MAX_TRACKED_PARTITIONS:
+        groups = [rows.agg(*totals).first()]
+    return _Extent(
+        offsets,
+        last_event_id=max((group.last_id for group in groups if group.last_id is not None), default=0),
+        accepted=sum(group.accepted for group in groups),
+        rejected=sum(group.rejected for group in groups),
+    )

@@ -29,8 +29,9 @@ def _features(origin: date) -> dict[str, str]:
 
 
 def _every_day(volumes: DataFrame, first: date, last: date) -> DataFrame:
-    days = volumes.sparkSession.range((last - first).days + 1).selectExpr(f"date_add(DATE'{first}', int(id)) AS order_day")
-    return days.join(volumes, "order_day", "left").selectExpr("order_day", "coalesce(distinct_orders, 0) AS actual_orders")
+    days = volumes.sparkSession.sql(f"SELECT explode(sequence(DATE'{first}', DATE'{last}')) AS order_day")
+    counted = days.join(volumes, "order_day", "left")
+    return counted.selectExpr("order_day", "coalesce(distinct_orders, 0) AS actual_orders")
 
 
 def forecast_order_volume(facts: DataFrame, first_day: date, last_day: date, history_years: int = 4) -> DataFrame:

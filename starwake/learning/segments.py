@@ -18,8 +18,8 @@ _MEASURES = ("recency_days", "distinct_orders", "net_revenue")
 def buying_profiles(facts: DataFrame, warehouse: Tables) -> DataFrame:
     """For each customer: the days from their last order to the last of all, their orders and their revenue."""
     sales = lookup(facts.where("order_date IS NOT NULL"), customer_ids(warehouse), "customer_key", "inner")
-    last_day = F.max(utc_day("order_date")).alias("last_day")
-    customers = materialize(sales.groupBy("customer_id").agg(last_day, measures.distinct_orders(), measures.net_revenue()))
+    totals = (F.max(utc_day("order_date")).alias("last_day"), measures.distinct_orders(), measures.net_revenue())
+    customers = materialize(sales.groupBy("customer_id").agg(*totals))
     recency = F.datediff(customers.selectExpr("max(last_day)").scalar(), "last_day")
     return customers.withColumn("recency_days", recency).select("customer_id", *_MEASURES)
 

@@ -31,8 +31,14 @@ class Entity:
     key: tuple[Field, ...]
     attributes: tuple[Field, ...]
 
+    @property
+    def name(self) -> str:
+        """The table's name as an identifier, such as ``order_details``."""
+        return self.table.lower().replace(" ", "_")
+
     @property
     def fields(self) -> tuple[Field, ...]:
+        """All declared fields, those of the key first."""
         return self.key + self.attributes
 
     @property
@@ -42,10 +48,12 @@ class Entity:
 
     @property
     def key_columns(self) -> list[str]:
+        """The columns of the business key."""
         return [field.column for field in self.key]
 
     @property
     def attribute_columns(self) -> list[str]:
+        """The columns beside the business key."""
         return [field.column for field in self.attributes]
 
     def only(self, *columns: str) -> "Entity":
@@ -63,10 +71,12 @@ def distinct_fields(fields: Iterable[Field]) -> tuple[Field, ...]:
 
 
 def all_fields(entities: Iterable[Entity]) -> tuple[Field, ...]:
+    """Every field that one of the entities declares."""
     return distinct_fields(field for entity in entities for field in entity.fields)
 
 
 def key_fields(entities: Iterable[Entity]) -> tuple[Field, ...]:
+    """Every field that is in the key of one of the entities."""
     return distinct_fields(field for entity in entities for field in entity.key)
 
 

@@ -4,6 +4,11 @@ from starwake.model.table import Table
 
 PARTITION = ("kafka_topic", "kafka_partition")
 POSITION = (*PARTITION, "kafka_offset")
+# A row of a source table.
+ROW_KEY = ("source_table", "business_key")
+# A customer, product or order. Both an order's header and its lines belong to the order.
+SUBJECT = ("entity", "business_id")
+
 MAX_ERROR_LENGTH = 4000
 
 _POSITION = "kafka_topic string, kafka_partition int, kafka_offset bigint"
@@ -26,6 +31,15 @@ CDC_EVENTS = Table(
 
 ARCHIVED_EVENTS = Table("archived_events", CDC_EVENTS.ddl, key=CDC_EVENTS.key)
 
+SOURCE_STATE = Table(
+    "source_state",
+    "source_table string, business_key string, source_event_id bigint, source_operation string, "
+    "source_timestamp timestamp, is_live boolean, after_data string, entity string, business_id string, "
+    "id_number bigint",
+    key=ROW_KEY,
+    sorted_by=("id_number",),
+)
+
 MESSAGE_ERRORS = Table(
     "message_errors",
     f"job_name string, {_POSITION}, error_type string, error_message string, message_key binary, "

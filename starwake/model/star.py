@@ -161,6 +161,10 @@ UNRESOLVED_LOOKUPS = Table(
     key=("entity", "order_id", "product_id"),
 )
 
+QUARANTINED_LINES = Table(
+    "quarantined_lines", "table_name string, reason string, json_line string, created_at timestamp"
+)
+
 VALIDATION_REPORTS = Table(
     "validation_reports",
     "suite string, warehouse_version bigint, checked_at timestamp, check_name string, observed bigint, "
@@ -168,9 +172,7 @@ VALIDATION_REPORTS = Table(
     key=("suite", "warehouse_version", "check_name"),
 )
 
-DASHBOARD_PANELS = Table(
-    "dashboard_panels", "panel string, label string, amount double", key=("panel", "label")
-)
+DASHBOARD_PANELS = Table("dashboard_panels", "panel string, label string, amount double", key=("panel", "label"))
 
 MONTHLY_SKETCHES = Table(
     "monthly_sketches",

@@ -8,25 +8,33 @@ from functools import cached_property
 class Table:
     """A named table with its columns as DDL (``name type, name type``), its key and its business id.
 
-    A table with an ``insert_seq`` column is *versioned*: it is only appended to, and its rows are
-    versions of a key.
+    A table with an ``insert_seq`` column is *versioned*: it is only appended to, and its rows are versions of a key.
     """
 
     name: str
     ddl: str
     key: tuple[str, ...] = ()
     alternate_key: str | None = None
+    sorted_by: tuple[str, ...] = ()
 
     @cached_property
     def types(self) -> dict[str, str]:
+        """Each column's Spark type, in the table's order."""
         return dict(column.split(" ", 1) for column in self.ddl.split(", "))
 
     @property
     def columns(self) -> list[str]:
+        """The columns' names."""
         return list(self.types)
 
+    @property
+    def stored_order(self) -> tuple[str, ...]:
+        """The columns by which files are sorted, so that filters on them skip pages: the key, unless declared."""
+        return self.sorted_by or self.key
+
     @property
     def versioned(self) -> bool:
+        """Whether a key can have several rows, of which the newest counts."""
         return "insert_seq" in self.types
 
     @property
@@ -35,4 +43,5 @@ class Table:
         return "is_deleted" in self.types
 
     def columns_except(self, *names: str) -> list[str]:
+        """The names of all other columns."""
         return [column for column in self.types if column not in names]

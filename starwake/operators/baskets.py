@@ -41,7 +41,8 @@ def frequent_pairs(
 
     # A window with a rank limit keeps only that many rows per item before the shuffle.
     place = "row_number() OVER (PARTITION BY item ORDER BY size DESC, basket DESC)"
-    aside = materialize(large.selectExpr("basket", "item", f"{place} AS place").where(f"place < {min_baskets}").drop("place"))
+    ranked = large.selectExpr("basket", "item", f"{place} AS place")
+    aside = materialize(ranked.where(f"place < {min_baskets}").drop("place"))
     candidates = materialize(_shared_baskets(members.join(aside, ["basket", "item"], "left_anti"), large_basket))
     more = _set_aside_and_shared(candidates, aside, members).selectExpr(*_PAIR, "1L AS shared")
     totals = candidates.unionByName(more).groupBy(*_PAIR).agg(F.sum("shared").alias("shared"))

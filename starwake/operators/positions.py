@@ -1,25 +1,28 @@
 """Sets of broker positions as bitmaps.
 
-Offsets are nearly consecutive, so 64 of them fit one ``word`` of a partition. Combining bits with
-``bit_or`` removes repeated deliveries before the shuffle and makes that shuffle up to 64 times smaller.
+Offsets are nearly consecutive, so 64 of them fit one ``word`` of a partition. Combining bits with ``bit_or`` removes
+repeated positions before the shuffle and makes that shuffle up to 64 times smaller.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starwake.model.staging import PARTITION
+from starwake.operators.frames import union_all
+from starwake.operators.sequences import with_total_before
 
 WORD_KEY = (*PARTITION, "word")
 
+_BIT_NUMBER = "int(kafka_offset & 63)"
+
 
 def with_position_bit(rows: DataFrame) -> DataFrame:
     """Add the ``word`` that holds each row's offset and the offset's ``bit`` in that word."""
-    return rows.selectExpr(
-        "*", "shiftright(kafka_offset, 6) AS word", "shiftleft(1L, int(kafka_offset & 63)) AS bit"
-    )
+    return rows.selectExpr("*", "shiftright(kafka_offset, 6) AS word", f"shiftleft(1L, {_BIT_NUMBER}) AS bit")
 
 
 def merge_bitmaps(bitmaps: DataFrame) -> DataFrame:
+    """The union of bitmaps that have been concatenated."""
     return bitmaps.groupBy(*WORD_KEY).agg(F.bit_or("bits").alias("bits"))
 
 
@@ -28,6 +31,30 @@ def position_bitmap(rows: DataFrame) -> DataFrame:
     return merge_bitmaps(with_position_bit(rows).withColumnRenamed("bit", "bits"))
 
 
+def unseen_positions(rows: DataFrame, seen: DataFrame) -> DataFrame:
+    """The bitmap of the positions that ``rows`` have and the rows of ``seen`` lack."""
+    arrived = with_position_bit(rows).selectExpr(*WORD_KEY, "bit AS arrived")
+    known = with_position_bit(seen).selectExpr(*WORD_KEY, "bit AS known")
+    bits = F.expr("bit_or(arrived) & ~coalesce(bit_or(known), 0) AS bits")
+    return union_all([arrived, known]).groupBy(*WORD_KEY).agg(bits).where("bits != 0")
+
+
+def at_positions(rows: DataFrame, bitmap: DataFrame) -> DataFrame:
+    """The rows whose position is in the bitmap, with the bitmap's columns added."""
+    return with_position_bit(rows).join(bitmap, list(WORD_KEY)).where("bits & bit != 0")
+
+
+def counted_bitmap(bitmap: DataFrame) -> DataFrame:
+    """Add ``positions_before``: how many positions all earlier words hold, by topic, partition and offset."""
+    return with_total_before(bitmap, PARTITION, "word", "bit_count(bits)", "positions_before")
+
+
+def number_by_position(rows: DataFrame, counted: DataFrame, alias: str) -> DataFrame:
+    """The rows at the positions of a ``counted_bitmap``, each with its position's number in it, from 1."""
+    in_word = f"bit_count(shiftleft(bits, 63 - {_BIT_NUMBER}))"
+    return at_positions(rows, counted).selectExpr(*rows.columns, f"positions_before + {in_word} AS {alias}")
+
+
 def offset_runs(bitmap: DataFrame) -> DataFrame:
     """Each word's runs of consecutive offsets, from ``first_offset`` to ``last_offset``."""
 

@@ -91,28 +91,26 @@ def with_earlier(
     return carried.selectExpr(*rows.columns, f"{merge(carry, '_local')} AS {alias}", "is_last")
 
 
-def _block_sizes(blocked: DataFrame, groups: Sequence[str]) -> DataFrame:
-    """Rows in and before each block. The unpartitioned window sees one count per block, never the rows."""
-    before = f"sum(_size) OVER (ORDER BY {', '.join([*groups, '_block'])} {_EARLIER_ROWS})"
-    sizes = blocked.groupBy(*groups, "_block").agg(F.expr("count(*) AS _size"))
-    return sizes.selectExpr("*", f"coalesce({before}, 0) AS _before")
+def _block_totals(blocked: DataFrame, groups: Sequence[str], amount: str) -> DataFrame:
+    """The sum of ``amount`` before each block. The unpartitioned window sees one sum per block, never the rows."""
+    block = [*groups, "_block"]
+    totals = blocked.groupBy(*block).agg(F.expr(f"sum({amount}) AS _total"))
+    before = f"sum(_total) OVER (ORDER BY {', '.join(block)} {_EARLIER_ROWS})"
+    return totals.selectExpr(*block, f"coalesce({before}, 0) AS _before")
 
 
-def number_rows(
-    rows: DataFrame, groups: Sequence[str], position: str, alias: str, block_bits: int = BLOCK_BITS
+def with_total_before(
+    rows: DataFrame, groups: Sequence[str], position: str, amount: str, alias: str, block_bits: int = BLOCK_BITS
 ) -> DataFrame:
-    """Number all rows from 1 without gaps, in the order of the non-null ``groups`` and ``position``.
+    """Add the sum of ``amount`` over all earlier rows, in the order of the non-null ``groups`` and ``position``.
 
-    Rows that are equal in these columns are taken for copies and kept once, in the same shuffle.
+    Unlike in ``with_earlier``, the sum runs on across groups. With an amount of 1 this numbers all rows from 0.
     """
     block = [*groups, "_block"]
-    in_block = _over(block, position)
-    local = _with_block(rows, position, block_bits).selectExpr(
-        "*", f"dense_rank() {in_block} AS _place", f"lag({position}) {in_block} <=> {position} AS _is_copy"
-    )
-    distinct = local.where("NOT _is_copy")
-    placed = distinct.join(_block_sizes(distinct, groups), block)
-    return placed.selectExpr(*rows.columns, f"_before + _place AS {alias}")
+    blocked = _with_block(rows, position, block_bits)
+    local = blocked.selectExpr("*", f"sum({amount}) {_over(block, position, _EARLIER_ROWS)} AS _local")
+    placed = local.join(_block_totals(blocked, groups, amount), block)
+    return placed.selectExpr(*rows.columns, f"_before + coalesce(_local, 0) AS {alias}")
 
 
 def nth_position(rows: DataFrame, position: str, n: int, block_bits: int = BLOCK_BITS) -> int | None:
@@ -122,7 +120,7 @@ def nth_position(rows: DataFrame, position: str, n: int, block_bits: int = BLOCK
     """
     positions = rows.select(position)
     if n > 2**block_bits:
-        sizes = _block_sizes(_with_block(positions, position, block_bits), [])
+        sizes = _block_totals(_with_block(positions, position, block_bits), [], "1")
         block, before = sizes.where(f"_before < {n}").selectExpr("max(_block)", "max(_before)").first()
         if block is None:
             return None

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starwake.model.table import Table
+from starwake.operators.joins import having_key, lookup
 
 VERSION_ORDER = ("updated_at", "insert_seq")
 
@@ -35,6 +36,17 @@ def newest_versions(rows: DataFrame, table: Table) -> DataFrame:
     return latest_per_key(rows, table.key, VERSION_ORDER) if table.versioned else rows
 
 
+def newest_over_compacted(compacted: DataFrame, later: DataFrame, table: Table) -> DataFrame:
+    """``newest_versions`` of a table whose bulk, ``compacted``, already has each key once.
+
+    Only the keys that ``later`` writes again have to compete. While those are few enough for Spark to broadcast, the
+    bulk is never shuffled, and filters on it reach the scan.
+    """
+    rewritten = later.select(*table.key).distinct()
+    contested = having_key(compacted, rewritten).unionByName(later)
+    return lookup(compacted, rewritten, table.key, "left_anti").unionByName(newest_versions(contested, table))
+
+
 def without_tombstones(newest: DataFrame, table: Table) -> DataFrame:
     """The active rows among newest versions. Filtering any earlier would bring old versions back."""
     return newest.where("is_deleted = 0") if table.audited else newest
@@ -52,6 +64,15 @@ def row_per_business_id(newest: DataFrame, table: Table) -> DataFrame:
     return latest_per_key(with_id, [table.alternate_key], id_precedence(table))
 
 
+def rows_for_business_ids(versions: DataFrame, table: Table, ids: DataFrame) -> DataFrame:
+    """``row_per_business_id`` for the ids in a one-column frame. Rows of other ids may be there but mean nothing.
+
+    Only the versions of keys that ever carried one of the ids are shuffled, not the whole dimension.
+    """
+    keys = having_key(versions, ids.toDF(table.alternate_key).distinct()).select(*table.key).distinct()
+    return row_per_business_id(newest_versions(having_key(versions, keys), table), table)
+
+
 def outranking(versions: DataFrame, stored: DataFrame, table: Table) -> DataFrame:
     """New versions with ``updated_at`` raised to that of their key's stored versions, so none is shadowed."""
     newest = stored.groupBy(*table.key).agg(F.max("updated_at").alias("_stored_at"))

@@ -4,20 +4,21 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
+from starwake.functions.json_fields import typed_image
 from starwake.model.entities import ENTITIES, ORDER_DETAILS, ORDERS, Entity
+from starwake.model.staging import ROW_KEY
 from starwake.operators.frames import expressions, from_records, union_all
-from starwake.operators.images import with_image
 from starwake.operators.joins import having_key
-from starwake.operators.sequences import number_rows, with_next
-from starwake.plans.events import ROW_KEY, is_of, keyed_events, touched_ids
+from starwake.operators.sequences import with_next, with_total_before
+from starwake.plans.events import is_of, keyed_events, touched_ids
 from starwake.sources.scratch import materialize
 
 DEFAULT_BATCH_SIZE = 1000
 
 
-def pending_events(log: DataFrame, watermark: int, through: int | None = None) -> DataFrame:
-    """The events above the watermark. The bounds are literals, so Parquet skips the rest of the log."""
-    return log.where(f"event_id > {watermark}" + ("" if through is None else f" AND event_id <= {through}"))
+def pending_events(log: DataFrame, watermark: int) -> DataFrame:
+    """The events above the watermark. It is a literal, so Parquet skips the rest of the log."""
+    return log.where(f"event_id > {watermark}")
 
 
 def unprocessed_summary(log: DataFrame) -> DataFrame:
@@ -53,12 +54,11 @@ def affected_ids(events: DataFrame, entities: Sequence[Entity] = ENTITIES) -> Da
 
 def batch_plan(log: DataFrame, watermark: int, batch_size: int = DEFAULT_BATCH_SIZE) -> DataFrame:
     """The whole backlog, cut into the batches that successive loads would take."""
-    events = pending_events(log, watermark)
-    for image in ("before", "after"):
-        events = with_image(events, f"IF({is_of([ORDERS, ORDER_DETAILS])}, {image}_data, NULL)", ORDERS.key, image)
-    events = events.selectExpr("event_id", "array(after.order_id, before.order_id) AS order_ids")
-    named = number_rows(events, [], "event_id", "place").selectExpr(
-        f"(place - 1) DIV {batch_size} + 1 AS batch_number", "event_id", "posexplode(order_ids) AS (side, order_id)"
+    images = (typed_image(f"{side}_data", ORDERS.key) for side in ("after", "before"))
+    order_ids = ", ".join(f"IF({is_of([ORDERS, ORDER_DETAILS])}, {image}.order_id, NULL)" for image in images)
+    events = pending_events(log, watermark).selectExpr("event_id", f"array({order_ids}) AS order_ids")
+    named = with_total_before(events, [], "event_id", "1", "earlier").selectExpr(
+        f"earlier DIV {batch_size} + 1 AS batch_number", "event_id", "posexplode_outer(order_ids) AS (side, order_id)"
     )
     batches = materialize(
         named.groupBy("batch_number").agg(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from starwake.functions.calendar import instant
 from starwake.functions.json_fields import json_object
-from starwake.functions.sql import quoted
+from starwake.functions.sql import named_struct, quoted
 from starwake.model.entities import Entity, Field
 from starwake.model.table import Table
 from starwake.operators.diff import diff_snapshots
@@ -23,8 +23,8 @@ def _image(fields: Sequence[Field]) -> str:
             return f"string({field.column})"
         return f"unix_millis({field.column})" if field.type == "timestamp" else field.column
 
-    members = ", ".join(f"{quoted(field.name)}, {value(field)}" for field in fields)
-    return f"to_json(named_struct({members}), map('ignoreNullFields', 'false'))"
+    members = named_struct({field.name: value(field) for field in fields})
+    return f"to_json({members}, map('ignoreNullFields', 'false'))"
 
 
 def snapshot_events(rows: DataFrame, entity: Entity, order: Sequence[str], at: datetime) -> DataFrame:
@@ -52,9 +52,9 @@ def as_messages(events: DataFrame, topic: str) -> DataFrame:
 
     Each Spark partition becomes a partition of the topic with offsets from 0, so nothing is shuffled.
     """
-    source = "to_json(named_struct('table', source_table, 'ts_ms', unix_millis(source_timestamp), 'snapshot', snapshot_flag))"
-    envelope = f"""format_string('{{"before":%s,"after":%s,"op":"%s","source":%s}}',
-                                 coalesce(before_data, 'null'), coalesce(after_data, 'null'), operation, {source})"""
+    source = {"table": "source_table", "ts_ms": "unix_millis(source_timestamp)", "snapshot": "snapshot_flag"}
+    envelope = f"""concat('{{"before":', coalesce(before_data, 'null'), ',"after":', coalesce(after_data, 'null'),
+                          ',"op":"', operation, '","source":', to_json({named_struct(source)}), '}}')"""
     return events.selectExpr(
         "*",
         f"{quoted(topic)} AS kafka_topic",

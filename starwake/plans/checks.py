@@ -22,6 +22,7 @@ from starwake.model.table import Table
 from starwake.operators.frames import expressions, from_records, union_all
 from starwake.plans.backlog import pending_events
 from starwake.plans.events import is_of
+from starwake.sources.scratch import materialize
 from starwake.sources.tables import Tables
 
 _EXAMPLES_IN_ERRORS = 20
@@ -32,7 +33,8 @@ class ChecksFailed(RuntimeError):
 
 
 def require_passed(report: DataFrame, detail: Callable[[], str] = str) -> DataFrame:
-    """Return the report, or raise an error that names its failed checks, followed by ``detail()``."""
+    """Run the checks once and return their report, or raise an error that names the failed ones and ``detail()``."""
+    report = materialize(report)
     failed = sorted(row.check_name for row in report.where("NOT passed").select("check_name").collect())
     if failed:
         raise ChecksFailed(f"Failed checks: {', '.join(failed)}. {detail()}".strip())
@@ -103,14 +105,13 @@ def _totals(warehouse: Tables, names: Sequence[str], findings: Sequence[DataFram
 
 def orphan_keys(warehouse: Tables, foreign_keys: Sequence[ForeignKey] = FOREIGN_KEYS) -> DataFrame:
     """Each key that active rows use and its dimension lacks, with the number of those rows."""
-    uses = union_all(
-        _stacked(
-            warehouse.active(table),
-            [f"'{table.name}', '{k.column}', '{k.dimension.name}', {k.column}" for k in foreign_keys if k.table == table],
-            "table_name, column_name, dimension, key",
-        )
-        for table in dict.fromkeys(key.table for key in foreign_keys)
-    )
+
+    def uses_in(table: Table) -> DataFrame:
+        own_keys = (key for key in foreign_keys if key.table == table)
+        tuples = [f"'{table.name}', '{key.column}', '{key.dimension.name}', {key.column}" for key in own_keys]
+        return _stacked(warehouse.active(table), tuples, "table_name, column_name, dimension, key")
+
+    uses = union_all(map(uses_in, dict.fromkeys(key.table for key in foreign_keys)))
     return _unmatched(uses, warehouse, foreign_keys).selectExpr(
         "table_name", "column_name", "key AS missing_key", "observed AS referring_rows"
     )
@@ -167,9 +168,10 @@ def validate_incremental_load(warehouse: Tables, strict: bool = False) -> DataFr
     facts = warehouse.newest(FACT_ORDERS).selectExpr("*", f"{is_repeat} AS is_repeat")
     counts = {"active_facts": "is_deleted = 0", "deleted_facts": "is_deleted = 1"}
     tallies = {"duplicate_facts": "is_deleted = 0 AND is_repeat", **counts}
+    orphans = {f"orphans:{key.column}": key for key in FACT_DIMENSION_KEYS}
     # Tallies name no dimension, so they pass the anti join, and the facts are read and shuffled only once.
     uses = [
-        *(f"'orphans:{k.column}', '{k.dimension.name}', IF(is_deleted = 0, {k.column}, NULL)" for k in FACT_DIMENSION_KEYS),
+        *(f"'{name}', '{key.dimension.name}', IF(is_deleted = 0, {key.column}, NULL)" for name, key in orphans.items()),
         *(f"'{name}', '', IF({condition}, 0L, NULL)" for name, condition in tallies.items()),
     ]
     findings = [
@@ -178,7 +180,7 @@ def validate_incremental_load(warehouse: Tables, strict: bool = False) -> DataFr
             "concat('duplicate_', entity, 's') AS check_name", "key_count - 1 AS observed"
         ),
     ]
-    names = ["duplicate_customers", "duplicate_products", *(f"orphans:{k.column}" for k in FACT_DIMENSION_KEYS), *tallies]
+    names = ["duplicate_customers", "duplicate_products", *orphans, *tallies]
     report = _totals(warehouse, names, findings).selectExpr(
         "check_name", "observed", f"passed OR check_name IN ({quoted_list(counts)}) AS passed"
     )

@@ -2,14 +2,14 @@
 
 from pyspark.sql import DataFrame
 
-from starwake.model.entities import ENTITIES, all_fields
-from starwake.model.staging import PARTITION, POSITION
+from starwake.model.entities import ENTITIES, Entity, all_fields
+from starwake.model.staging import PARTITION, POSITION, ROW_KEY
 from starwake.operators.frames import expressions, union_all
 from starwake.operators.images import with_image
 from starwake.operators.joins import lookup
 from starwake.operators.positions import WORD_KEY, offset_runs, position_bitmap, with_position_bit
 from starwake.operators.sequences import with_earlier, with_previous
-from starwake.plans.events import ROW_KEY, keyed_events, per_entity
+from starwake.plans.events import keyed_events, per_entity
 from starwake.plans.messages import read_envelopes
 
 
@@ -85,12 +85,14 @@ def broken_change_chains(log: DataFrame) -> DataFrame:
     """
 
     def digest(image: str) -> str:
-        values = per_entity(ENTITIES, lambda e: f"to_json(struct({', '.join(f'{image}.{f.column}' for f in e.fields)}))")
-        return f"unhex(sha2({values}, 256))"
+        def spelled(entity: Entity) -> str:
+            return f"to_json(struct({', '.join(f'{image}.{field.column}' for field in entity.fields)}))"
+
+        return f"unhex(sha2({per_entity(ENTITIES, spelled)}, 256))"
 
     continues = "operation IN ('u', 'd')"
     events = keyed_events(log, ENTITIES)
-    events = with_image(events, f"IF({continues}, before_data, NULL)", all_fields(ENTITIES), "before").selectExpr(
+    events = with_image(events, "before_data", all_fields(ENTITIES), "before", where=continues).selectExpr(
         "event_id",
         *ROW_KEY,
         f"IF({continues}, {digest('before')}, NULL) AS found",

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from starwake.functions import measures
 from starwake.functions.calendar import month_label, utc_day, utc_month
+from starwake.model.staging import ROW_KEY
 from starwake.operators.frames import expressions
 from starwake.operators.joins import lookup
-from starwake.plans.events import ROW_KEY, keyed_events
+from starwake.plans.events import keyed_events
 from starwake.plans.reports import countries
 from starwake.sources.scratch import materialize
 from starwake.sources.tables import Tables
@@ -34,7 +35,8 @@ def monthly_sketches(facts: DataFrame, warehouse: Tables) -> DataFrame:
 
 def distinct_orders_and_customers(sketches: DataFrame) -> DataFrame:
     """Estimates per country for each month and each year, from ``monthly_sketches`` alone."""
-    periods = sketches.withColumn("period", F.explode(F.array(month_label("order_month"), F.date_format("order_month", "yyyy"))))
+    month_and_year = F.array(month_label("order_month"), F.date_format("order_month", "yyyy"))
+    periods = sketches.withColumn("period", F.explode(month_and_year))
     return periods.groupBy("period", "country").agg(
         *expressions(
             "sum(line_count) AS line_count",
@@ -83,4 +85,5 @@ def busiest_keys(log: DataFrame, share: float = 0.001) -> DataFrame:
     sketches = materialize(keys.groupBy("sketch_group").agg(*expressions("count(*) AS events", frequent)))
     counts = sketches.selectExpr("inline(frequent)").groupBy("item").agg(F.sum("count").alias("approx_events"))
     busiest = counts.where(F.col("approx_events") >= sketches.selectExpr(f"sum(events) * {0.75 * share}D").scalar())
-    return busiest.selectExpr(*(f"split(item, '/', 2)[{i}] AS {name}" for i, name in enumerate(ROW_KEY)), "approx_events")
+    row_key = (f"split(item, '/', 2)[{index}] AS {name}" for index, name in enumerate(ROW_KEY))
+    return busiest.selectExpr(*row_key, "approx_events")

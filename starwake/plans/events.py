@@ -4,16 +4,10 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from starwake.functions.json_fields import leading_member, typed_image
+from starwake.functions.json_fields import typed_image
 from starwake.functions.sql import quoted, quoted_list
 from starwake.model.entities import ENTITIES, Entity, all_fields, distinct_fields, key_fields
 from starwake.operators.images import computed_once, with_image
-from starwake.operators.joins import lookup
-
-# A row of a source table.
-ROW_KEY = ("source_table", "business_key")
-# A customer, product or order. Both an order's header and its lines belong to the order.
-SUBJECT = ("entity", "business_id")
 
 KEYS_ONLY = tuple(entity.only() for entity in ENTITIES)
 
@@ -60,40 +54,20 @@ def keyed_events(log: DataFrame, entities: Sequence[Entity] = KEYS_ONLY) -> Data
     return with_business_key(log.where(is_of(entities)), entities).where("business_key IS NOT NULL")
 
 
-def subject_columns(entities: Sequence[Entity] = ENTITIES) -> list[str]:
-    """SQL for the ``SUBJECT`` of each of the ``keyed_events``."""
+def with_subject(events: DataFrame, entities: Sequence[Entity] = ENTITIES) -> DataFrame:
+    """Add ``entity`` and ``business_id``: the customer, product or order that each of the ``keyed_events`` is about."""
     business_id = per_entity(entities, lambda entity: f"string({entity.id_field.column})")
-    return [_subject_name(entities), f"{business_id} AS business_id"]
+    return events.selectExpr("*", _subject_name(entities), f"{business_id} AS business_id")
 
 
 def touched_ids(events: DataFrame, entities: Sequence[Entity] = ENTITIES) -> DataFrame:
-    """One row per event and ``SUBJECT`` that either of its images names."""
-    named = f"explode(array_distinct({_parsed_ids(entities)})) AS business_id"
+    """One row per event and subject that either of its images names, so an update of a key touches both ids."""
+    fields = distinct_fields(entity.id_field for entity in entities)
+    images = f"transform(array(after_data, before_data), text -> {typed_image('text', fields)})"
+    business_id = per_entity(entities, lambda entity: f"string(image.{entity.id_field.column})")
+    named = f"explode(array_distinct(transform({images}, image -> {business_id}))) AS business_id"
     return events.where(is_of(entities)).selectExpr("*", _subject_name(entities), named).dropna(subset="business_id")
 
 
-def events_about(log: DataFrame, subjects: DataFrame, entities: Sequence[Entity] = ENTITIES) -> DataFrame:
-    """The events whose business key belongs to one of the distinct ``subjects``, with that subject's columns.
-
-    This is how a few histories are fished out of a long log at little more than the cost of reading it. Images
-    normally begin with their id, and an event whose images both begin with the same id can have no other, so it
-    is not parsed. Events without any key may slip through; ``keyed_events`` drops those afterwards.
-    """
-    events = log.where(is_of(entities))
-    for side in ("after", "before"):
-        glimpse = per_entity(entities, lambda entity, side=side: leading_member(f"{side}_data", entity.id_field))
-        events = computed_once(events, glimpse, f"_{side}_id")
-    agreed = "IF(_after_id != _before_id OR coalesce(_after_id, _before_id) = '', NULL, coalesce(_after_id, _before_id))"
-    events = computed_once(events, f"coalesce({agreed}, get(array_compact({_parsed_ids(entities)}), 0))", "business_id")
-    return lookup(events.selectExpr(*log.columns, _subject_name(entities), "business_id"), subjects, SUBJECT, "inner")
-
-
 def _subject_name(entities: Sequence[Entity]) -> str:
     return f"{per_entity(entities, lambda entity: quoted(entity.subject))} AS entity"
-
-
-def _parsed_ids(entities: Sequence[Entity]) -> str:
-    """SQL for the subject's ids, as text, in the after and in the before image."""
-    fields = distinct_fields(entity.id_field for entity in entities)
-    images = f"transform(array(after_data, before_data), text -> {typed_image('text', fields)})"
-    return f"transform({images}, image -> {per_entity(entities, lambda e: f'string(image.{e.id_field.column})')})"

@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame
 
 from starwake.functions.calendar import utc_month
 from starwake.model.entities import ORDER_DETAILS, ORDERS, PRODUCTS, Entity
+from starwake.model.staging import ROW_KEY
 from starwake.operators.asof import as_of_join
 from starwake.operators.frames import expressions
 from starwake.operators.joins import having_key, lookup
 from starwake.operators.sequences import with_earlier, with_next, with_previous
 from starwake.operators.versions import latest_per_key
-from starwake.plans.events import ROW_KEY, keyed_events
+from starwake.plans.events import keyed_events
 from starwake.plans.state import current_rows
 from starwake.sources.scratch import materialize
 

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from starwake.functions.json_fields import is_regular_image
 from starwake.functions.sql import quoted
 from starwake.model.entities import ENTITIES, Entity, Field, all_fields
 from starwake.operators.frames import expressions, from_records, union_all
@@ -61,7 +62,8 @@ def conversion_errors(log: DataFrame, entities: Sequence[Entity] = ENTITIES) ->
 
     entities = [entity for entity in entities if converted(entity)]
     fields = [field for field in all_fields(entities) if field.type != "string"]
-    events = with_members(log.where(is_of(entities)), "after_data", fields, "members")
+    is_regular = per_entity(entities, lambda entity: is_regular_image("after_data", converted(entity)))
+    events = with_members(log.where(f"{is_of(entities)} AND NOT {is_regular}"), "after_data", fields, "members")
     values = per_entity(entities, lambda entity: f"array({', '.join(map(if_unfit, converted(entity)))})")
     unfit = events.selectExpr("event_id", "source_table", "after_data", f"inline({values})").where("text IS NOT NULL")
 

@@ -8,7 +8,8 @@ from starwake.functions.calendar import instant
 from starwake.functions.json_fields import exact_member, json_or_raw, object_shape, parsed, raw_json, text_shape, typed
 from starwake.functions.sql import if_present, named_struct, quoted, quoted_list
 from starwake.model.entities import OPERATIONS
-from starwake.model.staging import MAX_ERROR_LENGTH, POSITION
+from starwake.model.staging import CHANGE_MESSAGES, MAX_ERROR_LENGTH, POSITION
+from starwake.operators.frames import expressions
 from starwake.operators.images import computed_once
 
 # Members of the envelope's source block that are staged as they are, with their staging columns.
@@ -33,13 +34,23 @@ _SOURCE_SHAPE = text_shape([*SOURCE_COLUMNS, "ts_ms", "snapshot"])
 _PLAIN_KEY = r"""r'\A\{("\w++":([1-9][0-9]*+|"\w*+")(,(?=")|(?=\}))){1,4}\}\z'"""
 
 
+def distinct_messages(messages: DataFrame) -> DataFrame:
+    """Each position once, with its number of ``deliveries``.
+
+    Copies are merged before the shuffle, which then spreads a busy topic partition over all tasks for parsing.
+    """
+    contents = (f"first({column}) AS {column}" for column in CHANGE_MESSAGES.columns_except(*POSITION))
+    return messages.groupBy(*reversed(POSITION)).agg(*expressions(*contents, "count(*) AS deliveries"))
+
+
 def _envelope(images: bool) -> str:
     """SQL for the envelope of ``text``: its non-null ``payload``, else itself. Null if that is no JSON object."""
 
     def unwrapped(source_shape: str) -> str:
         members = {**dict.fromkeys(texts, "string"), "source": source_shape}
         value = parsed("text", object_shape({"payload": object_shape(members), **members}))
-        return if_present("value", value, f"coalesce(value.payload, {named_struct({m: f'value.{m}' for m in members})})")
+        itself = named_struct({name: f"value.{name}" for name in members})
+        return if_present("value", value, f"coalesce(value.payload, {itself})")
 
     texts = ["op", "before", "after"] if images else ["op"]
     # A source block that is no object fails the first parse, but it is no reason to reject the message.
@@ -98,7 +109,7 @@ def message_headers(messages: DataFrame) -> DataFrame:
 
 
 def parse_messages(messages: DataFrame) -> DataFrame:
-    """Every delivery with its staging columns and ``error_type``; rejected ones keep their raw bytes.
+    """Every message with its staging columns and ``error_type``; rejected ones keep their raw bytes.
 
     Keys and images stay JSON text. An image given as a string stands for its content, and text that is not JSON
     becomes ``{"raw": text}``, so a bad key or image never rejects a message.
@@ -113,20 +124,20 @@ def parse_messages(messages: DataFrame) -> DataFrame:
         "error_type",
         "IF(error_type IS NULL, NULL, message_key) AS message_key",
         "IF(error_type IS NULL, NULL, message_value) AS message_value",
+        *(column for column in messages.columns if column not in CHANGE_MESSAGES.columns),
     )
 
 
 def accepted_events(parsed_messages: DataFrame) -> DataFrame:
-    """The accepted deliveries among ``parse_messages``, repeats included."""
+    """The accepted messages among ``parse_messages``."""
     return parsed_messages.where("error_type IS NULL").drop("error_type", "message_key", "message_value")
 
 
 def rejections(judged: DataFrame, job_name: str, at: datetime) -> DataFrame:
-    """An error-table row for each rejected position among ``read_envelopes`` or ``parse_messages``."""
+    """An error-table row for each rejected message among ``read_envelopes`` or ``parse_messages``."""
     reasons = " ".join(f"WHEN {quoted(kind)} THEN {quoted(reason)}" for kind, reason in REJECTION_REASONS.items())
     excerpt = "nullif(try_validate_utf8(string(message_value)), '')"
-    rejected = judged.where("error_type IS NOT NULL").select(*POSITION, "error_type", "message_key", "message_value")
-    return rejected.dropDuplicates(list(POSITION)).selectExpr(
+    return judged.where("error_type IS NOT NULL").selectExpr(
         f"{quoted(job_name)} AS job_name",
         *POSITION,
         "error_type",

@@ -7,11 +7,11 @@ removed customer or product keep their names.
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starwake.functions import measures
-from starwake.functions.calendar import month_label, utc_month, utc_year
+from starwake.functions.calendar import in_year, month_label, utc_month, utc_year
 from starwake.model.star import DIM_CUSTOMER, DIM_GEOGRAPHY, DIM_PRODUCTS, FACT_ORDERS
 from starwake.operators.frames import top_places, union_all
 from starwake.operators.joins import having_key, lookup
@@ -31,6 +31,8 @@ DASHBOARD_COLUMNS = (
     "discount",
 )
 
+FILTER_NAMES = ("year", "country", "category")
+
 _HEADLINES = ("net_revenue", "distinct_orders", "avg_order_value", "units_sold", "avg_discount")
 
 
@@ -44,18 +46,22 @@ class Filters:
 
 
 def countries(warehouse: Tables) -> DataFrame:
+    """The country of each geography key."""
     return warehouse.newest(DIM_GEOGRAPHY).select("geography_key", "country")
 
 
 def categories(warehouse: Tables) -> DataFrame:
+    """The category of each product key."""
     return warehouse.newest(DIM_PRODUCTS).select("product_key", "category_name")
 
 
 def customer_ids(warehouse: Tables) -> DataFrame:
+    """The business id of each customer key."""
     return warehouse.newest(DIM_CUSTOMER).selectExpr("customer_key", "customer_alternate_key AS customer_id")
 
 
 def product_ids(warehouse: Tables) -> DataFrame:
+    """The business id of each product key."""
     return warehouse.newest(DIM_PRODUCTS).selectExpr("product_key", "product_alternate_key AS product_id")
 
 
@@ -63,7 +69,7 @@ def filtered_facts(warehouse: Tables, filters: Filters) -> DataFrame:
     """The active facts that pass the filters. An unset filter costs no join."""
     facts = warehouse.active(FACT_ORDERS)
     if filters.year is not None:
-        facts = facts.where(utc_year("order_date") == filters.year)
+        facts = facts.where(in_year("order_date", filters.year))
     if filters.country is not None:
         facts = having_key(facts, countries(warehouse).where(F.col("country") == filters.country).drop("country"))
     if filters.category is not None:
@@ -72,7 +78,7 @@ def filtered_facts(warehouse: Tables, filters: Filters) -> DataFrame:
     return facts
 
 
-def _headline_sums() -> list:
+def _headline_sums() -> list[Column]:
     return [
         measures.net_revenue(),
         measures.distinct_orders(),
@@ -115,7 +121,7 @@ def _product_sales(facts: DataFrame) -> DataFrame:
     return facts.groupBy("product_key").agg(measures.net_revenue(), measures.units())
 
 
-def _summed_product_sales() -> list:
+def _summed_product_sales() -> list[Column]:
     return [F.sum("net_revenue").alias("net_revenue"), F.sum("units_sold").alias("units_sold")]
 
 

@@ -32,7 +32,7 @@ def order_headers(facts: DataFrame) -> DataFrame:
 
 def product_catalog(warehouse: Tables) -> DataFrame:
     """Each product on offer with its supplier and the supplier's location, which are null if unknown."""
-    suppliers = warehouse.newest(DIM_SUPPLIERS).selectExpr("supplier_key", "geography_key", "company_name AS supplier_name")
+    suppliers = warehouse.newest(DIM_SUPPLIERS).select("supplier_key", "geography_key", "company_name")
     places = warehouse.newest(DIM_GEOGRAPHY).select("geography_key", "city", "country")
     products = warehouse.active(DIM_PRODUCTS).where("end_date IS NULL")
     return lookup(products, lookup(suppliers, places, "geography_key"), "supplier_key").selectExpr(
@@ -42,7 +42,7 @@ def product_catalog(warehouse: Tables) -> DataFrame:
         "category_name",
         "unit_price",
         "units_in_stock",
-        "supplier_name",
+        "company_name AS supplier_name",
         "city AS supplier_city",
         "country AS supplier_country",
     )
@@ -50,18 +50,18 @@ def product_catalog(warehouse: Tables) -> DataFrame:
 
 def _with_revenue(employees: DataFrame, facts: DataFrame) -> DataFrame:
     sales = facts.groupBy("employee_key").agg(measures.net_revenue())
-    return employees.join(sales, "employee_key", "left").selectExpr(*employees.columns, "coalesce(net_revenue, 0) AS revenue")
+    with_sales = employees.join(sales, "employee_key", "left")
+    return with_sales.selectExpr(*employees.columns, "coalesce(net_revenue, 0) AS revenue")
 
 
 def territory_revenue(facts: DataFrame, warehouse: Tables) -> DataFrame:
     """Each territory's revenue through its employees: in full, and split evenly over their territories."""
     links = warehouse.active(FACT_EMPLOYEE_TERRITORIES).select("employee_key", "territory_key")
     employees = _with_revenue(links.groupBy("employee_key").agg(F.expr("count(*) AS territories")), facts)
-    credited = lookup(links, employees, "employee_key", "inner").groupBy("territory_key").agg(
-        *expressions(
-            "count(*) AS employees", "sum(revenue) AS covered_revenue", "sum(revenue / territories) AS allocated_revenue"
-        )
+    totals = expressions(
+        "count(*) AS employees", "sum(revenue) AS covered_revenue", "sum(revenue / territories) AS allocated_revenue"
     )
+    credited = lookup(links, employees, "employee_key", "inner").groupBy("territory_key").agg(*totals)
     names = warehouse.newest(DIM_TERRITORIES).select("territory_key", "territory_description")
     return names.join(credited, "territory_key", "right")
 

@@ -5,11 +5,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starwake.functions.sql import quoted
-from starwake.model.entities import ENTITIES, ORDER_DETAILS, ORDERS, Entity, all_fields
+from starwake.functions.json_fields import typed_image
+from starwake.functions.sql import quoted, quoted_list
+from starwake.model.entities import ENTITIES, ORDER_DETAILS, ORDERS, Entity
+from starwake.model.staging import ROW_KEY, SOURCE_STATE, SUBJECT
 from starwake.operators.joins import having_key, lookup
 from starwake.operators.versions import latest_per_key
-from starwake.plans.events import ROW_KEY, is_of, keyed_events, per_entity
+from starwake.plans.events import keyed_events, with_subject
+
+_NUMBERED_SUBJECTS = dict.fromkeys(entity.subject for entity in ENTITIES if entity.id_field.type != "string")
+
+# A subject's id as a number, by which the state table is sorted and searched; null for ids that are text.
+ID_NUMBER = f"IF(entity IN ({quoted_list(_NUMBERED_SUBJECTS)}), bigint(business_id), NULL)"
 
 
 def current_rows(log: DataFrame, entity: Entity) -> DataFrame:
@@ -24,32 +31,45 @@ def current_rows(log: DataFrame, entity: Entity) -> DataFrame:
     )
 
 
-def current_source_rows(
-    log: DataFrame, ids: DataFrame | None = None, entities: Sequence[Entity] = ENTITIES
+def as_state_rows(log: DataFrame, entities: Sequence[Entity] = ENTITIES) -> DataFrame:
+    """Every event that has a business key, in the columns of the state table. Only the key fields are parsed."""
+    events = with_subject(keyed_events(log, [entity.only() for entity in entities]), entities)
+    computed = {"source_event_id": "event_id", "source_operation": "operation", "id_number": ID_NUMBER}
+    return events.selectExpr(*(f"{computed.get(column, column)} AS {column}" for column in SOURCE_STATE.columns))
+
+
+def latest_events(
+    log: DataFrame, entities: Sequence[Entity] = ENTITIES, subjects: DataFrame | None = None
 ) -> DataFrame:
-    """The current rows of several entities from one scan, in one wide table; see ``rows_of``.
+    """Each source row's event with the greatest id, live or not, in the columns of the state table.
 
-    ``ids`` (distinct ``entity``, ``business_id``) narrows the log before it is shuffled, so a small batch
-    shuffles only the history of its own keys.
+    Distinct ``subjects`` narrow the log before it is shuffled, so only their own histories move.
     """
-    events = keyed_events(log, entities).selectExpr(
-        *ROW_KEY,
-        f"{per_entity(entities, lambda e: quoted(e.subject))} AS entity",
-        f"{per_entity(entities, lambda e: f'string({e.key[0].column})')} AS business_id",
-        "event_id",
-        "source_timestamp",
-        "is_live",
-        *(field.column for field in all_fields(entities)),
+    events = as_state_rows(log, entities)
+    if subjects is not None:
+        events = having_key(events, subjects.select(*SUBJECT))
+    return latest_per_key(events, ROW_KEY, ["source_event_id"])
+
+
+def current_source_rows(latest: DataFrame, entities: Sequence[Entity] = ENTITIES) -> DataFrame:
+    """The live rows among ``latest_events``, typed, as one table with a struct column per entity; see ``rows_of``.
+
+    Images are parsed in full only here, after all superseded and unaffected events have dropped out.
+    """
+    images = (
+        f"IF(source_table = {quoted(entity.table)}, {typed_image('after_data', entity.fields)}, NULL) AS {entity.name}"
+        for entity in entities
     )
-    if ids is not None:
-        events = having_key(events, ids.select("entity", "business_id"))
-    return latest_per_key(events, ROW_KEY, ["event_id"]).where("is_live").drop("is_live", "business_key")
+    return latest.where("is_live").selectExpr("source_table", "source_timestamp", *images)
 
 
 def rows_of(source_rows: DataFrame, entity: Entity) -> DataFrame:
-    """One entity's typed columns and ``source_timestamp`` out of a table that holds several entities."""
-    present = source_rows.columns
-    columns = (f.column if f.column in present else f"CAST(NULL AS {f.type}) AS {f.column}" for f in entity.fields)
+    """One entity's typed columns and ``source_timestamp`` out of ``current_source_rows``; unread fields are null."""
+    read = source_rows.schema[entity.name].dataType.names if entity.name in source_rows.columns else []
+    columns = (
+        f"{entity.name}.{field.column}" if field.column in read else f"CAST(NULL AS {field.type}) AS {field.column}"
+        for field in entity.fields
+    )
     return source_rows.where(f"source_table = {quoted(entity.table)}").selectExpr(*columns, "source_timestamp")
 
 

@@ -14,7 +14,7 @@ from starwake.operators.frames import expressions, from_records, union_all
 from starwake.operators.joins import lookup
 from starwake.operators.versions import VERSION_ORDER, latest_per_key
 from starwake.plans.checks import padded_key
-from starwake.plans.events import ROW_KEY, keyed_events
+from starwake.plans.events import keyed_events
 from starwake.sources.scratch import materialize
 from starwake.sources.tables import Tables
 
@@ -29,7 +29,8 @@ def column_profile(warehouse: Tables, tables: Sequence[Table] = STAR_TABLES) ->
             f"count(*) AS row_count, count(*) - count({name}) AS null_count)"
             for number, (name, kind) in enumerate(rows.dtypes, start=1)
         )
-        return rows.selectExpr(f"array({columns}) AS columns").selectExpr(f"'{table.name}' AS table_name", "inline(columns)")
+        counted = rows.selectExpr(f"array({columns}) AS columns")
+        return counted.selectExpr(f"'{table.name}' AS table_name", "inline(columns)")
 
     return union_all(map(profile, tables))
 
@@ -115,24 +116,31 @@ def duplicate_geographies(warehouse: Tables) -> DataFrame:
     )
 
 
-def reconcile_log_with_facts(log: DataFrame, watermark: int, warehouse: Tables) -> DataFrame:
-    """The order lines on which the active facts disagree with the log up to the watermark.
+def logged_order_rows(log: DataFrame, watermark: int) -> DataFrame:
+    """The latest event, up to the watermark, of every order header and line, with the values that facts repeat."""
+    entities = [ORDERS.only("shipped_date"), ORDER_DETAILS.only("unit_price", "quantity")]
+    events = keyed_events(log.where(f"event_id <= {watermark}"), entities).selectExpr(
+        "event_id",
+        "is_live",
+        "order_id",
+        f"IF(source_table = '{ORDERS.table}', NULL, product_id) AS product_id",
+        *(column for entity in entities for column in entity.attribute_columns),
+    )
+    return materialize(latest_per_key(events, ORDER_DETAILS.key_columns, ["event_id"]).drop("event_id"))
+
+
+def order_line_differences(logged: DataFrame, warehouse: Tables) -> DataFrame:
+    """The order lines on which the active facts disagree with the ``logged_order_rows``.
 
     ``problem`` is missing, extra, duplicate or different. Orders that the log never names are out of scope.
     """
     line_key = ORDER_DETAILS.key_columns
-    entities = [ORDERS.only("shipped_date"), ORDER_DETAILS.only("unit_price", "quantity")]
-    latest = latest_per_key(keyed_events(log.where(f"event_id <= {watermark}"), entities), ROW_KEY, ["event_id"])
-    latest = materialize(
-        latest.selectExpr(
-            f"source_table = '{ORDERS.table}' AS is_header", "is_live", *line_key, "unit_price", "quantity", "shipped_date"
-        )
-    )
-    headers = latest.where("is_header AND is_live").select("order_id", "shipped_date")
-    expected = lookup(latest.where("NOT is_header AND is_live").drop("shipped_date"), headers, "order_id", "inner")
+    headers = logged.where("is_live AND product_id IS NULL").select("order_id", "shipped_date")
+    details = logged.where("is_live AND product_id IS NOT NULL").drop("shipped_date")
+    expected = lookup(details, headers, "order_id", "inner")
 
     products = warehouse.newest(DIM_PRODUCTS).selectExpr("product_key", "product_alternate_key AS product_id")
-    facts = lookup(warehouse.active(FACT_ORDERS), latest.select("order_id").distinct(), "order_id", "inner")
+    facts = lookup(warehouse.active(FACT_ORDERS), logged.select("order_id").distinct(), "order_id", "inner")
     facts = lookup(facts, products, "product_key", "inner")
 
     values = "struct(unit_price, quantity, shipped_date)"

@@ -6,7 +6,7 @@ from starwake.jobs.staging import keep_dead_letters, stage_messages
 from starwake.model.staging import CDC_EVENTS, CHANGE_MESSAGES, POSITION
 from starwake.operators.frames import union_all
 from starwake.plans import delivery
-from starwake.plans.messages import accepted_events, parse_messages
+from starwake.plans.messages import accepted_events, distinct_messages, parse_messages
 from starwake.queries.workspace import RUN_TIME, Workspace, read_log, read_messages
 from starwake.sources.staging_log import StagingLog
 from starwake.streaming.ingest import ingest_available
@@ -14,7 +14,7 @@ from starwake.streaming.ingest import ingest_available
 
 def decoded_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each accepted position with its envelope decoded into staging columns, without writing anything."""
-    return accepted_events(parse_messages(read_messages(spark, data_dir).dropDuplicates(list(POSITION))))
+    return accepted_events(parse_messages(distinct_messages(read_messages(spark, data_dir)))).drop("deliveries")
 
 
 def stream_ingest_to_staging(spark: SparkSession, data_dir: str) -> DataFrame:

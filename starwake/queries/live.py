@@ -7,7 +7,7 @@ from starwake.model.star import FACT_ORDERS
 from starwake.model.table import Table
 from starwake.queries.workspace import Workspace
 from starwake.streaming.fact_views import MonthlyRevenue
-from starwake.streaming.live_table import LiveView
+from starwake.streaming.live_view import LiveView
 from starwake.streaming.log_views import CurrentState, LowStockAlerts
 from starwake.streaming.message_views import HourlyChangeCounts, OrderTotals
 

@@ -11,6 +11,7 @@ from starwake.jobs.compaction import compact_facts, compact_log
 from starwake.jobs.full_refresh import full_refresh
 from starwake.jobs.incremental import LoadOptions, load_batch
 from starwake.jobs.rebuild import UNFED_DIMENSIONS, rebuild_from_log
+from starwake.jobs.repair import repair_drift
 from starwake.model.staging import CHANGE_MESSAGES
 from starwake.model.star import FACT_ORDERS, FED_TABLES
 from starwake.operators.joins import lookup
@@ -79,6 +80,12 @@ def rebuild_warehouse_from_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return facts.select("order_id", "product_id", *keys, "unit_price", "quantity", "discount", "updated_at")
 
 
+def repair_drifted_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the orders again whose facts disagree with the log, and count the differing lines before and after."""
+    work = Workspace(spark, data_dir)
+    return repair_drift(work.log, work.warehouse(*_LOADED_TABLES), RUN_TIME)
+
+
 def compact_staging_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the events that are no longer needed and list those that remain."""
     return compact_log(Workspace(spark, data_dir).log).select("event_id", "source_table", "operation", "processed")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from starwake.model.star import FACT_ORDERS
-from starwake.plans import checks, warehouse_audit
+from starwake.plans import checks, health, warehouse_audit
 from starwake.queries.workspace import read_log
 from starwake.sources.staging_log import processed_watermark
 from starwake.sources.tables import ParquetFolder
@@ -19,6 +19,12 @@ def validate_incremental_warehouse(spark: SparkSession, data_dir: str) -> DataFr
     return checks.validate_incremental_load(ParquetFolder(spark, data_dir))
 
 
+def platform_health_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check the whole platform at once: nothing pending, a valid warehouse and a dashboard with data."""
+    log = read_log(spark, data_dir)
+    return health.platform_health(log, processed_watermark(log), ParquetFolder(spark, data_dir))
+
+
 def orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The missing dimension keys behind a failed integrity check, for all fifteen foreign keys."""
     return checks.orphan_keys(ParquetFolder(spark, data_dir))
@@ -47,7 +53,8 @@ def stale_month_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconcile_log_with_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order lines on which the warehouse differs from the log up to the watermark."""
     log = read_log(spark, data_dir)
-    return warehouse_audit.reconcile_log_with_facts(log, processed_watermark(log), ParquetFolder(spark, data_dir))
+    logged = warehouse_audit.logged_order_rows(log, processed_watermark(log))
+    return warehouse_audit.order_line_differences(logged, ParquetFolder(spark, data_dir))
 
 
 def warehouse_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,14 +21,17 @@ STREAM_BATCHES = 3
 
 
 def read_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The folder's staging log."""
     return ParquetFolder(spark, data_dir).read(CDC_EVENTS)
 
 
 def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The folder's raw change messages."""
     return ParquetFolder(spark, data_dir).read(CHANGE_MESSAGES)
 
 
 def active_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest version of each of the folder's order lines, unless that is a tombstone."""
     return ParquetFolder(spark, data_dir).active(FACT_ORDERS)
 
 

@@ -1,10 +1,7 @@
-"""The Spark session for the command line, and a way to run independent Spark jobs side by side."""
+"""The Spark session of the command line."""
 
-from collections.abc import Callable, Mapping
-from concurrent.futures import ThreadPoolExecutor
-from typing import Any
+from collections.abc import Mapping
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 # None of these changes a result: the library also runs in a session that someone else built.
@@ -30,13 +27,3 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()
-
-
-def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
-    """Submit independent Spark actions at once, so that small ones do not leave the cluster idle.
-
-    Waits for all of them, then returns their results in order or raises the first failure.
-    """
-    with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-    return [future.result() for future in futures]

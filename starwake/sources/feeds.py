@@ -12,12 +12,14 @@ from starwake.model.table import Table
 from starwake.sources.files import Folder, unique_name
 from starwake.sources.scratch import NO_SUCCESS_MARKER
 
+DEFAULT_INTERVAL = "5 seconds"
 DEFAULT_MESSAGES_PER_BATCH = 10_000
 DEFAULT_FILES_PER_BATCH = 1_000
 
 # The columns of Spark's Kafka source, in the order of a change message's columns.
 _BROKER_COLUMNS = ("topic", "partition", "offset", "timestamp", "key", "value")
 
+_MESSAGES_PER_TASK = 100_000
 _MIN_ROWS_PER_FILE = 2_500
 _MAX_ROWS_PER_FILE = 2_000_000
 
@@ -25,13 +27,17 @@ _MAX_ROWS_PER_FILE = 2_000_000
 def kafka_options(
     servers: str, topics: Sequence[str], messages_per_batch: int = DEFAULT_MESSAGES_PER_BATCH
 ) -> dict[str, str]:
-    """Read the topics from their start and go on past expired offsets, which ``offset_gaps`` reveals later."""
+    """Read the topics from their start and go on past expired offsets, which ``offset_gaps`` reveals later.
+
+    A busy partition is cut into several tasks, so parallelism is not limited by the number of partitions.
+    """
     return {
         "kafka.bootstrap.servers": servers,
         "subscribe": ",".join(topics),
         "startingOffsets": "earliest",
         "failOnDataLoss": "false",
         "maxOffsetsPerTrigger": str(messages_per_batch),
+        "maxRecordsPerPartition": str(_MESSAGES_PER_TASK),
     }
 
 

@@ -11,6 +11,7 @@ _RENAME_LOCK = threading.Lock()
 
 
 def unique_name() -> str:
+    """A name that no other run or thread will choose."""
     return uuid.uuid4().hex
 
 
@@ -30,9 +31,20 @@ class Folder:
         return self._new_path(f"{self.path}/{name}")
 
     def exists(self, name: str = "") -> bool:
+        """Whether the folder holds a file or folder of that name, or without a name, whether it exists itself."""
         return self._fs.exists(self._child(name))
 
+    def matching(self, pattern: str) -> list[str]:
+        """The names, relative to the folder, of the files and folders that match a glob pattern."""
+        found = self._fs.globStatus(self._child(pattern)) or []
+        return sorted(status.getPath().toString().removeprefix(f"{self.path}/") for status in found)
+
+    def size(self, name: str) -> int:
+        """The bytes in a file, or in all files below a folder."""
+        return self._fs.getContentSummary(self._child(name)).getLength()
+
     def read_text(self, name: str) -> str:
+        """The content of a small UTF-8 file."""
         stream = self._fs.open(self._child(name))
         try:
             return bytes(stream.readAllBytes()).decode()
@@ -75,7 +87,9 @@ class TemporaryFolder(Folder):
         self._fs.mkdirs(self._child(""))
 
     def remove(self) -> None:
+        """Remove the folder with all that was written to it."""
         self._fs.delete(self._child(""), True)
 
     def remove_at_exit(self) -> None:
+        """Have the folder removed when the Spark application ends."""
         self._fs.deleteOnExit(self._child(""))

@@ -4,18 +4,18 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
+from starwake.concurrency import side_by_side
 from starwake.functions.calendar import as_utc, instant, lenient_timestamp
 from starwake.functions.json_fields import json_object
 from starwake.model.entities import Field
+from starwake.model.star import QUARANTINED_LINES
 from starwake.model.table import Table
 from starwake.operators.images import field_value, with_members
-from starwake.session import side_by_side
 from starwake.sources.scratch import scratch_tables
 from starwake.sources.store import Store, Transaction
 from starwake.sources.warehouse import last_insert_seq, next_insert_seq, record_insert_seq, tally
 
 EXPORTED_LINES = Table("json_lines", "json_line string")
-QUARANTINED_LINES = Table("quarantined_lines", "table_name string, reason string, json_line string, created_at timestamp")
 
 
 def export_lines(rows: DataFrame, table: Table, target: Store) -> DataFrame:
@@ -41,6 +41,7 @@ def export_folder(target: Store) -> str:
 
 
 def exported_lines(target: Store) -> DataFrame:
+    """The lines of the newest export."""
     return target.spark.read.schema(EXPORTED_LINES.ddl).text(export_folder(target))
 
 
@@ -50,12 +51,15 @@ def parse_lines(lines: DataFrame, table: Table, at: datetime) -> DataFrame:
     Times may be spelled in any way that ``lenient_timestamp`` reads. An omitted ``updated_at`` becomes ``at``
     and an omitted ``is_deleted`` 0. Only the lines that have a reason keep their text.
     """
+
+    def value(field: Field) -> str:
+        if field.type == "timestamp":
+            return lenient_timestamp(f"members.{field.name}")
+        return field_value(field, "members", "json_line")
+
     fields = [Field(name, name, kind) for name, kind in table.types.items()]
-    values = (
-        f"{lenient_timestamp(f'members.{f.name}') if f.type == 'timestamp' else field_value(f, 'members', 'json_line')} AS {f.name}"
-        for f in fields
-    )
-    rows = with_members(lines.where("trim(json_line) != ''"), "json_line", fields, "members").selectExpr("*", *values)
+    rows = with_members(lines.where("trim(json_line) != ''"), "json_line", fields, "members")
+    rows = rows.selectExpr("*", *(f"{value(field)} AS {field.column}" for field in fields))
 
     problems = ["WHEN members IS NULL THEN 'not a JSON object'"]
     problems += [f"WHEN {c} IS NULL AND members.{c} IS NOT NULL THEN 'unreadable {c}'" for c in table.columns]

@@ -16,6 +16,8 @@ from starwake.sources.files import Folder, unique_name
 
 @dataclass
 class Run:
+    """An entry of the ledger. Its times are ISO text."""
+
     run_id: str
     job_name: str
     started_at: str

@@ -28,6 +28,7 @@ _VERSION_COLUMNS = {
 
 
 def source_name(name: str) -> str:
+    """What the source calls a table or column of the warehouse."""
     return IRREGULAR_SOURCE_NAMES.get(name) or name.title().replace("_", "")
 
 
@@ -89,5 +90,6 @@ class FileSnapshot(SourceSnapshot):
     def fetch(self, table: Table) -> DataFrame:
         reader = self.spark.read.format(self._format).options(**{"header": "true", "mode": "FAILFAST", **self._options})
         if self._format == "json":
-            reader = reader.schema(", ".join(f"{source_name(c)} string" for c in table.columns_except(*_VERSION_COLUMNS)))
+            columns = table.columns_except(*_VERSION_COLUMNS)
+            reader = reader.schema(", ".join(f"{source_name(column)} string" for column in columns))
         return reader.load(f"{self._path}/{source_name(table.name)}")

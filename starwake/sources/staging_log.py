@@ -25,6 +25,11 @@ def processed_watermark(events: DataFrame) -> int:
     return events.where("processed").selectExpr("coalesce(max(event_id), 0)").first()[0]
 
 
+def last_event_id(events: DataFrame) -> int:
+    """The greatest event id, or 0 if there is no positive one."""
+    return events.selectExpr("greatest(max(event_id), 0)").first()[0]
+
+
 class StagingLog:
     """An append-only log of change events in a folder of its own.
 
@@ -43,10 +48,12 @@ class StagingLog:
         return self
 
     def events(self, snapshot: Snapshot | None = None) -> DataFrame:
+        """All events with their processed marks, as of ``snapshot`` or the newest commit."""
         snapshot = snapshot or self.store.snapshot()
         return _with_processed_marks(snapshot.read(CDC_EVENTS), snapshot.marks.get(_PROCESSED))
 
     def rejected_messages(self) -> DataFrame:
+        """The error table: each message that the ingest dropped, with its position and the reason."""
         return self.store.read(MESSAGE_ERRORS)
 
     def watermarks(self) -> DataFrame:

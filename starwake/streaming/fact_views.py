@@ -2,16 +2,17 @@
 
 from pyspark.sql import DataFrame
 
+from starwake.concurrency import side_by_side
 from starwake.functions import measures
 from starwake.functions.calendar import utc_month
 from starwake.model.star import FACT_ORDERS
 from starwake.model.table import Table
 from starwake.operators.frames import expressions
 from starwake.operators.versions import VERSION_ORDER
-from starwake.session import side_by_side
+from starwake.sources.live_table import LiveTable
 from starwake.sources.scratch import Materializer
 from starwake.sources.store import Transaction
-from starwake.streaming.live_table import LiveTable, LiveView
+from starwake.streaming.live_view import LiveView
 
 # Revenue is kept as a decimal, so taking an amount back leaves no rounding residue behind. A line whose
 # revenue is no such number (a NaN discount) is counted apart, so that it too can be taken back.
@@ -21,7 +22,8 @@ _AMOUNTS_DDL = ", ".join(f"{name} {kind}" for name, kind in _AMOUNTS.items())
 NEWEST_FACTS = LiveTable.of_latest(
     Table(
         "newest_facts",
-        f"order_id bigint, product_key bigint, updated_at timestamp, insert_seq bigint, order_month date, {_AMOUNTS_DDL}",
+        "order_id bigint, product_key bigint, updated_at timestamp, insert_seq bigint, "
+        f"order_month date, {_AMOUNTS_DDL}",
         key=FACT_ORDERS.key,
     ),
     *VERSION_ORDER,

@@ -4,11 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from starwake.jobs.staging import stage_messages
+from starwake.sources.feeds import DEFAULT_INTERVAL
 from starwake.sources.staging_log import StagingLog
 from starwake.streaming.batches import for_each_batch
 
-DEFAULT_INTERVAL = "5 seconds"
-
 
 def start_ingest(
     messages: DataFrame,

@@ -2,25 +2,19 @@
 
 from pyspark.sql import DataFrame
 
+from starwake.concurrency import side_by_side
+from starwake.jobs.source_state import LATEST_EVENTS
 from starwake.model.entities import PRODUCTS
+from starwake.model.staging import SUBJECT
 from starwake.model.table import Table
 from starwake.operators.joins import lookup
 from starwake.operators.sequences import with_previous
-from starwake.plans.events import ROW_KEY, keyed_events
-from starwake.session import side_by_side
+from starwake.plans.events import keyed_events
+from starwake.plans.state import as_state_rows
+from starwake.sources.live_table import LiveTable
 from starwake.sources.scratch import Materializer
 from starwake.sources.store import Transaction
-from starwake.streaming.live_table import LiveTable, LiveView
-
-SOURCE_STATE = LiveTable.of_latest(
-    Table(
-        "source_state",
-        "source_table string, business_key string, source_event_id bigint, source_operation string, "
-        "source_timestamp timestamp, is_live boolean, after_data string",
-        key=ROW_KEY,
-    ),
-    "source_event_id",
-)
+from starwake.streaming.live_view import LiveView
 
 STOCK_LEVELS = LiveTable.of_latest(
     Table("stock_levels", "product_id bigint, event_id bigint, is_low boolean", key=("product_id",)), "event_id"
@@ -29,7 +23,8 @@ STOCK_LEVELS = LiveTable.of_latest(
 LOW_STOCK_ALERTS = LiveTable(
     Table(
         "low_stock_alerts",
-        "event_id bigint, product_id bigint, source_timestamp timestamp, units_in_stock smallint, reorder_level smallint",
+        "event_id bigint, product_id bigint, source_timestamp timestamp, "
+        "units_in_stock smallint, reorder_level smallint",
         key=("event_id",),
     ),
     combine=lambda alerts: alerts,
@@ -43,14 +38,13 @@ class CurrentState(LiveView):
     """
 
     def prepare(self, rows: DataFrame) -> DataFrame:
-        events = keyed_events(rows).withColumnsRenamed({"event_id": "source_event_id", "operation": "source_operation"})
-        return events.selectExpr(*SOURCE_STATE.table.columns)
+        return as_state_rows(rows)
 
     def update(self, batch: DataFrame, transaction: Transaction, keep: Materializer) -> None:
-        SOURCE_STATE.merge(transaction, SOURCE_STATE.combine(batch))
+        LATEST_EVENTS.merge(transaction, LATEST_EVENTS.combine(batch))
 
     def result(self) -> DataFrame:
-        return SOURCE_STATE.read(self.store.snapshot())
+        return LATEST_EVENTS.read(self.store.snapshot()).drop(*SUBJECT, "id_number")
 
 
 class LowStockAlerts(LiveView):

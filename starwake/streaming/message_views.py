@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starwake.concurrency import side_by_side
 from starwake.functions import measures
 from starwake.model.entities import ORDER_DETAILS, ORDERS
 from starwake.model.staging import POSITION
@@ -11,10 +12,10 @@ from starwake.operators.frames import expressions
 from starwake.operators.positions import WORD_KEY, merge_bitmaps, with_position_bit
 from starwake.plans.events import keyed_events
 from starwake.plans.messages import accepted_events, message_headers, parse_messages
-from starwake.session import side_by_side
+from starwake.sources.live_table import LiveTable
 from starwake.sources.scratch import Materializer
 from starwake.sources.store import Transaction
-from starwake.streaming.live_table import LiveTable, LiveView
+from starwake.streaming.live_view import LiveView
 
 # An order's header is the row without a product.
 ORDER_ROWS = LiveTable.of_latest(
@@ -50,7 +51,9 @@ HOURLY_CHANGES = LiveTable(
         "change_hour timestamp, source_table string, operation string, changes bigint, last_arrival timestamp",
         key=_HOUR_KEY,
     ),
-    lambda rows: rows.groupBy(*_HOUR_KEY).agg(*expressions("sum(changes) AS changes", "max(last_arrival) AS last_arrival")),
+    lambda rows: rows.groupBy(*_HOUR_KEY).agg(
+        F.sum("changes").alias("changes"), F.max("last_arrival").alias("last_arrival")
+    ),
 )
 
 
@@ -68,7 +71,8 @@ class OrderTotals(LiveView):
 
     def update(self, batch: DataFrame, transaction: Transaction, keep: Materializer) -> None:
         arrived = keep(ORDER_ROWS.combine(batch))
-        rows = ORDER_ROWS.combine(arrived.unionByName(ORDER_ROWS.stored_for(transaction.base, arrived.select("order_id"))))
+        stored = ORDER_ROWS.stored_for(transaction.base, arrived.select("order_id"))
+        rows = ORDER_ROWS.combine(arrived.unionByName(stored))
         header, line = "is_live AND product_id IS NULL", "is_live AND product_id IS NOT NULL"
         totals = rows.groupBy("order_id").agg(
             *expressions(
@@ -81,7 +85,9 @@ class OrderTotals(LiveView):
             )
         )
         side_by_side(
-            self.store.spark, lambda: ORDER_ROWS.merge(transaction, arrived), lambda: ORDER_TOTALS.merge(transaction, totals)
+            self.store.spark,
+            lambda: ORDER_ROWS.merge(transaction, arrived),
+            lambda: ORDER_TOTALS.merge(transaction, totals),
         )
 
     def result(self) -> DataFrame:

@@ -5,29 +5,37 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame
 
 from starwake.jobs.catch_up import catch_up
+from starwake.jobs.compaction import tidy_log, tidy_warehouse
 from starwake.jobs.incremental import LoadOptions, LoadResult, find_backlog
 from starwake.model.star import FACT_ORDERS
 from starwake.plans.checks import ChecksFailed
 from starwake.plans.reports import monthly_sales
+from starwake.sources.feeds import DEFAULT_INTERVAL
 from starwake.sources.staging_log import StagingLog
 from starwake.sources.store import Store
-from starwake.streaming.ingest import DEFAULT_INTERVAL, ingest_available, start_ingest
+from starwake.streaming.ingest import ingest_available, start_ingest
 
 DEFAULT_LOAD_PAUSE_SECONDS = 120
 
+END_TO_END_OPTIONS = LoadOptions(batch_size=None)
+CONTINUOUS_OPTIONS = LoadOptions(batch_size=None, last_write_wins=True)
+
 
 def run_end_to_end(
-    messages: DataFrame, log: StagingLog, warehouse: Store, progress_path: str, options: LoadOptions | None = None
+    messages: DataFrame,
+    log: StagingLog,
+    warehouse: Store,
+    progress_path: str,
+    options: LoadOptions = END_TO_END_OPTIONS,
 ) -> DataFrame:
     """Stage the stream's messages, load and validate all that is pending, and report monthly sales.
 
     Every stage keeps its own progress, so calling this again resumes where it stopped and doubles nothing.
     """
-    options = options or LoadOptions(batch_size=None)
     ingest_available(messages, log, progress_path)
     catch_up(log, warehouse, options)
     loaded = warehouse.snapshot()
-    if not find_backlog(log, loaded, options).is_empty:
+    if find_backlog(log, loaded, options).size:
         raise ChecksFailed("Events are pending after the load: another job is writing to the log.")
     return monthly_sales(loaded.active(FACT_ORDERS))
 
@@ -37,17 +45,16 @@ def keep_in_sync(
     log: StagingLog,
     warehouse: Store,
     progress_path: str,
-    options: LoadOptions | None = None,
+    options: LoadOptions = CONTINUOUS_OPTIONS,
     ingest_interval: str | None = DEFAULT_INTERVAL,
     load_pause_seconds: int = DEFAULT_LOAD_PAUSE_SECONDS,
 ) -> Iterator[LoadResult]:
     """Run the ingest in the background and, after each pause, load what it has staged. Yields every run.
 
-    No event is skipped, however the two interleave: the ingest publishes ids in order, a batch at a time, and
-    a load sees one commit of the log, so nothing can appear below a watermark later. Without an
-    ``ingest_interval`` the ingest ends when its source is drained, and a last catch-up ends the job.
+    No event is skipped, however the two interleave: the ingest publishes ids in order, a batch at a time, and a load
+    sees one commit of the log, so nothing can appear below a watermark later. Small files are merged between loads.
+    Without an ``ingest_interval`` the ingest ends when its source is drained, and a last catch-up ends the job.
     """
-    options = options or LoadOptions(batch_size=None, last_write_wins=True)
     ingest = start_ingest(messages, log, progress_path, ingest_interval)
     try:
         yield from catch_up(log, warehouse, options)
@@ -55,5 +62,7 @@ def keep_in_sync(
         while not ingest_ended:
             ingest_ended = ingest.awaitTermination(load_pause_seconds)
             yield from catch_up(log, warehouse, options)
+            tidy_log(log)
+            tidy_warehouse(warehouse)
     finally:
         ingest.stop()
