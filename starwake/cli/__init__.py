@@ -5,7 +5,7 @@ import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from starwake.cli import arguments
 from starwake.cli.commands import COMMANDS
@@ -20,7 +20,11 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("starwake").setLevel(logging.INFO)
-    spark = build_session(args.master, dict(args.conf))
+    return run(build_session(args.master, dict(args.conf)), args)
+
+
+def run(spark: SparkSession, args: Namespace) -> int:
+    """Run a parsed subcommand in a given session and return the exit status."""
     try:
         result = args.run(spark, args)
     except (ChecksFailed, AlreadyRunning, ConcurrentChange) as error:
@@ -35,9 +39,9 @@ def build_parser() -> ArgumentParser:
     """The parser of all subcommands. Each one's help is the docstring of the function that runs it."""
     parser = ArgumentParser(prog="starwake", description="Keep a star schema current from a change feed.")
     subcommands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
-    for name, (run, argument_groups) in COMMANDS.items():
-        subcommand = subcommands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        subcommand.set_defaults(run=run)
+    for name, (command, argument_groups) in COMMANDS.items():
+        subcommand = subcommands.add_parser(name, help=command.__doc__, description=command.__doc__)
+        subcommand.set_defaults(run=command)
         for add_arguments in (*argument_groups, arguments.common):
             add_arguments(subcommand)
     return parser

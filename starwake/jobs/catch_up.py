@@ -3,6 +3,8 @@
 import logging
 from collections.abc import Callable
 
+from pyspark.sql import DataFrame
+
 from starwake.jobs.incremental import LoadOptions, LoadResult, applied_mark, load_batch
 from starwake.jobs.validation import keep_report
 from starwake.plans.checks import ChecksFailed, require_passed, validate_incremental_load
@@ -31,25 +33,26 @@ def catch_up(
         _validate_last_run(warehouse, options)
         while not runs or runs[-1].watermark < runs[0].log_end:
             runs.append(_retried_once(lambda: load_batch(log, warehouse, options)))
-            _retried_once(lambda: _validate_last_run(warehouse, options))
+            report = _retried_once(lambda: _validate_last_run(warehouse, options))
+            if options.strict:
+                require_passed(validate_incremental_load(warehouse.snapshot()) if report is None else report)
             _logger.info("loaded up to event %d of %d", runs[-1].watermark, runs[-1].log_end)
             lease.renew()
     return [run for run in runs if run.events]
 
 
-def _validate_last_run(warehouse: Store, options: LoadOptions) -> None:
-    """Validate the warehouse and keep the report, unless the last run already has one."""
+def _validate_last_run(warehouse: Store, options: LoadOptions) -> DataFrame | None:
+    """Validate the warehouse, then keep and return the report, unless the last run already has one."""
     transaction = warehouse.begin()
     loaded, mark = transaction.base, f"validated:{options.load_name}"
     applied = loaded.marks.get(applied_mark(options.load_name))
     if applied == loaded.marks.get(mark):
-        return
+        return None
     checks = validate_incremental_load(loaded)
     report = keep_report(transaction, "incremental", checks, loaded.version, options.run_time)
     transaction.set_mark(mark, applied)
     transaction.commit()
-    if options.strict:
-        require_passed(report)
+    return report
 
 
 def _retried_once[Result](step: Callable[[], Result]) -> Result:

@@ -16,6 +16,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A load compiles more classes than the default cache of 100 holds, and the next load needs them again.
     "spark.sql.codegen.cache.maxEntries": "4000",
+    # Otherwise each stream has a class loader of its own and compiles the same classes again.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of each column expression takes longer than a small batch does.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

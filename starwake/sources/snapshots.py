@@ -5,6 +5,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starwake.functions.calendar import lenient_timestamp
 from starwake.model.table import Table
 from starwake.sources.tables import Tables
 
@@ -32,6 +33,18 @@ def source_name(name: str) -> str:
     return IRREGULAR_SOURCE_NAMES.get(name) or name.title().replace("_", "")
 
 
+def _conversion(value: str, found: str | None, kind: str) -> str:
+    """SQL that casts a source value and fails if it does not fit. Times without a zone are UTC."""
+    if (found, kind) == ("string", "timestamp"):
+        unreadable = f"raise_error(concat('{value} is not a time: ', {value}))"
+        return f"coalesce({lenient_timestamp(value)}, IF({value} IS NULL, NULL, {unreadable}))"
+    if (found, kind) == ("timestamp_ntz", "timestamp"):
+        return f"timestamp(concat(string({value}), 'Z'))"
+    if (found, kind) == ("string", "int"):
+        return f"CASE {value} WHEN 'true' THEN 1 WHEN 'false' THEN 0 ELSE int({value}) END"
+    return f"CAST({value} AS {kind})"
+
+
 class SourceSnapshot(Tables):
     """Source tables, renamed and cast to the declared columns. Undeclared columns are never fetched."""
 
@@ -40,12 +53,14 @@ class SourceSnapshot(Tables):
         """The table as the source has it."""
 
     def read(self, table: Table) -> DataFrame:
-        return self.fetch(table).selectExpr(
-            *(
-                f"CAST({_VERSION_COLUMNS.get(column, source_name(column))} AS {kind}) AS {column}"
-                for column, kind in table.types.items()
-            )
-        )
+        fetched = self.fetch(table)
+        found = {name.lower(): kind for name, kind in fetched.dtypes}
+
+        def converted(column: str, kind: str) -> str:
+            value = _VERSION_COLUMNS.get(column, source_name(column))
+            return f"{_conversion(value, found.get(value.lower()), kind)} AS {column}"
+
+        return fetched.selectExpr(*(converted(column, kind) for column, kind in table.types.items()))
 
     def newest(self, table: Table) -> DataFrame:
         return self.read(table)
@@ -59,21 +74,20 @@ class DatabaseSnapshot(SourceSnapshot):
 
     def __init__(self, spark: SparkSession, options: Mapping[str, str], schema: str = "dbo", connections: int = 16):
         super().__init__(spark)
-        self._options = {"fetchsize": "1000", **options}
+        self._options = {"fetchsize": "1000", "preferTimestampNTZ": "true", **options}
         self._schema = schema
         self._connections = connections
 
     def fetch(self, table: Table) -> DataFrame:
         name, key = f"{self._schema}.{source_name(table.name)}", source_name(table.key[0])
-        low, high = self._load(query=f"SELECT MIN({key}) AS low_key, MAX({key}) AS high_key FROM {name}").first()
-        if low is None:
-            return self._load(dbtable=name)
-        return self._load(
-            dbtable=name, partitionColumn=key, lowerBound=low, upperBound=high, numPartitions=self._connections
-        )
+        bounds = f"SELECT MIN({key}) AS low_key, MAX({key}) AS high_key FROM {name}"
+        low, high = self.load({**self._options, "query": bounds}).first()
+        ranges = {"partitionColumn": key, "lowerBound": low, "upperBound": high, "numPartitions": self._connections}
+        return self.load({**self._options, "dbtable": name, **({} if low is None else ranges)})
 
-    def _load(self, **options: object) -> DataFrame:
-        return self.spark.read.format("jdbc").options(**self._options, **options).load()
+    def load(self, options: Mapping[str, object]) -> DataFrame:
+        """Read through Spark's JDBC source."""
+        return self.spark.read.format("jdbc").options(**options).load()
 
 
 class FileSnapshot(SourceSnapshot):
@@ -85,10 +99,10 @@ class FileSnapshot(SourceSnapshot):
         super().__init__(spark)
         self._path = path
         self._format = file_format
-        self._options = options or {}
+        self._options = {"header": "true", "escape": '"', "mode": "FAILFAST", **(options or {})}
 
     def fetch(self, table: Table) -> DataFrame:
-        reader = self.spark.read.format(self._format).options(**{"header": "true", "mode": "FAILFAST", **self._options})
+        reader = self.spark.read.format(self._format).options(**self._options)
         if self._format == "json":
             columns = table.columns_except(*_VERSION_COLUMNS)
             reader = reader.schema(", ".join(f"{source_name(column)} string" for column in columns))

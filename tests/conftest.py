@@ -1,4 +1,4 @@
-"""One Spark session for all tests, three folders of tables, and the results of the ready-made queries."""
+"""One Spark session for all tests, four folders of tables, and the results of the ready-made queries."""
 
 import os
 from concurrent.futures import ThreadPoolExecutor
@@ -12,28 +12,38 @@ from starwake.session import build_session
 from tests.support.rows import read_folder, write_folder
 from tests.support.tangled import tangled_tables
 
+QUERIES_AT_A_TIME = 4
+
+
+def _query_and_folder(test) -> tuple[str, str] | None:
+    parameters = test.callspec.params if hasattr(test, "callspec") else {}
+    return (parameters["query"], parameters["folder"]) if {"query", "folder"} <= parameters.keys() else None
+
+
+def pytest_collection_modifyitems(items):
+    """Tests of ready-made queries come last, by when their results have been computed in the background."""
+    items.sort(key=lambda test: _query_and_folder(test) is not None)
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "6g",
+        # Thousands of tiny jobs never repay the JVM's optimizing compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         # An awkward zone, to show that no result depends on the session's.
         "spark.sql.session.timeZone": "America/St_Johns",
     }
     session = build_session("local[*]", settings)
-    session.sparkContext.setLogLevel("ERROR")
+    session.sparkContext.setLogLevel("OFF")
     return session
 
 
 @pytest.fixture(scope="session")
-def data_root() -> Path:
-    return Path(os.environ["TEST_DATA_DIR"])
-
-
-@pytest.fixture(scope="session")
-def folders(data_root, tmp_path_factory) -> dict[str, str]:
+def folders(tmp_path_factory) -> dict[str, str]:
+    data_root = Path(os.environ["TEST_DATA_DIR"])
     return {
         "sample": str(data_root / "sf0.01"),
         "large": str(data_root / "sf0.1"),
@@ -48,22 +58,33 @@ def tables_of(folders):
     return cache(lambda folder: read_folder(folders[folder]))
 
 
-@pytest.fixture(scope="session")
+@pytest.fixture(scope="session", autouse=True)
 def result_of(request, spark, folders):
     """A query's result on a folder, as an Arrow table.
 
-    The queries that the selected tests name in their ``query`` and ``folder`` parameters run ahead, several at
-    a time: on small tables, a single one keeps just one core busy.
+    The queries that the selected tests name in their ``query`` and ``folder`` parameters run ahead, several at a
+    time, because on small tables a single one keeps just one core busy. Other tests therefore leave the shared
+    session's settings and the library's modules as they are.
     """
-    pool = ThreadPoolExecutor(max_workers=5)
+    pool = ThreadPoolExecutor(max_workers=QUERIES_AT_A_TIME)
 
     @cache
     def started(query: str, folder: str):
         return pool.submit(lambda: QUERIES[query](spark, folders[folder]).toArrow())
 
-    for test in request.session.items:
-        parameters = test.callspec.params if hasattr(test, "callspec") else {}
-        if {"query", "folder"} <= parameters.keys():
-            started(parameters["query"], parameters["folder"])
+    for wanted in filter(None, map(_query_and_folder, request.session.items)):
+        started(*wanted)
     yield lambda query, folder: started(query, folder).result()
     pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def actual(result_of, query, folder) -> list[dict]:
+    rows = result_of(query, folder).to_pylist()
+    assert rows or folder == "empty"
+    return rows
+
+
+@pytest.fixture
+def tables(tables_of, folder) -> dict[str, list[dict]]:
+    return tables_of(folder)

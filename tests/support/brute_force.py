@@ -15,6 +15,7 @@ from tests.support.builders import RUN_TIME
 
 _ENTITY = {entity.table: entity for entity in ENTITIES}
 _NOT_JSON = object()
+_SOURCE_TEXTS = ("schema", "table", "change_lsn", "commit_lsn")
 
 
 def load_json(text):
@@ -22,7 +23,8 @@ def load_json(text):
         raise ValueError(constant)
 
     try:
-        return json.loads(text.decode() if isinstance(text, bytes) else text, parse_float=Decimal, parse_constant=refuse)
+        decoded = text.decode() if isinstance(text, bytes) else text
+        return json.loads(decoded, parse_float=Decimal, parse_constant=refuse)
     except (TypeError, ValueError):
         return _NOT_JSON
 
@@ -82,7 +84,7 @@ def decode(message: dict) -> dict | None:
         "after_data": content(envelope.get("after")),
         "operation": envelope["op"],
         "source_database": fit(source.get("db"), "string"),
-        **{f"source_{name}": fit(source.get(name), "string") for name in ("schema", "table", "change_lsn", "commit_lsn")},
+        **{f"source_{name}": fit(source.get(name), "string") for name in _SOURCE_TEXTS},
         "source_timestamp": fit(source.get("ts_ms"), "timestamp"),
         "is_snapshot": str(source.get("snapshot")).lower() in ("true", "last"),
     }
@@ -111,6 +113,15 @@ def _images(event: dict) -> list[dict]:
     return [{field.column: fit(side.get(field.name), field.type) for field in fields} for side in sides]
 
 
+def row_key(event: dict) -> tuple[str, str] | None:
+    """An event's table and business key as text, if it has a key."""
+    if event["source_table"] not in _ENTITY:
+        return None
+    before, after = _images(event)
+    key = [before[c] if after[c] is None else after[c] for c in _ENTITY[event["source_table"]].key_columns]
+    return None if None in key else (event["source_table"], "/".join(map(str, key)))
+
+
 def current(events: list[dict], table: str) -> list[dict]:
     """A table's rows in key order after replaying events, which are in log order and hold JSON values."""
     columns, rows = _ENTITY[table].key_columns, {}
@@ -164,7 +175,8 @@ class Load:
             for image in _images(event)
         }
         self.customers, self.products, orders, details = (
-            [row for row in current(events, e.table) if (e.subject, row[e.key[0].column]) in self.affected] for e in ENTITIES
+            [row for row in current(events, e.table) if (e.subject, row[e.key[0].column]) in self.affected]
+            for e in ENTITIES
         )
         headers = {order["order_id"]: order for order in orders}
         self.lines = [(headers[line["order_id"]], line) for line in details if line["order_id"] in headers]
@@ -186,7 +198,7 @@ class Load:
     def _fails(self, kind: str, business_id) -> bool:
         return (kind, business_id) not in self.keys and (business_id is not None or kind == "customer")
 
-    def _failures(self, order: dict, line: dict) -> dict:
+    def failures(self, order: dict, line: dict) -> dict:
         ids = {"product": line["product_id"], "customer": order["customer_id"]}
         ids |= {"employee": order["employee_id"], "shipper": order["ship_via"]}
         return {kind: business_id for kind, business_id in ids.items() if self._fails(kind, business_id)}
@@ -198,7 +210,8 @@ class Load:
         name = (kind, row[f"{kind}_id"])
         old = self.stored.get(name, {})
         audit = {"start_date": old.get("start_date", _latest(row)), "end_date": None, "updated_at": _latest(row)}
-        return {**row, **audit, f"{kind}_alternate_key": name[1], f"{kind}_key": self.keys[name], "is_deleted": 0, "old": old}
+        keys = {f"{kind}_alternate_key": name[1], f"{kind}_key": self.keys[name]}
+        return {**row, **audit, **keys, "is_deleted": 0, "old": old}
 
     def business_key_map(self) -> list[dict]:
         return [
@@ -208,8 +221,10 @@ class Load:
 
     def customer_upserts(self) -> list[dict]:
         kinds = {None: "new", 0: "updated", 1: "restored"}
-        versions = [self._version("customer", row) for row in self.customers]
-        return [{**v, "geography_key": self._place(v), "change_kind": kinds[v["old"].get("is_deleted")]} for v in versions]
+        return [
+            {**version, "geography_key": self._place(version), "change_kind": kinds[version["old"].get("is_deleted")]}
+            for version in (self._version("customer", row) for row in self.customers)
+        ]
 
     def product_upserts(self) -> list[dict]:
         return [
@@ -257,7 +272,7 @@ class Load:
                 "is_deleted": 0,
             }
             for order, line in self.lines
-            if not self._failures(order, line)
+            if not self.failures(order, line)
         ]
 
     def fact_tombstones(self) -> list[dict]:
@@ -269,10 +284,13 @@ class Load:
         ]
 
     def unresolved_lookups(self) -> list[dict]:
-        found = [(kind, line, missing) for order, line in self.lines for kind, missing in self._failures(order, line).items()]
+        found = [
+            (kind, line, missing) for order, line in self.lines for kind, missing in self.failures(order, line).items()
+        ]
         found += [("supplier", row, row["supplier_id"]) for row in self.products if row not in self.loadable]
         return [
-            {"entity": kind, "order_id": row.get("order_id"), "product_id": row["product_id"], "missing_id": fit(missing, "string")}
+            {"entity": kind, "order_id": row.get("order_id"), "product_id": row["product_id"]}
+            | {"missing_id": fit(missing, "string")}
             for kind, row, missing in found
         ]
 

@@ -58,3 +58,40 @@ def stored(insert_seq=None, **columns) -> dict:
 def fact(insert_seq, order_id, product_key, price="10", quantity=1, **columns) -> dict:
     line = {"order_id": order_id, "product_key": product_key, "unit_price": Decimal(price), "quantity": quantity}
     return stored(insert_seq, **line, **columns)
+
+
+def customer(customer_id="ANNA", **fields) -> dict:
+    return {"CustomerID": customer_id, "CompanyName": "Anna's Pantry", "City": "Ulm", "Country": "Germany", **fields}
+
+
+def product(product_id=5, **fields) -> dict:
+    return {"ProductID": product_id, "ProductName": "Tea", "SupplierID": 1, "CategoryID": 1, **fields}
+
+
+def order(order_id=100, **fields) -> dict:
+    header = {"OrderID": order_id, "CustomerID": "ANNA", "EmployeeID": 1, "ShipVia": 1}
+    return {**header, "OrderDate": millis(MARCH), "ShipCity": "Ulm", "ShipCountry": "Germany", **fields}
+
+
+def line(order_id=100, product_id=5, **fields) -> dict:
+    return {"OrderID": order_id, "ProductID": product_id, "UnitPrice": "10.0000", "Quantity": 2, **fields}
+
+
+def millis(moment) -> int:
+    return int(moment.timestamp() * 1000)
+
+
+def first_sale() -> list[dict]:
+    """Events 1 to 4, which create a customer, a product, an order and its line."""
+    images = {"Customers": customer(), "Products": product(), "Orders": order(), "Order Details": line()}
+    return [event(number, table, "c", image) for number, (table, image) in enumerate(images.items(), start=1)]
+
+
+def as_messages(events: list[dict]) -> list[dict]:
+    """The messages that would have been staged as these events, at offsets equal to their ids."""
+
+    def value(row: dict) -> dict:
+        sent = row["source_timestamp"] and millis(row["source_timestamp"])
+        return envelope(row["source_table"], row["operation"], row["after_data"], row["before_data"], ts_ms=sent)
+
+    return [message(row["event_id"], value(row)) for row in events]

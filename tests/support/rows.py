@@ -1,12 +1,16 @@
 """Tables as lists of dictionaries, and how to compare them."""
 
 import math
+import os
+import time
+from collections import defaultdict
 from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from starwake.model.staging import CDC_EVENTS, CHANGE_MESSAGES
 from starwake.model.star import STAR_TABLES
@@ -50,8 +54,38 @@ def rows_of(dataframe) -> list[dict]:
 
 def tuples_of(dataframe, *columns: str) -> list[tuple]:
     """The rows in a fixed order, nulls first."""
-    rows = rows_of(dataframe.selectExpr(*columns) if columns else dataframe)
-    return sorted((tuple(row.values()) for row in rows), key=lambda row: [(value is not None, value) for value in row])
+    table = (dataframe.selectExpr(*columns) if columns else dataframe).toArrow()
+    rows = zip(*(column.to_pylist() for column in table.columns), strict=True)
+    return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
+
+
+def evaluated(spark, expression, texts: list[str | None]) -> list:
+    """A column or SQL expression's value for each of the texts, which it finds in the column ``text``."""
+    column = F.expr(expression) if isinstance(expression, str) else expression
+    return [row["value"] for row in rows_of(frame(spark, "text string", zip(texts)).select(column.alias("value")))]
+
+
+def grouped(rows, key) -> dict[object, list]:
+    groups = defaultdict(list)
+    for row in rows:
+        groups[key(row)].append(row)
+    return groups
+
+
+def cut_to_milliseconds(row: dict) -> dict:
+    def cut(value):
+        return value.replace(microsecond=value.microsecond // 1000 * 1000) if isinstance(value, datetime) else value
+
+    return {column: cut(value) for column, value in row.items()}
+
+
+def deliver(inbox: Path, table: Table, rows) -> None:
+    """Put a file into a stream's folder that counts as later than those that are there."""
+    inbox.mkdir(exist_ok=True)
+    number = len(list(inbox.iterdir()))
+    file, arrival = inbox / f"{number}.parquet", time.time() + number
+    pq.write_table(arrow_table(table, rows), file)
+    os.utime(file, (arrival, arrival))
 
 
 def write_folder(path: Path, tables: dict[str, list[dict]]) -> str:

@@ -46,7 +46,8 @@ _FIELD_POOLS = {
     "string": [None, None, None, *_WORDS],
 }
 _UNFIT = ["", "n/a", "1,5", "NaN", 2.5, "99999999999999999999", 40000, 253402300800000, "TRUE"]
-_BROKEN_VALUES = [None, b"", b"\xff\xfe{}", '{"op":"c"', '{"op":"c"} x', "[]", "null", "{}", '{"op":"C"}', '{"payload":7,"op":"c"}']
+_BROKEN_VALUES = [None, b"", b"\xff\xfe{}", '{"op":"c"', '{"op":"c"} x', "[]", "null"]
+_BROKEN_VALUES += ["{}", '{"op":"C"}', '{"payload":7,"op":"c"}']
 
 
 class _Tangle:
@@ -110,7 +111,10 @@ class _Tangle:
         for _ in range(count):
             table, operation, after, before = self.change()
             after = json.dumps(after) if isinstance(after, dict) and self.chance(0.1) else after
-            source = {"ts_ms": self.maybe([*_MILLIS, "1750000000000", "soon"]), "snapshot": self.maybe([True, "LAST", "false"])}
+            source = {
+                "ts_ms": self.maybe([*_MILLIS, "1750000000000", "soon"]),
+                "snapshot": self.maybe([True, "LAST", "false"]),
+            }
             value = envelope(table, operation, after, before, **source)
             value = self.pick([value, value, {"schema": {}, "payload": value}, {**value, "payload": None}])
             value = self.pick(_BROKEN_VALUES) if self.chance(0.12) else value
@@ -159,7 +163,8 @@ class _Tangle:
 
         def product(_: int) -> dict:
             key = self.random.randrange(1, 13)
-            return named(product_key=key, product_alternate_key=1 + (key + self.chance(0.1)) % 9, supplier_key=self.maybe(range(9)))
+            business_id = 1 + (key + self.chance(0.1)) % 9
+            return named(product_key=key, product_alternate_key=business_id, supplier_key=self.maybe(range(9)))
 
         def geography(_: int) -> dict:
             address = dict.fromkeys(ADDRESS) | {"country": self.pick(_WORDS), "region": self.pick([None, " "])}
@@ -168,7 +173,10 @@ class _Tangle:
         def plain(kind: str):
             return lambda key: named(**{f"{kind}_key": key, f"{kind}_alternate_key": self.maybe([1 + key % 3])})
 
-        links = self.random.sample([(employee, territory) for employee in range(12) for territory in range(7)], 30)
+        def employee(key: int) -> dict:
+            return plain("employee")(key) | {"parent_employee_key": self.maybe(range(27))}
+
+        links = self.random.sample([{"employee_key": e, "territory_key": t} for e in range(12) for t in range(7)], 30)
         days = [date(2023, 12, 31) + timedelta(days=number) for number in range(400)]
         return {
             "fact_orders": self.versions(450, self.fact),
@@ -177,9 +185,9 @@ class _Tangle:
             "dim_geography": self.versions(30, geography),
             "dim_suppliers": self.versions(7, plain("supplier")),
             "dim_shippers": self.versions(7, plain("shipper")),
-            "dim_employees": self.versions(25, lambda key: plain("employee")(key) | {"parent_employee_key": self.maybe(range(27))}),
+            "dim_employees": self.versions(25, employee),
             "dim_territories": self.versions(5, lambda key: named(territory_key=key)),
-            "fact_employee_territories": self.versions(30, lambda n: dict(zip(("employee_key", "territory_key"), links[n - 1], strict=True))),
+            "fact_employee_territories": self.versions(30, lambda n: links[n - 1]),
             "dim_date": [_calendar_row(day) for day in days],
         }
 

@@ -1,6 +1,6 @@
 """The queries that need BLAKE2b, case folding or JSON values give the rows of a plain Python version."""
 
-from collections import Counter, defaultdict
+from collections import Counter
 from datetime import datetime
 from decimal import Decimal
 
@@ -9,7 +9,7 @@ import pytest
 from starwake.model.entities import ENTITIES
 from starwake.model.star import FACT_ORDERS, STAR_TABLES
 from tests.support import brute_force as brute
-from tests.support.rows import assert_same_rows, at
+from tests.support.rows import assert_same_rows, at, cut_to_milliseconds, grouped
 
 pytestmark = pytest.mark.parametrize("folder", ["sample", "tangled", "empty"])
 
@@ -18,18 +18,6 @@ def of_query(*names):
     return pytest.mark.parametrize("query", names)
 
 
-@pytest.fixture
-def actual(result_of, query, folder):
-    rows = result_of(query, folder).to_pylist()
-    assert rows or folder == "empty"
-    return rows
-
-
-@pytest.fixture
-def tables(tables_of, folder):
-    return tables_of(folder)
-
-
 @pytest.fixture
 def load(tables):
     return brute.Load(brute.with_json_values(tables["cdc_events"]), tables)
@@ -41,13 +29,6 @@ def load_with_messages(tables):
     return brute.Load(brute.with_json_values(tables["cdc_events"]) + staged, tables)
 
 
-def grouped(rows, key):
-    groups = defaultdict(list)
-    for row in rows:
-        groups[key(row)].append(row)
-    return groups
-
-
 def totals(lines):
     return {
         "line_count": len(lines),
@@ -64,7 +45,8 @@ def test_decoded_messages(actual, tables):
 
 @of_query("stream_ingest_to_staging")
 def test_streamed_events(actual, tables):
-    assert_same_rows(brute.with_json_values(actual), brute.newly_staged(tables["change_messages"], tables["cdc_events"]))
+    expected = brute.newly_staged(tables["change_messages"], tables["cdc_events"])
+    assert_same_rows(brute.with_json_values(actual), expected)
 
 
 @of_query(
@@ -89,7 +71,8 @@ def test_load_appends_the_previewed_rows(actual, load):
         "dim_products": (load.product_upserts(), load.deleted_ids("product")),
         "fact_orders": (load.fact_upserts(), load.fact_tombstones()),
     }
-    shared = {"events": len(load.pending), "watermark": max((e["event_id"] for e in load.pending), default=load.watermark)}
+    watermark = max((event["event_id"] for event in load.pending), default=load.watermark)
+    shared = {"events": len(load.pending), "watermark": watermark}
     expected = [{"table_name": n, "upserts": len(u), "tombstones": len(t), **shared} for n, (u, t) in counts.items()]
     assert_same_rows(actual, expected)
 
@@ -102,7 +85,8 @@ def test_several_runs_equal_one(actual, load):
 
 @of_query("messages_to_monthly_revenue")
 def test_end_to_end(actual, load_with_messages):
-    months = grouped(load_with_messages.facts_afterwards(), lambda f: f["order_date"] and f["order_date"].date().replace(day=1))
+    facts = load_with_messages.facts_afterwards()
+    months = grouped(facts, lambda fact: fact["order_date"] and fact["order_date"].date().replace(day=1))
     assert_same_rows(actual, [{"order_month": month, **totals(lines)} for month, lines in months.items()])
 
 
@@ -111,8 +95,8 @@ def test_continuous_sync_applies_every_event_once(actual, load_with_messages):
     due, supported = load_with_messages.pending, {entity.table for entity in ENTITIES}
     counts = Counter(event["source_table"] if event["source_table"] in supported else None for event in due)
     expected = [
-        {"source_table": table, "events_due": events, "events_applied": events, "events_skipped": 0, "events_pending": 0}
-        | {"watermark": due[-1]["event_id"]}
+        {"source_table": table, "events_due": events, "events_applied": events}
+        | {"events_skipped": 0, "events_pending": 0, "watermark": due[-1]["event_id"]}
         for table, events in counts.items()
     ]
     assert_same_rows(actual, expected)
@@ -125,12 +109,31 @@ def test_rebuild(actual, tables):
     assert_same_rows(actual, brute.Load(events, kept).fact_upserts())
 
 
+@of_query("repair_drifted_orders")
+def test_a_repair_leaves_only_pending_and_unresolvable_lines(actual, tables, load, result_of, folder):
+    drift = result_of("reconcile_log_with_facts", folder).to_pylist()
+    events = brute.with_json_values(sorted(tables["cdc_events"], key=lambda event: event["event_id"]))
+    headers = {order["order_id"]: order for order in brute.current(events, "Orders")}
+    stored = brute.Load([], tables)
+
+    def may_remain(line: dict) -> bool:
+        if ("order", line["order_id"]) in load.affected:
+            return True
+        return line["problem"] != "extra" and bool(stored.failures(headers[line["order_id"]], line))
+
+    assert Counter({row["problem"]: row["lines_before"] for row in actual}) == Counter(row["problem"] for row in drift)
+    pending = sum(("order", line["order_id"]) in load.affected for line in drift)
+    assert pending <= sum(row["lines_after"] for row in actual) <= sum(map(may_remain, drift))
+
+
 @of_query("duplicate_geographies")
 def test_duplicate_geographies(actual, tables, load):
     facts = Counter(fact["geography_key"] for fact in brute.active_facts(tables["fact_orders"]))
     active = [row for row in brute.newest(tables["dim_geography"], "geography_key") if row["is_deleted"] == 0]
     pairs = [(row["geography_key"], load.places[brute.identity(row)]) for row in active]
-    expected = [{"geography_key": key, "preferred_key": best, "active_facts": facts[key]} for key, best in pairs if key != best]
+    expected = [
+        {"geography_key": key, "preferred_key": best, "active_facts": facts[key]} for key, best in pairs if key != best
+    ]
     assert_same_rows(actual, expected)
 
 
@@ -138,7 +141,8 @@ def test_duplicate_geographies(actual, tables, load):
 def test_live_order_totals(actual, tables):
     events = brute.decoded_positions(tables["change_messages"])
     lines = grouped(brute.current(events, "Order Details"), lambda line: line["order_id"])
-    assert_same_rows(actual, [{**order, **totals(lines[order["order_id"]])} for order in brute.current(events, "Orders")])
+    orders = brute.current(events, "Orders")
+    assert_same_rows(actual, [{**order, **totals(lines[order["order_id"]])} for order in orders])
 
 
 @of_query("warehouse_column_profile")
@@ -165,13 +169,11 @@ def fact_from_json(text: str) -> dict:
 
 @of_query("export_facts_json_lines")
 def test_exported_lines_hold_the_facts(actual, tables):
-    def cut(value):
-        return value.replace(microsecond=value.microsecond // 1000 * 1000) if isinstance(value, datetime) else value
-
     facts = {(fact["order_id"], fact["product_key"]): fact for fact in brute.active_facts(tables["fact_orders"])}
     for row in actual:
-        fact = facts.pop((row["order_id"], row["product_key"]))
-        assert fact_from_json(row["json_line"]) == {k: cut(v) for k, v in fact.items() if v is not None and k != "insert_seq"}
+        fact = cut_to_milliseconds(facts.pop((row["order_id"], row["product_key"])))
+        members = {column: value for column, value in fact.items() if value is not None and column != "insert_seq"}
+        assert fact_from_json(row["json_line"]) == members
         assert all(letter in row["json_line"] for letter in fact["ship_name"] or "" if not letter.isascii())
     assert not facts
 
@@ -197,8 +199,10 @@ def test_applying_the_diff_to_the_old_snapshot_gives_the_new_one(actual, tables)
         before, after = (event[side] and fact_from_json(event[side]) for side in ("before_data", "after_data"))
         assert state.pop(key, None) == before != after
         assert event["operation"] == ("c" if before is None else "d" if after is None else "u")
-        assert event["changed_columns"] == (before and after and ",".join(sorted(c for c in before if before[c] != after[c])))
-        assert (event["before_quantity"], event["after_quantity"]) == (before and before["quantity"], after and after["quantity"])
+        changed = before and after and ",".join(sorted(column for column in before if before[column] != after[column]))
+        assert event["changed_columns"] == changed
+        assert event["before_quantity"] == (before and before["quantity"])
+        assert event["after_quantity"] == (after and after["quantity"])
         if after:
             state[key] = after
     assert state == snapshot(tables["fact_orders"])
