@@ -3,7 +3,7 @@
 from datetime import date, timedelta
 
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 
 from starwake.functions import measures
@@ -12,33 +12,17 @@ from starwake.sources.scratch import materialize
 
 _YEAR = 365.25
 _YEARLY_HARMONICS = 3
-_RIDGE = 0.003
+_RIDGE = 0.001
 # No forecast exceeds the busiest day seen by more than this factor, however steep a short history looks.
 _MAX_GROWTH = 5
 
 
-def _features(origin: date) -> dict[str, str]:
-    years = f"datediff(order_day, DATE'{origin}') / {_YEAR}D"
-    seasons = {
-        f"{wave}_{k}": f"{wave}(2 * pi() * {k} * {years})"
-        for k in range(1, _YEARLY_HARMONICS + 1)
-        for wave in ("sin", "cos")
-    }
-    weekdays = {f"weekday_{number}": f"double(weekday(order_day) = {number})" for number in range(1, 7)}
-    return {"trend": years, **seasons, **weekdays}
-
-
-def _every_day(volumes: DataFrame, first: date, last: date) -> DataFrame:
-    days = volumes.sparkSession.sql(f"SELECT explode(sequence(DATE'{first}', DATE'{last}')) AS order_day")
-    counted = days.join(volumes, "order_day", "left")
-    return counted.selectExpr("order_day", "coalesce(distinct_orders, 0) AS actual_orders")
-
-
 def forecast_order_volume(facts: DataFrame, first_day: date, last_day: date, history_years: int = 4) -> DataFrame:
     """The actual and the forecast number of orders for each day from ``first_day`` to ``last_day``.
 
-    A Poisson regression learns growth, yearly seasons and weekdays, which multiply, from the days before
-    ``first_day`` only. Looking back ``history_years`` keeps orders with a mistyped year from bending the trend.
+    Growth, yearly seasons and weekdays multiply, so they are fitted to the logarithm of the volume, on the days before
+    ``first_day`` only. On that scale a single freak day weighs little, and least squares cannot fail to converge.
+    Looking back ``history_years`` keeps orders with a mistyped year from bending the trend.
     """
     dated = facts.where("order_date IS NOT NULL")
     volumes = materialize(dated.groupBy(utc_day("order_date").alias("order_day")).agg(measures.distinct_orders()))
@@ -52,10 +36,23 @@ def forecast_order_volume(facts: DataFrame, first_day: date, last_day: date, his
         # Seasons cannot be told from growth in under a year, and a constant history has neither.
         return horizon.selectExpr("*", f"double({total / days if days else 0}) AS forecast_orders")
 
-    features = _features(first_day)
-    history = _every_day(volumes, start, first_day - timedelta(days=1))
-    history = history.selectExpr("actual_orders AS label", *(f"{sql} AS {name}" for name, sql in features.items()))
-    training = VectorAssembler(inputCols=list(features), outputCol="features").transform(history)
-    model = GeneralizedLinearRegression(family="poisson", regParam=_RIDGE, tol=1e-3).fit(training)
-    terms = " + ".join(f"{weight}D * {sql}" for weight, sql in zip(model.coefficients, features.values(), strict=True))
-    return horizon.selectExpr("*", f"least(exp({model.intercept}D + {terms}), {_MAX_GROWTH * peak}) AS forecast_orders")
+    history = _every_day(volumes, start, first_day - timedelta(days=1)).selectExpr("*", "log1p(actual_orders) AS label")
+    model = LinearRegression(solver="normal", regParam=_RIDGE).fit(_with_features(materialize(history), first_day))
+    forecast = f"greatest(0D, least(expm1(prediction), {_MAX_GROWTH * peak})) AS forecast_orders"
+    return model.transform(_with_features(horizon, first_day)).selectExpr(*horizon.columns, forecast)
+
+
+def _every_day(volumes: DataFrame, first: date, last: date) -> DataFrame:
+    days = volumes.sparkSession.sql(f"SELECT explode(sequence(DATE'{first}', DATE'{last}')) AS order_day")
+    counted = days.join(volumes, "order_day", "left")
+    return counted.selectExpr("order_day", "coalesce(distinct_orders, 0) AS actual_orders")
+
+
+def _with_features(days: DataFrame, origin: date) -> DataFrame:
+    years = f"datediff(order_day, DATE'{origin}') / {_YEAR}D"
+    features = {"trend": years}
+    for k in range(1, _YEARLY_HARMONICS + 1):
+        features |= {f"{wave}_{k}": f"{wave}(2 * pi() * {k} * {years})" for wave in ("sin", "cos")}
+    features |= {f"weekday_{number}": f"double(weekday(order_day) = {number})" for number in range(1, 7)}
+    described = days.selectExpr("*", *(f"{sql} AS {name}" for name, sql in features.items()))
+    return VectorAssembler(inputCols=list(features), outputCol="features").transform(described)

@@ -119,12 +119,10 @@ def nth_position(rows: DataFrame, position: str, n: int, block_bits: int = BLOCK
     At most one block's worth of positions is ever sorted, however large ``n`` is.
     """
     positions = rows.select(position)
-    if n > 2**block_bits:
-        sizes = _block_totals(_with_block(positions, position, block_bits), [], "1")
-        block, before = sizes.where(f"_before < {n}").selectExpr("max(_block)", "max(_before)").first()
-        if block is None:
-            return None
-        first = block << block_bits
-        positions = positions.where(f"{position} BETWEEN {first} AND {first + 2**block_bits - 1}")
-        n = min(n - before, 2**block_bits)
-    return positions.orderBy(position).limit(n).agg(F.max(position)).first()[0]
+    blocks = _block_totals(_with_block(positions, position, block_bits), [], "1")
+    block, before = blocks.where(f"_before < {n}").selectExpr("max(_block)", "max(_before)").first()
+    if block is None:
+        return None
+    first, size = block << block_bits, 2**block_bits
+    in_block = positions.where(f"{position} >= {first} AND {position} <= {first + size - 1}")
+    return in_block.orderBy(position).limit(min(n - before, size)).agg(F.max(position)).first()[0]

@@ -75,7 +75,9 @@ def replay(rows: DataFrame, table: Table, path: str, batches: int, order_by: Seq
         busy = min(spark.sparkContext.defaultParallelism, rows_per_batch / _MIN_ROWS_PER_FILE)
         files_per_batch = max(1, int(busy), math.ceil(rows_per_batch / _MAX_ROWS_PER_FILE))
         attempt = unique_name()
-        ranges = rows.repartitionByRange(batches * files_per_batch, *order_by)
+        # The row's number lets a range end in the middle of a large group of copies.
+        numbered = rows.selectExpr("*", "monotonically_increasing_id() AS _number")
+        ranges = numbered.repartitionByRange(batches * files_per_batch, *order_by, "_number").drop("_number")
         ranges.write.options(**NO_SUCCESS_MARKER).parquet(f"{folder.path}/{attempt}/written")
 
         # A file stream goes by modification time, so the files arrive one after another in range order.

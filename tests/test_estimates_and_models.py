@@ -82,14 +82,22 @@ def test_busiest_keys(actual, tables):
     assert all(counts[key] >= margin >= abs(estimate - counts[key]) for key, estimate in reported.items())
 
 
-@ENOUGH_DATA
+@pytest.mark.parametrize(("folder", "least_orders", "error_ratio"), [("large", 3000, 0.85), ("sample", 300, 1.2)])
 @of_query("order_volume_forecast")
-def test_the_forecast_beats_last_years_mean(actual, tables):
+def test_the_forecast_against_last_years_mean(actual, tables, least_orders, error_ratio):
     facts = [fact for fact in brute.active_facts(tables["fact_orders"]) if fact["order_date"]]
     last_year = {(fact["order_id"], fact["order_date"].date()) for fact in facts if fact["order_date"].year == 2024}
     orders, forecast = (np.array([row[column] for row in actual]) for column in ("actual_orders", "forecast_orders"))
-    assert orders.sum() >= 3000 and (forecast >= 0).all()
-    assert abs(orders - forecast).sum() <= 0.85 * abs(orders - len(last_year) / 366).sum()
+    assert orders.sum() >= least_orders and (forecast >= 0).all()
+    assert abs(orders - forecast).sum() <= error_ratio * abs(orders - len(last_year) / 366).sum()
+
+
+def test_one_freak_day_does_not_derail_the_forecast(spark):
+    days_ago = "IF(id < 7300, 1 + id DIV 10, 330)"
+    order_date = f"timestamp_seconds({at('2025-01-01').timestamp():.0f} - {days_ago} * 86400) AS order_date"
+    facts = spark.range(50_000).selectExpr("id AS order_id", order_date)
+    forecast = rows_of(forecast_order_volume(facts, date(2025, 1, 1), date(2025, 3, 1)))
+    assert all(9 < row["forecast_orders"] < 13 for row in forecast)
 
 
 @ENOUGH_DATA
