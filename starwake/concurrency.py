@@ -4,11 +4,13 @@ import threading
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from functools import cache
-from typing import Any
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Result = TypeVar("Result")
+
 
 def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit the actions at once and wait for all; then return their results in order or raise the first failure."""
@@ -17,7 +19,7 @@ def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     return [future.result() for future in futures]
 
 
-def once[Result](compute: Callable[[], Result]) -> Callable[[], Result]:
+def once(compute: Callable[[], Result]) -> Callable[[], Result]:
     """A function that calls ``compute`` on first use. Actions that need the result meanwhile wait for it."""
     lock, cached = threading.Lock(), cache(compute)
 

@@ -81,6 +81,7 @@ def typed(text: str, data_type: str) -> str:
 
     Integers must be in range and have no fraction, decimals are rounded half away from zero, floats must be finite,
     booleans are ``true`` and ``false``, dates are ISO text, and timestamps are epoch milliseconds in years 1 to 9999.
+    None of them may be padded with white space.
     """
     converted = f"try_cast({text} AS {data_type})"
     if data_type == "string":

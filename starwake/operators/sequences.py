@@ -107,7 +107,9 @@ def with_total_before(
     Unlike in ``with_earlier``, the sum runs on across groups. With an amount of 1 this numbers all rows from 0.
     """
     block = [*groups, "_block"]
-    blocked = _with_block(rows, position, block_bits)
+    # The join would add this filter to one side only, and then the two sides could not share their input's shuffles.
+    not_null = " AND ".join(f"{column} IS NOT NULL" for column in [*block, position])
+    blocked = _with_block(rows, position, block_bits).where(not_null)
     local = blocked.selectExpr("*", f"sum({amount}) {_over(block, position, _EARLIER_ROWS)} AS _local")
     placed = local.join(_block_totals(blocked, groups, amount), block)
     return placed.selectExpr(*rows.columns, f"_before + coalesce(_local, 0) AS {alias}")

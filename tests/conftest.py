@@ -32,6 +32,8 @@ def spark(tmp_path_factory):
         # Thousands of tiny jobs never repay the JVM's optimizing compiler.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": "8",
+        # One test takes shuffle output away much more often than a cluster would.
+        "spark.stage.maxConsecutiveAttempts": "50",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         # An awkward zone, to show that no result depends on the session's.
         "spark.sql.session.timeZone": "America/St_Johns",

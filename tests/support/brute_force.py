@@ -41,6 +41,8 @@ def fit(value, kind: str):
     try:
         if kind == "string":
             return text
+        if text != text.strip():
+            return None
         if kind == "boolean":
             return {"true": True, "false": False}.get(text)
         if kind == "float":

@@ -30,9 +30,9 @@ FITTING = {
 }
 
 UNFIT = {
-    "bigint": ["1.0", '"1.5"', "9223372036854775808", '""', '"x"', "true", "[1]"],
+    "bigint": ["1.0", '"1.5"', "9223372036854775808", '""', '"x"', "true", "[1]", '" 1"'],
     "smallint": ["32768", '"40000"', "2.5"],
-    "decimal(19,4)": ['"1,5"', '"999999999999999.99995"', '"NaN"', '""'],
+    "decimal(19,4)": ['"1,5"', '"999999999999999.99995"', '"NaN"', '""', '"12 "'],
     "float": ['"NaN"', '"Infinity"', "1e99", '"1f"'],
     "boolean": ['"TRUE"', "1", '"yes"'],
     "timestamp": ["253402300800000", "-62135596800001", "1.5", '"2025-03-01"'],

@@ -13,6 +13,7 @@ from starwake.sources.lease import AlreadyRunning, Lease
 from starwake.sources.offsets import MAX_TRACKED_PARTITIONS, OffsetSpans
 from starwake.sources.scratch import scratch_tables, shared_root
 from starwake.sources.store import ConcurrentChange, Store
+from starwake.sources.tables import ParquetFolder
 from tests.support.rows import tuples_of
 
 LEFT, RIGHT = (Table(name, "id bigint", key=("id",)) for name in ("left_rows", "right_rows"))
@@ -47,6 +48,14 @@ def test_readers_see_all_writes_of_a_job_or_none(spark, store):
     assert reader.snapshot().unused_folders() == [store.location(part) for part in before.parts_of(LEFT)]
 
 
+def test_an_adopted_table_keeps_the_columns_in_its_folder_names(spark, store, tmp_path):
+    table = Table("shelves", "shelf string, id bigint", key=("id",))
+    spark.sql("SELECT 'a' AS shelf, 1L AS id").write.partitionBy("shelf").parquet(str(tmp_path / "shelves.parquet"))
+    transaction = store.start_from(ParquetFolder(spark, tmp_path), [table]).begin()
+    transaction.append(table, spark.sql("SELECT 'b' AS shelf, 2L AS id"))
+    assert tuples_of(transaction.commit().read(table), *table.columns) == [("a", 1), ("b", 2)]
+
+
 def test_a_replacement_keeps_what_was_appended_meanwhile(store):
     append(store, LEFT, 1)
     rewrite = store.begin()
