@@ -256,7 +256,7 @@ def _export(spark: SparkSession, args: Namespace) -> None:
 
 @_command("import", folder("--lines", "JSON-lines files"), _TABLE, arguments.warehouse, arguments.run_time)
 def _import(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Append JSON lines to a warehouse table and quarantine the unreadable ones."""
+    """Load JSON lines into a warehouse table and quarantine the unreadable ones."""
     (table,) = star_tables([args.table])
     loaded = json_lines.import_lines(args.lines, table, Store(spark, args.warehouse), args.run_time)
     return loaded.selectExpr("count(*) AS loaded_rows")

@@ -1,31 +1,27 @@
 """The incremental load: one batch of pending events becomes new versions and tombstones."""
 
-from collections.abc import Callable
 from dataclasses import dataclass, field
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starwake.concurrency import once, side_by_side
+from starwake.concurrency import side_by_side
 from starwake.functions.calendar import as_utc
 from starwake.functions.sql import quoted
-from starwake.jobs.source_state import latest_events_of, refresh_source_state
+from starwake.jobs.applying import append_changes, plan_changes
 from starwake.model.entities import ENTITIES
-from starwake.model.star import FACT_ORDERS, FED_TABLES, UNRESOLVED_LOOKUPS, UNSUPPORTED_EVENTS
+from starwake.model.star import FED_TABLES, UNSUPPORTED_EVENTS
 from starwake.model.table import Table
 from starwake.operators.frames import from_records
-from starwake.operators.ranges import Range, covering_ranges
 from starwake.operators.sequences import nth_position
 from starwake.plans.backlog import DEFAULT_BATCH_SIZE, pending_events
-from starwake.plans.changes import ChangeSet, ids_to_rebuild
+from starwake.plans.changes import ChangeSet
 from starwake.plans.checks import ChecksFailed, describe_unresolved, describe_unsupported
 from starwake.plans.events import is_of, touched_ids
-from starwake.plans.state import ID_NUMBER, current_source_rows
-from starwake.sources.scratch import Materializer, scratch_tables
+from starwake.sources.scratch import scratch_tables
 from starwake.sources.staging_log import DEFAULT_LOAD, StagingLog
 from starwake.sources.store import Snapshot, Store, Transaction
-from starwake.sources.warehouse import Tally, append_versions, last_insert_seq, record_insert_seq, tally
+from starwake.sources.warehouse import Tally
 
 
 @dataclass(frozen=True)
@@ -122,8 +118,8 @@ def load_batch(log: StagingLog, warehouse: Store, options: LoadOptions | None =
     batch, at = backlog.first(options.batch_size), as_utc(options.run_time)
 
     with log.ledger.record(options.load_name, batch.size) as run, scratch_tables(log.spark) as keep:
-        more_pending = batch.end < backlog.end
-        changes = plan_changes(touched_ids(batch.events), backlog, transaction.base, at, keep, more_pending)
+        touched, more_pending = touched_ids(batch.events), batch.end < backlog.end
+        changes = plan_changes(touched, backlog.log, backlog.end, transaction.base, at, keep, more_pending)
         if options.strict:
             _refuse_problems(batch.events, changes)
         written, _ = side_by_side(
@@ -154,53 +150,6 @@ def find_backlog(log: StagingLog, warehouse: Snapshot, options: LoadOptions) ->
     return Backlog.measured(snapshot, pending_events(log.events(snapshot), watermark), watermark)
 
 
-def plan_changes(
-    touched: DataFrame, backlog: Backlog, warehouse: Snapshot, at: datetime, keep: Materializer, more_pending: bool
-) -> ChangeSet:
-    """The changes that rebuild the ``touched`` subjects and retry the quarantine, from the whole log's current rows."""
-
-    def find_affected() -> tuple[DataFrame, list[Range]]:
-        ids = keep(ids_to_rebuild(touched, warehouse.read(UNRESOLVED_LOOKUPS)))
-        return ids, covering_ranges(ids, ID_NUMBER)
-
-    refresh = partial(refresh_source_state, backlog.log, backlog.end)
-    log, (affected, id_ranges) = side_by_side(warehouse.spark, refresh, find_affected)
-    source_rows = keep(current_source_rows(latest_events_of(log, affected, id_ranges)))
-    return ChangeSet(affected, source_rows, warehouse, at, keep, more_pending, id_ranges)
-
-
-def append_changes(transaction: Transaction, changes: ChangeSet, last_write_wins: bool) -> dict[Table, Tally]:
-    """Add the changes to the stored rows as later writes; see ``write_changes``."""
-    last_seq = once(lambda: last_insert_seq(transaction.base))
-
-    def append(table: Table) -> DataFrame:
-        return append_versions(transaction, table, changes.versions(table, last_write_wins), last_seq())
-
-    written = write_changes(transaction, changes, append)
-    for table, found in written.items():
-        if not found.rows:
-            transaction.discard(table)
-    record_insert_seq(transaction, written, last_seq())
-    return written
-
-
-def write_changes(
-    transaction: Transaction, changes: ChangeSet, write: Callable[[Table], DataFrame]
-) -> dict[Table, Tally]:
-    """Write the dimensions, then the facts that use them and the quarantine, and count what was written.
-
-    The facts' lookups already run while the dimensions are written. Every open lookup has just been tried again, so
-    the new quarantine replaces the old one.
-    """
-    spark = transaction.base.spark
-    dimensions = [table for table in FED_TABLES if table != FACT_ORDERS]
-    _, _, *rows = side_by_side(spark, changes.orders, changes.lines, *(partial(write, table) for table in dimensions))
-    facts, _ = side_by_side(
-        spark, lambda: write(FACT_ORDERS), lambda: transaction.replace(UNRESOLVED_LOOKUPS, changes.unresolved_lookups())
-    )
-    return tally({**dict(zip(dimensions, rows, strict=True)), FACT_ORDERS: facts})
-
-
 def _quarantine_unsupported(transaction: Transaction, batch: Backlog) -> None:
     if batch.counts[None]:
         transaction.append(UNSUPPORTED_EVENTS, batch.events.where(f"NOT {is_of()}"))

@@ -4,8 +4,9 @@ from datetime import datetime
 
 from starwake.concurrency import side_by_side
 from starwake.functions.calendar import as_utc
-from starwake.jobs.incremental import applied_mark, write_changes
-from starwake.model.star import DIM_EMPLOYEES, DIM_SHIPPERS, DIM_SUPPLIERS, FACT_KEYS
+from starwake.jobs.applying import write_changes
+from starwake.jobs.incremental import applied_mark
+from starwake.model.star import FACT_KEYS, UNFED_DIMENSIONS
 from starwake.plans.changes import ChangeSet
 from starwake.plans.checks import ChecksFailed, orphan_keys
 from starwake.plans.state import current_source_rows, latest_events
@@ -15,9 +16,6 @@ from starwake.sources.store import Snapshot, Store
 from starwake.sources.tables import Frames
 from starwake.sources.warehouse import record_insert_seq, replace_table
 
-# The dimensions that facts and products point to but that the change feed does not carry.
-UNFED_DIMENSIONS = (DIM_SUPPLIERS, DIM_EMPLOYEES, DIM_SHIPPERS)
-
 
 def rebuild_from_log(
     log: StagingLog, warehouse: Store, run_time: datetime | None = None, load_name: str = DEFAULT_LOAD

@@ -5,7 +5,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from starwake.functions.calendar import as_utc
-from starwake.jobs.incremental import LoadOptions, append_changes, find_backlog, plan_changes
+from starwake.jobs.applying import append_changes, plan_changes
+from starwake.jobs.incremental import LoadOptions, find_backlog
 from starwake.model.entities import ORDER_DETAILS, ORDERS
 from starwake.model.staging import SUBJECT
 from starwake.operators.frames import expressions, union_all
@@ -34,8 +35,8 @@ def repair_drift(
     drifted = before.selectExpr(f"'{ORDERS.subject}' AS entity", "string(order_id) AS business_id")
     pending = touched_ids(backlog.events, [ORDERS, ORDER_DETAILS]).select(*SUBJECT).distinct()
     with scratch_tables(log.spark) as keep:
-        settled = lookup(drifted, pending, SUBJECT, "left_anti")
-        changes = plan_changes(settled, backlog, transaction.base, as_utc(run_time), keep, backlog.size > 0)
+        settled, at = lookup(drifted, pending, SUBJECT, "left_anti"), as_utc(run_time)
+        changes = plan_changes(settled, backlog.log, backlog.end, transaction.base, at, keep, backlog.size > 0)
         append_changes(transaction, changes, last_write_wins=True)
     after = order_line_differences(logged, transaction.commit())
 

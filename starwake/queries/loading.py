@@ -10,10 +10,10 @@ from starwake.jobs.catch_up import catch_up
 from starwake.jobs.compaction import compact_facts, compact_log
 from starwake.jobs.full_refresh import full_refresh
 from starwake.jobs.incremental import LoadOptions, load_batch
-from starwake.jobs.rebuild import UNFED_DIMENSIONS, rebuild_from_log
+from starwake.jobs.rebuild import rebuild_from_log
 from starwake.jobs.repair import repair_drift
 from starwake.model.staging import CHANGE_MESSAGES
-from starwake.model.star import FACT_ORDERS, FED_TABLES
+from starwake.model.star import FACT_ORDERS, FED_TABLES, UNFED_DIMENSIONS
 from starwake.operators.joins import lookup
 from starwake.plans.backlog import load_coverage, pending_events
 from starwake.plans.reports import order_totals, product_ids

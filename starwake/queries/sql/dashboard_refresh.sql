@@ -6,7 +6,8 @@ UNION ALL SELECT 'avg_order_value', 'all', sum(revenue) / count(DISTINCT order_i
 UNION ALL SELECT 'units_sold', 'all', coalesce(sum(quantity), 0) FROM chosen
 UNION ALL SELECT 'avg_discount', 'all', avg(discount::DOUBLE) FROM chosen
 UNION ALL SELECT 'monthly_revenue', strftime(order_month, '%Y-%m'), sum(revenue) FROM chosen GROUP BY order_month
-UNION ALL SELECT 'monthly_orders', strftime(order_month, '%Y-%m'), count(DISTINCT order_id) FROM chosen GROUP BY order_month
+UNION ALL SELECT 'monthly_orders', strftime(order_month, '%Y-%m'), count(DISTINCT order_id)
+          FROM chosen GROUP BY order_month
 UNION ALL SELECT 'category_mix', category_name, sum(revenue) FROM chosen GROUP BY category_name
 UNION ALL (SELECT 'top_markets', country, sum(revenue) FROM chosen WHERE country IS NOT NULL
            GROUP BY country ORDER BY 3 DESC, country LIMIT 10)

@@ -4,7 +4,8 @@ WITH candidates AS (
            customer_key AS surrogate_key, company_name AS display_name, start_date, end_date, updated_at, is_deleted
     FROM newest_customers
     UNION ALL
-    SELECT 'product', 'Products', product_alternate_key, product_key, product_name, start_date, end_date, updated_at, is_deleted
+    SELECT 'product', 'Products', product_alternate_key, product_key, product_name,
+           start_date, end_date, updated_at, is_deleted
     FROM newest_products
 ), standing AS (
     SELECT * FROM candidates
@@ -16,7 +17,8 @@ WITH candidates AS (
     FROM typed_events WHERE event_id > (SELECT watermark FROM load_position)
 )
 SELECT entity, business_key AS business_id, surrogate_key, display_name, start_date,
-       TIMESTAMPTZ '2026-01-01 00:00:00+00' AS end_date, TIMESTAMPTZ '2026-01-01 00:00:00+00' AS updated_at, 1 AS is_deleted
+       TIMESTAMPTZ '2026-01-01 00:00:00+00' AS end_date, TIMESTAMPTZ '2026-01-01 00:00:00+00' AS updated_at,
+       1 AS is_deleted
 FROM standing
 SEMI JOIN named USING (source_table, business_key)
 ANTI JOIN (SELECT * FROM latest_events WHERE is_live) USING (source_table, business_key)

@@ -1,5 +1,6 @@
 -- with: images, declared_fields
-WITH afters AS (SELECT * FROM images WHERE side = 'after' AND source_table IN (SELECT source_table FROM declared_fields)),
+WITH afters AS (SELECT * FROM images
+                WHERE side = 'after' AND source_table IN (SELECT source_table FROM declared_fields)),
 sent AS (SELECT DISTINCT source_table, event_id, unnest(json_keys(image)) AS field_name FROM afters),
 names AS (SELECT source_table, field_name FROM sent UNION SELECT source_table, field_name FROM declared_fields)
 SELECT source_table, field_name, field_type IS NOT NULL AS is_declared, count(event_id) AS present,

@@ -3,7 +3,8 @@ WITH affected AS (
     SELECT unnest([old_row['OrderID'], new_row['OrderID']])::BIGINT AS order_id
     FROM typed_events WHERE event_id > (SELECT watermark FROM load_position)
 ), needed AS (
-    SELECT DISTINCT epoch_ms(unnest([new_row['OrderDate'], new_row['RequiredDate'], new_row['ShippedDate']])::BIGINT)::DATE AS d
+    SELECT DISTINCT
+        epoch_ms(unnest([new_row['OrderDate'], new_row['RequiredDate'], new_row['ShippedDate']])::BIGINT)::DATE AS d
     FROM latest_events SEMI JOIN affected USING (order_id) SEMI JOIN current_lines USING (order_id)
     WHERE source_table = 'Orders'
 )

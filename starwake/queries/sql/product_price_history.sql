@@ -1,6 +1,7 @@
 -- with: keyed_events
 WITH states AS (
-    SELECT *, CASE WHEN is_live THEN [new_row['UnitPrice']] END AS state FROM keyed_events WHERE source_table = 'Products'
+    SELECT *, CASE WHEN is_live THEN [new_row['UnitPrice']] END AS state
+    FROM keyed_events WHERE source_table = 'Products'
 ), turns AS (
     SELECT * FROM states QUALIFY state IS DISTINCT FROM lag(state) OVER (PARTITION BY product_id ORDER BY event_id)
 )

@@ -5,7 +5,8 @@ WITH loaded AS (
     QUALIFY event_id = max(event_id) OVER (PARTITION BY source_table, business_key)
 ), expected AS (
     SELECT d.order_id, d.product_id, d.new_row['UnitPrice']::DECIMAL(19, 4) AS unit_price,
-           d.new_row['Quantity']::BIGINT AS quantity, epoch_ms(o.new_row['ShippedDate']::BIGINT)::TIMESTAMPTZ AS shipped_date
+           d.new_row['Quantity']::BIGINT AS quantity,
+           epoch_ms(o.new_row['ShippedDate']::BIGINT)::TIMESTAMPTZ AS shipped_date
     FROM loaded d JOIN loaded o ON o.order_id = d.order_id
     WHERE d.source_table = 'Order Details' AND d.is_live AND o.source_table = 'Orders' AND o.is_live
 ), found AS (

@@ -1,7 +1,8 @@
 WITH texts AS (SELECT *, try(decode(message_value)) AS text FROM change_messages),
 documents AS (SELECT *, CASE WHEN json_valid(text) THEN text::JSON END AS document FROM texts),
 envelopes AS (
-    SELECT *, CASE WHEN json_type(document, '$.payload') <> 'NULL' THEN document -> '$.payload' ELSE document END AS envelope
+    SELECT *, CASE WHEN json_type(document, '$.payload') <> 'NULL' THEN document -> '$.payload'
+                   ELSE document END AS envelope
     FROM documents
 )
 SELECT kafka_topic, kafka_partition, kafka_offset, kafka_timestamp, message_value, envelope,

@@ -3,7 +3,8 @@ SELECT check_name, count(*) FILTER (violated) AS violations, min(event_id) FILTE
        violations = 0 AS passed
 FROM (SELECT event_id,
              event_id > watermark AS pending,
-             event_id > watermark AND coalesce(source_table, '') NOT IN ('Customers', 'Products', 'Orders', 'Order Details')
+             event_id > watermark
+             AND coalesce(source_table, '') NOT IN ('Customers', 'Products', 'Orders', 'Order Details')
                  AS unsupported_table,
              operation = 't' AS "truncate",
              event_id IS NOT NULL AND operation IS NULL AS null_operation,

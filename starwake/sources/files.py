@@ -1,5 +1,6 @@
 """Small files and folders on whatever file system Spark reads: HDFS, an object store or a local disk."""
 
+import posixpath
 import threading
 import uuid
 
@@ -53,7 +54,7 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> bool:
         """Make a file appear complete or not at all. Returns false, changing nothing, if it exists."""
-        draft = self._child(f".{unique_name()}.draft")
+        draft = self._child(posixpath.join(posixpath.dirname(name), f".{unique_name()}.draft"))
         stream = self._fs.create(draft, False)
         try:
             stream.write(text.encode())

@@ -11,6 +11,7 @@ from starwake.model.entities import Field
 from starwake.model.star import QUARANTINED_LINES
 from starwake.model.table import Table
 from starwake.operators.images import field_value, with_members
+from starwake.operators.versions import latest_per_key
 from starwake.sources.scratch import scratch_tables
 from starwake.sources.store import Store, Transaction
 from starwake.sources.warehouse import last_insert_seq, next_insert_seq, record_insert_seq, tally
@@ -73,9 +74,9 @@ def parse_lines(lines: DataFrame, table: Table, at: datetime) -> DataFrame:
 
 
 def import_lines(path: str, table: Table, target: Store, run_time: datetime | None = None) -> DataFrame:
-    """Append the JSON lines under ``path`` to the table, quarantine unreadable ones, and return the new rows."""
+    """Load the JSON lines under ``path`` into the table, quarantine unreadable ones, and return the new rows."""
     spark, at = target.spark, as_utc(run_time)
-    transaction = target.begin()
+    transaction, write = target.begin(), _append_versions if table.versioned else _replace_rows
     with scratch_tables(spark) as keep:
         parsed = keep(parse_lines(spark.read.schema(EXPORTED_LINES.ddl).text(path), table, at))
         unreadable = parsed.where("reason IS NOT NULL").selectExpr(
@@ -83,19 +84,24 @@ def import_lines(path: str, table: Table, target: Store, run_time: datetime | No
         )
         loaded, _ = side_by_side(
             spark,
-            lambda: _append_numbered(transaction, table, parsed.where("reason IS NULL")),
+            lambda: write(transaction, table, parsed.where("reason IS NULL")),
             lambda: transaction.append(QUARANTINED_LINES, unreadable),
         )
     transaction.commit()
     return loaded
 
 
-def _append_numbered(transaction: Transaction, table: Table, rows: DataFrame) -> DataFrame:
+def _append_versions(transaction: Transaction, table: Table, rows: DataFrame) -> DataFrame:
     """Versions without an ``insert_seq``, such as those of an export, count as written last."""
-    if not table.versioned:
-        return transaction.append(table, rows)
     last = last_insert_seq(transaction.base)
     numbered = rows.selectExpr("* EXCEPT (insert_seq)", f"coalesce(insert_seq, {next_insert_seq(last)}) AS insert_seq")
     written = transaction.append(table, numbered)
-    record_insert_seq(transaction, tally({table: written}), last)
+    record_insert_seq(transaction, tally({table: written}), at_least=last + 1)
     return written
+
+
+def _replace_rows(transaction: Transaction, table: Table, rows: DataFrame) -> DataFrame:
+    """In a table with one row per key, the new rows take the place of the stored rows of their keys."""
+    newest_first = sorted(table.columns, key=lambda column: column != "updated_at")
+    transaction.replace(table, transaction.base.read(table).join(rows, list(table.key), "left_anti"))
+    return transaction.append(table, latest_per_key(rows, table.key, newest_first))

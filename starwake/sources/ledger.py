@@ -30,7 +30,10 @@ class Run:
 
 
 class RunLedger:
-    """One small JSON file per change of status, so that a failure is recorded even if no task can run."""
+    """One small JSON file per change of status, so that a failure is recorded even if no task can run.
+
+    The files of each day have a folder of their own, which makes old entries easy to retire.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
@@ -56,8 +59,9 @@ class RunLedger:
         """One row per run, in its last status. A run that stays RUNNING was killed."""
         if not self._folder.exists():
             return empty(self._spark, RUN_LEDGER)
-        entries = self._spark.read.schema(RUN_LEDGER.ddl).json(self._folder.path)
+        entries = self._spark.read.schema(RUN_LEDGER.ddl).json(self._folder.path, recursiveFileLookup=True)
         return latest_per_key(entries, RUN_LEDGER.key, ["finished_at"])
 
     def _write(self, run: Run) -> None:
-        self._folder.create_text(f"{run.run_id}-{run.status.lower()}.json", json.dumps(asdict(run)))
+        day = run.started_at.partition("T")[0]
+        self._folder.create_text(f"{day}/{run.run_id}-{run.status.lower()}.json", json.dumps(asdict(run)))

@@ -13,7 +13,7 @@ from starwake.sources.store import Snapshot, Transaction
 
 ORDER_MONTH = "order_month"
 
-_LAST_INSERT_SEQ = "last_insert_seq"
+LAST_INSERT_SEQ = "last_insert_seq"
 
 
 @dataclass(frozen=True)
@@ -42,7 +42,7 @@ def tally(frames: Mapping[Table, DataFrame]) -> dict[Table, Tally]:
 
 def last_insert_seq(warehouse: Snapshot) -> int:
     """The greatest ``insert_seq`` in the warehouse. The tables are scanned only until a commit records it."""
-    recorded = warehouse.marks.get(_LAST_INSERT_SEQ)
+    recorded = warehouse.marks.get(LAST_INSERT_SEQ)
     if recorded is not None:
         return recorded
     numbers = union_all(warehouse.read(table).select("insert_seq") for table in STAR_TABLES if table.versioned)
@@ -51,7 +51,7 @@ def last_insert_seq(warehouse: Snapshot) -> int:
 
 def record_insert_seq(transaction: Transaction, tallies: Mapping[Table, Tally], at_least: int = 0) -> None:
     """Note the last number used. This also makes one of two jobs fail that write versions at the same time."""
-    transaction.set_mark(_LAST_INSERT_SEQ, max(at_least, *(found.last_insert_seq for found in tallies.values())))
+    transaction.set_mark(LAST_INSERT_SEQ, max(at_least, *(found.last_insert_seq for found in tallies.values())))
 
 
 def next_insert_seq(after: int) -> str:

@@ -1,11 +1,14 @@
 """The command line, from a first refresh to daily operation."""
 
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
 
 from starwake.cli import build_parser, run
 from starwake.cli.commands import COMMANDS
 from starwake.model.staging import CHANGE_MESSAGES
+from starwake.queries.catalog import QUERIES
 from starwake.sources.files import unique_name
 from tests.support.builders import as_messages, event, first_sale, line
 from tests.support.rows import deliver, write_folder
@@ -86,6 +89,11 @@ def test_every_command_explains_itself(command, capsys):
     assert COMMANDS[command][0].__doc__.split()[0] in capsys.readouterr().out
 
 
+def test_every_query_is_documented():
+    page = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert [name for name in QUERIES if f"| `{name}` |" not in page] == []
+
+
 def test_default_and_wrong_arguments():
     def parsed(command):
         return build_parser().parse_args(command.split())

@@ -5,6 +5,7 @@ from decimal import Decimal
 
 import pytest
 
+from starwake.jobs.applying import plan_changes
 from starwake.jobs.catch_up import catch_up
 from starwake.jobs.incremental import LoadOptions, load_batch
 from starwake.model.staging import CDC_EVENTS
@@ -13,13 +14,16 @@ from starwake.model.star import (
     DIM_DATE,
     DIM_GEOGRAPHY,
     DIM_PRODUCTS,
+    DIM_SUPPLIERS,
     FACT_ORDERS,
     UNRESOLVED_LOOKUPS,
     UNSUPPORTED_EVENTS,
     VALIDATION_REPORTS,
 )
 from starwake.plans.checks import ChecksFailed
+from starwake.sources.json_lines import import_lines
 from starwake.sources.lease import AlreadyRunning, Lease
+from starwake.sources.scratch import materialize
 from tests.support.brute_force import derived
 from tests.support.builders import MARCH, RUN_TIME, customer, event, first_sale, line, order, product, stored
 from tests.support.rows import at, frame, tuples_of, write_folder
@@ -99,6 +103,26 @@ def test_problems_stop_a_strict_load_and_are_otherwise_quarantined_and_retried(s
     assert tuples_of(warehouse.read(FACT_ORDERS), "product_key") == each_line_once
 
 
+def test_a_lookup_waits_untried_until_another_job_brings_its_dimension_row(spark, tmp_path):
+    events = [*first_sale(), event(5, "Products", "u", product(SupplierID=2))]
+    log, warehouse = open_stores(spark, tmp_path, cdc_events=events)
+    load_batch(log, warehouse, OPTIONS)
+    waiting = [("product", 100, 5, "5"), ("supplier", None, 5, "2")]
+    assert tuples_of(warehouse.read(UNRESOLVED_LOOKUPS)) == waiting
+
+    unrelated = frame(spark, "entity string, business_id string", [("customer", "5")])
+    changes = plan_changes(unrelated, log.store.snapshot(), 5, warehouse.snapshot(), RUN_TIME, materialize, False)
+    assert changes.unresolved_lookups().isEmpty()
+    assert tuples_of(changes.quarantine()) == waiting
+
+    (tmp_path / "suppliers").write_text('{"supplier_key": 12, "supplier_alternate_key": 2}')
+    import_lines(str(tmp_path / "suppliers"), DIM_SUPPLIERS, warehouse)
+    stage(log, event(6, "Customers", "c", customer("BERT")))
+    load_batch(log, warehouse, OPTIONS)
+    assert warehouse.read(UNRESOLVED_LOOKUPS).isEmpty()
+    assert tuples_of(warehouse.read(FACT_ORDERS), "order_id") == [(100,)]
+
+
 def test_a_failed_run_changes_nothing_and_a_stopped_one_is_completed(spark, tmp_path):
     log, warehouse = open_stores(spark, tmp_path, cdc_events=first_sale())
 
