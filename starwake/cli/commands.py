@@ -156,7 +156,7 @@ def _sync(spark: SparkSession, args: Namespace) -> DataFrame:
     messages, log, warehouse = open_feed(spark, args), StagingLog(spark, args.staging), _warehouse(spark, args)
     options = load_options(args)
     for run in platform.keep_in_sync(messages, log, warehouse, args.progress, options, args.interval, args.pause):
-        _logger.info("applied %d events", sum(run.events.values()))
+        _logger.info("events applied by table: %s", run.events)
     return _status(spark, args)
 
 

@@ -13,7 +13,7 @@ from starwake.model.entities import ENTITIES
 from starwake.model.star import FED_TABLES, UNSUPPORTED_EVENTS
 from starwake.model.table import Table
 from starwake.operators.frames import from_records
-from starwake.operators.sequences import nth_position
+from starwake.operators.numbering import nth_least
 from starwake.plans.backlog import DEFAULT_BATCH_SIZE, pending_events
 from starwake.plans.changes import ChangeSet
 from starwake.plans.checks import ChecksFailed, describe_unresolved, describe_unsupported
@@ -80,7 +80,7 @@ class Backlog:
         """The first ``size`` events by id, or all of them."""
         if size is None or self.size <= size:
             return self
-        through = nth_position(self.events, "event_id", size)
+        through = nth_least(self.events, "event_id", size, self.watermark + 1, self.end)
         return Backlog.measured(self.log, self.events.where(f"event_id <= {through}"), self.watermark)
 
 
@@ -140,14 +140,17 @@ def applied_mark(load_name: str) -> str:
 
 
 def find_backlog(log: StagingLog, warehouse: Snapshot, options: LoadOptions) -> Backlog:
-    """What the load has yet to apply, after completing a run that stopped between its writes and its watermark."""
+    """What the load has yet to apply. Where the warehouse's own note and the watermark differ, the note is right.
+
+    It is ahead if a run stopped between its writes and its watermark, and that run is completed here. It is behind if
+    the warehouse was restored from a backup, and then the events since that backup are applied again.
+    """
     snapshot = log.store.snapshot()
     watermark = log.watermark(options.load_name, snapshot)
     applied = warehouse.marks.get(applied_mark(options.load_name), watermark)
     if applied > watermark:
         log.advance_watermark(options.load_name, watermark, applied, as_utc(options.run_time))
-        watermark = applied
-    return Backlog.measured(snapshot, pending_events(log.events(snapshot), watermark), watermark)
+    return Backlog.measured(snapshot, pending_events(log.events(snapshot), applied), applied)
 
 
 def _quarantine_unsupported(transaction: Transaction, batch: Backlog) -> None:

@@ -9,7 +9,7 @@ from starwake.concurrency import side_by_side
 from starwake.functions.calendar import as_utc, instant
 from starwake.model.staging import ARCHIVED_EVENTS, CDC_EVENTS, MESSAGE_ERRORS, PARTITION, POSITION
 from starwake.operators.frames import empty, expressions, union_all
-from starwake.operators.positions import at_positions, counted_bitmap, number_by_position, unseen_positions
+from starwake.operators.positions import at_positions, number_by_position, unseen_positions
 from starwake.plans.messages import accepted_events, distinct_messages, parse_messages, read_envelopes, rejections
 from starwake.sources.offsets import MAX_TRACKED_PARTITIONS, OffsetSpans
 from starwake.sources.scratch import Materializer, scratch_tables
@@ -50,9 +50,7 @@ def stage_messages(
         overlap = batch.offsets.overlap(stored.offsets)
 
         def append_events() -> tuple[DataFrame, int]:
-            events = _new_events(accepted_events(parsed), transaction.base, overlap, stored.last_event_id, at, keep)
-            written = transaction.append(CDC_EVENTS, events)
-            return written, written.count()
+            return _append_unseen_events(transaction, accepted_events(parsed), overlap, stored.last_event_id, at, keep)
 
         def append_errors() -> None:
             if batch.rejected:
@@ -60,8 +58,6 @@ def stage_messages(
 
         with log.ledger.record(job_name, batch.accepted) as run:
             (events, staged), _ = side_by_side(spark, append_events, append_errors)
-            if not staged:
-                transaction.discard(CDC_EVENTS)
             offsets = stored.offsets.merged(batch.offsets).to_rows()
             transaction.set_mark(_LOG_END, {"last_event_id": stored.last_event_id + staged, "offsets": offsets})
             transaction.commit()
@@ -82,24 +78,26 @@ def keep_dead_letters(
     return transaction.commit().read(MESSAGE_ERRORS)
 
 
-def _new_events(
-    accepted: DataFrame, log: Snapshot, overlap: str, last_event_id: int, at: datetime, keep: Materializer
-) -> DataFrame:
-    """Complete staging rows for the positions that neither the log nor its archive has.
+def _append_unseen_events(
+    transaction: Transaction, accepted: DataFrame, overlap: str, last_event_id: int, at: datetime, keep: Materializer
+) -> tuple[DataFrame, int]:
+    """Write a staging row for each position that neither the log nor its archive has; return them and their number.
 
     The log is read only where its offsets overlap the batch's, and usually they do not. Which positions are new and
     which ids they get is worked out on a bitmap, so the wide rows are never sorted globally.
     """
-    seen = union_all(log.read(table).where(overlap) for table in (CDC_EVENTS, ARCHIVED_EVENTS))
-    positions = keep(counted_bitmap(unseen_positions(accepted, seen)))
-    events = number_by_position(accepted, positions, "place").selectExpr(
+    seen = union_all(transaction.base.read(table).where(overlap) for table in (CDC_EVENTS, ARCHIVED_EVENTS))
+    numbered, count = number_by_position(accepted, unseen_positions(accepted, seen), "place", keep)
+    if not count:
+        return empty(transaction.base.spark, CDC_EVENTS), 0
+    events = numbered.selectExpr(
         "*",
         f"place + {last_event_id} AS event_id",
         "false AS processed",
         "timestamp(NULL) AS processed_at",
         f"{instant(at)} AS ingested_at",
     )
-    return events.sortWithinPartitions("event_id")
+    return transaction.append(CDC_EVENTS, events.sortWithinPartitions("event_id")), count
 
 
 def _append_unseen_errors(transaction: Transaction, errors: DataFrame, overlap: str) -> None:

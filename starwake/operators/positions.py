@@ -4,12 +4,14 @@ Offsets are nearly consecutive, so 64 of them fit one ``word`` of a partition. C
 repeated positions before the shuffle and makes that shuffle up to 64 times smaller.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starwake.model.staging import PARTITION
 from starwake.operators.frames import union_all
-from starwake.operators.sequences import with_total_before
+from starwake.operators.numbering import with_total_before
 
 WORD_KEY = (*PARTITION, "word")
 
@@ -44,15 +46,13 @@ def at_positions(rows: DataFrame, bitmap: DataFrame) -> DataFrame:
     return with_position_bit(rows).join(bitmap, list(WORD_KEY)).where("bits & bit != 0")
 
 
-def counted_bitmap(bitmap: DataFrame) -> DataFrame:
-    """Add ``positions_before``: how many positions all earlier words hold, by topic, partition and offset."""
-    return with_total_before(bitmap, PARTITION, "word", "bit_count(bits)", "positions_before")
-
-
-def number_by_position(rows: DataFrame, counted: DataFrame, alias: str) -> DataFrame:
-    """The rows at the positions of a ``counted_bitmap``, each with its position's number in it, from 1."""
+def number_by_position(
+    rows: DataFrame, bitmap: DataFrame, alias: str, materialize: Callable[[DataFrame], DataFrame]
+) -> tuple[DataFrame, int]:
+    """The rows at the bitmap's positions, numbered from 1 by topic, partition and offset, and the last number."""
+    counted, positions = with_total_before(bitmap, WORD_KEY, "bit_count(bits)", "in_earlier_words", materialize)
     in_word = f"bit_count(shiftleft(bits, 63 - {_BIT_NUMBER}))"
-    return at_positions(rows, counted).selectExpr(*rows.columns, f"positions_before + {in_word} AS {alias}")
+    return at_positions(rows, counted).selectExpr(*rows.columns, f"in_earlier_words + {in_word} AS {alias}"), positions
 
 
 def offset_runs(bitmap: DataFrame) -> DataFrame:

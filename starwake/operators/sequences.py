@@ -1,4 +1,4 @@
-"""Ordered operations per key (previous, next, running totals, numbering) without a task per key.
+"""Ordered operations per key (previous, next, running totals) without a task per key.
 
 A window partitioned by key puts all rows of a hot key into one task. Here the integer ``position`` that
 orders the rows, such as an event id or an offset, is cut into blocks of ``2 ** block_bits`` values.
@@ -11,7 +11,6 @@ blocks follow from the data alone, without sampling, so a task that is run again
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 BLOCK_BITS = 15
 
@@ -89,42 +88,3 @@ def with_earlier(
     )
     carry = f"first(_carry) {_over(block, f'{position} DESC', 'ROWS UNBOUNDED PRECEDING')}"
     return carried.selectExpr(*rows.columns, f"{merge(carry, '_local')} AS {alias}", "is_last")
-
-
-def _block_totals(blocked: DataFrame, groups: Sequence[str], amount: str) -> DataFrame:
-    """The sum of ``amount`` before each block. The unpartitioned window sees one sum per block, never the rows."""
-    block = [*groups, "_block"]
-    totals = blocked.groupBy(*block).agg(F.expr(f"sum({amount}) AS _total"))
-    before = f"sum(_total) OVER (ORDER BY {', '.join(block)} {_EARLIER_ROWS})"
-    return totals.selectExpr(*block, f"coalesce({before}, 0) AS _before")
-
-
-def with_total_before(
-    rows: DataFrame, groups: Sequence[str], position: str, amount: str, alias: str, block_bits: int = BLOCK_BITS
-) -> DataFrame:
-    """Add the sum of ``amount`` over all earlier rows, in the order of the non-null ``groups`` and ``position``.
-
-    Unlike in ``with_earlier``, the sum runs on across groups. With an amount of 1 this numbers all rows from 0.
-    """
-    block = [*groups, "_block"]
-    # The join would add this filter to one side only, and then the two sides could not share their input's shuffles.
-    not_null = " AND ".join(f"{column} IS NOT NULL" for column in [*block, position])
-    blocked = _with_block(rows, position, block_bits).where(not_null)
-    local = blocked.selectExpr("*", f"sum({amount}) {_over(block, position, _EARLIER_ROWS)} AS _local")
-    placed = local.join(_block_totals(blocked, groups, amount), block)
-    return placed.selectExpr(*rows.columns, f"_before + coalesce(_local, 0) AS {alias}")
-
-
-def nth_position(rows: DataFrame, position: str, n: int, block_bits: int = BLOCK_BITS) -> int | None:
-    """The ``n``-th least position, counting from 1, or the greatest if there are fewer.
-
-    At most one block's worth of positions is ever sorted, however large ``n`` is.
-    """
-    positions = rows.select(position)
-    blocks = _block_totals(_with_block(positions, position, block_bits), [], "1")
-    block, before = blocks.where(f"_before < {n}").selectExpr("max(_block)", "max(_before)").first()
-    if block is None:
-        return None
-    first, size = block << block_bits, 2**block_bits
-    in_block = positions.where(f"{position} >= {first} AND {position} <= {first + size - 1}")
-    return in_block.orderBy(position).limit(min(n - before, size)).agg(F.max(position)).first()[0]

@@ -9,7 +9,8 @@ from starwake.model.entities import ENTITIES, ORDER_DETAILS, ORDERS, Entity
 from starwake.model.staging import ROW_KEY
 from starwake.operators.frames import expressions, from_records, union_all
 from starwake.operators.joins import having_key
-from starwake.operators.sequences import with_next, with_total_before
+from starwake.operators.numbering import with_total_before
+from starwake.operators.sequences import with_next
 from starwake.plans.events import is_of, keyed_events, touched_ids
 from starwake.sources.scratch import materialize
 
@@ -57,7 +58,8 @@ def batch_plan(log: DataFrame, watermark: int, batch_size: int = DEFAULT_BATCH_S
     images = (typed_image(f"{side}_data", ORDERS.key) for side in ("after", "before"))
     order_ids = ", ".join(f"IF({is_of([ORDERS, ORDER_DETAILS])}, {image}.order_id, NULL)" for image in images)
     events = pending_events(log, watermark).selectExpr("event_id", f"array({order_ids}) AS order_ids")
-    named = with_total_before(events, [], "event_id", "1", "earlier").selectExpr(
+    numbered, _ = with_total_before(materialize(events), ["event_id"], "1", "earlier", materialize)
+    named = numbered.selectExpr(
         f"earlier DIV {batch_size} + 1 AS batch_number", "event_id", "posexplode_outer(order_ids) AS (side, order_id)"
     )
     batches = materialize(

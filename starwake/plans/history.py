@@ -16,12 +16,16 @@ from starwake.sources.scratch import materialize
 
 
 def deleted_and_restored_keys(log: DataFrame) -> DataFrame:
-    """Every key that was ever deleted: how often, how often it came back, and whether it exists now."""
-    events = keyed_events(log).selectExpr(
+    """Every key that was ever deleted: how often, how often it came back, and whether it exists now.
+
+    Deletes are rare, so their keys are found first, and only those histories are put in order.
+    """
+    deleted = materialize(keyed_events(log.where("operation = 'd'")).select(*ROW_KEY).distinct())
+    events = having_key(keyed_events(log), deleted).selectExpr(
         *ROW_KEY, "event_id", "is_live", "operation <=> 'd' AS is_delete", "source_timestamp"
     )
     events = with_previous(events, ROW_KEY, "event_id", "is_delete", "follows_delete")
-    lives = events.groupBy(*ROW_KEY).agg(
+    return events.groupBy(*ROW_KEY).agg(
         *expressions(
             "count_if(is_delete) AS deletes",
             "count_if(is_live AND follows_delete) AS restores",
@@ -30,7 +34,6 @@ def deleted_and_restored_keys(log: DataFrame) -> DataFrame:
             "max_by(is_live, event_id) AS is_current",
         )
     )
-    return lives.where("deletes > 0")
 
 
 def version_history(log: DataFrame, entity: Entity) -> DataFrame:

@@ -40,6 +40,7 @@ def distinct_messages(messages: DataFrame) -> DataFrame:
     Copies are merged before the shuffle, which then spreads a busy topic partition over all tasks for parsing.
     """
     contents = (f"first({column}) AS {column}" for column in CHANGE_MESSAGES.columns_except(*POSITION))
+    # Spark sorts for this aggregation, and with the offset first, most comparisons end at that number.
     return messages.groupBy(*reversed(POSITION)).agg(*expressions(*contents, "count(*) AS deliveries"))
 
 

@@ -11,6 +11,7 @@ from starwake.model.entities import Field
 from starwake.model.star import QUARANTINED_LINES
 from starwake.model.table import Table
 from starwake.operators.images import field_value, with_members
+from starwake.operators.joins import lookup
 from starwake.operators.versions import latest_per_key
 from starwake.sources.scratch import scratch_tables
 from starwake.sources.store import Store, Transaction
@@ -103,5 +104,6 @@ def _append_versions(transaction: Transaction, table: Table, rows: DataFrame) ->
 def _replace_rows(transaction: Transaction, table: Table, rows: DataFrame) -> DataFrame:
     """In a table with one row per key, the new rows take the place of the stored rows of their keys."""
     newest_first = sorted(table.columns, key=lambda column: column != "updated_at")
-    transaction.replace(table, transaction.base.read(table).join(rows, list(table.key), "left_anti"))
+    keys = rows.select(*table.key).distinct()
+    transaction.replace(table, lookup(transaction.base.read(table), keys, table.key, "left_anti"))
     return transaction.append(table, latest_per_key(rows, table.key, newest_first))

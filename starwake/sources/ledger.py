@@ -1,6 +1,7 @@
 """The run ledger: what each batch read, wrote and failed on."""
 
 import json
+import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass
@@ -13,6 +14,8 @@ from starwake.operators.frames import empty
 from starwake.operators.versions import latest_per_key
 from starwake.sources.files import Folder, unique_name
 
+_logger = logging.getLogger(__name__)
+
 
 @dataclass
 class Run:
@@ -54,6 +57,7 @@ class RunLedger:
         finally:
             run.finished_at = as_utc().isoformat()
             self._write(run)
+            _logger.info("%s: %s, read %d, wrote %d", job_name, run.status, records_read, run.records_written)
 
     def runs(self) -> DataFrame:
         """One row per run, in its last status. A run that stays RUNNING was killed."""

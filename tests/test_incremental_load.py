@@ -142,6 +142,14 @@ def test_a_failed_run_changes_nothing_and_a_stopped_one_is_completed(spark, tmp_
     assert tuples_of(warehouse.read(VALIDATION_REPORTS), "count(*)", "bool_and(passed)") == [(10, True)]
 
 
+def test_a_warehouse_restored_from_a_backup_catches_up_again(spark, tmp_path):
+    log, warehouse = open_stores(spark, tmp_path, cdc_events=first_sale())
+    load_batch(log, warehouse, replace(OPTIONS, batch_size=2))
+    # The log remembers a later load that this warehouse never got.
+    log.advance_watermark(OPTIONS.load_name, 2, 4, RUN_TIME)
+    assert load_batch(log, warehouse, OPTIONS).written[FACT_ORDERS].rows == 1
+
+
 def test_a_catch_up_validates_each_batch_and_survives_one_failure(spark, tmp_path):
     facts_first = [{**row, "event_id": 50 - 10 * row["event_id"]} for row in first_sale()]
     log, warehouse = open_stores(spark, tmp_path, cdc_events=facts_first)

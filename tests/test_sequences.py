@@ -4,8 +4,10 @@ import random
 
 import pytest
 
-from starwake.operators.positions import counted_bitmap, number_by_position, unseen_positions
-from starwake.operators.sequences import nth_position, with_earlier, with_next, with_previous, with_total_before
+from starwake.operators.numbering import nth_least, with_total_before
+from starwake.operators.positions import number_by_position, unseen_positions
+from starwake.operators.sequences import with_earlier, with_next, with_previous
+from starwake.sources.scratch import materialize
 from tests.support.rows import frame, tuples_of
 
 ANY_BLOCKS = pytest.mark.parametrize("block_bits", [0, 4, 15])
@@ -49,17 +51,21 @@ def test_aggregate_of_earlier_rows(rows, table, aggregate, block_bits):
     assert tuples_of(with_earlier(table, ["key"], "position", aggregate, "value", "earlier", block_bits)) == expected
 
 
-@ANY_BLOCKS
-def test_numbering_runs_on_across_groups(rows, table, block_bits):
-    numbered = with_total_before(table, ["key"], "position", "1", "number", block_bits)
-    assert tuples_of(numbered) == [(*row, number) for number, row in enumerate(rows)]
+def test_numbering_runs_on_across_ranges(spark, rows):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    table = frame(session, "key string, position bigint, value bigint", reversed(rows))
+    numbered, total = with_total_before(table, ["key", "position"], "1", "number", materialize)
+    assert len(numbered.inputFiles()) == 8
+    assert (tuples_of(numbered), total) == ([(*row, number) for number, row in enumerate(rows)], len(rows))
 
 
-def test_nth_position(rows, table):
+def test_nth_least(rows, table):
     ordered = sorted(position for _, position, _ in rows)
     for n in (1, 16, 17, 200, 1000):
-        assert nth_position(table, "position", n, block_bits=4) == ordered[:n][-1]
-    assert nth_position(table.limit(0), "position", 99, block_bits=4) is None
+        assert nth_least(table, "position", n, ordered[0], ordered[-1]) == ordered[:n][-1]
+    assert nth_least(table, "position", 3, 100, 300) == [position for position in ordered if position >= 100][2]
+    assert nth_least(table.limit(0), "position", 99, 1, 50) == 50
 
 
 def test_unseen_positions_are_numbered_without_gaps(spark):
@@ -68,5 +74,7 @@ def test_unseen_positions_are_numbered_without_gaps(spark):
     positions = [(topic, partition, offset) for topic in "aBü" for partition in (0, 10) for offset in offsets]
     arrived, seen = chance.sample(positions, 1400), chance.choices(positions, k=300)
     messages = frame(spark, ddl, arrived)
-    numbered = number_by_position(messages, counted_bitmap(unseen_positions(messages, frame(spark, ddl, seen))), "n")
+    unseen = unseen_positions(messages, frame(spark, ddl, seen))
+    numbered, last = number_by_position(messages, unseen, "n", materialize)
+    assert last == len({*arrived} - {*seen})
     assert tuples_of(numbered) == [(*position, n) for n, position in enumerate(sorted({*arrived} - {*seen}), start=1)]
