@@ -9,7 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_RANGES = 64
+# A longer filter makes the generated scan method too large for the JVM to compile, which costs more than it saves.
+MAX_RANGES = 16
 
 _BLOCK_BITS = 12
 _MAX_BLOCKS = 10_000

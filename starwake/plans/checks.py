@@ -1,6 +1,6 @@
 """Validation suites. Each returns one row per check, with ``passed``; ``require_passed`` makes it strict."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -76,22 +76,31 @@ def staging_health(log: DataFrame, watermark: int, strict: bool = False) -> Data
     return require_passed(report, lambda: describe_unsupported(pending_events(log, watermark))) if strict else report
 
 
+def _key_uses(rows: DataFrame, keys: Iterable[tuple[int, str]]) -> DataFrame:
+    """Each row's values of several numbered SQL expressions, as rows of ``number`` and ``key``."""
+    pairs = [f"{number}, {key}" for number, key in keys]
+    return rows.selectExpr(f"stack({len(pairs)}, {', '.join(pairs)}) AS (number, key)")
+
+
+def _by_number(labels: Iterable[str]) -> str:
+    return f"get(array({quoted_list(labels)}), number)"
+
+
 def _unmatched(uses: DataFrame, warehouse: Tables, foreign_keys: Sequence[ForeignKey]) -> DataFrame:
-    """Count equal ``uses`` as ``observed`` and keep those whose ``dimension`` has no row with their ``key``.
+    """Count equal ``_key_uses`` as ``observed``, and keep those that the numbered foreign key's dimension lacks.
 
-    Counting first shrinks a hot key to one row, and one anti join serves any number of foreign keys.
-    Deleted dimension rows count as present, because old facts may still point to them.
+    Counting first shrinks a hot key to one row, and one join serves any number of foreign keys. It is an outer join
+    because Spark would move an anti join ahead of the count. Deleted dimension rows count as present, since old facts
+    may still point to them.
     """
     present = union_all(
         warehouse.read(table).selectExpr(f"'{table.name}' AS dimension", f"{table.key[0]} AS key")
         for table in dict.fromkeys(key.dimension for key in foreign_keys)
     )
-    counted = uses.where("key IS NOT NULL").groupBy(*uses.columns).agg(F.expr("count(*) AS observed"))
-    return counted.join(present.distinct(), ["dimension", "key"], "left_anti")
-
-
-def _stacked(rows: DataFrame, tuples: Sequence[str], columns: str = "check_name, dimension, key") -> DataFrame:
-    return rows.selectExpr(f"stack({len(tuples)}, {', '.join(tuples)}) AS ({columns})")
+    counted = uses.where("key IS NOT NULL").groupBy("number", "key").agg(F.expr("count(*) AS observed"))
+    wanted = counted.selectExpr("*", f"{_by_number(key.dimension.name for key in foreign_keys)} AS dimension")
+    found = present.distinct().selectExpr("*", "true AS found")
+    return wanted.join(found, ["key", "dimension"], "left").where("found IS NULL").drop("found")
 
 
 def _totals(warehouse: Tables, names: Sequence[str], findings: Sequence[DataFrame]) -> DataFrame:
@@ -107,13 +116,15 @@ def orphan_keys(warehouse: Tables, foreign_keys: Sequence[ForeignKey] = FOREIGN_
     """Each key that active rows use and its dimension lacks, with the number of those rows."""
 
     def uses_in(table: Table) -> DataFrame:
-        own_keys = (key for key in foreign_keys if key.table == table)
-        tuples = [f"'{table.name}', '{key.column}', '{key.dimension.name}', {key.column}" for key in own_keys]
-        return _stacked(warehouse.active(table), tuples, "table_name, column_name, dimension, key")
+        own_keys = ((number, key.column) for number, key in enumerate(foreign_keys) if key.table == table)
+        return _key_uses(warehouse.active(table), own_keys)
 
     uses = union_all(map(uses_in, dict.fromkeys(key.table for key in foreign_keys)))
     return _unmatched(uses, warehouse, foreign_keys).selectExpr(
-        "table_name", "column_name", "key AS missing_key", "observed AS referring_rows"
+        f"{_by_number(key.table.name for key in foreign_keys)} AS table_name",
+        f"{_by_number(key.column for key in foreign_keys)} AS column_name",
+        "key AS missing_key",
+        "observed AS referring_rows",
     )
 
 
@@ -144,10 +155,11 @@ def validate_initial_load(
     expected_rows = expected_rows or {}
     keys = union_all(warehouse.read(table).selectExpr(*padded_key(table)) for table in STAR_TABLES)
     sizes = keys.groupBy("table_name").agg(*expressions("count(*) AS observed", "count(DISTINCT key, subkey) AS keys"))
-    uses = [f"'orphans:{k.column}', '{k.dimension.name}', {k.column}" for k in FACT_KEYS]
+    orphans = {f"orphans:{key.column}": key.column for key in FACT_KEYS}
+    uses = _key_uses(warehouse.read(FACT_ORDERS), enumerate(orphans.values()))
     findings = [
         sizes.selectExpr("concat('rows:', table_name) AS check_name", "observed", "keys AS expected"),
-        _unmatched(_stacked(warehouse.read(FACT_ORDERS), uses), warehouse, FACT_KEYS),
+        _unmatched(uses, warehouse, FACT_KEYS).selectExpr(f"{_by_number(orphans)} AS check_name", "observed"),
         *(
             warehouse.read(table).selectExpr(
                 f"'expected_rows:{table.name}' AS check_name",
@@ -157,8 +169,7 @@ def validate_initial_load(
             for table in star_tables(expected_rows)
         ),
     ]
-    names = [f"rows:{table.name}" for table in STAR_TABLES] + [f"orphans:{key.column}" for key in FACT_KEYS]
-    report = _totals(warehouse, names, findings)
+    report = _totals(warehouse, [*(f"rows:{table.name}" for table in STAR_TABLES), *orphans], findings)
     return require_passed(report) if strict else report
 
 
@@ -168,20 +179,19 @@ def validate_incremental_load(warehouse: Tables, strict: bool = False) -> DataFr
     facts = warehouse.newest(FACT_ORDERS).selectExpr("*", f"{is_repeat} AS is_repeat")
     counts = {"active_facts": "is_deleted = 0", "deleted_facts": "is_deleted = 1"}
     tallies = {"duplicate_facts": "is_deleted = 0 AND is_repeat", **counts}
-    orphans = {f"orphans:{key.column}": key for key in FACT_DIMENSION_KEYS}
-    # Tallies name no dimension, so they pass the anti join, and the facts are read and shuffled only once.
-    uses = [
-        *(f"'{name}', '{key.dimension.name}', IF(is_deleted = 0, {key.column}, NULL)" for name, key in orphans.items()),
-        *(f"'{name}', '', IF({condition}, 0L, NULL)" for name, condition in tallies.items()),
-    ]
+    # Tallies are numbered past the foreign keys, so nothing matches them, and the facts are read and shuffled once.
+    keys = {
+        **{f"orphans:{key.column}": f"IF(is_deleted = 0, {key.column}, NULL)" for key in FACT_DIMENSION_KEYS},
+        **{name: f"IF({condition}, 0L, NULL)" for name, condition in tallies.items()},
+    }
+    unmatched = _unmatched(_key_uses(facts, enumerate(keys.values())), warehouse, FACT_DIMENSION_KEYS)
     findings = [
-        _unmatched(_stacked(facts, uses), warehouse, FACT_DIMENSION_KEYS),
+        unmatched.selectExpr(f"{_by_number(keys)} AS check_name", "observed"),
         duplicate_business_keys(warehouse).selectExpr(
             "concat('duplicate_', entity, 's') AS check_name", "key_count - 1 AS observed"
         ),
     ]
-    names = ["duplicate_customers", "duplicate_products", *orphans, *tallies]
-    report = _totals(warehouse, names, findings).selectExpr(
+    report = _totals(warehouse, ["duplicate_customers", "duplicate_products", *keys], findings).selectExpr(
         "check_name", "observed", f"passed OR check_name IN ({quoted_list(counts)}) AS passed"
     )
     return require_passed(report) if strict else report
