@@ -4,11 +4,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from starwake.functions.json_fields import is_regular_image
-from starwake.functions.sql import quoted
+from starwake.functions.json_fields import is_regular_image, typed_image
+from starwake.functions.sql import if_present, named_struct, quoted
 from starwake.model.entities import ENTITIES, Entity, Field, all_fields
 from starwake.operators.frames import expressions, from_records, union_all
-from starwake.operators.images import field_value, with_image, with_json, with_members
+from starwake.operators.images import field_value, with_json, with_members
 from starwake.operators.joins import lookup
 from starwake.plans.events import is_of, per_entity
 from starwake.sources.scratch import materialize
@@ -58,7 +58,7 @@ def conversion_errors(log: DataFrame, entities: Sequence[Entity] = ENTITIES) ->
 
     def if_unfit(field: Field) -> str:
         text = f"IF({field_value(field, 'members', 'after_data')} IS NULL, members.`{field.name}`, NULL)"
-        return f"named_struct('field_name', {quoted(field.name)}, 'text', {text})"
+        return named_struct({"field_name": quoted(field.name), "text": text})
 
     entities = [entity for entity in entities if converted(entity)]
     fields = [field for field in all_fields(entities) if field.type != "string"]
@@ -78,19 +78,17 @@ def updated_field_counts(log: DataFrame, entities: Sequence[Entity] = ENTITIES)
 
     def outcome(field: Field) -> str:
         before, after = f"before.{field.column}", f"after.{field.column}"
-        return (
-            f"named_struct('field_name', {quoted(field.name)}, 'same', {before} <=> {after}, "
-            f"'filled', {before} IS NULL, 'cleared', {after} IS NULL)"
-        )
+        change = {"field_name": quoted(field.name), "filled": f"{before} IS NULL", "cleared": f"{after} IS NULL"}
+        return f"IF({before} <=> {after}, NULL, {named_struct(change)})"
+
+    def changes(entity: Entity) -> str:
+        outcomes = f"array_compact(array({', '.join(map(outcome, entity.fields))}))"
+        compared = if_present("after", typed_image("after_data", entity.fields), outcomes)
+        return if_present("before", typed_image("before_data", entity.fields), compared)
 
-    updates = log.where(f"operation = 'u' AND {is_of(entities)}")
-    updates = with_image(updates, "before_data", all_fields(entities), "before")
-    updates = with_image(updates, "after_data", all_fields(entities), "after")
-    outcomes = per_entity(entities, lambda entity: f"array({', '.join(map(outcome, entity.fields))})")
     return (
-        updates.where("before IS NOT NULL AND after IS NOT NULL")
-        .selectExpr("source_table", f"inline({outcomes})")
-        .where("NOT same")
+        log.where(f"operation = 'u' AND {is_of(entities)}")
+        .selectExpr("source_table", f"inline({per_entity(entities, changes)})")
         .groupBy("source_table", "field_name")
         .agg(*expressions("count(*) AS changes", "count_if(filled) AS filled", "count_if(cleared) AS cleared"))
     )

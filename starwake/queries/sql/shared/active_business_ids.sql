@@ -1,4 +1,5 @@
 -- with: newest_customers, newest_products
+-- The business id and key of each active customer and each active, open product.
 SELECT 'customer' AS entity, customer_alternate_key AS business_id, customer_key AS surrogate_key
 FROM newest_customers WHERE is_deleted = 0
 UNION ALL

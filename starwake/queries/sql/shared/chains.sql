@@ -1,4 +1,5 @@
 -- with: staff
+-- Every employee with themselves, at depth 0, and each manager above them.
 WITH RECURSIVE walk AS (
     SELECT employee_key, employee_key AS manager_key, parent_employee_key AS next_key, [employee_key] AS visited
     FROM staff

@@ -1,4 +1,5 @@
 -- with: latest_events
+-- The current order lines that have a current order.
 SELECT d.order_id, d.product_id, o.new_row['CustomerID'] AS customer_id,
        epoch_ms(o.new_row['OrderDate']::BIGINT)::TIMESTAMPTZ AS order_date,
        epoch_ms(o.new_row['ShippedDate']::BIGINT)::TIMESTAMPTZ AS shipped_date,

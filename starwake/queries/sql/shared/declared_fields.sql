@@ -1,3 +1,4 @@
+-- The name and type of every declared image field.
 SELECT source_table, unnest(names) AS field_name, field_type
 FROM (VALUES
     ('Customers', 'string', ['CustomerID', 'CompanyName', 'ContactName', 'ContactTitle', 'Address', 'City',

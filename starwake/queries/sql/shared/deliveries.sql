@@ -1,3 +1,4 @@
+-- Every delivered message with what its envelope says.
 WITH texts AS (SELECT *, try(decode(message_value)) AS text FROM change_messages),
 documents AS (SELECT *, CASE WHEN json_valid(text) THEN text::JSON END AS document FROM texts),
 envelopes AS (

@@ -1,4 +1,5 @@
 -- with: sales, newest_customers, newest_products, newest_geographies
+-- The active facts with the values of their dimensions.
 SELECT s.*, year(order_date)::INT AS order_year, g.country, p.category_name, c.company_name,
        p.product_alternate_key AS product_id, c.customer_alternate_key AS customer_id
 FROM sales s

@@ -1,4 +1,5 @@
 -- with: images, declared_fields
+-- Each declared field of each image: its text, and its value if it fits the type.
 SELECT *,
        CASE WHEN field_type = 'string' THEN raw
             WHEN field_type = 'boolean' AND raw IN ('true', 'false') THEN raw

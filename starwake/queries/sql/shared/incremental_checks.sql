@@ -1,4 +1,5 @@
 -- with: sales, orphaned_fact_keys, active_business_ids
+-- The checks that follow an incremental load.
 SELECT *, observed = 0 OR check_name IN ('active_facts', 'deleted_facts') AS passed
 FROM (SELECT 'duplicate_facts' AS check_name, count(*) - count(DISTINCT (order_id, product_key)) AS observed FROM sales
       UNION ALL

@@ -1,4 +1,5 @@
 -- with: key_columns, stored_rows
+-- Each foreign key of a stored fact that its dimension lacks.
 SELECT insert_seq, column_name, missing_key
 FROM (UNPIVOT (SELECT insert_seq, COLUMNS('.*_key') FROM fact_orders)
       ON COLUMNS('.*_key') INTO NAME column_name VALUE missing_key)

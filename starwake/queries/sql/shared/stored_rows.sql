@@ -1,3 +1,4 @@
+-- The key and audit columns of every row of the ten warehouse tables.
 SELECT 'dim_date' AS table_name, date_key::VARCHAR AS row_key, NULL::BIGINT AS insert_seq,
        NULL::TIMESTAMPTZ AS updated_at, 0 AS is_deleted
 FROM dim_date

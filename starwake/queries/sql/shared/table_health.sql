@@ -1,4 +1,5 @@
 -- with: stored_rows, table_names
+-- Row counts of each warehouse table.
 SELECT table_name, count(row_key) AS stored_rows,
        count(*) FILTER (place = 1 AND is_deleted = 0) AS active_rows,
        count(*) FILTER (place = 1 AND is_deleted = 1) AS deleted_rows,

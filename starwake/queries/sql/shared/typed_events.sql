@@ -1,4 +1,5 @@
 -- with: field_values
+-- All events with their typed images and business keys.
 WITH maps AS (
     SELECT event_id, side, map_from_entries(list((field_name, fit))) AS fields FROM field_values GROUP BY ALL
 )

@@ -83,9 +83,10 @@ def deliver(inbox: Path, table: Table, rows) -> None:
     """Put a file into a stream's folder that counts as later than those that are there."""
     inbox.mkdir(exist_ok=True)
     number = len(list(inbox.iterdir()))
-    file, arrival = inbox / f"{number}.parquet", time.time() + number
-    pq.write_table(arrow_table(table, rows), file)
-    os.utime(file, (arrival, arrival))
+    hidden, arrival = inbox / ".arriving", time.time() + number
+    pq.write_table(arrow_table(table, rows), hidden)
+    os.utime(hidden, (arrival, arrival))
+    hidden.rename(inbox / f"{number}.parquet")
 
 
 def write_folder(path: Path, tables: dict[str, list[dict]]) -> str:

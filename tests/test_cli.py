@@ -60,6 +60,24 @@ def test_from_a_first_refresh_to_daily_operation(starwake, tmp_path, capsys):
     assert starwake("import --warehouse @copy --lines", capsys.readouterr().out.strip()) == [(1,)]
 
 
+def test_backfill_upkeep_and_publishing(starwake, tmp_path, capsys):
+    write_folder(tmp_path / "tables", {**UNFED_ROWS, "change_messages": as_messages(first_sale())})
+    starwake(f"adopt --tables @tables {STORES}")
+    assert len(starwake("backfill --messages @tables/change_messages.parquet --staging @staging")) == 4
+    assert ("fact_orders", 1, 0, 4, 4) in starwake(f"load {STORES} --run-time 2026-01-01")
+    assert starwake(f"repair {STORES}") == []
+    assert ("fact_orders", 1, 1) in [table[:3] for table in starwake(f"rebuild {STORES}")]
+    starwake(f"compact {STORES} --small-files")
+    starwake("unused-folders --store @warehouse")
+    assert "/warehouse/fact_orders/" in capsys.readouterr().out
+
+    panels = starwake("dashboard --warehouse @warehouse --target @panels --year 2025 --country Germany")
+    assert len({panel for panel, _, _ in panels}) == 13
+    assert starwake("seed-feed --warehouse @warehouse --target @inbox") == [(1,)]
+    hours = starwake(f"live hourly-changes {FEED} --target @hours --once")
+    assert [hour[1:4] for hour in hours] == [("Order Details", "r", 1)]
+
+
 def test_strict_checks_name_what_failed(starwake, folders, capsys):
     starwake(f"adopt {STORES} --tables", folders["tangled"])
     expected = {
