@@ -18,8 +18,9 @@ from starwake.plans.backlog import DEFAULT_BATCH_SIZE, pending_events
 from starwake.plans.changes import ChangeSet
 from starwake.plans.checks import ChecksFailed, describe_unresolved, describe_unsupported
 from starwake.plans.events import is_of, touched_ids
+from starwake.plans.quarantine import not_answered_by
 from starwake.sources.scratch import scratch_tables
-from starwake.sources.staging_log import DEFAULT_LOAD, StagingLog
+from starwake.sources.staging_log import DEFAULT_LOAD, StagingLog, last_event_id
 from starwake.sources.store import Snapshot, Store, Transaction
 from starwake.sources.warehouse import Tally
 
@@ -31,7 +32,7 @@ class LoadOptions:
     batch_size: the most events in one run; None takes all that are pending.
     run_time: the time of tombstones and of changes without a source time; now if None.
     strict: fail on unsupported events and unresolved lookups, before anything is written to the warehouse, instead
-        of quarantining them.
+        of quarantining them. A lookup may still wait for a customer or product that a later batch brings.
     load_name: the name under which the watermark is kept, one for each warehouse that a log feeds.
     last_write_wins: raise a new version's ``updated_at`` to that of the stored one where needed. Versions carry
         source times but tombstones carry run times, so without this, a row that was created again before the run
@@ -121,7 +122,7 @@ def load_batch(log: StagingLog, warehouse: Store, options: LoadOptions | None =
         touched, more_pending = touched_ids(batch.events), batch.end < backlog.end
         changes = plan_changes(touched, backlog.log, backlog.end, transaction.base, at, keep, more_pending)
         if options.strict:
-            _refuse_problems(batch.events, changes)
+            _refuse_problems(batch, backlog, changes)
         written, _ = side_by_side(
             log.spark,
             lambda: append_changes(transaction, changes, options.last_write_wins),
@@ -149,6 +150,8 @@ def find_backlog(log: StagingLog, warehouse: Snapshot, options: LoadOptions) ->
     watermark = log.watermark(options.load_name, snapshot)
     applied = warehouse.marks.get(applied_mark(options.load_name), watermark)
     if applied > watermark:
+        if applied > last_event_id(log.events(snapshot)):
+            raise ChecksFailed(f"The warehouse holds event {applied}, which this log lacks: it was fed by another one.")
         log.advance_watermark(options.load_name, watermark, applied, as_utc(options.run_time))
     return Backlog.measured(snapshot, pending_events(log.events(snapshot), applied), applied)
 
@@ -158,7 +161,10 @@ def _quarantine_unsupported(transaction: Transaction, batch: Backlog) -> None:
         transaction.append(UNSUPPORTED_EVENTS, batch.events.where(f"NOT {is_of()}"))
 
 
-def _refuse_problems(events: DataFrame, changes: ChangeSet) -> None:
-    problems = f"{describe_unsupported(events)} {describe_unresolved(changes.unresolved_lookups())}".strip()
+def _refuse_problems(batch: Backlog, backlog: Backlog, changes: ChangeSet) -> None:
+    unresolved = changes.unresolved_lookups()
+    if changes.more_pending:
+        unresolved = not_answered_by(unresolved, touched_ids(pending_events(backlog.events, batch.end)))
+    problems = f"{describe_unsupported(batch.events)} {describe_unresolved(unresolved)}".strip()
     if problems:
         raise ChecksFailed(problems)

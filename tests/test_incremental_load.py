@@ -7,7 +7,7 @@ import pytest
 
 from starwake.jobs.applying import plan_changes
 from starwake.jobs.catch_up import catch_up
-from starwake.jobs.incremental import LoadOptions, load_batch
+from starwake.jobs.incremental import LoadOptions, applied_mark, load_batch
 from starwake.model.staging import CDC_EVENTS
 from starwake.model.star import (
     DIM_CUSTOMER,
@@ -150,12 +150,21 @@ def test_a_warehouse_restored_from_a_backup_catches_up_again(spark, tmp_path):
     assert load_batch(log, warehouse, OPTIONS).written[FACT_ORDERS].rows == 1
 
 
-def test_a_catch_up_validates_each_batch_and_survives_one_failure(spark, tmp_path):
+def test_a_warehouse_refuses_a_log_that_did_not_feed_it(spark, tmp_path):
+    log, warehouse = open_stores(spark, tmp_path, cdc_events=first_sale())
+    warehouse.update_marks(lambda _: {applied_mark(OPTIONS.load_name): 900})
+    with pytest.raises(ChecksFailed, match="event 900"):
+        load_batch(log, warehouse, OPTIONS)
+    assert log.watermark() == 0
+
+
+@pytest.mark.parametrize("strict", [False, True])
+def test_a_catch_up_validates_each_batch_and_survives_one_failure(spark, tmp_path, strict):
     facts_first = [{**row, "event_id": 50 - 10 * row["event_id"]} for row in first_sale()]
     log, warehouse = open_stores(spark, tmp_path, cdc_events=facts_first)
     fail(log.ledger, "record")
 
-    runs = catch_up(log, warehouse, replace(OPTIONS, batch_size=3))
+    runs = catch_up(log, warehouse, replace(OPTIONS, batch_size=3, strict=strict))
     assert [(run.watermark, run.written[FACT_ORDERS].rows) for run in runs] == [(30, 0), (40, 1)]
     reports = warehouse.read(VALIDATION_REPORTS)
     assert tuples_of(reports, "count(DISTINCT warehouse_version)", "bool_and(passed)") == [(2, True)]
