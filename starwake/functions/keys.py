@@ -1,8 +1,8 @@
 """Surrogate keys that any run can derive alone, and the identity under which addresses match.
 
 Spark has neither BLAKE2b nor Unicode case folding, so these are the library's two Python functions on executors.
-Both take Arrow batches and see only dimension rows, never events or facts. They are nested so that they are shipped
-by value and executors need not have the library installed.
+Both take Arrow batches and see only business ids and addresses. They are nested so that they are shipped by value
+and executors need not have the library installed.
 """
 
 import hashlib

@@ -15,7 +15,7 @@ from starwake.streaming.message_views import HourlyChangeCounts, OrderTotals
 def _final_result(spark: SparkSession, data_dir: str, view_type: type[LiveView], table: Table) -> DataFrame:
     work = Workspace(spark, data_dir)
     view = view_type(work.store("view"))
-    view.start(work.stream(table), work.path("progress")).awaitTermination()
+    view.start(work.stream(table, view.needs_order), work.path("progress")).awaitTermination()
     return view.result()
 
 

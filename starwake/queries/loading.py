@@ -1,6 +1,5 @@
 """The jobs that fill and maintain the warehouse, each run on a copy of the folder's tables."""
 
-import math
 from collections import Counter
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +17,7 @@ from starwake.operators.joins import lookup
 from starwake.plans.backlog import load_coverage, pending_events
 from starwake.plans.reports import order_totals, product_ids
 from starwake.queries.workspace import RUN_TIME, Workspace
+from starwake.sources.replay import batch_size_for
 from starwake.streaming.platform import keep_in_sync, run_end_to_end
 
 _LOADED_TABLES = (*FED_TABLES, *UNFED_DIMENSIONS)
@@ -47,8 +47,7 @@ def scheduled_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
     work = Workspace(spark, data_dir)
     warehouse = work.warehouse(*_LOADED_TABLES)
     pending = pending_events(work.log.events(), work.log.watermark()).count()
-    batch_size = min(math.ceil(pending / _CATCH_UP_RUNS), (pending - 1) // (_CATCH_UP_RUNS - 1))
-    catch_up(work.log, warehouse, LoadOptions(batch_size=max(batch_size, 1), run_time=RUN_TIME))
+    catch_up(work.log, warehouse, LoadOptions(batch_size=batch_size_for(pending, _CATCH_UP_RUNS), run_time=RUN_TIME))
     return order_totals(warehouse.snapshot().active(FACT_ORDERS))
 
 

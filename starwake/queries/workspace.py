@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starwake.model.staging import CDC_EVENTS, CHANGE_MESSAGES
 from starwake.model.star import FACT_ORDERS
 from starwake.model.table import Table
-from starwake.sources.feeds import replay
+from starwake.sources.replay import replay
 from starwake.sources.scratch import scratch_path
 from starwake.sources.staging_log import StagingLog
 from starwake.sources.store import Store
@@ -44,19 +44,23 @@ class Workspace:
         self._root = scratch_path(spark, "workspace")
 
     def path(self, name: str) -> str:
+        """A folder of that name inside the workspace."""
         return f"{self._root}/{name}"
 
     def store(self, name: str) -> Store:
+        """A store of that name, empty at first."""
         return Store(self.spark, self.path(name))
 
     @cached_property
     def log(self) -> StagingLog:
+        """The copy of the staging log."""
         return StagingLog(self.spark, self.path("staging")).start_from(self.tables)
 
     def warehouse(self, *tables: Table) -> Store:
+        """A warehouse with copies of these tables."""
         return self.store("warehouse").start_from(self.tables, tables)
 
-    def stream(self, table: Table) -> DataFrame:
-        """The whole table as a stream of several batches, in the order in which it was written."""
-        order = ["insert_seq"] if table.versioned else table.key
-        return replay(self.tables.read(table), table, self.path(f"{table.name}_feed"), STREAM_BATCHES, order)
+    def stream(self, table: Table, in_order: bool = True) -> DataFrame:
+        """The whole table as a stream of several batches, which rise in its key unless any order will do."""
+        order_by = table.key if in_order else ()
+        return replay(self.tables, table, self.path(f"{table.name}_feed"), STREAM_BATCHES, order_by)

@@ -1,16 +1,11 @@
-"""Streams: change messages from Kafka or from arriving files, and the replay of a stored table."""
+"""Streams of change messages, from Kafka or from arriving files."""
 
-import json
-import math
-import time
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starwake.model.staging import CHANGE_MESSAGES
 from starwake.model.table import Table
-from starwake.sources.files import Folder, unique_name
-from starwake.sources.scratch import NO_SUCCESS_MARKER
 
 DEFAULT_INTERVAL = "5 seconds"
 DEFAULT_MESSAGES_PER_BATCH = 10_000
@@ -20,8 +15,6 @@ DEFAULT_FILES_PER_BATCH = 1_000
 _BROKER_COLUMNS = ("topic", "partition", "offset", "timestamp", "key", "value")
 
 _MESSAGES_PER_TASK = 100_000
-_MIN_ROWS_PER_FILE = 2_500
-_MAX_ROWS_PER_FILE = 2_000_000
 
 
 def kafka_options(
@@ -61,30 +54,3 @@ def file_stream(
     """The rows of files as they arrive in a folder, oldest file first."""
     reader = spark.readStream.schema(table.ddl).option("maxFilesPerTrigger", files_per_batch)
     return reader.format(file_format).load(path)
-
-
-def replay(rows: DataFrame, table: Table, path: str, batches: int, order_by: Sequence[str]) -> DataFrame:
-    """All of ``rows`` as a stream of about ``batches`` batches that rise in ``order_by``.
-
-    The rows are laid out once as range-partitioned files under ``path``, many per batch when they are many.
-    A later call finds those files again, so a stream over them can be stopped and resumed.
-    """
-    spark, folder = rows.sparkSession, Folder(rows.sparkSession, path)
-    if not folder.exists("layout.json"):
-        rows_per_batch = rows.count() / batches
-        busy = min(spark.sparkContext.defaultParallelism, rows_per_batch / _MIN_ROWS_PER_FILE)
-        files_per_batch = max(1, int(busy), math.ceil(rows_per_batch / _MAX_ROWS_PER_FILE))
-        attempt = unique_name()
-        # The row's number lets a range end in the middle of a large group of copies.
-        numbered = rows.selectExpr("*", "monotonically_increasing_id() AS _number")
-        ranges = numbered.repartitionByRange(batches * files_per_batch, *order_by, "_number").drop("_number")
-        ranges.write.options(**NO_SUCCESS_MARKER).parquet(f"{folder.path}/{attempt}/written")
-
-        # A file stream goes by modification time, so the files arrive one after another in range order.
-        files = sorted(spark.read.schema(table.ddl).parquet(f"{folder.path}/{attempt}/written").inputFiles())
-        inbox, start = Folder(spark, f"{folder.path}/{attempt}/inbox"), int(time.time() * 1000)
-        for number, file in enumerate(files):
-            inbox.deliver(file, f"{number:09d}.parquet", start + number)
-        folder.create_text("layout.json", json.dumps({"inbox": f"{attempt}/inbox", "files_per_batch": files_per_batch}))
-    layout = json.loads(folder.read_text("layout.json"))
-    return file_stream(spark, f"{folder.path}/{layout['inbox']}", table, layout["files_per_batch"])

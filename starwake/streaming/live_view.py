@@ -17,6 +17,9 @@ class LiveView(ABC):
     batch that is read again after a stop, or a whole stream that is replayed, therefore changes nothing.
     """
 
+    # Whether each batch must come later than the one before it.
+    needs_order = False
+
     def __init__(self, store: Store):
         self.store = store
 

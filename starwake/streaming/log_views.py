@@ -50,6 +50,8 @@ class CurrentState(LiveView):
 class LowStockAlerts(LiveView):
     """One alert each time a product's stock falls to its reorder level. Batches must rise in event id."""
 
+    needs_order = True
+
     def prepare(self, rows: DataFrame) -> DataFrame:
         events = keyed_events(rows, [PRODUCTS.only("units_in_stock", "reorder_level")])
         is_low = "coalesce(is_live AND units_in_stock <= reorder_level, false) AS is_low"
