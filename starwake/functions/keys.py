@@ -64,6 +64,11 @@ def address_text(prefix: str = "") -> Column:
     return F.expr(f"concat_ws('|', {', '.join(escaped)})")
 
 
+def address_digits(prefix: str = "") -> Column:
+    """The digits in an address. Stripping and folding leave them alone, so addresses that differ here never match."""
+    return F.regexp_replace(F.concat_ws("", *(prefix + name for name in ADDRESS)), "[^0-9]+", "")
+
+
 def address_identity() -> Column:
     """The text under which two addresses are the same: their ``address_text``, case-folded."""
     return case_folded(address_text())

@@ -64,13 +64,18 @@ def row_per_business_id(newest: DataFrame, table: Table) -> DataFrame:
     return latest_per_key(with_id, [table.alternate_key], id_precedence(table))
 
 
-def rows_for_business_ids(versions: DataFrame, table: Table, ids: DataFrame) -> DataFrame:
-    """``row_per_business_id`` for the ids in a one-column frame. Rows of other ids may be there but mean nothing.
+def newest_of_keys_with(versions: DataFrame, table: Table, values: DataFrame) -> DataFrame:
+    """``newest_versions`` of just the keys of which some version matches a row of ``values``, by column name.
 
-    Only the versions of keys that ever carried one of the ids are shuffled, not the whole dimension.
+    Only those keys' versions are shuffled, not the whole table. A key's newest version need not match any more.
     """
-    keys = having_key(versions, ids.toDF(table.alternate_key).distinct()).select(*table.key).distinct()
-    return row_per_business_id(newest_versions(having_key(versions, keys), table), table)
+    keys = having_key(versions, values.distinct()).select(*table.key).distinct()
+    return newest_versions(having_key(versions, keys), table)
+
+
+def rows_for_business_ids(versions: DataFrame, table: Table, ids: DataFrame) -> DataFrame:
+    """``row_per_business_id`` for the ids in a one-column frame. Rows of other ids may be there but mean nothing."""
+    return row_per_business_id(newest_of_keys_with(versions, table, ids.toDF(table.alternate_key)), table)
 
 
 def outranking(versions: DataFrame, stored: DataFrame, table: Table) -> DataFrame:

@@ -1,5 +1,7 @@
 """Derived keys, address identities and calendar values."""
 
+import re
+import sys
 from datetime import date, timedelta
 
 from starwake.functions.calendar import calendar_columns, date_key, in_year, lenient_timestamp, storage_month
@@ -29,6 +31,11 @@ def test_addresses_match_across_case_and_outer_space_only(spark):
     assert {row[:-1]: row[-1] for row in found} == expected
 
 
+def test_case_folding_never_adds_or_removes_a_digit():
+    every_character = "".join(map(chr, range(sys.maxunicode + 1)))
+    assert re.sub("[^0-9]+", "", every_character.casefold()) == "0123456789"
+
+
 def test_calendar_columns_over_a_leap_year(spark):
     days = [date(1900, 3, 1), *(date(2023, 12, 25) + timedelta(days=n) for n in range(380)), date(9999, 12, 31)]
     seasons = ["Winter", "Spring", "Summer", "Autumn"]
