@@ -53,11 +53,15 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, text: str) -> bool:
+        """Like ``create``, for a UTF-8 file."""
+        return self.create(name, text.encode())
+
+    def create(self, name: str, content: bytes) -> bool:
         """Make a file appear complete or not at all. Returns false, changing nothing, if it exists."""
         draft = self._child(posixpath.join(posixpath.dirname(name), f".{unique_name()}.draft"))
         stream = self._fs.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         context = self._hadoop.FileContext.getFileContext(draft.toUri(), self._configuration)
