@@ -67,8 +67,8 @@ def embedding_groups(
     digest = F.unhex(F.md5(F.col("vector").cast("string"))).alias("digest")
     rows = embeddings.select("vec_id", F.when(vectors.is_usable(dimension), F.col("embedding")).alias("vector"))
     with scratch_tables(embeddings.sparkSession) as keep:
-        copies = vectors.usable_vectors(embeddings, dimension).groupBy("vector")
-        distinct = keep(copies.agg(F.min("id").alias("id"), F.count("*").alias("copies")).select("*", digest))
+        copies = vectors.usable_vectors(embeddings, dimension).groupBy(digest, "vector")
+        distinct = keep(copies.agg(F.min("id").alias("id"), F.count("*").alias("copies")))
         found = keep(_local_links(distinct, dimension, count, min_cosine, settings, keep))
         components = connected_components(found.where("id != root").select("id", "root"), keep)
         among_copies = distinct.where("copies > 1").selectExpr("digest", "id", "copies - 1 AS links")
