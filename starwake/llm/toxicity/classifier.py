@@ -5,7 +5,6 @@ repeatedly finds each sampled document's worst window and learns the label from
 counts its words and n-grams. Scoring is one pass over the texts without a shuffle.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,7 +15,8 @@ from pyspark.sql import functions as F
 from starwake.llm.support.documents import KEY, document_key
 from starwake.llm.support.workers import ship_package, text_chunks
 from starwake.llm.toxicity import network
-from starwake.llm.toxicity.inputs import Lexicon, Passages, Words
+from starwake.llm.toxicity.inputs import Lexicon, Passages
+from starwake.llm.toxicity.selection import telling_features, without_bystanders, word_odds
 from starwake.sources.scratch import Materializer, scratch_tables
 
 _CHUNK_BYTES = 2 << 20
@@ -35,13 +35,14 @@ class Training:
     sample_bytes: int = 5 << 20
     lexicon_size: int = 8192
     min_evidence: float = 14.0
-    window: int = 32
-    stride: int = 24
+    window: int = 128
+    stride: int = 96
     embedding_width: int = 8
     units: int = 16
     passes: int = 3
-    steps_per_pass: int = 120
-    batch_size: int = 64
+    steps_per_pass: int = 60
+    batch_size: int = 48
+    dropout: float = 0.25
     seed: int = 0
 
     def __post_init__(self):
@@ -65,7 +66,7 @@ class ToxicityModel:
             passages = Passages(chunk, self.lexicon, self.window, self.stride)
             worst = np.full(len(chunk), -np.inf)
             np.maximum.at(worst, passages.texts, network.window_logits(self.weights, passages).astype(np.float64))
-            scores.append(np.exp(-np.logaddexp(0, -worst)))
+            scores.append(_probability(worst))
         return np.concatenate(scores)
 
     def score(self, spark: SparkSession, text: Column | str = "text") -> Column:
@@ -88,22 +89,31 @@ def train_toxicity(documents: DataFrame, labels: DataFrame, training: Training =
     """
     ship_package(documents.sparkSession)
     with scratch_tables(documents.sparkSession) as keep:
-        sampled = _sample(documents, labels, training, keep)
+        known = keep(labels.where("toxic IN (0, 1)").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic")))
+        toxic_share = known.agg(F.avg("toxic")).first()[0]
+        sampled = _sample(documents, known, training, keep)
         sample = sampled.toArrow().sort_by([(name, "ascending") for name in KEY])
-        is_toxic = sample["toxic"].to_numpy() == 1
-        lexicon = _telling_features(sampled, int(is_toxic.sum()), int((~is_toxic).sum()), training)
+        texts, is_toxic = sample["text"].combine_chunks(), sample["toxic"].to_numpy() == 1
+        sizes = int(is_toxic.sum()), int((~is_toxic).sum())
+        candidates = telling_features(sampled, *sizes, training.min_evidence, training.lexicon_size)
+    lexicon = without_bystanders(candidates, texts.filter(is_toxic))
     random = np.random.default_rng(training.seed)
     weights = network.initial_weights(lexicon, training.embedding_width, training.units, random)
-    passages = Passages(sample["text"].combine_chunks(), lexicon, training.window, training.stride)
-    _fit(weights, passages, is_toxic[passages.texts], passages.suspicion(lexicon), training, random)
+    passages = Passages(texts, lexicon, training.window, training.stride)
+    first_guess = passages.window_sums(word_odds(passages, lexicon))
+    labelled = is_toxic[passages.texts]
+    if labelled.any() and not labelled.all():
+        _fit(weights, passages, labelled, first_guess, training, random)
+        _calibrate(weights, passages, labelled, toxic_share)
+    else:
+        weights["bias"][:] = np.inf if labelled.any() else -np.inf
     return ToxicityModel(lexicon, weights, training.window, training.stride)
 
 
 def _sample(documents: DataFrame, labels: DataFrame, training: Training, keep: Materializer) -> DataFrame:
     """Documents of each class in hash order, as far as the bounds allow. Only the chosen texts are shuffled."""
-    known = labels.where("toxic IN (0, 1)").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
     sized = documents.select("doc_id", *document_key(), F.octet_length("text").alias("size")).distinct()
-    labelled = sized.where(F.col("size").between(1, training.sample_bytes)).join(known, "doc_id")
+    labelled = sized.where(F.col("size").between(1, training.sample_bytes)).join(labels, "doc_id")
     shuffled = Window.partitionBy("toxic").orderBy(F.xxhash64(F.lit(training.seed), *KEY), *KEY)
     # Spark applies this bound in every task before it shuffles, so no task gets a whole class.
     first = labelled.withColumn("place", F.row_number().over(shuffled)).where(f"place <= {training.sample_documents}")
@@ -112,50 +122,6 @@ def _sample(documents: DataFrame, labels: DataFrame, training: Training, keep: M
     return keep(texts.distinct())
 
 
-def _telling_features(sample: DataFrame, toxic: int, clean: int, training: Training) -> Lexicon:
-    """The words and n-grams that depend most on the label, in a sample of so many toxic and clean documents."""
-    counted = sample.select("text", "toxic").mapInArrow(_count_features, "word binary, gram long, toxic int, n long")
-    counts = counted.groupBy("word", "gram").agg(
-        F.sum(F.col("n") * F.col("toxic")).alias("in_toxic"), F.sum(F.col("n") * (1 - F.col("toxic"))).alias("in_clean")
-    )
-
-    def likelihood(having: Column, documents: int) -> Column:
-        parts = (having, documents - having)
-        return sum(F.when(part > 0, part * F.log(part / max(documents, 1))).otherwise(0.0) for part in parts)
-
-    in_toxic, in_clean = F.col("in_toxic"), F.col("in_clean")
-    apart, alike = likelihood(in_toxic, toxic) + likelihood(in_clean, clean), likelihood(in_toxic + in_clean, toxic + clean)
-    prior = 1 / max(toxic + clean, 1)
-    log_odds = F.log((in_toxic / max(toxic, 1) + prior) / (in_clean / max(clean, 1) + prior))
-    rated = counts.select("word", "gram", (2 * (apart - alike)).alias("evidence"), log_odds.alias("log_odds"))
-    telling = rated.where(F.col("evidence") >= training.min_evidence)
-    features = telling.orderBy(F.desc("evidence"), "word", "gram").limit(training.lexicon_size).toArrow()
-    words, grams = features.filter(features["word"].is_valid()), features.filter(features["gram"].is_valid())
-    return Lexicon(
-        words["word"].combine_chunks().cast(pa.large_binary()),
-        grams["gram"].combine_chunks(),
-        words["log_odds"].to_numpy(),
-        grams["log_odds"].to_numpy(),
-    )
-
-
-def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many texts of each class each word and each n-gram occurs."""
-    for batch in batches:
-        for label in (0, 1):
-            for chunk in text_chunks(batch["text"].filter(batch["toxic"].to_numpy() == label), _CHUNK_BYTES // 2):
-                words = Words.of(chunk)
-                word_counts, grams, gram_counts = words.text_counts()
-                yield pa.record_batch(
-                    {
-                        "word": pa.concat_arrays([words.distinct.cast(pa.binary()), pa.nulls(len(grams), pa.binary())]),
-                        "gram": pa.concat_arrays([pa.nulls(len(word_counts), pa.int64()), pa.array(grams)]),
-                        "toxic": np.full(len(word_counts) + len(grams), label, np.int32),
-                        "n": np.concatenate([word_counts, gram_counts]),
-                    }
-                )
-
-
 def _fit(
     weights: network.Weights,
     passages: Passages,
@@ -168,9 +134,6 @@ def _fit(
 
     A batch takes equally from the worst windows of toxic texts and of clean ones, and from all clean windows.
     """
-    if labels.all() or not labels.any():
-        weights["bias"][:] = np.inf if labels.any() else -np.inf
-        return
     rates = dict.fromkeys(weights, 0.02) | {"words": 0.005, "grams": 0.005, "heads": 0.05, "bias": 0.05}
     optimiser = network.Adam(weights, rates, decay=0.02)
     steps = training.passes * training.steps_per_pass
@@ -180,11 +143,25 @@ def _fit(
             pools = worst[labels[worst]], worst[~labels[worst]], np.flatnonzero(~labels)
         chosen = np.concatenate([random.choice(pool, training.batch_size // len(pools)) for pool in pools])
         windows = passages.windows(chosen)
-        kept = random.random((*windows.shape, 2)).repeat(training.embedding_width, axis=2) > 0.25
+        kept = random.random((*windows.shape, 2)).repeat(training.embedding_width, axis=2) >= training.dropout
         _, gradients = network.loss_and_gradients(weights, passages, windows, labels[chosen].astype(np.float32), kept)
         optimiser.step(gradients, scale=1 - step / steps)
 
 
+def _calibrate(weights: network.Weights, passages: Passages, labels: np.ndarray, toxic_share: float) -> None:
+    """Shift the bias so that documents' mean score is ``toxic_share`` at that share, which batches exaggerate."""
+    logits = network.window_logits(weights, passages)
+    worst = _worst_windows(passages, logits)
+    shifts = np.linspace(-8, 8, 321)
+    scores = _probability(logits[worst] + shifts[:, None])
+    means = toxic_share * scores[:, labels[worst]].mean(axis=1) + (1 - toxic_share) * scores[:, ~labels[worst]].mean(axis=1)
+    weights["bias"] += np.interp(toxic_share, means, shifts)
+
+
+def _probability(logits: np.ndarray) -> np.ndarray:
+    return np.exp(-np.logaddexp(0, -logits))
+
+
 def _worst_windows(passages: Passages, logits: np.ndarray) -> np.ndarray:
     order = np.lexsort([-logits, passages.texts])
     return order[np.unique(passages.texts, return_index=True)[1]]

@@ -57,30 +57,16 @@ class Words:
                 fits = room >= size
                 yield words[fits], packed[fits]
 
-    def text_counts(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """In how many texts each distinct word occurs; the distinct n-grams; and in how many texts each of them does."""
-        count = len(self.bounds)
-        words, texts = np.divmod(_distinct(self.sequence.astype(np.int64) * count + expand(np.diff(self.bounds))[0]), count)
-        word_counts = np.bincount(words, minlength=len(self.distinct))
-        first_text = word_counts.cumsum() - word_counts
-        all_grams, gram_counts = [], []
-        for owners, grams in self.grams():
-            grams, numbers = np.unique(grams, return_inverse=True)
-            uses, nth = expand(word_counts[owners])
-            pairs = _distinct(numbers[uses] * count + texts[first_text[owners[uses]] + nth])
-            all_grams.append(grams)
-            gram_counts.append(np.bincount(pairs // count, minlength=len(grams)))
-        return word_counts, np.concatenate(all_grams), np.concatenate(gram_counts)
 
-
-@dataclass(frozen=True)
 class Lexicon:
-    """The words and n-grams that have an embedding, and the log odds of toxic to clean texts having each."""
+    """The words and n-grams that have an embedding, from a table of ``features`` that are a ``word`` or a ``gram``.
+
+    A feature has the ``log_odds`` of toxic to clean texts having it.
+    """
 
-    words: pa.Array
-    grams: pa.Array
-    word_odds: np.ndarray
-    gram_odds: np.ndarray
+    def __init__(self, features: pa.Table):
+        self.words = features.filter(features["word"].is_valid())
+        self.grams = features.filter(features["gram"].is_valid())
 
 
 class Passages:
@@ -91,8 +77,8 @@ class Passages:
 
     def __init__(self, texts: pa.Array, lexicon: Lexicon, size: int, stride: int):
         words = Words.of(texts)
-        self._sequence, self._size = words.sequence, size
-        self.word_rows = _rows_in(words.distinct, lexicon.words)
+        self.words, self._size = words, size
+        self.word_rows = _rows_in(words.distinct, lexicon.words["word"].cast(pa.large_binary()))
         owners, rows = zip(*((owners[rows >= 0], rows[rows >= 0]) for owners, rows in _gram_rows(words, lexicon)))
         owners = np.concatenate(owners)
         self._gram_rows = np.concatenate(rows)[owners.argsort(kind="stable")]
@@ -111,7 +97,7 @@ class Passages:
     def windows(self, chosen: np.ndarray | slice) -> np.ndarray:
         """The numbers of the words in some windows, by place and window, with ``PADDING`` after a short text."""
         places = self._starts[chosen] + np.arange(self._size)[:, None]
-        return np.where(places < self._ends[chosen], self._sequence.take(places, mode="clip"), PADDING)
+        return np.where(places < self._ends[chosen], self.words.sequence.take(places, mode="clip"), PADDING)
 
     def grams_of(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """For each known n-gram of these words: the word's place among them, the n-gram's row, and its weight."""
@@ -120,25 +106,15 @@ class Passages:
         weights = (counts[places, None] ** -0.5).astype(np.float32)
         return places, self._gram_rows[self._gram_starts[words][places] + number], weights
 
-    def suspicion(self, lexicon: Lexicon) -> np.ndarray:
-        """A first guess at each window's toxicity, from the log odds of its words and their n-grams alone."""
-        words = np.arange(len(self.word_rows))
-        places, rows, weights = self.grams_of(words)
-        odds = np.append(lexicon.word_odds, 0)[self.word_rows]
-        odds += np.bincount(places, lexicon.gram_odds[rows] * weights[:, 0], len(words))
-        running = np.append(0, (np.maximum(odds, 0) ** 3)[self._sequence].cumsum())
+    def window_sums(self, per_word: np.ndarray) -> np.ndarray:
+        """For each window, the sum over its words of a value per distinct word."""
+        running = np.append(0, per_word[self.words.sequence].cumsum())
         return running[np.minimum(self._starts + self._size, self._ends)] - running[self._starts]
 
 
-def _distinct(values: np.ndarray) -> np.ndarray:
-    """The sorted distinct values of non-negative integers."""
-    values = np.sort(values)
-    return values[np.diff(values, prepend=-1) > 0]
-
-
 def _gram_rows(words: Words, lexicon: Lexicon) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    return ((owners, _rows_in(grams, lexicon.grams)) for owners, grams in words.grams())
+    return ((owners, _rows_in(grams, lexicon.grams["gram"])) for owners, grams in words.grams())
 
 
-def _rows_in(values: pa.Array | np.ndarray, known: pa.Array) -> np.ndarray:
+def _rows_in(values: pa.Array | np.ndarray, known: pa.ChunkedArray) -> np.ndarray:
     return pc.index_in(values, value_set=known).fill_null(-1).to_numpy()

@@ -7,6 +7,7 @@ matrix product per place serves both directions of all windows.
 """
 
 import numpy as np
+import pyarrow as pa
 
 from starwake.llm.toxicity.inputs import PADDING, Lexicon, Passages
 
@@ -18,12 +19,13 @@ _WINDOWS_AT_ONCE = 256
 def initial_weights(lexicon: Lexicon, width: int, units: int, random: np.random.Generator) -> Weights:
     """Random weights, except that each embedding starts along one direction at its feature's log odds of toxicity."""
 
-    def embeddings(odds: np.ndarray) -> np.ndarray:
+    def embeddings(features: pa.Table) -> np.ndarray:
+        odds = features["log_odds"].to_numpy()
         return np.outer(odds, random.normal(0, 0.15, width)) + random.normal(0, 0.01, (len(odds), width))
 
     weights = {
-        "words": embeddings(lexicon.word_odds),
-        "grams": embeddings(lexicon.gram_odds),
+        "words": embeddings(lexicon.words),
+        "grams": embeddings(lexicon.grams),
         "input": random.normal(0, (2 * width) ** -0.5, (2, 3 * units, 2 * width)),
         "state": random.normal(0, 0.5 * units**-0.5, (2, 3 * units, units)),
         "gate_bias": np.zeros((2, 3 * units, 1)),
