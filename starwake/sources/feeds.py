@@ -16,6 +16,9 @@ _BROKER_COLUMNS = ("topic", "partition", "offset", "timestamp", "key", "value")
 
 _MESSAGES_PER_TASK = 100_000
 
+# Spark would ignore any file that is over a week older than the newest one it has seen.
+_ANY_FILE_AGE = "3650000d"
+
 
 def kafka_options(
     servers: str, topics: Sequence[str], messages_per_batch: int = DEFAULT_MESSAGES_PER_BATCH
@@ -51,6 +54,6 @@ def file_stream(
     files_per_batch: int = DEFAULT_FILES_PER_BATCH,
     file_format: str = "parquet",
 ) -> DataFrame:
-    """The rows of files as they arrive in a folder, oldest file first."""
-    reader = spark.readStream.schema(table.ddl).option("maxFilesPerTrigger", files_per_batch)
+    """The rows of files as they arrive in a folder, oldest file first. A file counts however old it is on arrival."""
+    reader = spark.readStream.schema(table.ddl).options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_FILE_AGE)
     return reader.format(file_format).load(path)
