@@ -1,58 +1,72 @@
 """A daily forecast of order volume."""
 
-from datetime import date, timedelta
+from datetime import date
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
+import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from starwake.functions import measures
 from starwake.functions.calendar import utc_day
+from starwake.operators.frames import expressions
 from starwake.sources.scratch import materialize
 
 _YEAR = 365.25
 _YEARLY_HARMONICS = 3
-_RIDGE = 0.001
-# No forecast exceeds the busiest day seen by more than this factor, however steep a short history looks.
-_MAX_GROWTH = 5
+_HALF_LIFE_YEARS = 3
+# A day without orders is evidence only this long after a day with some.
+_ACTIVITY_DAYS = 28
+# The pull of growth, seasons and weekdays towards 0, in days of evidence. The level itself is all but free.
+_RIDGE = 3.0
+_LEVEL_RIDGE = 1e-12
 
 
-def forecast_order_volume(facts: DataFrame, first_day: date, last_day: date, history_years: int = 4) -> DataFrame:
+def forecast_order_volume(facts: DataFrame, first_day: date, last_day: date) -> DataFrame:
     """The actual and the forecast number of orders for each day from ``first_day`` to ``last_day``.
 
-    Growth, yearly seasons and weekdays multiply, so they are fitted to the logarithm of the volume, on the days before
-    ``first_day`` only. On that scale a single freak day weighs little, and least squares cannot fail to converge.
-    Looking back ``history_years`` keeps orders with a mistyped year from bending the trend.
+    Growth, yearly seasons and weekdays multiply, so one ridge regression fits them to the logarithm of the volume, on
+    all days before ``first_day``. A short history cannot overcome the ridge and gives a nearly flat forecast; none
+    gives 0. A day weighs less the older it is and the fewer days before it had orders, so an order with a mistyped
+    year bends nothing. Spark sums the normal equations, and only those are collected.
     """
     dated = facts.where("order_date IS NOT NULL")
     volumes = materialize(dated.groupBy(utc_day("order_date").alias("order_day")).agg(measures.distinct_orders()))
-    horizon = _every_day(volumes, first_day, last_day)
-
-    earliest = first_day - timedelta(days=history_years * _YEAR)
-    past = volumes.where(f"order_day >= DATE'{earliest}' AND order_day < DATE'{first_day}'")
-    start, total, peak = past.selectExpr("min(order_day)", "sum(distinct_orders)", "max(distinct_orders)").first()
-    days = (first_day - start).days if start else 0
-    if days < _YEAR or total == days * peak:
-        # Seasons cannot be told from growth in under a year, and a constant history has neither.
-        return horizon.selectExpr("*", f"double({total / days if days else 0}) AS forecast_orders")
-
-    history = _every_day(volumes, start, first_day - timedelta(days=1)).selectExpr("*", "log1p(actual_orders) AS label")
-    model = LinearRegression(solver="normal", regParam=_RIDGE).fit(_with_features(materialize(history), first_day))
-    forecast = f"greatest(0D, least(expm1(prediction), {_MAX_GROWTH * peak})) AS forecast_orders"
-    return model.transform(_with_features(horizon, first_day)).selectExpr(*horizon.columns, forecast)
-
-
-def _every_day(volumes: DataFrame, first: date, last: date) -> DataFrame:
-    days = volumes.sparkSession.sql(f"SELECT explode(sequence(DATE'{first}', DATE'{last}')) AS order_day")
-    counted = days.join(volumes, "order_day", "left")
-    return counted.selectExpr("order_day", "coalesce(distinct_orders, 0) AS actual_orders")
-
-
-def _with_features(days: DataFrame, origin: date) -> DataFrame:
-    years = f"datediff(order_day, DATE'{origin}') / {_YEAR}D"
-    features = {"trend": years}
-    for k in range(1, _YEARLY_HARMONICS + 1):
-        features |= {f"{wave}_{k}": f"{wave}(2 * pi() * {k} * {years})" for wave in ("sin", "cos")}
-    features |= {f"weekday_{number}": f"double(weekday(order_day) = {number})" for number in range(1, 7)}
-    described = days.selectExpr("*", *(f"{sql} AS {name}" for name, sql in features.items()))
-    return VectorAssembler(inputCols=list(features), outputCol="features").transform(described)
+    weights = _fit(volumes.where(f"order_day < DATE'{first_day}'"), first_day)
+
+    days = facts.sparkSession.sql(f"SELECT explode(sequence(DATE'{first_day}', DATE'{last_day}')) AS order_day")
+    terms = (F.expr(feature) * weight for feature, weight in zip(_features(f"DATE'{first_day}'"), weights, strict=True))
+    return days.join(volumes, "order_day", "left").select(
+        "order_day",
+        F.expr("coalesce(distinct_orders, 0) AS actual_orders"),
+        F.greatest(F.expm1(sum(terms)), F.lit(0.0)).alias("forecast_orders"),
+    )
+
+
+def _fit(past: DataFrame, first_day: date) -> list[float]:
+    reached = past.selectExpr("*", f"explode(sequence(0, {_ACTIVITY_DAYS})) AS later")
+    days = reached.groupBy(F.date_add("order_day", "later").alias("order_day")).agg(
+        *expressions(
+            "log1p(sum(IF(later = 0, distinct_orders, 0))) AS label",
+            f"(1 + count_if(later > 0)) / {_ACTIVITY_DAYS + 1} AS activity",
+        )
+    )
+    days = days.where(f"order_day < DATE'{first_day}'").withColumn("latest", past.agg(F.max("order_day")).scalar())
+    features = _features("latest")
+    weighted = days.selectExpr(
+        f"pow(activity, 3) * pow(2, datediff(order_day, latest) / {_HALF_LIFE_YEARS * _YEAR}D) AS weight",
+        f"array({', '.join(features)}, label) AS values",
+    )
+    products = weighted.selectExpr("*", "posexplode(values) AS (i, a)").selectExpr("*", "posexplode(values) AS (j, b)")
+    sums = np.zeros((len(features) + 1,) * 2)
+    for i, j, total in products.groupBy("i", "j").agg(F.expr("sum(weight * a * b)")).collect():
+        sums[i, j] = total
+    ridge = np.diag([_LEVEL_RIDGE] + [_RIDGE] * (len(features) - 1))
+    return np.linalg.solve(sums[:-1, :-1] + ridge, sums[:-1, -1]).tolist()
+
+
+def _features(origin: str) -> list[str]:
+    """SQL for level, years since ``origin``, seasons and weekdays. The forecast's growth starts where history ends."""
+    angle = f"2 * pi() * unix_date(order_day) / {_YEAR}D"
+    seasons = [f"{wave}({k} * {angle})" for k in range(1, _YEARLY_HARMONICS + 1) for wave in ("sin", "cos")]
+    weekdays = [f"double(weekday(order_day) = {number})" for number in range(7)]
+    return ["1D", f"datediff(order_day, {origin}) / {_YEAR}D", *seasons, *weekdays]

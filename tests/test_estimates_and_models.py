@@ -11,7 +11,7 @@ from starwake.learning.order_volume import forecast_order_volume
 from starwake.model.star import FACT_ORDERS
 from starwake.sources.tables import ParquetFolder
 from tests.support import brute_force as brute
-from tests.support.rows import assert_same_rows, at, grouped, rows_of
+from tests.support.rows import assert_same_rows, at, frame, grouped, rows_of, tuples_of
 
 ANY_DATA = pytest.mark.parametrize("folder", ["large", "tangled", "empty"])
 ENOUGH_DATA = pytest.mark.parametrize("folder", ["large"])
@@ -100,6 +100,27 @@ def test_one_freak_day_does_not_derail_the_forecast(spark):
     assert all(9 < row["forecast_orders"] < 13 for row in forecast)
 
 
+def forecast_after(spark, days_ago: list[int]) -> np.ndarray:
+    orders = [(number, at("2025-01-01") - timedelta(days=days)) for number, days in enumerate(days_ago)]
+    facts = frame(spark, "order_id bigint, order_date timestamp", orders)
+    return np.array([day[2] for day in tuples_of(forecast_order_volume(facts, date(2025, 1, 1), date(2025, 6, 30)))])
+
+
+def test_one_stray_order_at_any_past_date_hardly_moves_the_forecast(spark):
+    history = [days for days in range(1, 501) for _ in range(18 + days % 5)]
+    usual = forecast_after(spark, history)
+    assert usual == pytest.approx(20, rel=0.05)
+    for stray in (505, 520, 600, 1400, 700_000):
+        assert forecast_after(spark, [*history, stray]) == pytest.approx(usual, rel=0.05)
+
+
+def test_one_model_serves_a_short_history_and_an_old_one(spark):
+    assert forecast_after(spark, [1, 2, 3] * 10) == pytest.approx(10, rel=0.01)
+    assert forecast_after(spark, list(range(2000, 2400)) * 10).mean() > 3
+    busy_tuesdays = forecast_after(spark, list(range(1, 200)) * 10 + list(range(1, 200, 7)) * 20)
+    assert busy_tuesdays[6::7].mean() > 2 * busy_tuesdays[::7].mean()
+
+
 @ENOUGH_DATA
 @of_query("late_shipment_risk")
 def test_late_orders_have_the_higher_risk(actual):
