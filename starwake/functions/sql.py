@@ -30,3 +30,9 @@ def let(name: str, value: str, body: str) -> str:
 def if_present(name: str, value: str, body: str) -> str:
     """Like ``let``, but null if ``value`` is null."""
     return let(name, value, f"IF({name} IS NULL, NULL, {body})")
+
+
+def count_below(sorted_array: str, value: str) -> str:
+    """How many elements of an ascending array are less than ``value``, by binary search."""
+    strides = ", ".join(str(2**power) for power in reversed(range(24)))
+    return f"aggregate(array({strides}), 0, (i, s) -> IF(get({sorted_array}, i + s - 1) < {value}, i + s, i))"

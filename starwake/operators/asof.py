@@ -1,16 +1,13 @@
 """The as-of join: what held for a key at a given time."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starwake.operators.frames import union_all
 from starwake.operators.joins import lookup
-from starwake.operators.sequences import with_earlier
-
-# Blocks of 2 ** 30 microseconds, about eighteen minutes.
-TIME_BLOCK_BITS = 30
+from starwake.operators.sequences import along, earlier
 
 
 def as_of_join(
@@ -20,7 +17,7 @@ def as_of_join(
     row_time: str,
     history_time: str,
     values: Sequence[str],
-    block_bits: int = TIME_BLOCK_BITS,
+    materialize: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
     """Add to each row the ``values`` of its key's latest ``history`` entry at or before ``row_time``.
 
@@ -42,7 +39,7 @@ def as_of_join(
         .groupBy(*key, "_at")
         .agg(F.max("_entry").alias("_entry"), F.max("_asked").alias("_asked"))
     )
-    carried = with_earlier(timeline, key, "_at", "max", "_entry", "_earlier", block_bits)
+    carried = along(timeline, key, "_at", materialize, _earlier=earlier("max", "_entry"))
     answers = carried.where("_asked").selectExpr(*key, "_at", "coalesce(_entry, _earlier) AS _entry")
     matched = lookup(timed, answers, [*key, "_at"])
     return matched.select(*rows.columns, *(f"_entry.{value}" for value in values))

@@ -1,90 +1,90 @@
 """Ordered operations per key (previous, next, running totals) without a task per key.
 
-A window partitioned by key puts all rows of a hot key into one task. Here the integer ``position`` that
-orders the rows, such as an event id or an offset, is cut into blocks of ``2 ** block_bits`` values.
-Windows run inside a block, and only one or two rows per block meet to carry values across blocks. The
-blocks follow from the data alone, without sampling, so a task that is run again gives the same rows.
-
-``position`` must be unique within a key.
+A window partitioned by key puts all rows of a hot key into one task. Here a hash picks one row in some thousand, and
+each picked row starts a new block of its key. Blocks therefore hold about equally many rows, however sparse the
+positions are. The rows are shuffled once, by key and block; what has to cross blocks is worked out on one row per block
+and joined back.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from starwake.functions.sql import count_below
+from starwake.operators.frames import expressions
 
-BLOCK_BITS = 15
+ROWS_PER_BLOCK = 2048
+
+# Larger tables get larger blocks, not more of them. This bounds the two tables that are broadcast.
+_MAX_CUTS = 8192
 
-_MERGE = {
-    "sum": "coalesce({0}, 0) + coalesce({1}, 0)",
-    "max": "greatest({0}, {1})",
-    "min": "least({0}, {1})",
-}
 _EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+_MERGE = {"sum": "coalesce({0}, 0) + coalesce({1}, 0)", "max": "greatest({0}, {1})", "min": "least({0}, {1})"}
 
 
-def _over(partition: Sequence[str], order: str, frame: str = "") -> str:
-    return f"OVER (PARTITION BY {', '.join(partition)} ORDER BY {order} {frame})"
+@dataclass(frozen=True)
+class Ordered:
+    """A column for ``along``.
 
+    The ``window`` function of ``value`` runs over a block's rows, and again over the ``summary`` of each block.
+    ``merge`` combines the two answers.
+    """
 
-def _with_block(rows: DataFrame, position: str, block_bits: int) -> DataFrame:
-    return rows.selectExpr("*", f"shiftright({position}, {block_bits}) AS _block")
+    value: str
+    summary: str
+    window: str
+    merge: str
+    frame: str = ""
 
 
-def _with_neighbour(
-    rows: DataFrame, shift: str, key: Sequence[str], position: str, value: str, alias: str, block_bits: int
-) -> DataFrame:
-    in_block = _over([*key, "_block"], position)
-    local = _with_block(rows, position, block_bits).selectExpr(
-        "*",
-        f"{shift}({value}) {in_block} AS _near",
-        f"{shift}({position}) {in_block} IS NOT NULL AS _found",
-        f"lag({position}) {in_block} IS NULL OR lead({position}) {in_block} IS NULL AS _edge",
-    )
-    among_edges = _over([*key, "IF(_edge, NULL, _block)"], position)
-    neighbour = f"IF(_found, _near, {shift}({value}) {among_edges})"
-    return local.selectExpr(*rows.columns, f"{neighbour} AS {alias}")
+def previous(value: str) -> Ordered:
+    """The SQL expression ``value`` in the key's previous row; null in its first row."""
+    return Ordered(f"struct({value} AS value)", "max_by({0}, {1})", "lag", "coalesce({0}, {1}).value")
 
 
-def with_previous(
-    rows: DataFrame, key: Sequence[str], position: str, value: str, alias: str, block_bits: int = BLOCK_BITS
-) -> DataFrame:
-    """Add the SQL expression ``value`` of the key's previous row as ``alias``; null on its first row."""
-    return _with_neighbour(rows, "lag", key, position, value, alias, block_bits)
+def following(value: str) -> Ordered:
+    """The SQL expression ``value`` in the key's next row; null in its last row."""
+    return Ordered(f"struct({value} AS value)", "min_by({0}, {1})", "lead", "coalesce({0}, {1}).value")
 
 
-def with_next(
-    rows: DataFrame, key: Sequence[str], position: str, value: str, alias: str, block_bits: int = BLOCK_BITS
-) -> DataFrame:
-    """Add the SQL expression ``value`` of the key's next row as ``alias``; null on its last row."""
-    return _with_neighbour(rows, "lead", key, position, value, alias, block_bits)
+def earlier(aggregate: str, value: str) -> Ordered:
+    """The ``sum``, ``max`` or ``min`` of ``value`` over the key's earlier rows: without any, 0 or else null."""
+    return Ordered(value, f"{aggregate}({{0}})", aggregate, _MERGE[aggregate], _EARLIER_ROWS)
 
 
-def with_earlier(
+def along(
     rows: DataFrame,
     key: Sequence[str],
     position: str,
-    aggregate: str,
-    value: str,
-    alias: str,
-    block_bits: int = BLOCK_BITS,
+    materialize: Callable[[DataFrame], DataFrame],
+    rows_per_block: int = ROWS_PER_BLOCK,
+    **columns: Ordered,
 ) -> DataFrame:
-    """Add the ``sum``, ``max`` or ``min`` of ``value`` over all earlier rows of the key as ``alias``.
+    """Add the ``columns``, taken along each key's rows in the order of ``position``, which must be unique in a key."""
 
-    Without earlier rows a sum is 0 and the others are null. ``is_last`` is added too, true on the key's
-    last row. The last row of each block collects the carry from earlier blocks and hands it to the others.
-    """
-    merge = _MERGE[aggregate].format
-    block = [*key, "_block"]
-    local = _with_block(rows, position, block_bits).selectExpr(
-        "*",
-        f"{aggregate}({value}) {_over(block, position, _EARLIER_ROWS)} AS _local",
-        f"lead({position}) {_over(block, position)} IS NULL AS _closes",
-    )
-    closers = [*key, "IF(_closes, NULL, _block)"]
-    carried = local.selectExpr(
-        "*",
-        f"{aggregate}({merge('_local', value)}) {_over(closers, position, _EARLIER_ROWS)} AS _carry",
-        f"_closes AND lead({position}) {_over(closers, position)} IS NULL AS is_last",
+    def over(partition: Sequence[str], order: str, column: Ordered, value: str) -> str:
+        return f"{column.window}({value}) OVER (PARTITION BY {', '.join(partition)} ORDER BY {order} {column.frame})"
+
+    rows, block = materialize(rows), [*key, "_block"]
+    spacing = max(rows_per_block, rows.count() // _MAX_CUTS)
+    picked = rows.where(F.pmod(F.xxhash64(*key, position), spacing) == 0)
+    cuts = picked.groupBy(*key).agg(F.sort_array(F.collect_list(position)).alias("_cuts"))
+    blocked = _with_small(rows, cuts, key).selectExpr(
+        *rows.columns, f"IF(_cuts IS NULL, NULL, {count_below('_cuts', position)}) AS _block"
     )
-    carry = f"first(_carry) {_over(block, f'{position} DESC', 'ROWS UNBOUNDED PRECEDING')}"
-    return carried.selectExpr(*rows.columns, f"{merge(carry, '_local')} AS {alias}", "is_last")
+
+    summaries = (f"{column.summary.format(column.value, position)} AS _{name}" for name, column in columns.items())
+    per_block = blocked.where("_block IS NOT NULL").groupBy(*block).agg(*expressions(*summaries))
+    carried = (f"{over(key, '_block', column, f'_{name}')} AS _carried_{name}" for name, column in columns.items())
+    carries = per_block.selectExpr(*block, *carried)
+    local = blocked.selectExpr("*", *(f"{over(block, position, c, c.value)} AS _{name}" for name, c in columns.items()))
+    merged = (f"{column.merge.format(f'_{name}', f'_carried_{name}')} AS {name}" for name, column in columns.items())
+    return _with_small(local, carries, block).selectExpr(*rows.columns, *merged)
+
+
+def _with_small(rows: DataFrame, small: DataFrame, on: Sequence[str]) -> DataFrame:
+    renamed = {name: f"_small_{name}" for name in on}
+    same = F.expr(" AND ".join(f"{name} <=> {other}" for name, other in renamed.items()))
+    return rows.join(F.broadcast(small.withColumnsRenamed(renamed)), same, "left")

@@ -10,7 +10,7 @@ from starwake.model.staging import ROW_KEY
 from starwake.operators.frames import expressions, from_records, union_all
 from starwake.operators.joins import having_key
 from starwake.operators.numbering import with_total_before
-from starwake.operators.sequences import with_next
+from starwake.operators.sequences import along, following
 from starwake.plans.events import is_of, keyed_events, touched_ids
 from starwake.sources.scratch import materialize
 
@@ -87,9 +87,9 @@ def skipped_events(log: DataFrame, watermark: int) -> DataFrame:
     skipped = log.where(is_skipped)
     rows_concerned = materialize(keyed_events(skipped).select(*ROW_KEY).distinct())
     histories = having_key(keyed_events(log).select("event_id", "processed", *ROW_KEY), rows_concerned)
-    followers = with_next(histories, ROW_KEY, "event_id", "event_id", "next_event_id").where(is_skipped)
+    followers = along(histories, ROW_KEY, "event_id", materialize, next_event_id=following("event_id"))
     return skipped.select("event_id", "source_table", "operation").join(
-        followers.select("event_id", "business_key", "next_event_id"), "event_id", "left"
+        followers.where(is_skipped).select("event_id", "business_key", "next_event_id"), "event_id", "left"
     )
 
 

@@ -2,15 +2,17 @@
 
 from pyspark.sql import DataFrame
 
+from starwake.functions.calendar import utc_day
 from starwake.model.entities import ENTITIES, Entity, all_fields
 from starwake.model.staging import PARTITION, POSITION, ROW_KEY
 from starwake.operators.frames import expressions, union_all
 from starwake.operators.images import with_image
 from starwake.operators.joins import lookup
 from starwake.operators.positions import WORD_KEY, offset_runs, position_bitmap, with_position_bit
-from starwake.operators.sequences import with_earlier, with_previous
+from starwake.operators.sequences import along, earlier, following, previous
 from starwake.plans.events import keyed_events, per_entity
 from starwake.plans.messages import read_envelopes
+from starwake.sources.scratch import materialize
 
 
 def partition_delivery_audit(messages: DataFrame, log: DataFrame) -> DataFrame:
@@ -51,7 +53,7 @@ def partition_delivery_audit(messages: DataFrame, log: DataFrame) -> DataFrame:
 def offset_gaps(*tables: DataFrame) -> DataFrame:
     """Each run of offsets that none of the tables holds, between two offsets that one of them does."""
     runs = offset_runs(position_bitmap(union_all(table.select(*POSITION) for table in tables)))
-    runs = with_previous(runs, PARTITION, "first_offset", "last_offset", "seen_before", block_bits=20)
+    runs = along(runs, PARTITION, "first_offset", materialize, seen_before=previous("last_offset"))
     return runs.where("seen_before + 1 < first_offset").selectExpr(
         *PARTITION,
         "seen_before + 1 AS first_missing",
@@ -67,15 +69,17 @@ def resent_changes(log: DataFrame) -> DataFrame:
     originals = events.groupBy(*change).agg(*expressions("min(event_id) AS original_event_id", "count(*) AS sent"))
     copies = lookup(events, originals.where("sent > 1"), change, "inner").where("event_id > original_event_id")
     copies = copies.select("event_id", "source_table", "original_event_id")
-    numbered = with_earlier(copies, ["original_event_id"], "event_id", "sum", "1L", "earlier_copies")
+    numbered = along(copies, ["original_event_id"], "event_id", materialize, earlier_copies=earlier("sum", "1L"))
     return numbered.selectExpr(*copies.columns, "earlier_copies + 2 AS copy_number")
 
 
 def out_of_order_events(log: DataFrame) -> DataFrame:
     """Events staged after a later commit of the same row; ``decides_state`` if nothing follows them."""
     events = keyed_events(log).select("event_id", *ROW_KEY, "source_commit_lsn")
-    events = with_earlier(events, ROW_KEY, "event_id", "max", "source_commit_lsn", "newer_commit_lsn")
-    return events.where("source_commit_lsn < newer_commit_lsn").withColumnRenamed("is_last", "decides_state")
+    newest, followed = earlier("max", "source_commit_lsn"), following("true")
+    events = along(events, ROW_KEY, "event_id", materialize, newer_commit_lsn=newest, followed=followed)
+    late = events.where("source_commit_lsn < newer_commit_lsn")
+    return late.selectExpr("* EXCEPT (followed)", "followed IS NULL AS decides_state")
 
 
 def broken_change_chains(log: DataFrame) -> DataFrame:
@@ -98,10 +102,34 @@ def broken_change_chains(log: DataFrame) -> DataFrame:
         f"IF({continues}, {digest('before')}, NULL) AS found",
         f"IF(is_live, {digest('after')}, NULL) AS left_behind",
     )
-    events = with_previous(events, ROW_KEY, "event_id", "struct(event_id, left_behind)", "previous")
+    events = along(events, ROW_KEY, "event_id", materialize, previous=previous("struct(event_id, left_behind)"))
     problem = """CASE WHEN previous IS NULL THEN 'no_predecessor'
                       WHEN previous.left_behind IS NULL THEN 'predecessor_not_live'
                       ELSE 'image_mismatch' END"""
     return events.where("found IS NOT NULL AND NOT found <=> previous.left_behind").selectExpr(
         "event_id", *ROW_KEY, "previous.event_id AS previous_event_id", f"{problem} AS problem"
     )
+
+
+def ledger_against_log(runs: DataFrame, log: DataFrame, run_order: str = "run_id") -> DataFrame:
+    """Per UTC day, the ingest runs by outcome, and the staged events that no successful run accounts for.
+
+    A run belongs to the day of its start and an event to that of its ingest, so a run across midnight shows as a
+    surplus on one day and a lack on the next. Only the exact statuses count. ``last_error`` is that of the day's
+    failed run that is last by the column ``run_order``. Both tables are reduced to days before they meet.
+    """
+    started = runs.withColumn("run_day", utc_day("started_at"))
+    staged = log.groupBy(utc_day("ingested_at").alias("run_day")).count()
+    written = "coalesce(sum(records_written) FILTER (WHERE status = 'SUCCESS'), 0)"
+    totals = expressions(
+        "count(run_id) AS runs",
+        "count_if(status = 'SUCCESS') AS succeeded",
+        "count_if(status = 'FAILED') AS failed",
+        "count_if(status = 'RUNNING') AS unclosed",
+        f"{written} AS records_written",
+        "coalesce(sum(records_failed) FILTER (WHERE status = 'FAILED'), 0) AS records_failed",
+        "coalesce(sum(count), 0) AS staged_events",
+        f"coalesce(sum(count), 0) - {written} AS unaccounted",
+        f"max_by(error_message, {run_order}) FILTER (WHERE status = 'FAILED') AS last_error",
+    )
+    return union_all([started, staged]).groupBy("run_day").agg(*totals)

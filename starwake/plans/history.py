@@ -8,7 +8,7 @@ from starwake.model.staging import ROW_KEY
 from starwake.operators.asof import as_of_join
 from starwake.operators.frames import expressions
 from starwake.operators.joins import having_key, lookup
-from starwake.operators.sequences import with_earlier, with_next, with_previous
+from starwake.operators.sequences import along, earlier, following, previous
 from starwake.operators.versions import latest_per_key
 from starwake.plans.events import keyed_events
 from starwake.plans.state import current_rows
@@ -24,7 +24,7 @@ def deleted_and_restored_keys(log: DataFrame) -> DataFrame:
     events = having_key(keyed_events(log), deleted).selectExpr(
         *ROW_KEY, "event_id", "is_live", "operation <=> 'd' AS is_delete", "source_timestamp"
     )
-    events = with_previous(events, ROW_KEY, "event_id", "is_delete", "follows_delete")
+    events = along(events, ROW_KEY, "event_id", materialize, follows_delete=previous("is_delete"))
     return events.groupBy(*ROW_KEY).agg(
         *expressions(
             "count_if(is_delete) AS deletes",
@@ -47,11 +47,11 @@ def version_history(log: DataFrame, entity: Entity) -> DataFrame:
     events = keyed_events(log, [entity]).selectExpr(
         *key, "event_id", "source_timestamp", f"IF(is_live, {attributes}, NULL) AS state"
     )
-    turns = with_previous(events, key, "event_id", "state", "before").where("NOT state <=> before")
+    turns = along(events, key, "event_id", materialize, before=previous("state")).where("NOT state <=> before")
     turns = turns.selectExpr(*key, "event_id", "source_timestamp", "state IS NOT NULL AS starts", "state.*")
-    turns = with_next(turns, key, "event_id", "struct(event_id, source_timestamp)", "ending")
-    versions = with_earlier(turns.where("starts"), key, "event_id", "sum", "1L", "earlier_versions")
-    return versions.selectExpr(
+    ending, earlier_versions = following("struct(event_id, source_timestamp)"), earlier("sum", "bigint(starts)")
+    versions = along(turns, key, "event_id", materialize, ending=ending, earlier_versions=earlier_versions)
+    return versions.where("starts").selectExpr(
         *key,
         "earlier_versions + 1 AS version_number",
         "event_id AS start_event_id",
@@ -121,6 +121,6 @@ def list_price_at_order_time(log: DataFrame) -> DataFrame:
         "product_id", "source_timestamp", "event_id AS price_event_id", "IF(is_live, unit_price, NULL) AS list_price"
     )
     priced = as_of_join(
-        lines, prices, ["product_id"], "order_date", "source_timestamp", ["price_event_id", "list_price"]
+        lines, prices, ["product_id"], "order_date", "source_timestamp", ["price_event_id", "list_price"], materialize
     )
     return priced.selectExpr("* EXCEPT (order_date)", "CAST(unit_price - list_price AS decimal(38,4)) AS price_gap")

@@ -8,7 +8,7 @@ from starwake.model.entities import PRODUCTS
 from starwake.model.staging import SUBJECT
 from starwake.model.table import Table
 from starwake.operators.joins import lookup
-from starwake.operators.sequences import with_previous
+from starwake.operators.sequences import along, previous
 from starwake.plans.events import keyed_events
 from starwake.plans.state import as_state_rows
 from starwake.sources.live_table import LiveTable
@@ -58,7 +58,7 @@ class LowStockAlerts(LiveView):
         return events.selectExpr(*LOW_STOCK_ALERTS.table.columns, is_low)
 
     def update(self, batch: DataFrame, transaction: Transaction, keep: Materializer) -> None:
-        events = keep(with_previous(batch, ["product_id"], "event_id", "is_low", "follows_low"))
+        events = keep(along(batch, ["product_id"], "event_id", keep, follows_low=previous("is_low")))
         known = STOCK_LEVELS.combine(STOCK_LEVELS.stored_for(transaction.base, events.select("product_id")))
         known = known.selectExpr("product_id", "event_id AS known_event_id", "is_low AS was_low")
         alerts = lookup(events.where("is_low"), known, "product_id").where(

@@ -6,11 +6,11 @@ import pytest
 
 from starwake.operators.numbering import nth_least, with_total_before
 from starwake.operators.positions import number_by_position, unseen_positions
-from starwake.operators.sequences import with_earlier, with_next, with_previous
+from starwake.operators.sequences import along, earlier, following, previous
 from starwake.sources.scratch import materialize
 from tests.support.rows import frame, tuples_of
 
-ANY_BLOCKS = pytest.mark.parametrize("block_bits", [0, 4, 15])
+ANY_BLOCKS = pytest.mark.parametrize("rows_per_block", [1, 16, 100_000])
 
 
 @pytest.fixture(scope="module")
@@ -32,23 +32,23 @@ def values_around(rows, key, position) -> tuple[list, list]:
 
 
 @ANY_BLOCKS
-def test_previous_and_next(rows, table, block_bits):
-    found = with_previous(table, ["key"], "position", "value", "previous", block_bits)
-    found = with_next(found, ["key"], "position", "value", "next", block_bits)
+def test_previous_and_next(rows, table, rows_per_block):
+    found = along(table, ["key"], "position", materialize, rows_per_block, a=previous("value"), b=following("value"))
     around = (values_around(rows, *row[:2]) for row in rows)
-    expected = [([None, *earlier][-1], [*later, None][0]) for earlier, later in around]
+    expected = [([None, *before][-1], [*later, None][0]) for before, later in around]
     assert tuples_of(found) == [row + added for row, added in zip(rows, expected, strict=True)]
 
 
 @ANY_BLOCKS
 @pytest.mark.parametrize("aggregate", ["sum", "max"])
-def test_aggregate_of_earlier_rows(rows, table, aggregate, block_bits):
+def test_aggregate_of_earlier_rows(rows, table, aggregate, rows_per_block):
     expected = []
     for row in rows:
-        earlier, later = values_around(rows, *row[:2])
-        known = [value for value in earlier if value is not None]
-        expected.append((*row, sum(known) if aggregate == "sum" else max(known, default=None), not later))
-    assert tuples_of(with_earlier(table, ["key"], "position", aggregate, "value", "earlier", block_bits)) == expected
+        before, later = values_around(rows, *row[:2])
+        known = [value for value in before if value is not None]
+        expected.append((*row, sum(known) if aggregate == "sum" else max(known, default=None), bool(later) or None))
+    columns = {"earlier": earlier(aggregate, "value"), "followed": following("true")}
+    assert tuples_of(along(table, ["key"], "position", materialize, rows_per_block, **columns)) == expected
 
 
 def test_numbering_runs_on_across_ranges(spark, rows):
