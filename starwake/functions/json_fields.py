@@ -4,6 +4,8 @@ The functions take and return Spark SQL expressions, so they nest. Nothing here
 not JSON and values that do not fit their type become null.
 """
 
+import re
+import secrets
 from collections.abc import Iterable, Mapping, Sequence
 
 from starwake.functions.sql import if_present, let, named_struct, quoted
@@ -13,6 +15,10 @@ _STRICT = (
     "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'corrupt')"
 )
 
+_SEAL = f"s{secrets.token_hex(6)}"
+_PARSED_VALUE = f"attempt.{_SEAL}[''][0]"
+
+_JSON_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
 _INTEGER = r"r'\A[+-]?[0-9]+\z'"
 _NUMBER = r"r'\A[+-]?([0-9]++(\.[0-9]*+)?|\.[0-9]++)([eE][+-]?[0-9]{1,4})?\z'"
 _DATE = r"r'\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z'"
@@ -35,17 +41,26 @@ def text_shape(names: Iterable[str]) -> str:
 
 
 def _parsed_or(text: str, shape: str, result: str, otherwise: str) -> str:
-    # Spark's parser stops after the first value and ignores what follows. Embedding the text in a larger document
-    # turns trailing characters into a syntax error or into a second array element.
-    document = f"""concat('{{"value":[', {text}, '],"complete":true}}')"""
-    attempt = f"from_json({document}, 'value array<{shape}>, complete boolean, corrupt string', {_STRICT})"
-    succeeded = "attempt.complete AND attempt.corrupt IS NULL AND size(attempt.value) = 1"
+    # Spark's parser stops after the first value and ignores what follows, so the text is embedded in a document. Any
+    # more than one value is then a syntax error, a second element or a third member. A text that closes the document
+    # around it cannot open a convincing one again, because it does not know the seal.
+    document = f"""concat('{{"{_SEAL}":{{"":[', {text}, '],"{_SEAL}":null}}}}')"""
+    attempt = f"from_json({document}, '{_SEAL} map<string, array<{shape}>>, corrupt string', {_STRICT})"
+    intact = f"map_keys(attempt.{_SEAL}) = array('', '{_SEAL}')"
+    succeeded = f"attempt.corrupt IS NULL AND {intact} AND size(attempt.{_SEAL}['']) = 1"
     return let("attempt", attempt, f"IF({succeeded}, {result}, {otherwise})")
 
 
 def parsed(text: str, shape: str) -> str:
     """``text`` as a value of type ``shape``; null unless it is exactly one JSON value of that type."""
-    return _parsed_or(text, shape, "attempt.value[0]", "NULL")
+    return _parsed_or(text, shape, _PARSED_VALUE, "NULL")
+
+
+def with_quoted_numbers(text: str, fields: Iterable[Field]) -> str:
+    """The document with quotes around each number in a text field. The parser would respell 12E3 as 12000.0."""
+    names = "|".join(re.escape(field.name) for field in fields if field.type == "string")
+    member = rf'("(?:{names})"\s*+:\s*+)({_JSON_NUMBER})'
+    return f"""regexp_replace({text}, r'{member}', '$1"$2"')""" if names else text
 
 
 def raw_json(text: str) -> str:
@@ -55,7 +70,7 @@ def raw_json(text: str) -> str:
 
 def json_or_raw(text: str) -> str:
     """``text`` itself if it is JSON, else its ``raw_json``. Null and JSON null give null."""
-    as_it_is = "IF(attempt.value[0] IS NULL, NULL, content)"
+    as_it_is = f"IF({_PARSED_VALUE} IS NULL, NULL, content)"
     return if_present("content", text, _parsed_or("content", "string", as_it_is, raw_json("content")))
 
 
@@ -125,7 +140,12 @@ def _field_from_wire(field: Field, value: str, document: str) -> str:
 
 
 def _wire_members(text: str, fields: Sequence[Field]) -> str:
-    return parsed(text, object_shape({field.name: _wire_type(field) for field in fields}))
+    return parsed(with_quoted_numbers(text, fields), object_shape({field.name: _wire_type(field) for field in fields}))
+
+
+def text_members(text: str, fields: Sequence[Field]) -> str:
+    """A struct with the text of each field, under its JSON name; null if ``text`` is no JSON object."""
+    return parsed(with_quoted_numbers(text, fields), text_shape(field.name for field in fields))
 
 
 def typed_image(text: str, fields: Sequence[Field]) -> str:
@@ -139,7 +159,7 @@ def typed_image(text: str, fields: Sequence[Field]) -> str:
     regular = if_present("members", _wire_members(text, fields), named_struct(from_wire))
     if from_wire == from_text:
         return regular
-    irregular = if_present("members", parsed(text, text_shape(f.name for f in fields)), named_struct(from_text))
+    irregular = if_present("members", text_members(text, fields), named_struct(from_text))
     return f"IF({text} IS NULL, NULL, coalesce({regular}, {irregular}))"
 
 

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from starwake.functions.json_fields import field_from_text, parsed, text_shape, typed_image
+from starwake.functions.json_fields import field_from_text, parsed, text_members, typed_image
 from starwake.model.entities import Field
 
 
@@ -24,7 +24,7 @@ def with_json(rows: DataFrame, text: str, shape: str, alias: str) -> DataFrame:
 
 def with_members(rows: DataFrame, text: str, fields: Sequence[Field], alias: str) -> DataFrame:
     """Add a struct with the text of each field, under its JSON name; null if ``text`` is no JSON object."""
-    return with_json(rows, text, text_shape(field.name for field in fields), alias)
+    return computed_once(rows, text_members(text, fields), alias)
 
 
 def field_value(field: Field, members: str, document: str) -> str:

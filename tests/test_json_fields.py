@@ -26,7 +26,8 @@ FITTING = {
         '"1740787200000"': at("2025-03-01"),
         "253402300799999": at("9999-12-31 23:59:59.999"),
     },
-    "string": {'" a\\tb "': " a\tb ", '""': "", "12": "12", "true": "true"},
+    "string": {'" a\\tb "': " a\tb ", '""': "", "true": "true", '"\\"V\\":1.50"': '"V":1.50'}
+    | {number: number for number in ("12", "555.1200", "12E3", "-0", "1e999")},
 }
 
 UNFIT = {
