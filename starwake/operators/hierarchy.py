@@ -1,11 +1,12 @@
-"""Flattening a parent-child table."""
+"""Flattening a parent-child table, and summing over it."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from starwake.operators.frames import union_all
-from starwake.operators.joins import lookup
+from starwake.operators.joins import having_key, lookup
 
 
 def ancestor_paths(nodes: DataFrame, materialize: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -26,3 +27,42 @@ def ancestor_paths(nodes: DataFrame, materialize: Callable[[DataFrame], DataFram
         found.append(materialize(longer.where("ancestor != node").join(paths, ["node", "ancestor"], "left_anti")))
         reach *= 2
     return union_all(found)
+
+
+def subtree_sums(nodes: DataFrame, amounts: Sequence[str], materialize: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Each ``node`` with the sums of the columns ``amounts`` over itself and all nodes below it, each counted once.
+
+    ``nodes`` is as for ``ancestor_paths``, but no pairs are listed, so a long chain costs one row per node. In each
+    step a node hands its sums to the ancestor that it points to, and then points twice as far up. The members of a
+    circle have the same nodes below them, so they are first merged into one.
+    """
+    nodes = materialize(nodes)
+    circles = _circles(nodes, materialize)
+    members = lookup(nodes, circles, "node").withColumn("team", F.coalesce("least", "node"))
+    merged = lookup(members, circles.toDF("parent", "parent_team"), "parent").selectExpr(
+        "team AS node", "IF(least IS NULL, coalesce(parent_team, parent), NULL) AS ancestor", *amounts
+    )
+    combined = [F.max("ancestor").alias("ancestor"), *(F.sum(name).alias(name) for name in amounts)]
+    sums = materialize(merged.groupBy("node").agg(*combined))
+    while not (pointing := sums.where("ancestor IS NOT NULL")).isEmpty():
+        handed_up = pointing.selectExpr("ancestor AS node", *amounts)
+        further = lookup(pointing, sums.selectExpr("node AS ancestor", "ancestor AS further"), "ancestor", "inner")
+        parts = [sums.drop("ancestor"), handed_up, further.selectExpr("node", "further AS ancestor")]
+        sums = materialize(union_all(parts).groupBy("node").agg(*combined))
+    return lookup(members.select("node", "team"), sums.selectExpr("node AS team", *amounts), "team").drop("team")
+
+
+def _circles(nodes: DataFrame, materialize: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Each ``node`` on a circle with the circle's ``least`` node.
+
+    Jumps double until they all land on circles and have passed every node that they can: then nothing changes.
+    """
+    jumps, before = nodes.where("parent IS NOT NULL").selectExpr("node", "parent AS target", "node AS least"), None
+    while (now := jumps.selectExpr("count(DISTINCT target)", "sum(CAST(least AS decimal(38)))").first()) != before:
+        if not now[0]:
+            break
+        onward = jumps.selectExpr("node AS target", "target AS further", "least AS least_further")
+        doubled = lookup(jumps, onward, "target", "inner")
+        jumps = materialize(doubled.selectExpr("node", "further AS target", "least(least, least_further) AS least"))
+        before = now
+    return having_key(jumps, jumps.selectExpr("target AS node").distinct()).select("node", "least")

@@ -17,7 +17,7 @@ from starwake.model.star import (
 )
 from starwake.operators.baskets import frequent_pairs
 from starwake.operators.frames import expressions
-from starwake.operators.hierarchy import ancestor_paths
+from starwake.operators.hierarchy import ancestor_paths, subtree_sums
 from starwake.operators.joins import lookup
 from starwake.operators.versions import earliest_per_key
 from starwake.plans.reports import customer_ids, product_ids
@@ -145,14 +145,7 @@ def reporting_chains(warehouse: Tables) -> DataFrame:
 def manager_revenue_rollup(facts: DataFrame, warehouse: Tables) -> DataFrame:
     """Each employee's own revenue and that of their team: themselves and everyone below them."""
     staff = _staff(warehouse)
-    members = ancestor_paths(staff, materialize).unionByName(staff.selectExpr("node", "node AS ancestor", "0 AS depth"))
-    revenue = _with_revenue(staff.selectExpr("node AS employee_key"), facts).toDF("node", "revenue")
-    return (
-        members.join(revenue, "node")
-        .groupBy(F.expr("ancestor AS employee_key"))
-        .agg(
-            *expressions(
-                "count(*) AS team_size", "sum(IF(depth = 0, revenue, 0)) AS own_revenue", "sum(revenue) AS team_revenue"
-            )
-        )
-    )
+    revenue = materialize(_with_revenue(staff.selectExpr("node AS employee_key"), facts).toDF("node", "own_revenue"))
+    members = staff.join(revenue, "node").selectExpr("node", "parent", "1L AS team_size", "own_revenue AS team_revenue")
+    teams = subtree_sums(members, ["team_size", "team_revenue"], materialize)
+    return teams.join(revenue, "node").selectExpr("node AS employee_key", "team_size", "own_revenue", "team_revenue")
