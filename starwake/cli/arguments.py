@@ -13,6 +13,7 @@ from starwake.jobs.incremental import LoadOptions
 from starwake.model.staging import CHANGE_MESSAGES
 from starwake.model.table import Table
 from starwake.sources import feeds
+from starwake.sources.mapped import ColumnMap
 from starwake.sources.snapshots import DatabaseSnapshot, FileSnapshot
 from starwake.sources.staging_log import DEFAULT_LOAD
 from starwake.sources.tables import ParquetFolder, Tables
@@ -50,7 +51,7 @@ def _batch_size(text: str) -> int | None:
     return int(text)
 
 
-def _options_file(path: str) -> dict[str, str]:
+def _options_file(path: str) -> dict[str, Any]:
     """Options come from a file so that credentials stay out of the process list and the shell's history."""
     try:
         return json.loads(Path(path).read_text(encoding="utf-8"))
@@ -58,6 +59,12 @@ def _options_file(path: str) -> dict[str, str]:
         raise ArgumentTypeError(f"cannot read {path}: {error}") from error
 
 
+def _mappings_file(path: str) -> dict[str, ColumnMap | str]:
+    """Each warehouse table's query, or its column map as an object with ``table`` and ``columns``."""
+    entries = _options_file(path).items()
+    return {name: entry if isinstance(entry, str) else ColumnMap(**entry) for name, entry in entries}
+
+
 staging = folder("--staging", "the staging log")
 warehouse = folder("--warehouse", "the warehouse")
 target = folder("--target", "where the result is published")
@@ -146,12 +153,17 @@ def snapshot(parser: ArgumentParser) -> None:
     source.add_argument("--export", metavar="FOLDER", help="files under the source's names, such as DimDate")
     source.add_argument("--tables", metavar="FOLDER", help="files under the target's names, such as dim_date.parquet")
     parser.add_argument("--export-format", default="parquet", choices=["parquet", "orc", "json", "csv"])
+    parser.add_argument(
+        "--mappings", type=_mappings_file, metavar="FILE", help="a query or column map per table to load, as JSON"
+    )
     parser.add_argument("--schema", default="dbo", help="the database schema (default: %(default)s)")
     parser.add_argument("--connections", type=int, default=16, help="parallel reads per table (default: %(default)s)")
 
 
 def open_snapshot(spark: SparkSession, args: Namespace) -> Tables:
     """The source tables that the ``snapshot`` arguments describe."""
+    if args.tables and args.mappings:
+        return FileSnapshot(spark, args.tables, suffix=".parquet")
     if args.tables:
         return ParquetFolder(spark, args.tables)
     if args.export:

@@ -1,6 +1,7 @@
 """The subcommands. Each one turns its arguments into a call of the library and returns what should be shown."""
 
 import logging
+import time
 from argparse import Namespace
 from collections.abc import Callable
 
@@ -11,7 +12,7 @@ from starwake.cli.arguments import ArgumentGroup, argument, folder, load_options
 from starwake.jobs import compaction, publishing
 from starwake.jobs.catch_up import catch_up
 from starwake.jobs.control import initialize_load_control
-from starwake.jobs.full_refresh import full_refresh
+from starwake.jobs.full_refresh import full_refresh, load_mapped_tables
 from starwake.jobs.incremental import LoadOptions, load_batch
 from starwake.jobs.rebuild import rebuild_from_log
 from starwake.jobs.repair import repair_drift
@@ -112,8 +113,10 @@ def _backfill(spark: SparkSession, args: Namespace) -> DataFrame:
     arguments.run_time,
 )
 def _full_refresh(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Replace all ten warehouse tables from a source snapshot and prove that every row arrived."""
+    """Replace all ten warehouse tables, or the mapped ones, from a source and prove that every row arrived."""
     source, target = open_snapshot(spark, args), Store(spark, args.warehouse)
+    if args.mappings:
+        return load_mapped_tables(source, target, args.mappings, args.run_time, dict(args.expect), args.strict)
     return full_refresh(source, target, args.run_time, dict(args.expect), args.strict)
 
 
@@ -189,9 +192,9 @@ def _validate_staging(spark: SparkSession, args: Namespace) -> DataFrame:
 
 @_command("health", *_STORES, arguments.load_name, arguments.strict)
 def _health(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Check the whole platform: nothing pending, a valid warehouse and a dashboard with data."""
-    log = _log(spark, args)
-    return platform_health(log.events(), log.watermark(args.load_name), _warehouse(spark, args).snapshot(), args.strict)
+    """Check the whole platform: a sound log and ledger, a valid warehouse and a dashboard with data."""
+    log, warehouse = _log(spark, args), _warehouse(spark, args).snapshot()
+    return platform_health(log.events(), log.ledger.runs(), log.watermark(args.load_name), warehouse, args.strict)
 
 
 @_command("repair", *_STORES, arguments.run_time, arguments.load_name)
@@ -217,8 +220,9 @@ def _compact(spark: SparkSession, args: Namespace) -> None:
 
 @_command("unused-folders", folder("--store", "a staging log, a warehouse or any other target"))
 def _unused_folders(spark: SparkSession, args: Namespace) -> None:
-    """List the folders that the newest commit no longer needs. Removing them is left to you."""
-    for path in _existing(Store(spark, args.store)).snapshot().unused_folders():
+    """List the folders and old commit files that the store no longer needs. Removing them is left to you."""
+    store = _existing(Store(spark, args.store))
+    for path in (*store.snapshot().unused_folders(), *store.old_commits()):
         print(path)
 
 
@@ -240,12 +244,38 @@ def _dashboard(spark: SparkSession, args: Namespace) -> DataFrame:
 @_command("live", argument("view", choices=_LIVE_VIEWS), arguments.feed, arguments.trigger, arguments.target)
 def _live(spark: SparkSession, args: Namespace) -> DataFrame:
     """Keep one of the live views current from a stream."""
+    if args.files and Store(spark, args.files.rstrip("/").rpartition("/")[0] or ".").snapshot().version:
+        raise SystemExit(f"{args.files} is a table of a staging log or a warehouse; the command follow reads those")
     view_type, table = _LIVE_VIEWS[args.view]
     view = view_type(Store(spark, args.target))
     view.start(open_feed(spark, args, table), args.progress, args.interval).awaitTermination()
     return view.result()
 
 
+@_command(
+    "follow",
+    argument("view", choices=[name for name, (_, table) in _LIVE_VIEWS.items() if table != CHANGE_MESSAGES]),
+    folder("--store", "the staging log, or for monthly-revenue the warehouse"),
+    arguments.target,
+    argument("--pause", type=float, metavar="SECONDS", help="go on without end, with this pause between passes"),
+)
+def _follow(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Bring a live view up to what a staging log or a warehouse has committed."""
+    view_type, table = _LIVE_VIEWS[args.view]
+    view, source = view_type(Store(spark, args.target)), _existing(Store(spark, args.store))
+    view.follow(source, table)
+    while args.pause is not None:
+        time.sleep(args.pause)
+        view.follow(source, table)
+    return view.result()
+
+
+@_command("facts", arguments.warehouse, argument("--months", type=int, nargs=2, required=True, metavar="YYYYMM"))
+def _facts(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Read the active facts from one order month to another, without reading the other compacted months."""
+    return _warehouse(spark, args).snapshot().facts_in_months(*args.months)
+
+
 @_command("export", arguments.warehouse, _TABLE, arguments.target)
 def _export(spark: SparkSession, args: Namespace) -> None:
     """Export a table's active rows as JSON lines, and print the folder that holds them."""

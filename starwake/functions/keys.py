@@ -64,9 +64,12 @@ def address_text(prefix: str = "") -> Column:
     return F.expr(f"concat_ws('|', {', '.join(escaped)})")
 
 
-def address_digits(prefix: str = "") -> Column:
-    """The digits in an address. Stripping and folding leave them alone, so addresses that differ here never match."""
-    return F.regexp_replace(F.concat_ws("", *(prefix + name for name in ADDRESS)), "[^0-9]+", "")
+def address_hash(prefix: str = "") -> Column:
+    """A number that addresses of one identity share, and others hardly ever.
+
+    Lowering and then raising the case joins all that case folding joins, and needs no Python.
+    """
+    return F.xxhash64(F.upper(F.lower(F.make_valid_utf8(address_text(prefix)))))
 
 
 def address_identity() -> Column:

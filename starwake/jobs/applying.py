@@ -7,16 +7,20 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from starwake.concurrency import once, side_by_side
+from starwake.jobs.dimension_index import extend_index, versions_near
 from starwake.jobs.source_state import latest_events_of, refresh_source_state
+from starwake.model.entities import ORDERS
 from starwake.model.star import FACT_ORDERS, FED_TABLES, UNFED_DIMENSIONS, UNRESOLVED_LOOKUPS
 from starwake.model.table import Table
-from starwake.operators.ranges import Range, covering_ranges
+from starwake.operators.ranges import Range, in_ranges, ranges_by_group
 from starwake.plans.changes import ChangeSet
 from starwake.plans.quarantine import answered_by, ids_to_rebuild
 from starwake.plans.state import ID_NUMBER, current_source_rows
 from starwake.sources.scratch import Materializer
 from starwake.sources.store import Snapshot, Transaction
+from starwake.sources.tables import Frames
 from starwake.sources.warehouse import (
+    GENERATION,
     LAST_INSERT_SEQ,
     Tally,
     append_versions,
@@ -26,6 +30,7 @@ from starwake.sources.warehouse import (
 )
 
 _LAST_CIRCUMSTANCES = "lookups_tried_under"
+_BACKLOG_START = "backlog_started_after"
 
 
 def plan_changes(
@@ -46,13 +51,17 @@ def plan_changes(
     if warehouse.marks.get(_LAST_CIRCUMSTANCES) == _circumstances(warehouse, more_pending):
         retried = answered_by(retried, touched)
 
-    def find_affected() -> tuple[DataFrame, list[Range]]:
+    def find_affected() -> tuple[DataFrame, dict[str, list[Range]]]:
         ids = keep(ids_to_rebuild(touched, retried))
-        return ids, covering_ranges(ids, ID_NUMBER)
+        return ids, ranges_by_group(ids, "entity", ID_NUMBER)
 
     state, (affected, id_ranges) = side_by_side(log.spark, partial(refresh_source_state, log, log_end), find_affected)
     source_rows = keep(current_source_rows(latest_events_of(state, affected, id_ranges)))
-    return ChangeSet(affected, source_rows, warehouse, at, keep, more_pending, id_ranges)
+    facts = warehouse.read(FACT_ORDERS).where(in_ranges("order_id", id_ranges.get(ORDERS.subject, [])))
+    nearby = Frames(log.spark, {FACT_ORDERS.name: facts, **versions_near(warehouse, affected, source_rows, keep)})
+    generation, backlog_seq = warehouse.marks.get(_BACKLOG_START) or (None, None)
+    backlog_seq = backlog_seq if generation == warehouse.marks.get(GENERATION) else None
+    return ChangeSet(affected, source_rows, warehouse, at, keep, more_pending, nearby, backlog_seq)
 
 
 def append_changes(transaction: Transaction, changes: ChangeSet, last_write_wins: bool) -> dict[Table, Tally]:
@@ -62,11 +71,16 @@ def append_changes(transaction: Transaction, changes: ChangeSet, last_write_wins
     def append(table: Table) -> DataFrame:
         return append_versions(transaction, table, changes.versions(table, last_write_wins), last_seq())
 
-    written = write_changes(transaction, changes, append)
+    written, _ = side_by_side(
+        transaction.base.spark, partial(write_changes, transaction, changes, append), partial(extend_index, transaction)
+    )
     for table, found in written.items():
         if not found.rows:
             transaction.discard(table)
     record_insert_seq(transaction, written, last_seq())
+    backlog_seq = last_seq() if changes.backlog_seq is None else changes.backlog_seq
+    backlog_start = [transaction.base.marks.get(GENERATION), backlog_seq]
+    transaction.set_mark(_BACKLOG_START, backlog_start if changes.more_pending else None)
     transaction.set_mark(_LAST_CIRCUMSTANCES, _circumstances(transaction.preview(), changes.more_pending))
     return written
 

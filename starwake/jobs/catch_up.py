@@ -4,12 +4,10 @@ import logging
 from collections.abc import Callable
 from typing import TypeVar
 
-from pyspark.sql import DataFrame
-
 from starwake.jobs.incremental import LoadOptions, LoadResult, applied_mark, load_batch
-from starwake.jobs.validation import keep_report
-from starwake.plans.checks import ChecksFailed, require_passed, validate_incremental_load
-from starwake.sources.lease import DEFAULT_LEASE_SECONDS, Lease
+from starwake.jobs.validation import keep_report, validate_changes
+from starwake.plans.checks import ChecksFailed, require_passed
+from starwake.sources.lease import DEFAULT_LEASE_SECONDS, AlreadyRunning, Lease
 from starwake.sources.staging_log import StagingLog
 from starwake.sources.store import Store
 
@@ -33,35 +31,35 @@ def catch_up(
     options = options or LoadOptions()
     runs: list[LoadResult] = []
     with Lease(warehouse, options.load_name, lease_seconds) as lease:
-        _validate_last_run(warehouse, options)
+        _validate_last_run(warehouse, options, strict=False)
         while not runs or runs[-1].watermark < runs[0].log_end:
-            runs.append(_retried_once(lambda: load_batch(log, warehouse, options)))
-            report = _retried_once(lambda: _validate_last_run(warehouse, options))
-            if options.strict:
-                require_passed(validate_incremental_load(warehouse.snapshot()) if report is None else report)
+            runs.append(_retried_once(lambda: load_batch(log, warehouse, options, confirm=lease.renew)))
+            _retried_once(lambda: _validate_last_run(warehouse, options, options.strict))
             _logger.info("loaded up to event %d of %d", runs[-1].watermark, runs[-1].log_end)
-            lease.renew()
     return [run for run in runs if run.events]
 
 
-def _validate_last_run(warehouse: Store, options: LoadOptions) -> DataFrame | None:
-    """Validate the warehouse, then keep and return the report, unless the last run already has one."""
+def _validate_last_run(warehouse: Store, options: LoadOptions, strict: bool) -> None:
+    """Keep a report for the last run unless it has one. With ``strict``, the warehouse as it is now must pass."""
     transaction = warehouse.begin()
     loaded, mark = transaction.base, f"validated:{options.load_name}"
     applied = loaded.marks.get(applied_mark(options.load_name))
-    if applied == loaded.marks.get(mark):
-        return None
-    checks = validate_incremental_load(loaded)
-    report = keep_report(transaction, "incremental", checks, loaded.version, options.run_time)
-    transaction.set_mark(mark, applied)
+    is_reported = applied == loaded.marks.get(mark)
+    if is_reported and not strict:
+        return
+    report = validate_changes(transaction)
+    if not is_reported:
+        report = keep_report(transaction, "incremental", report, loaded.version, options.run_time)
+        transaction.set_mark(mark, applied)
     transaction.commit()
-    return report
+    if strict:
+        require_passed(report)
 
 
 def _retried_once(step: Callable[[], Result]) -> Result:
     try:
         return step()
-    except ChecksFailed:
+    except (ChecksFailed, AlreadyRunning):
         raise
     except Exception:
         _logger.warning("a step failed and is tried once more", exc_info=True)

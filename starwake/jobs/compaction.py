@@ -2,20 +2,22 @@
 
 from collections.abc import Iterable
 from contextlib import suppress
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from starwake.concurrency import side_by_side
-from starwake.functions.calendar import storage_month
+from starwake.functions.calendar import instant, storage_month
 from starwake.model.staging import ARCHIVED_EVENTS, CDC_EVENTS, MESSAGE_ERRORS
-from starwake.model.star import FACT_ORDERS, FED_TABLES, UNSUPPORTED_EVENTS, VALIDATION_REPORTS
+from starwake.model.star import FACT_ORDERS, FED_TABLES, ORDER_MONTH, UNSUPPORTED_EVENTS, VALIDATION_REPORTS
 from starwake.model.table import Table
 from starwake.operators.frames import expressions, union_all
+from starwake.operators.versions import newest_versions
 from starwake.plans.backlog import with_obsolete_flag
 from starwake.sources.staging_log import StagingLog
 from starwake.sources.store import ConcurrentChange, Store
-from starwake.sources.warehouse import ORDER_MONTH, replace_table
+from starwake.sources.warehouse import replace_table, tally
 
 
 def merge_small_parts(store: Store, tables: Iterable[Table]) -> None:
@@ -70,11 +72,21 @@ def compact_table(warehouse: Store, table: Table) -> tuple[DataFrame, DataFrame]
     """
     transaction = warehouse.begin()
     kept = replace_table(transaction, table, transaction.base.newest(table))
-    transaction.mark_compacted(table)
+    transaction.mark_compacted(table, tally({table: kept})[table].last_update)
     transaction.commit()
     return transaction.base.read(table), kept
 
 
+def compact_facts_before(warehouse: Store, cutoff: datetime) -> None:
+    """Compact only the fact versions from before ``cutoff``. The later ones are all kept, after the month folders."""
+    transaction = warehouse.begin()
+    versions, is_settled = transaction.base.read(FACT_ORDERS), f"updated_at < {instant(cutoff)}"
+    kept = replace_table(transaction, FACT_ORDERS, newest_versions(versions.where(is_settled), FACT_ORDERS))
+    transaction.mark_compacted(FACT_ORDERS, tally({FACT_ORDERS: kept})[FACT_ORDERS].last_update)
+    transaction.append(FACT_ORDERS, versions.where(f"NOT {is_settled}").sortWithinPartitions(*FACT_ORDERS.key))
+    transaction.commit()
+
+
 def compact_warehouse(warehouse: Store) -> None:
     """Compact every table that follows the change feed."""
     side_by_side(warehouse.spark, *(partial(compact_table, warehouse, table) for table in FED_TABLES))

@@ -1,6 +1,6 @@
 """Replacing the whole warehouse from a source snapshot."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 from functools import partial
 
@@ -10,13 +10,17 @@ from pyspark.sql import functions as F
 from starwake.concurrency import once, side_by_side
 from starwake.functions.calendar import as_utc, instant
 from starwake.jobs.validation import keep_report
-from starwake.model.star import STAR_TABLES, UNRESOLVED_LOOKUPS, UNSUPPORTED_EVENTS, star_tables
+from starwake.model.star import FED_TABLES, STAR_TABLES, UNRESOLVED_LOOKUPS, UNSUPPORTED_EVENTS, star_tables
 from starwake.model.table import Table
 from starwake.operators.frames import from_records
 from starwake.plans.checks import ChecksFailed, require_passed, validate_initial_load
+from starwake.sources.json_lines import forget_imports
+from starwake.sources.mapped import ColumnMap, MappedSnapshot
+from starwake.sources.scratch import Materializer, scratch_tables
+from starwake.sources.snapshots import SourceSnapshot
 from starwake.sources.store import Store
 from starwake.sources.tables import Tables
-from starwake.sources.warehouse import Tally, record_insert_seq, replace_table, tally
+from starwake.sources.warehouse import Tally, last_insert_seq, record_insert_seq, replace_table, start_generation, tally
 
 
 def full_refresh(
@@ -25,52 +29,81 @@ def full_refresh(
     run_time: datetime | None = None,
     expected_rows: Mapping[str, int] | None = None,
     strict: bool = False,
+    tables: Sequence[Table] = STAR_TABLES,
 ) -> DataFrame:
-    """Replace all ten tables by the source's active rows, stamped with the run time.
+    """Replace the ``tables``, by default all ten, by the source's active rows, stamped with the run time.
 
-    Nothing is written if a source count differs from ``expected_rows``, and nothing is published if a written table's
-    count differs from its source's. The initial-load checks run on the new tables and their report is kept; with
-    ``strict``, a failed check also prevents publishing. Readers switch from the old warehouse to the new one at once.
-    Returns the source and target count of each table.
+    Each source table is read once, into a scratch table from which it is both counted and written, so a source that
+    keeps changing cannot fail the comparison. Nothing is written if a source count differs from ``expected_rows``, and
+    nothing is published if a written table's count differs from its source's. The initial-load checks run on the new
+    warehouse and their report is kept; with ``strict``, a failed check also prevents publishing. Readers switch from
+    the old warehouse to the new one at once. Returns the source and target count of each table.
     """
     spark, at, transaction = target.spark, as_utc(run_time), target.begin()
-    rows = {table: source.active(table) for table in STAR_TABLES}
-    count_source = once(lambda: tally(rows))
-    if expected_rows:
-        _require_counts("source", count_source(), {t: expected_rows[t.name] for t in star_tables(expected_rows)})
-
-    def write(table: Table) -> DataFrame:
-        stamped = rows[table].withColumn("updated_at", F.expr(instant(at))) if table.audited else rows[table]
-        return replace_table(transaction, table, stamped)
+    expected = {table: expected_rows[table.name] for table in star_tables(expected_rows or {})}
+    if unloaded := [table.name for table in expected if table not in tables]:
+        raise ValueError(f"rows are expected of tables that are not loaded: {', '.join(unloaded)}")
 
     def validate() -> DataFrame:
         refreshed = transaction.preview()
         checks = validate_initial_load(refreshed, expected_rows)
         return keep_report(transaction, "initial", checks, refreshed.version, at)
 
-    in_source, *written = side_by_side(spark, count_source, *(partial(write, table) for table in STAR_TABLES))
-    in_target, report = side_by_side(spark, lambda: tally(dict(zip(STAR_TABLES, written, strict=True))), validate)
+    with scratch_tables(spark) as keep:
+        fetched = {table: once(partial(_fetch, source, table, at, keep)) for table in tables}
+        count_source = once(lambda: tally(dict(zip(tables, side_by_side(spark, *fetched.values()), strict=True))))
+        if expected:
+            _require_counts("source", count_source(), expected)
+
+        def write(table: Table) -> DataFrame:
+            return replace_table(transaction, table, fetched[table]())
+
+        in_source, *written = side_by_side(spark, count_source, *(partial(write, table) for table in tables))
+    in_target, report = side_by_side(spark, lambda: tally(dict(zip(tables, written, strict=True))), validate)
     _require_counts("target", in_target, {table: found.rows for table, found in in_source.items()})
     if strict:
         require_passed(report)
 
     passed = {check.check_name: check.passed for check in report.collect()}
-    for table in STAR_TABLES:
+    for table in tables:
         if passed[f"rows:{table.name}"]:
-            transaction.mark_compacted(table)
-    transaction.retire(UNRESOLVED_LOOKUPS)
-    transaction.retire(UNSUPPORTED_EVENTS)
-    record_insert_seq(transaction, in_target)
+            transaction.mark_compacted(table, in_target[table].last_update)
+    is_complete = set(tables).issuperset(FED_TABLES)
+    if is_complete:
+        transaction.retire(UNRESOLVED_LOOKUPS)
+        transaction.retire(UNSUPPORTED_EVENTS)
+    record_insert_seq(transaction, in_target, at_least=0 if is_complete else last_insert_seq(transaction.base))
+    start_generation(transaction)
+    forget_imports(transaction, tables)
     transaction.commit()
 
     counts = [
         {"table_name": table.name, "source_rows": in_source[table].rows, "target_rows": in_target[table].rows}
-        for table in STAR_TABLES
+        for table in tables
     ]
     summary = from_records(spark, counts, "table_name string, source_rows bigint, target_rows bigint")
     return summary.selectExpr("*", "source_rows = target_rows AS is_valid")
 
 
+def load_mapped_tables(
+    source: SourceSnapshot,
+    target: Store,
+    mappings: Mapping[str, ColumnMap | str],
+    run_time: datetime | None = None,
+    expected_rows: Mapping[str, int] | None = None,
+    strict: bool = False,
+) -> DataFrame:
+    """A ``full_refresh`` of just the tables that ``mappings`` give a query or column map; see ``MappedSnapshot``."""
+    at = as_utc(run_time)
+    mapped = MappedSnapshot(source, mappings, at)
+    return full_refresh(mapped, target, at, expected_rows, strict, mapped.tables)
+
+
+def _fetch(source: Tables, table: Table, at: datetime, keep: Materializer) -> DataFrame:
+    rows = source.active(table)
+    return keep(rows.withColumn("updated_at", F.expr(instant(at))) if table.audited else rows)
+
+
 def _require_counts(side: str, found: Mapping[Table, Tally], expected: Mapping[Table, int]) -> None:
     wrong = [f"{t.name} has {found[t].rows} rows instead of {n}" for t, n in expected.items() if found[t].rows != n]
     if wrong:

@@ -1,5 +1,6 @@
 """The incremental load: one batch of pending events becomes new versions and tombstones."""
 
+from collections.abc import Callable
 from dataclasses import dataclass, field
 from datetime import datetime
 
@@ -9,6 +10,7 @@ from starwake.concurrency import side_by_side
 from starwake.functions.calendar import as_utc
 from starwake.functions.sql import quoted
 from starwake.jobs.applying import append_changes, plan_changes
+from starwake.jobs.source_state import log_end
 from starwake.model.entities import ENTITIES
 from starwake.model.star import FED_TABLES, UNSUPPORTED_EVENTS
 from starwake.model.table import Table
@@ -24,6 +26,8 @@ from starwake.sources.staging_log import DEFAULT_LOAD, StagingLog, last_event_id
 from starwake.sources.store import Snapshot, Store, Transaction
 from starwake.sources.warehouse import Tally
 
+_WIDENING = 4
+
 
 @dataclass(frozen=True)
 class LoadOptions:
@@ -51,38 +55,56 @@ class LoadOptions:
 
 
 @dataclass(frozen=True)
-class Backlog:
-    """The ``events`` of one commit of the ``log`` that lie above ``watermark``, up to the id ``end``.
+class Batch:
+    """The ``events`` of one run, up to the id ``end``.
 
     ``counts`` has their number for each source table; None stands for the unsupported ones.
     """
 
-    log: Snapshot
     events: DataFrame
-    watermark: int
     end: int
     counts: dict[str | None, int]
 
-    @classmethod
-    def measured(cls, log: Snapshot, events: DataFrame, watermark: int) -> "Backlog":
-        """The backlog that consists of ``events``."""
-        tests = {entity.table: f"source_table = {quoted(entity.table)}" for entity in ENTITIES}
-        tests[None] = f"NOT {is_of()}"
-        counters = (f"count_if({test})" for test in tests.values())
-        end, *counts = events.selectExpr(f"coalesce(max(event_id), {watermark})", *counters).first()
-        return cls(log, events, watermark, end, dict(zip(tests, counts, strict=True)))
-
     @property
     def size(self) -> int:
         """The number of events."""
         return sum(self.counts.values())
 
-    def first(self, size: int | None) -> "Backlog":
-        """The first ``size`` events by id, or all of them."""
-        if size is None or self.size <= size:
-            return self
-        through = nth_least(self.events, "event_id", size, self.watermark + 1, self.end)
-        return Backlog.measured(self.log, self.events.where(f"event_id <= {through}"), self.watermark)
+
+@dataclass(frozen=True)
+class Backlog:
+    """The ``events`` of one commit of the ``log`` that lie above ``watermark``, up to the id ``end``."""
+
+    log: Snapshot
+    events: DataFrame
+    watermark: int
+    end: int
+
+    @property
+    def is_empty(self) -> bool:
+        """Whether nothing is pending."""
+        return self.end == self.watermark
+
+    def first(self, size: int | None) -> Batch:
+        """The first ``size`` events by id, or all of them.
+
+        The rest of the backlog is not read: a span of ``size`` ids is widened only as far as gaps make it necessary.
+        """
+        span = size or self.end - self.watermark
+        batch = self._through(self.watermark + span)
+        while self.watermark + span < self.end and batch.size < size:
+            span *= _WIDENING
+            batch = self._through(self.watermark + span)
+        if size is None or batch.size <= size:
+            return batch
+        return self._through(nth_least(batch.events, "event_id", size, self.watermark + 1, batch.end))
+
+    def _through(self, event_id: int) -> Batch:
+        events = self.events.where(f"event_id <= {min(event_id, self.end)}")
+        tests = {entity.table: f"source_table = {quoted(entity.table)}" for entity in ENTITIES}
+        tests[None] = f"NOT {is_of()}"
+        end, *counts = events.selectExpr("max(event_id)", *(f"count_if({test})" for test in tests.values())).first()
+        return Batch(events, end, dict(zip(tests, counts, strict=True)))
 
 
 @dataclass(frozen=True)
@@ -106,15 +128,18 @@ class LoadResult:
         return from_records(spark, rows, ddl)
 
 
-def load_batch(log: StagingLog, warehouse: Store, options: LoadOptions | None = None) -> LoadResult:
+def load_batch(
+    log: StagingLog, warehouse: Store, options: LoadOptions | None = None, confirm: Callable[[], None] = lambda: None
+) -> LoadResult:
     """Apply the next pending events to the warehouse, then advance the watermark.
 
     All tables change in one commit, so a failed run leaves the warehouse and the watermark as they were and can
-    simply be run again. A run without pending events changes nothing.
+    simply be run again. A run without pending events changes nothing. ``confirm`` is called just before the commit and
+    can prevent it by raising.
     """
     options, transaction = options or LoadOptions(), warehouse.begin()
     backlog = find_backlog(log, transaction.base, options)
-    if not backlog.size:
+    if backlog.is_empty:
         return LoadResult(backlog.watermark, backlog.end)
     batch, at = backlog.first(options.batch_size), as_utc(options.run_time)
 
@@ -129,9 +154,10 @@ def load_batch(log: StagingLog, warehouse: Store, options: LoadOptions | None =
             lambda: _quarantine_unsupported(transaction, batch),
         )
         transaction.set_mark(applied_mark(options.load_name), batch.end)
+        confirm()
         transaction.commit()
         run.records_written = sum(found.rows for found in written.values())
-        log.advance_watermark(options.load_name, batch.watermark, batch.end, at)
+        log.advance_watermark(options.load_name, backlog.watermark, batch.end, at)
     return LoadResult(batch.end, backlog.end, batch.counts, written)
 
 
@@ -153,17 +179,17 @@ def find_backlog(log: StagingLog, warehouse: Snapshot, options: LoadOptions) ->
         if applied > last_event_id(log.events(snapshot)):
             raise ChecksFailed(f"The warehouse holds event {applied}, which this log lacks: it was fed by another one.")
         log.advance_watermark(options.load_name, watermark, applied, as_utc(options.run_time))
-    return Backlog.measured(snapshot, pending_events(log.events(snapshot), applied), applied)
+    return Backlog(snapshot, pending_events(log.events(snapshot), applied), applied, log_end(snapshot, applied))
 
 
-def _quarantine_unsupported(transaction: Transaction, batch: Backlog) -> None:
+def _quarantine_unsupported(transaction: Transaction, batch: Batch) -> None:
     if batch.counts[None]:
         transaction.append(UNSUPPORTED_EVENTS, batch.events.where(f"NOT {is_of()}"))
 
 
-def _refuse_problems(batch: Backlog, backlog: Backlog, changes: ChangeSet) -> None:
+def _refuse_problems(batch: Batch, backlog: Backlog, changes: ChangeSet) -> None:
     unresolved = changes.unresolved_lookups()
-    if changes.more_pending:
+    if changes.more_pending and not unresolved.isEmpty():
         unresolved = not_answered_by(unresolved, touched_ids(pending_events(backlog.events, batch.end)))
     problems = f"{describe_unsupported(batch.events)} {describe_unresolved(unresolved)}".strip()
     if problems:

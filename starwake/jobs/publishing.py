@@ -11,7 +11,7 @@ from starwake.model.table import Table
 from starwake.operators.joins import lookup
 from starwake.plans.capture import as_messages, snapshot_events
 from starwake.plans.estimates import monthly_sketches
-from starwake.plans.reports import DASHBOARD_COLUMNS, Filters, dashboard_panels, filtered_facts, product_ids
+from starwake.plans.reports import DASHBOARD_COLUMNS, Filters, dashboard_panels, filtered_facts, passing, product_ids
 from starwake.sources.scratch import scratch_tables
 from starwake.sources.store import Store
 from starwake.sources.tables import Tables
@@ -27,11 +27,18 @@ def _publish(target: Store, table: Table, rows: DataFrame) -> DataFrame:
 def refresh_dashboard(warehouse: Tables, target: Store, filters: Filters | None = None) -> DataFrame:
     """Compute all panels from one state of the warehouse and publish them in place of the previous ones.
 
-    Versions are resolved and filters applied once; the panels then read that narrow table.
+    The panels read one narrow table. Compacted facts are pruned by month for it, and counted without a shuffle.
+    Otherwise all versions have to be shuffled, and that is done once for the filtered panels and the count together.
     """
+    filters = filters or Filters()
     with scratch_tables(warehouse.spark) as keep:
-        facts = keep(filtered_facts(warehouse, filters or Filters()).select(*DASHBOARD_COLUMNS))
-        return _publish(target, DASHBOARD_PANELS, dashboard_panels(facts, warehouse))
+        all_facts = warehouse.active(FACT_ORDERS).select(*DASHBOARD_COLUMNS)
+        if warehouse.is_compacted(FACT_ORDERS):
+            facts = keep(filtered_facts(warehouse, filters).select(*DASHBOARD_COLUMNS))
+        else:
+            all_facts = keep(all_facts)
+            facts = all_facts if filters == Filters() else keep(passing(all_facts, warehouse, filters))
+        return _publish(target, DASHBOARD_PANELS, dashboard_panels(facts, all_facts, warehouse))
 
 
 def refresh_monthly_sketches(warehouse: Tables, target: Store) -> DataFrame:

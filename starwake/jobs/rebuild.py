@@ -10,11 +10,12 @@ from starwake.model.star import FACT_KEYS, UNFED_DIMENSIONS
 from starwake.plans.changes import ChangeSet
 from starwake.plans.checks import ChecksFailed, orphan_keys
 from starwake.plans.state import current_source_rows, latest_events
+from starwake.sources.json_lines import forget_imports
 from starwake.sources.scratch import scratch_tables
 from starwake.sources.staging_log import DEFAULT_LOAD, StagingLog, last_event_id
 from starwake.sources.store import Snapshot, Store
 from starwake.sources.tables import Frames
-from starwake.sources.warehouse import record_insert_seq, replace_table
+from starwake.sources.warehouse import record_insert_seq, replace_table, start_generation
 
 
 def rebuild_from_log(
@@ -35,13 +36,15 @@ def rebuild_from_log(
         )
         changes = ChangeSet.from_scratch(rows, kept, at, keep)
         written = write_changes(transaction, changes, lambda t: replace_table(transaction, t, changes.versions(t)))
-    for table in written:
-        transaction.mark_compacted(table)
+    for table, found in written.items():
+        transaction.mark_compacted(table, found.last_update)
 
     orphan = orphan_keys(transaction.preview(), FACT_KEYS).first()
     if orphan:
         raise ChecksFailed(f"Rebuilt facts use {orphan.column_name} {orphan.missing_key}, which its dimension lacks.")
     record_insert_seq(transaction, written)
+    start_generation(transaction)
+    forget_imports(transaction, written)
     transaction.set_mark(applied_mark(load_name), end)
     rebuilt = transaction.commit()
     log.advance_watermark(load_name, None, end, at)

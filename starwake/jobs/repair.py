@@ -36,7 +36,7 @@ def repair_drift(
     pending = touched_ids(backlog.events, [ORDERS, ORDER_DETAILS]).select(*SUBJECT).distinct()
     with scratch_tables(log.spark) as keep:
         settled, at = lookup(drifted, pending, SUBJECT, "left_anti"), as_utc(run_time)
-        changes = plan_changes(settled, backlog.log, backlog.end, transaction.base, at, keep, backlog.size > 0)
+        changes = plan_changes(settled, backlog.log, backlog.end, transaction.base, at, keep, not backlog.is_empty)
         append_changes(transaction, changes, last_write_wins=True)
     after = order_line_differences(logged, transaction.commit())
 

@@ -4,14 +4,14 @@ A load needs the current rows of the ids in its batch, and some of those were la
 it parses only the events that are new since the previous load, however long the log has grown.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from contextlib import suppress
 
 from pyspark.sql import DataFrame
 
 from starwake.model.staging import CDC_EVENTS, SOURCE_STATE, SUBJECT
 from starwake.operators.joins import having_key
-from starwake.operators.ranges import Range, in_ranges
+from starwake.operators.ranges import Range, in_grouped_ranges
 from starwake.plans.backlog import pending_events
 from starwake.plans.state import latest_events
 from starwake.sources.live_table import LiveTable
@@ -22,6 +22,12 @@ LATEST_EVENTS = LiveTable.of_latest(SOURCE_STATE, "source_event_id")
 _STATE_THROUGH = "source_state_through"
 
 
+def log_end(log: Snapshot, watermark: int) -> int:
+    """The last event id, or the watermark if that is greater. Only what no load has seen yet is read."""
+    seen = max(watermark, log.marks.get(_STATE_THROUGH, watermark))
+    return pending_events(log.read(CDC_EVENTS), seen).selectExpr(f"coalesce(max(event_id), {seen})").first()[0]
+
+
 def refresh_source_state(log: Snapshot, end: int) -> Snapshot:
     """Merge the events that the state lacks, given the log's last event id, and return the log with that state."""
     covered, events = log.marks.get(_STATE_THROUGH), log.read(CDC_EVENTS)
@@ -36,7 +42,7 @@ def refresh_source_state(log: Snapshot, end: int) -> Snapshot:
     return transaction.preview()
 
 
-def latest_events_of(log: Snapshot, subjects: DataFrame, id_ranges: Sequence[Range]) -> DataFrame:
-    """The state's rows for these distinct subjects, whose numeric ids all lie in ``id_ranges``."""
-    nearby = f"id_number IS NULL OR {in_ranges('id_number', id_ranges)}"
+def latest_events_of(log: Snapshot, subjects: DataFrame, id_ranges: Mapping[str, Sequence[Range]]) -> DataFrame:
+    """The state's rows for these distinct subjects, whose id numbers all lie in the ``id_ranges`` of their entity."""
+    nearby = f"id_number IS NULL OR {in_grouped_ranges('entity', 'id_number', id_ranges)}"
     return LATEST_EVENTS.read(log, lambda stored: having_key(stored.where(nearby), subjects.select(*SUBJECT)))

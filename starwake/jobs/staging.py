@@ -1,32 +1,21 @@
 """Appending messages to the staging log, each position once. Backfills and stream batches share this."""
 
-from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 
 from starwake.concurrency import side_by_side
 from starwake.functions.calendar import as_utc, instant
-from starwake.model.staging import ARCHIVED_EVENTS, CDC_EVENTS, MESSAGE_ERRORS, PARTITION, POSITION
+from starwake.model.staging import ARCHIVED_EVENTS, CDC_EVENTS, MESSAGE_ERRORS, OFFSET_SPANS, PARTITION, POSITION
 from starwake.operators.frames import empty, expressions, union_all
 from starwake.operators.positions import at_positions, number_by_position, unseen_positions
 from starwake.plans.messages import accepted_events, distinct_messages, parse_messages, read_envelopes, rejections
-from starwake.sources.offsets import MAX_TRACKED_PARTITIONS, OffsetSpans
+from starwake.sources.offsets import OffsetSpans
 from starwake.sources.scratch import Materializer, scratch_tables
 from starwake.sources.staging_log import StagingLog
 from starwake.sources.store import Snapshot, Transaction
 
-_LOG_END = "log_end"
-
-
-@dataclass(frozen=True)
-class _Extent:
-    """A summary of a batch of messages, or of the log."""
-
-    offsets: OffsetSpans
-    last_event_id: int
-    accepted: int = 0
-    rejected: int = 0
+_LAST_EVENT_ID = "last_event_id"
 
 
 def stage_messages(
@@ -39,27 +28,35 @@ def stage_messages(
     that is still to come. Staging the same messages again adds nothing. Returns the new events.
     """
     spark, at = log.spark, as_utc(run_time)
-    transaction = log.store.begin()
     with scratch_tables(spark) as keep:
-        parsed, stored = side_by_side(
-            spark, lambda: keep(parse_messages(distinct_messages(messages))), lambda: _log_end(transaction.base)
-        )
-        batch = _measure(parsed.selectExpr(*POSITION, "error_type", "deliveries", "bigint(NULL) AS event_id"))
-        if not batch.accepted and not batch.rejected:
+        with log.ledger.record_failure(job_name):
+            transaction = log.store.begin()
+            parsed, last_id, stored = side_by_side(
+                spark,
+                lambda: keep(parse_messages(distinct_messages(messages))),
+                lambda: _last_event_id(transaction.base),
+                lambda: _stored_spans(transaction.base, keep),
+            )
+            (accepted, rejected), offsets = side_by_side(
+                spark,
+                parsed.selectExpr("sum(IF(error_type IS NULL, deliveries, 0))", "count(error_type)").first,
+                lambda: OffsetSpans.of_batch(parsed, stored, keep),
+            )
+        if not accepted and not rejected:
             return empty(spark, CDC_EVENTS)
-        overlap = batch.offsets.overlap(stored.offsets)
 
         def append_events() -> tuple[DataFrame, int]:
-            return _append_unseen_events(transaction, accepted_events(parsed), overlap, stored.last_event_id, at, keep)
+            return _append_unseen_events(transaction, accepted_events(parsed), offsets, last_id, at, keep)
 
         def append_errors() -> None:
-            if batch.rejected:
-                _append_unseen_errors(transaction, rejections(parsed, job_name, at), overlap)
-
-        with log.ledger.record(job_name, batch.accepted) as run:
-            (events, staged), _ = side_by_side(spark, append_events, append_errors)
-            offsets = stored.offsets.merged(batch.offsets).to_rows()
-            transaction.set_mark(_LOG_END, {"last_event_id": stored.last_event_id + staged, "offsets": offsets})
+            if rejected:
+                _append_unseen_errors(transaction, rejections(parsed, job_name, at), offsets)
+
+        with log.ledger.record(job_name, accepted) as run:
+            (events, staged), _, _ = side_by_side(
+                spark, append_events, append_errors, lambda: transaction.replace(OFFSET_SPANS, offsets.spans)
+            )
+            transaction.set_mark(_LAST_EVENT_ID, last_id + staged)
             transaction.commit()
             run.records_written = staged
     return events
@@ -72,27 +69,28 @@ def keep_dead_letters(
     transaction = log.store.begin()
     with scratch_tables(log.spark) as keep:
         rejected = rejections(read_envelopes(messages), job_name, as_utc(run_time))
-        _append_unseen_errors(transaction, keep(rejected.dropDuplicates(list(POSITION))), "true")
-    # The recorded offsets do not cover these rows, so the next batch measures the tables again.
-    transaction.set_mark(_LOG_END, None)
+        errors = keep(rejected.dropDuplicates(list(POSITION)))
+        offsets = OffsetSpans.of_batch(errors, _stored_spans(transaction.base, keep), keep)
+        _append_unseen_errors(transaction, errors, offsets)
+        transaction.replace(OFFSET_SPANS, offsets.spans)
     return transaction.commit().read(MESSAGE_ERRORS)
 
 
 def _append_unseen_events(
-    transaction: Transaction, accepted: DataFrame, overlap: str, last_event_id: int, at: datetime, keep: Materializer
+    transaction: Transaction, accepted: DataFrame, offsets: OffsetSpans, last_id: int, at: datetime, keep: Materializer
 ) -> tuple[DataFrame, int]:
     """Write a staging row for each position that neither the log nor its archive has; return them and their number.
 
     The log is read only where its offsets overlap the batch's, and usually they do not. Which positions are new and
     which ids they get is worked out on a bitmap, so the wide rows are never sorted globally.
     """
-    seen = union_all(transaction.base.read(table).where(overlap) for table in (CDC_EVENTS, ARCHIVED_EVENTS))
+    seen = offsets.shared(transaction.base.read(CDC_EVENTS).union(transaction.base.read(ARCHIVED_EVENTS)))
     numbered, count = number_by_position(accepted, unseen_positions(accepted, seen), "place", keep)
     if not count:
         return empty(transaction.base.spark, CDC_EVENTS), 0
     events = numbered.selectExpr(
         "*",
-        f"place + {last_event_id} AS event_id",
+        f"place + {last_id} AS event_id",
         "false AS processed",
         "timestamp(NULL) AS processed_at",
         f"{instant(at)} AS ingested_at",
@@ -100,35 +98,23 @@ def _append_unseen_events(
     return transaction.append(CDC_EVENTS, events.sortWithinPartitions("event_id")), count
 
 
-def _append_unseen_errors(transaction: Transaction, errors: DataFrame, overlap: str) -> None:
-    seen = transaction.base.read(MESSAGE_ERRORS).where(overlap)
-    if overlap != "false" and transaction.base.parts_of(MESSAGE_ERRORS):
-        errors = at_positions(errors, unseen_positions(errors, seen))
+def _append_unseen_errors(transaction: Transaction, errors: DataFrame, offsets: OffsetSpans) -> None:
+    if offsets.bounds != "false" and transaction.base.parts_of(MESSAGE_ERRORS):
+        errors = at_positions(errors, unseen_positions(errors, offsets.shared(transaction.base.read(MESSAGE_ERRORS))))
     transaction.append(MESSAGE_ERRORS, errors.hint("rebalance"))
 
 
-def _log_end(log: Snapshot) -> _Extent:
-    """The last event id and the offsets seen so far. Each batch records them, so only the first one scans."""
-    if mark := log.marks.get(_LOG_END):
-        return _Extent(OffsetSpans.from_rows(mark["offsets"]), mark["last_event_id"])
-    stored = union_all(log.read(table) for table in (CDC_EVENTS, ARCHIVED_EVENTS, MESSAGE_ERRORS))
-    return _measure(stored.selectExpr(*POSITION, "error_type", "1 AS deliveries", "event_id"))
+def _last_event_id(log: Snapshot) -> int:
+    """Each batch records it, so only the first one scans."""
+    if _LAST_EVENT_ID in log.marks:
+        return log.marks[_LAST_EVENT_ID]
+    return log.read(CDC_EVENTS).union(log.read(ARCHIVED_EVENTS)).selectExpr("coalesce(max(event_id), 0)").first()[0]
 
 
-def _measure(rows: DataFrame) -> _Extent:
-    totals = expressions(
-        "max(event_id) AS last_id",
-        "sum(IF(error_type IS NULL, deliveries, 0)) AS accepted",
-        "count(error_type) AS rejected",
-    )
-    span = expressions("min(kafka_offset)", "max(kafka_offset)")
-    groups = rows.groupBy(*PARTITION).agg(*span, *totals).take(MAX_TRACKED_PARTITIONS + 1)
-    offsets = OffsetSpans.from_rows(group[:4] for group in groups)
-    if len(groups) > MAX_TRACKED_PARTITIONS:
-        groups = [rows.agg(*totals).first()]
-    return _Extent(
-        offsets,
-        last_event_id=max((group.last_id for group in groups if group.last_id is not None), default=0),
-        accepted=sum(group.accepted for group in groups),
-        rejected=sum(group.rejected for group in groups),
-    )
+def _stored_spans(log: Snapshot, keep: Materializer) -> DataFrame:
+    """The offsets seen so far. Each batch records them, so only the first one scans."""
+    if log.parts_of(OFFSET_SPANS):
+        return log.read(OFFSET_SPANS)
+    stored = union_all(log.read(table).select(*POSITION) for table in (CDC_EVENTS, ARCHIVED_EVENTS, MESSAGE_ERRORS))
+    ends = expressions("min(kafka_offset) AS first_offset", "max(kafka_offset) AS last_offset")
+    return keep(stored.groupBy(*PARTITION).agg(*ends))

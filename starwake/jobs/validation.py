@@ -1,12 +1,17 @@
-"""Keeping validation reports with the warehouse that they describe."""
+"""Validating after each load, and keeping the reports with the warehouse that they describe."""
 
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 
 from starwake.functions.calendar import as_utc, instant
-from starwake.model.star import VALIDATION_REPORTS
+from starwake.model.star import FED_TABLES, UNFED_DIMENSIONS, VALIDATION_FINDINGS, VALIDATION_REPORTS
+from starwake.plans.checks import carried_findings, incremental_findings, incremental_report
+from starwake.sources.scratch import scratch_tables
 from starwake.sources.store import Transaction
+from starwake.sources.warehouse import GENERATION, last_insert_seq
+
+_FINDINGS_AS_OF = "findings_as_of"
 
 
 def keep_report(
@@ -22,3 +27,23 @@ def keep_report(
         f"{instant(as_utc(run_time))} AS checked_at",
     )
     return transaction.append(VALIDATION_REPORTS, labelled)
+
+
+def validate_changes(transaction: Transaction) -> DataFrame:
+    """The incremental report on the whole warehouse, at a cost that follows what was loaded since the last one.
+
+    The findings are stored for the next call. They are counted afresh the first time, and after a job has rewritten a
+    table or changed it in any other way than a load does.
+    """
+    warehouse = transaction.base
+    rewrites = [warehouse.base_part(table) for table in FED_TABLES]
+    basis = [warehouse.marks.get(GENERATION), rewrites, [warehouse.parts_of(table) for table in UNFED_DIMENSIONS]]
+    earlier_basis, validated_seq = warehouse.marks.get(_FINDINGS_AS_OF) or (None, None)
+    with scratch_tables(warehouse.spark) as keep:
+        if basis == earlier_basis:
+            findings = carried_findings(warehouse.read(VALIDATION_FINDINGS), warehouse, validated_seq, keep)
+        else:
+            findings = incremental_findings(warehouse)
+        findings = transaction.replace(VALIDATION_FINDINGS, findings)
+    transaction.set_mark(_FINDINGS_AS_OF, [basis, last_insert_seq(warehouse)])
+    return incremental_report(findings)

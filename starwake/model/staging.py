@@ -10,6 +10,7 @@ ROW_KEY = ("source_table", "business_key")
 SUBJECT = ("entity", "business_id")
 
 MAX_ERROR_LENGTH = 4000
+RUN_STATUSES = ("RUNNING", "SUCCESS", "FAILED")
 
 _POSITION = "kafka_topic string, kafka_partition int, kafka_offset bigint"
 
@@ -37,7 +38,7 @@ SOURCE_STATE = Table(
     "source_timestamp timestamp, is_live boolean, after_data string, entity string, business_id string, "
     "id_number bigint",
     key=ROW_KEY,
-    sorted_by=("id_number",),
+    sorted_by=("entity", "id_number"),
 )
 
 MESSAGE_ERRORS = Table(
@@ -54,6 +55,20 @@ RUN_LEDGER = Table(
     key=("run_id",),
 )
 
+# The ledger of an ingest that ran before the log was adopted.
+PIPELINE_RUNS = Table(
+    "pipeline_runs",
+    "run_id bigint, pipeline_name string, started_at timestamp, finished_at timestamp, status string, "
+    "records_read bigint, records_written bigint, records_failed bigint, error_message string",
+    key=("run_id",),
+)
+
+OFFSET_SPANS = Table(
+    "offset_spans", "kafka_topic string, kafka_partition int, first_offset bigint, last_offset bigint", key=PARTITION
+)
+
+PROCESSED_STEPS = Table("processed_steps", "last_event_id bigint, processed_at timestamp", key=("last_event_id",))
+
 LOAD_WATERMARKS = Table(
     "load_watermarks",
     "load_name string, last_event_id bigint, created_at timestamp, updated_at timestamp",

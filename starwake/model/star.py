@@ -8,6 +8,8 @@ from starwake.model.table import Table
 
 ADDRESS = ("country", "region", "city", "postal_code", "address")
 ORDER_DATES = ("order_date", "required_date", "shipped_date")
+# The name of the folders into which facts are compacted.
+ORDER_MONTH = "order_month"
 
 _AUDIT = "updated_at timestamp, is_deleted int"
 _VALIDITY = "start_date timestamp, end_date timestamp"
@@ -167,6 +169,17 @@ QUARANTINED_LINES = Table(
     "quarantined_lines", "table_name string, reason string, json_line string, created_at timestamp"
 )
 
+IMPORTED_FILES = Table(
+    "imported_files", "table_name string, file_path string, file_size bigint, file_modification_time timestamp"
+)
+
+DIMENSION_INDEX = Table(
+    "dimension_index", "dimension string, lookup bigint, key bigint", key=("dimension", "lookup", "key")
+)
+
+# What the last validation counted, per check and missing key. The next one adds only what has changed since.
+VALIDATION_FINDINGS = Table("validation_findings", "check_name string, key bigint, observed bigint")
+
 VALIDATION_REPORTS = Table(
     "validation_reports",
     "suite string, warehouse_version bigint, checked_at timestamp, check_name string, observed bigint, "

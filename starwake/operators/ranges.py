@@ -4,11 +4,15 @@ A semi join finds the rows of a few keys, but only after the whole table has bee
 scan, where it skips the row groups and pages of a table that is sorted by that key.
 """
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starwake.functions.sql import quoted
+
 # A longer filter makes the generated scan method too large for the JVM to compile, which costs more than it saves.
 MAX_RANGES = 16
 
@@ -24,19 +28,36 @@ def covering_ranges(rows: DataFrame, key: str, max_ranges: int = MAX_RANGES) ->
     The widest gaps are left out, so one old order among many new ones does not drag in all the orders between them.
     Values that are scattered over too many blocks to list are covered by a single range.
     """
-    values = rows.selectExpr(f"{key} AS value").where("value IS NOT NULL")
+    return ranges_by_group(rows, "''", key, max_ranges).get("", [])
+
+
+def ranges_by_group(rows: DataFrame, group: str, key: str, max_ranges: int = MAX_RANGES) -> dict[str, list[Range]]:
+    """``covering_ranges`` for each of the few texts in the SQL expression ``group``, in one job."""
+    values = rows.selectExpr(f"{group} AS name", f"{key} AS value").where("value IS NOT NULL")
     bounds = (F.min("value"), F.max("value"))
-    by_block = values.groupBy(F.shiftright("value", _BLOCK_BITS)).agg(*bounds)
-    blocks = sorted((low, high) for _, low, high in by_block.take(_MAX_BLOCKS + 1))
-    if len(blocks) > _MAX_BLOCKS:
-        return [tuple(values.agg(*bounds).first())]
-    if len(blocks) <= max_ranges:
-        return blocks
-    widest_first = sorted(range(1, len(blocks)), key=lambda i: blocks[i][0] - blocks[i - 1][1], reverse=True)
-    cuts = sorted(widest_first[: max_ranges - 1])
-    return [(blocks[start][0], blocks[end - 1][1]) for start, end in zip([0, *cuts], [*cuts, len(blocks)], strict=True)]
+    found = values.groupBy("name", F.shiftright("value", _BLOCK_BITS)).agg(*bounds).take(_MAX_BLOCKS + 1)
+    if len(found) > _MAX_BLOCKS:
+        found = values.groupBy("name").agg(*bounds).collect()
+    blocks = defaultdict(list)
+    for name, *_, low, high in sorted(found):
+        blocks[name].append((low, high))
+    return {name: _fewer(ranges, max_ranges) for name, ranges in blocks.items()}
 
 
 def in_ranges(column: str, ranges: Sequence[Range]) -> str:
     """SQL for "``column`` lies in one of the ranges"."""
     return "(" + (" OR ".join(f"{column} >= {low} AND {column} <= {high}" for low, high in ranges) or "false") + ")"
+
+
+def in_grouped_ranges(group: str, column: str, ranges: Mapping[str, Sequence[Range]]) -> str:
+    """SQL that passes every row inside the ``ranges_by_group`` of its group. The groups share ``MAX_RANGES``."""
+    each = max(MAX_RANGES // max(len(ranges), 1), 1)
+    tests = (f"{group} = {quoted(name)} AND {in_ranges(column, _fewer(own, each))}" for name, own in ranges.items())
+    return "(" + (" OR ".join(tests) or "false") + ")"
+
+
+def _fewer(ranges: Sequence[Range], most: int) -> list[Range]:
+    """Close all but the widest gaps between ascending ranges."""
+    widest_first = sorted(range(1, len(ranges)), key=lambda i: ranges[i][0] - ranges[i - 1][1], reverse=True)
+    cuts = [0, *sorted(widest_first[: most - 1]), len(ranges)]
+    return [(ranges[start][0], ranges[end - 1][1]) for start, end in pairwise(cuts)]

@@ -58,24 +58,25 @@ def id_precedence(table: Table) -> list[str]:
     return ["updated_at", *is_open, *table.key]
 
 
-def row_per_business_id(newest: DataFrame, table: Table) -> DataFrame:
+def row_per_business_id(newest: DataFrame, table: Table, first_by: Sequence[str] = ()) -> DataFrame:
     """For each business id, the one newest version that stands for it, deleted or not."""
     with_id = newest.where(f"{table.alternate_key} IS NOT NULL")
-    return latest_per_key(with_id, [table.alternate_key], id_precedence(table))
+    return latest_per_key(with_id, [table.alternate_key], [*first_by, *id_precedence(table)])
 
 
-def newest_of_keys_with(versions: DataFrame, table: Table, values: DataFrame) -> DataFrame:
-    """``newest_versions`` of just the keys of which some version matches a row of ``values``, by column name.
+def row_per_business_id_since(versions: DataFrame, table: Table, insert_seq: int) -> DataFrame:
+    """``row_per_business_id``, but an id stays with the key that stood for it as of the write ``insert_seq``."""
+    then = row_per_business_id(newest_versions(versions.where(f"insert_seq <= {insert_seq}"), table), table)
+    marked = lookup(newest_versions(versions, table), then.selectExpr(*table.key, "true AS _stood"), table.key)
+    return row_per_business_id(marked, table, ["_stood"]).drop("_stood")
 
-    Only those keys' versions are shuffled, not the whole table. A key's newest version need not match any more.
-    """
-    keys = having_key(versions, values.distinct()).select(*table.key).distinct()
-    return newest_versions(having_key(versions, keys), table)
 
+def versions_of_keys_with(versions: DataFrame, table: Table, values: DataFrame) -> DataFrame:
+    """All versions of the keys of which some version matches a row of ``values``, by column name.
 
-def rows_for_business_ids(versions: DataFrame, table: Table, ids: DataFrame) -> DataFrame:
-    """``row_per_business_id`` for the ids in a one-column frame. Rows of other ids may be there but mean nothing."""
-    return row_per_business_id(newest_of_keys_with(versions, table, ids.toDF(table.alternate_key)), table)
+    While ``values`` are few, the table is not shuffled for this. A key's newest version need not match any more.
+    """
+    return having_key(versions, having_key(versions, values.distinct()).select(*table.key).distinct())
 
 
 def outranking(versions: DataFrame, stored: DataFrame, table: Table) -> DataFrame:

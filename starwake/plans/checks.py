@@ -20,13 +20,24 @@ from starwake.model.star import (
 )
 from starwake.model.table import Table
 from starwake.operators.frames import expressions, from_records, union_all
+from starwake.operators.joins import having_key
+from starwake.operators.ranges import covering_ranges, in_ranges, ranges_by_group
+from starwake.operators.versions import VERSION_ORDER, versions_of_keys_with
 from starwake.plans.backlog import pending_events
 from starwake.plans.events import is_of
-from starwake.sources.scratch import materialize
-from starwake.sources.tables import Tables
+from starwake.sources.scratch import Materializer, materialize
+from starwake.sources.tables import Frames, Tables
 
 _EXAMPLES_IN_ERRORS = 20
 
+_FACT_COUNTS = {"active_facts": "is_deleted = 0", "deleted_facts": "is_deleted = 1"}
+# Counts are numbered past the foreign keys, so nothing matches them, and the facts are read and shuffled once.
+_FACT_CHECKS = {
+    **{f"orphans:{key.column}": f"IF(is_deleted = 0, {key.column}, NULL)" for key in FACT_DIMENSION_KEYS},
+    **{name: f"IF({condition}, 0L, NULL)" for name, condition in _FACT_COUNTS.items()},
+}
+_INCREMENTAL_CHECKS = (*_FACT_CHECKS, "duplicate_customers", "duplicate_products", "duplicate_facts")
+
 
 class ChecksFailed(RuntimeError):
     """A strict validation found a problem."""
@@ -44,15 +55,19 @@ def require_passed(report: DataFrame, detail: Callable[[], str] = str) -> DataFr
 def describe_unsupported(events: DataFrame) -> str:
     """A sentence for an error message that names the tables among ``events`` that no entity declares."""
     names = events.where(f"NOT {is_of()}").selectExpr("coalesce(source_table, '(null)') AS name").distinct()
-    examples = [row.name for row in names.orderBy("name").take(_EXAMPLES_IN_ERRORS)]
-    return f"Unsupported tables: {', '.join(examples)}." if examples else ""
+    return _with_examples("Unsupported tables", names)
 
 
 def describe_unresolved(lookups: DataFrame) -> str:
     """A sentence for an error message with examples of failed lookups; empty if there are none."""
-    ids = lookups.select("entity", "missing_id").distinct().orderBy("entity", "missing_id")
-    examples = [f"{row.entity} {row.missing_id}" for row in ids.take(_EXAMPLES_IN_ERRORS)]
-    return f"Unresolved lookups: {', '.join(examples)}." if examples else ""
+    return _with_examples("Unresolved lookups", lookups.select("entity", "missing_id").distinct())
+
+
+def _with_examples(heading: str, cases: DataFrame) -> str:
+    examples = [" ".join(map(str, case)) for case in cases.orderBy(*cases.columns).take(_EXAMPLES_IN_ERRORS + 1)]
+    if len(examples) > _EXAMPLES_IN_ERRORS:
+        examples[-1] = f"and {cases.count() - _EXAMPLES_IN_ERRORS} more"
+    return f"{heading}: {', '.join(examples)}." if examples else ""
 
 
 def staging_health(log: DataFrame, watermark: int, strict: bool = False) -> DataFrame:
@@ -77,9 +92,9 @@ def staging_health(log: DataFrame, watermark: int, strict: bool = False) -> Data
 
 
 def _key_uses(rows: DataFrame, keys: Iterable[tuple[int, str]]) -> DataFrame:
-    """Each row's values of several numbered SQL expressions, as rows of ``number`` and ``key``."""
+    """Each row's values of several numbered SQL expressions, as rows of ``number``, ``key`` and 1 ``observed``."""
     pairs = [f"{number}, {key}" for number, key in keys]
-    return rows.selectExpr(f"stack({len(pairs)}, {', '.join(pairs)}) AS (number, key)")
+    return rows.selectExpr(f"stack({len(pairs)}, {', '.join(pairs)}) AS (number, key)", "1L AS observed")
 
 
 def _by_number(labels: Iterable[str]) -> str:
@@ -87,7 +102,7 @@ def _by_number(labels: Iterable[str]) -> str:
 
 
 def _unmatched(uses: DataFrame, warehouse: Tables, foreign_keys: Sequence[ForeignKey]) -> DataFrame:
-    """Count equal ``_key_uses`` as ``observed``, and keep those that the numbered foreign key's dimension lacks.
+    """Add up equal ``_key_uses``, and keep those that the numbered foreign key's dimension lacks.
 
     Counting first shrinks a hot key to one row, and one join serves any number of foreign keys. It is an outer join
     because Spark would move an anti join ahead of the count. Deleted dimension rows count as present, since old facts
@@ -97,16 +112,16 @@ def _unmatched(uses: DataFrame, warehouse: Tables, foreign_keys: Sequence[Foreig
         warehouse.read(table).selectExpr(f"'{table.name}' AS dimension", f"{table.key[0]} AS key")
         for table in dict.fromkeys(key.dimension for key in foreign_keys)
     )
-    counted = uses.where("key IS NOT NULL").groupBy("number", "key").agg(F.expr("count(*) AS observed"))
+    counted = uses.where("key IS NOT NULL").groupBy("number", "key").agg(F.expr("sum(observed) AS observed"))
     wanted = counted.selectExpr("*", f"{_by_number(key.dimension.name for key in foreign_keys)} AS dimension")
     found = present.distinct().selectExpr("*", "true AS found")
     return wanted.join(found, ["key", "dimension"], "left").where("found IS NULL").drop("found")
 
 
-def _totals(warehouse: Tables, names: Sequence[str], findings: Sequence[DataFrame]) -> DataFrame:
+def _totals(names: Sequence[str], findings: Sequence[DataFrame]) -> DataFrame:
     """Sum findings by check. Checks without any finding are reported too."""
     zeros = [{"check_name": name, "observed": 0, "expected": 0} for name in names]
-    declared = from_records(warehouse.spark, zeros, "check_name string, observed bigint, expected bigint")
+    declared = from_records(findings[0].sparkSession, zeros, "check_name string, observed bigint, expected bigint")
     sums = expressions("sum(observed) AS observed", "sum(expected) AS expected")
     report = union_all([declared, *findings]).groupBy("check_name").agg(*sums)
     return report.selectExpr("*", "observed = expected AS passed")
@@ -169,32 +184,79 @@ def validate_initial_load(
             for table in star_tables(expected_rows)
         ),
     ]
-    report = _totals(warehouse, [*(f"rows:{table.name}" for table in STAR_TABLES), *orphans], findings)
+    report = _totals([*(f"rows:{table.name}" for table in STAR_TABLES), *orphans], findings)
     return require_passed(report) if strict else report
 
 
 def validate_incremental_load(warehouse: Tables, strict: bool = False) -> DataFrame:
     """Check the newest versions: unique active keys, five foreign keys, and active and deleted fact counts."""
-    is_repeat = f"row_number() OVER (PARTITION BY {', '.join(FACT_ORDERS.key)} ORDER BY updated_at DESC) > 1"
-    facts = warehouse.newest(FACT_ORDERS).selectExpr("*", f"{is_repeat} AS is_repeat")
-    counts = {"active_facts": "is_deleted = 0", "deleted_facts": "is_deleted = 1"}
-    tallies = {"duplicate_facts": "is_deleted = 0 AND is_repeat", **counts}
-    # Tallies are numbered past the foreign keys, so nothing matches them, and the facts are read and shuffled once.
-    keys = {
-        **{f"orphans:{key.column}": f"IF(is_deleted = 0, {key.column}, NULL)" for key in FACT_DIMENSION_KEYS},
-        **{name: f"IF({condition}, 0L, NULL)" for name, condition in tallies.items()},
+    report = incremental_report(incremental_findings(warehouse))
+    return require_passed(report) if strict else report
+
+
+def incremental_report(findings: DataFrame) -> DataFrame:
+    """The report that ``incremental_findings`` add up to.
+
+    No finding can be a duplicate fact: a key has one newest version, and a table counts as compacted only if it was
+    written from newest versions or its keys were counted.
+    """
+    return _totals(_INCREMENTAL_CHECKS, [findings]).selectExpr(
+        "check_name", "observed", f"passed OR check_name IN ({quoted_list(_FACT_COUNTS)}) AS passed"
+    )
+
+
+def incremental_findings(warehouse: Tables) -> DataFrame:
+    """What the whole warehouse adds to each incremental check: ``observed`` per missing ``key``, or under the key 0."""
+    return _still_open(_incremental_uses(warehouse), warehouse)
+
+
+def carried_findings(findings: DataFrame, warehouse: Tables, validated_seq: int, keep: Materializer) -> DataFrame:
+    """``incremental_findings`` from the ``findings`` of the time when ``validated_seq`` was the last ``insert_seq``.
+
+    Versions must only have been appended since. What the keys written meanwhile counted for then is taken off, and
+    what they count for now is added, so only their versions are shuffled. Keys that were missing are looked up again.
+    """
+
+    def rewritten(table: Table, versions: DataFrame) -> DataFrame:
+        written = warehouse.read(table).where(f"insert_seq > {validated_seq}").select(*table.key).distinct()
+        return having_key(versions.where(in_ranges(table.key[0], covering_ranges(written, table.key[0]))), written)
+
+    now = {FACT_ORDERS.name: keep(rewritten(FACT_ORDERS, warehouse.read(FACT_ORDERS)))}
+    for table in (DIM_CUSTOMER, DIM_PRODUCTS):
+        checked = (*table.key, table.alternate_key, *VERSION_ORDER, "is_deleted", "end_date")
+        versions = warehouse.read(table).select(*checked)
+        ids = rewritten(table, versions).select(table.alternate_key)
+        now[table.name] = keep(versions_of_keys_with(versions, table, ids))
+    then = {name: versions.where(f"insert_seq <= {validated_seq}") for name, versions in now.items()}
+    added, taken_off = (_incremental_uses(Frames(warehouse.spark, tables)) for tables in (now, then))
+    uses = keep(union_all([_numbered(findings), added, taken_off.withColumn("observed", -F.col("observed"))]))
+
+    ranges = ranges_by_group(uses, "string(number)", "key")
+    used = {
+        key.dimension.name: having_key(
+            warehouse.read(key.dimension).where(in_ranges(key.column, ranges.get(str(number), []))),
+            uses.where(f"number = {number}").selectExpr(f"key AS {key.column}").distinct(),
+        )
+        for number, key in enumerate(FACT_DIMENSION_KEYS)
     }
-    unmatched = _unmatched(_key_uses(facts, enumerate(keys.values())), warehouse, FACT_DIMENSION_KEYS)
-    findings = [
-        unmatched.selectExpr(f"{_by_number(keys)} AS check_name", "observed"),
-        duplicate_business_keys(warehouse).selectExpr(
-            "concat('duplicate_', entity, 's') AS check_name", "key_count - 1 AS observed"
-        ),
-    ]
-    report = _totals(warehouse, ["duplicate_customers", "duplicate_products", *keys], findings).selectExpr(
-        "check_name", "observed", f"passed OR check_name IN ({quoted_list(counts)}) AS passed"
+    return _still_open(uses, Frames(warehouse.spark, used))
+
+
+def _incremental_uses(warehouse: Tables) -> DataFrame:
+    duplicates = duplicate_business_keys(warehouse).selectExpr(
+        "concat('duplicate_', entity, 's') AS check_name", "0L AS key", "key_count - 1 AS observed"
     )
-    return require_passed(report) if strict else report
+    return _key_uses(warehouse.newest(FACT_ORDERS), enumerate(_FACT_CHECKS.values())).union(_numbered(duplicates))
+
+
+def _numbered(findings: DataFrame) -> DataFrame:
+    number = f"int(array_position(array({quoted_list(_INCREMENTAL_CHECKS)}), check_name) - 1) AS number"
+    return findings.selectExpr(number, "key", "observed")
+
+
+def _still_open(uses: DataFrame, dimensions: Tables) -> DataFrame:
+    unmatched = _unmatched(uses, dimensions, FACT_DIMENSION_KEYS).where("observed != 0")
+    return unmatched.selectExpr(f"{_by_number(_INCREMENTAL_CHECKS)} AS check_name", "key", "observed")
 
 
 def padded_key(table: Table) -> list[str]:

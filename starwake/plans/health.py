@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame
 
+from starwake.functions.sql import quoted_list
+from starwake.model.staging import POSITION, RUN_STATUSES
 from starwake.model.star import FACT_ORDERS
 from starwake.operators.frames import union_all
 from starwake.plans.backlog import pending_events
@@ -10,10 +12,21 @@ from starwake.plans.reports import FILTER_NAMES, filter_values
 from starwake.sources.tables import Tables
 
 
-def platform_health(log: DataFrame, watermark: int, warehouse: Tables, strict: bool = False) -> DataFrame:
-    """Check that no event is pending, that the warehouse is valid, and that each dashboard filter offers a value."""
-    backlog = pending_events(log, watermark).selectExpr(
-        "'pending_events' AS check_name", "count(*) AS observed", "count(*) = 0 AS passed"
+def platform_health(
+    log: DataFrame, runs: DataFrame, watermark: int, warehouse: Tables, strict: bool = False
+) -> DataFrame:
+    """Check the staging log with its ledger of ``runs``, the warehouse, and that each dashboard filter offers a value.
+
+    No event may be pending or lack a part of its position, and every run must have one of the known statuses.
+    """
+    violations = {
+        "pending_events": pending_events(log, watermark),
+        "null_position": log.where(" OR ".join(f"{column} IS NULL" for column in POSITION)),
+        "unknown_run_status": runs.where(f"status IS NULL OR status NOT IN ({quoted_list(RUN_STATUSES)})"),
+    }
+    staging = union_all(
+        rows.selectExpr(f"'{name}' AS check_name", "count(*) AS observed", "count(*) = 0 AS passed")
+        for name, rows in violations.items()
     )
     counters = ", ".join(
         f"struct('filter_values:{name}' AS check_name, count_if(filter_name = '{name}') AS observed)"
@@ -21,7 +34,7 @@ def platform_health(log: DataFrame, watermark: int, warehouse: Tables, strict: b
     )
     filters = filter_values(warehouse.active(FACT_ORDERS), warehouse).selectExpr(f"array({counters}) AS checks")
     components = {
-        "staging": backlog,
+        "staging": staging,
         "warehouse": validate_incremental_load(warehouse),
         "dashboard": filters.selectExpr("inline(checks)").selectExpr("*", "observed > 0 AS passed"),
     }

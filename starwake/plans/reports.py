@@ -12,11 +12,10 @@ from pyspark.sql import functions as F
 
 from starwake.functions import measures
 from starwake.functions.calendar import in_year, month_label, utc_month, utc_year
-from starwake.model.star import DIM_CUSTOMER, DIM_GEOGRAPHY, DIM_PRODUCTS, FACT_ORDERS
-from starwake.operators.frames import top_places, union_all
+from starwake.model.star import DIM_CUSTOMER, DIM_GEOGRAPHY, DIM_PRODUCTS, FACT_ORDERS, STAR_TABLES
+from starwake.operators.frames import from_records, top_places, union_all
 from starwake.operators.joins import having_key, lookup
 from starwake.operators.versions import id_precedence
-from starwake.plans.warehouse_audit import row_health
 from starwake.sources.scratch import materialize
 from starwake.sources.tables import Tables
 
@@ -66,8 +65,16 @@ def product_ids(warehouse: Tables) -> DataFrame:
 
 
 def filtered_facts(warehouse: Tables, filters: Filters) -> DataFrame:
-    """The active facts that pass the filters. An unset filter costs no join."""
-    facts = warehouse.active(FACT_ORDERS)
+    """The active facts that pass the filters. An unset filter costs no join, and a year prunes month folders."""
+    if filters.year is None:
+        facts = warehouse.active(FACT_ORDERS)
+    else:
+        facts = warehouse.facts_in_months(filters.year * 100 + 1, filters.year * 100 + 12)
+    return passing(facts, warehouse, filters)
+
+
+def passing(facts: DataFrame, warehouse: Tables, filters: Filters) -> DataFrame:
+    """Those of the given facts that pass the filters."""
     if filters.year is not None:
         facts = facts.where(in_year("order_date", filters.year))
     if filters.country is not None:
@@ -195,8 +202,15 @@ def kpis_for_all_filters(facts: DataFrame, warehouse: Tables) -> DataFrame:
     return _headlines(cube.agg(*unset, *_headline_sums()), *flags, *flags.values())
 
 
-def dashboard_panels(facts: DataFrame, warehouse: Tables) -> DataFrame:
-    """All thirteen panels as rows of ``panel``, ``label`` and ``amount``. Row health ignores ``facts``."""
+def _active_rows(all_facts: DataFrame, warehouse: Tables) -> DataFrame:
+    names = from_records(warehouse.spark, [{"table_name": table.name} for table in STAR_TABLES], "table_name string")
+    active = {table.name: all_facts if table == FACT_ORDERS else warehouse.active(table) for table in STAR_TABLES}
+    rows = (some.selectExpr(f"'{name}' AS table_name", "true AS is_active") for name, some in active.items())
+    return union_all([names, *rows]).groupBy("table_name").agg(F.count("is_active").alias("active_rows"))
+
+
+def dashboard_panels(facts: DataFrame, all_facts: DataFrame, warehouse: Tables) -> DataFrame:
+    """All thirteen panels as rows of ``panel``, ``label`` and ``amount``. Row health counts ``all_facts``."""
 
     def panels(report: DataFrame, label: str, **amounts: str) -> DataFrame:
         entries = ", ".join(f"'{panel}', string({label}), double({amount})" for panel, amount in amounts.items())
@@ -212,6 +226,6 @@ def dashboard_panels(facts: DataFrame, warehouse: Tables) -> DataFrame:
             panels(top_products(facts, warehouse), "product_id", top_products="net_revenue"),
             panels(top_customers(facts, warehouse), "customer_id", top_customers="net_revenue"),
             panels(recent_orders(facts, warehouse), "order_id", recent_orders="net_revenue"),
-            panels(row_health(warehouse), "table_name", row_health="active_rows"),
+            panels(_active_rows(all_facts, warehouse), "table_name", row_health="active_rows"),
         ]
     )

@@ -15,8 +15,8 @@ from starwake.plans.events import keyed_events, with_subject
 
 _NUMBERED_SUBJECTS = dict.fromkeys(entity.subject for entity in ENTITIES if entity.id_field.type != "string")
 
-# A subject's id as a number, by which the state table is sorted and searched; null for ids that are text.
-ID_NUMBER = f"IF(entity IN ({quoted_list(_NUMBERED_SUBJECTS)}), bigint(business_id), NULL)"
+# A subject's id as a number, by which the state table is sorted and searched: a hash for ids that are text.
+ID_NUMBER = f"IF(entity IN ({quoted_list(_NUMBERED_SUBJECTS)}), bigint(business_id), xxhash64(business_id))"
 
 
 def current_rows(log: DataFrame, entity: Entity) -> DataFrame:

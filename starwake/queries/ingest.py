@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from starwake.jobs.staging import keep_dead_letters, stage_messages
-from starwake.model.staging import CDC_EVENTS, CHANGE_MESSAGES, POSITION
+from starwake.model.staging import CDC_EVENTS, CHANGE_MESSAGES, PIPELINE_RUNS, POSITION
 from starwake.operators.frames import union_all
 from starwake.plans import delivery
 from starwake.plans.messages import accepted_events, distinct_messages, parse_messages
 from starwake.queries.workspace import RUN_TIME, Workspace, read_log, read_messages
 from starwake.sources.staging_log import StagingLog
+from starwake.sources.tables import ParquetFolder
 from starwake.streaming.ingest import ingest_available
 
 
@@ -65,3 +66,8 @@ def partition_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runs of offsets that are neither staged nor waiting: lost messages."""
     return delivery.offset_gaps(read_messages(spark, data_dir), read_log(spark, data_dir))
+
+
+def reconcile_ledger_with_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Day by day, whether the ledger's runs account for every staged event, and which runs failed or never closed."""
+    return delivery.ledger_against_log(ParquetFolder(spark, data_dir).read(PIPELINE_RUNS), read_log(spark, data_dir))

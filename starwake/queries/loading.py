@@ -1,28 +1,62 @@
 """The jobs that fill and maintain the warehouse, each run on a copy of the folder's tables."""
 
 from collections import Counter
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starwake.functions.calendar import storage_month
 from starwake.jobs import control
 from starwake.jobs.catch_up import catch_up
-from starwake.jobs.compaction import compact_facts, compact_log
-from starwake.jobs.full_refresh import full_refresh
+from starwake.jobs.compaction import compact_facts, compact_facts_before, compact_log
+from starwake.jobs.full_refresh import full_refresh, load_mapped_tables
 from starwake.jobs.incremental import LoadOptions, load_batch
 from starwake.jobs.rebuild import rebuild_from_log
 from starwake.jobs.repair import repair_drift
 from starwake.model.staging import CHANGE_MESSAGES
-from starwake.model.star import FACT_ORDERS, FED_TABLES, UNFED_DIMENSIONS
+from starwake.model.star import DIM_CUSTOMER, DIM_PRODUCTS, FACT_ORDERS, FED_TABLES, ORDER_MONTH, UNFED_DIMENSIONS
 from starwake.operators.joins import lookup
 from starwake.plans.backlog import load_coverage, pending_events
 from starwake.plans.reports import order_totals, product_ids
 from starwake.queries.workspace import RUN_TIME, Workspace
+from starwake.sources.mapped import ColumnMap
 from starwake.sources.replay import batch_size_for
+from starwake.sources.snapshots import FileSnapshot
 from starwake.streaming.platform import keep_in_sync, run_end_to_end
 
 _LOADED_TABLES = (*FED_TABLES, *UNFED_DIMENSIONS)
 _WHOLE_BACKLOG = LoadOptions(batch_size=None, run_time=RUN_TIME)
 _CATCH_UP_RUNS = 3
+_SETTLED_BEFORE = datetime(2025, 4, 1, tzinfo=UTC)
+_SERVED_MONTHS = (202503, 202505)
+
+# A wholesaler's tables as the warehouse's. An order can list a part several times, so its lines are summed per part.
+_WHOLESALE_MAPPINGS = {
+    "dim_customer": ColumnMap(
+        "customer", {"customer_key": "c_custkey", "customer_alternate_key": "c_custkey", "company_name": "c_name"}
+    ),
+    "dim_products": ColumnMap(
+        "part",
+        {
+            "product_key": "p_partkey",
+            "product_alternate_key": "p_partkey",
+            "category_name": "p_type",
+            "unit_price": "p_retailprice",
+        },
+    ),
+    "fact_orders": """
+        SELECT lines.*, o_custkey AS customer_key, o_orderdate AS order_date
+        FROM (SELECT l_orderkey AS order_id,
+                     l_partkey AS product_key,
+                     sum(l_quantity - l_quantity % 1) FILTER (WHERE abs(l_quantity) < double('Infinity')) AS quantity,
+                     max(l_discount) FILTER (WHERE abs(l_discount) < double('Infinity')) AS discount,
+                     max(l_shipdate) AS shipped_date
+              FROM {lineitem}
+              WHERE l_partkey IS NOT NULL
+              GROUP BY l_orderkey, l_partkey) AS lines
+        LEFT JOIN {orders} ON o_orderkey = order_id
+    """,
+}
 
 
 def full_refresh_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,6 +65,17 @@ def full_refresh_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     return full_refresh(work.tables, work.store("warehouse"), RUN_TIME)
 
 
+def load_source_by_queries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load customers, products and facts from a source with other names and grain, and list the written facts."""
+    warehouse = Workspace(spark, data_dir).store("warehouse")
+    load_mapped_tables(FileSnapshot(spark, data_dir, suffix=".parquet"), warehouse, _WHOLESALE_MAPPINGS, RUN_TIME)
+    customers = warehouse.read(DIM_CUSTOMER).select("customer_key", "company_name")
+    products = warehouse.read(DIM_PRODUCTS).selectExpr("product_key", "category_name", "unit_price AS list_price")
+    filled = ("customer_key", "quantity", "discount", "order_date", "shipped_date", "updated_at", "is_deleted")
+    facts = warehouse.read(FACT_ORDERS).select(*FACT_ORDERS.key, *filled)
+    return lookup(lookup(facts, customers, "customer_key"), products, "product_key")
+
+
 def initialize_load_control(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set the watermark to the end of the log and mark everything up to it as processed."""
     return control.initialize_load_control(Workspace(spark, data_dir).log, RUN_TIME)
@@ -93,3 +138,12 @@ def compact_staging_log(spark: SparkSession, data_dir: str) -> DataFrame:
 def compact_facts_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the facts to one version per key, stored by order month, and count each month."""
     return compact_facts(Workspace(spark, data_dir).warehouse(FACT_ORDERS))
+
+
+def read_facts_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compact the settled fact versions by month, then serve three months from their folders and the later versions."""
+    warehouse = Workspace(spark, data_dir).warehouse(FACT_ORDERS)
+    compact_facts_before(warehouse, _SETTLED_BEFORE)
+    facts = warehouse.snapshot().facts_in_months(*_SERVED_MONTHS).withColumn(ORDER_MONTH, storage_month("order_date"))
+    shown = (ORDER_MONTH, "order_date", "customer_key", "unit_price", "quantity", "updated_at")
+    return facts.select(*FACT_ORDERS.key, *shown)

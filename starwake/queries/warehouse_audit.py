@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starwake.model.staging import PIPELINE_RUNS
 from starwake.model.star import FACT_ORDERS
 from starwake.plans import checks, health, warehouse_audit
 from starwake.queries.workspace import read_log
@@ -20,9 +21,9 @@ def validate_incremental_warehouse(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def platform_health_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check the whole platform at once: nothing pending, a valid warehouse and a dashboard with data."""
-    log = read_log(spark, data_dir)
-    return health.platform_health(log, processed_watermark(log), ParquetFolder(spark, data_dir))
+    """Check the whole platform at once: a sound log and ledger, a valid warehouse and a dashboard with data."""
+    log, tables = read_log(spark, data_dir), ParquetFolder(spark, data_dir)
+    return health.platform_health(log, tables.read(PIPELINE_RUNS), processed_watermark(log), tables)
 
 
 def orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:

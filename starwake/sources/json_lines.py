@@ -1,5 +1,6 @@
 """JSON lines, the form in which warehouse rows are exchanged with other systems."""
 
+from collections.abc import Iterable
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -7,15 +8,17 @@ from pyspark.sql import DataFrame
 from starwake.concurrency import side_by_side
 from starwake.functions.calendar import as_utc, instant, lenient_timestamp
 from starwake.functions.json_fields import json_object
+from starwake.functions.sql import quoted_list
 from starwake.model.entities import Field
-from starwake.model.star import QUARANTINED_LINES
+from starwake.model.star import IMPORTED_FILES, QUARANTINED_LINES
 from starwake.model.table import Table
+from starwake.operators.frames import empty
 from starwake.operators.images import field_value, with_members
 from starwake.operators.joins import lookup
 from starwake.operators.versions import latest_per_key
 from starwake.sources.scratch import scratch_tables
 from starwake.sources.store import Store, Transaction
-from starwake.sources.warehouse import last_insert_seq, next_insert_seq, record_insert_seq, tally
+from starwake.sources.warehouse import last_insert_seq, next_insert_seq, record_insert_seq, start_generation, tally
 
 EXPORTED_LINES = Table("json_lines", "json_line string")
 
@@ -71,27 +74,43 @@ def parse_lines(lines: DataFrame, table: Table, at: datetime) -> DataFrame:
         *(f"coalesce({c}, {defaults[c]}) AS {c}" if c in defaults else c for c in table.columns),
         "reason",
         "IF(reason IS NULL, NULL, json_line) AS json_line",
+        *(column for column in lines.columns if column != "json_line"),
     )
 
 
 def import_lines(path: str, table: Table, target: Store, run_time: datetime | None = None) -> DataFrame:
-    """Load the JSON lines under ``path`` into the table, quarantine unreadable ones, and return the new rows."""
+    """Load the JSON lines under ``path`` into the table, quarantine unreadable ones, and return the new rows.
+
+    The same commit records the files by path, size and time, and a file that is on record is not loaded again.
+    """
     spark, at = target.spark, as_utc(run_time)
     transaction, write = target.begin(), _append_versions if table.versioned else _replace_rows
+    origin = [f"'{table.name}' AS table_name", *(f"_metadata.{c}" for c in IMPORTED_FILES.columns_except("table_name"))]
+    lines = spark.read.schema(EXPORTED_LINES.ddl).text(path).selectExpr("json_line", *origin)
+    unseen = lookup(lines, transaction.base.read(IMPORTED_FILES), IMPORTED_FILES.columns, "left_anti")
     with scratch_tables(spark) as keep:
-        parsed = keep(parse_lines(spark.read.schema(EXPORTED_LINES.ddl).text(path), table, at))
-        unreadable = parsed.where("reason IS NOT NULL").selectExpr(
-            f"'{table.name}' AS table_name", "reason", "json_line", f"{instant(at)} AS created_at"
-        )
-        loaded, _ = side_by_side(
+        parsed = keep(parse_lines(unseen, table, at))
+        if parsed.isEmpty():
+            return empty(spark, table)
+        unreadable = parsed.where("reason IS NOT NULL").selectExpr("*", f"{instant(at)} AS created_at")
+        loaded, _, _ = side_by_side(
             spark,
             lambda: write(transaction, table, parsed.where("reason IS NULL")),
             lambda: transaction.append(QUARANTINED_LINES, unreadable),
+            lambda: transaction.append(IMPORTED_FILES, parsed.select(*IMPORTED_FILES.columns).distinct()),
         )
+    start_generation(transaction)
     transaction.commit()
     return loaded
 
 
+def forget_imports(transaction: Transaction, tables: Iterable[Table]) -> None:
+    """Take the files of tables that are being replaced off the record, so that they can be imported again."""
+    if transaction.base.parts_of(IMPORTED_FILES):
+        others = f"table_name NOT IN ({quoted_list(table.name for table in tables)})"
+        transaction.replace(IMPORTED_FILES, transaction.base.read(IMPORTED_FILES).where(others))
+
+
 def _append_versions(transaction: Transaction, table: Table, rows: DataFrame) -> DataFrame:
     """Versions without an ``insert_seq``, such as those of an export, count as written last."""
     last = last_insert_seq(transaction.base)

@@ -1,5 +1,7 @@
 """One active run at a time, without a lock that a killed job would hold forever."""
 
+import logging
+import threading
 import time
 from collections.abc import Mapping
 from typing import Any
@@ -7,7 +9,12 @@ from typing import Any
 from starwake.sources.files import unique_name
 from starwake.sources.store import Store
 
-DEFAULT_LEASE_SECONDS = 1800
+DEFAULT_LEASE_SECONDS = 90
+
+_RENEWALS_PER_LEASE = 3
+_SHORTEST_PAUSE_SECONDS = 0.1
+
+_logger = logging.getLogger(__name__)
 
 
 class AlreadyRunning(RuntimeError):
@@ -15,10 +22,11 @@ class AlreadyRunning(RuntimeError):
 
 
 class Lease:
-    """A claim, kept as a mark of the store, that lapses unless it is renewed.
+    """A claim, kept as a mark of the store, that a background thread renews for as long as the block runs.
 
-    The lease keeps runs from doing the same work twice. Correctness does not rest on clocks: of two runs
-    that do overlap, only one can commit.
+    So a run of any length excludes others, while a killed one is in the way only briefly. A holder that was paused for
+    longer than the lease learns of its loss from ``renew``, which it should call before it commits. Correctness does
+    not rest on clocks: of two runs that do overlap, only one can commit.
     """
 
     def __init__(self, store: Store, name: str, seconds: float = DEFAULT_LEASE_SECONDS):
@@ -26,17 +34,32 @@ class Lease:
         self._mark = f"lease:{name}"
         self._seconds = seconds
         self._owner = unique_name()
+        self._ended = threading.Event()
+        self._heartbeat = threading.Thread(target=self._keep_renewing, name=self._mark, daemon=True)
 
     def __enter__(self) -> "Lease":
         self.renew()
+        self._heartbeat.start()
         return self
 
     def __exit__(self, *exception: object) -> None:
+        self._ended.set()
+        self._heartbeat.join()
         self._store.update_marks(self._released)
 
     def renew(self) -> None:
+        """Extend the claim, or raise ``AlreadyRunning`` if it is another run's."""
         self._store.update_marks(self._claimed)
 
+    def _keep_renewing(self) -> None:
+        while not self._ended.wait(max(self._seconds / _RENEWALS_PER_LEASE, _SHORTEST_PAUSE_SECONDS)):
+            try:
+                self.renew()
+            except AlreadyRunning:
+                return
+            except Exception:
+                _logger.warning("could not renew %s and will try again", self._mark, exc_info=True)
+
     def _claimed(self, marks: Mapping[str, Any]) -> dict[str, Any]:
         holder, now = marks.get(self._mark), time.time()
         if holder and holder["owner"] != self._owner and holder["expires"] > now:

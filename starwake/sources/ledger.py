@@ -59,6 +59,15 @@ class RunLedger:
             self._write(run)
             _logger.info("%s: %s, read %d, wrote %d", job_name, run.status, records_read, run.records_written)
 
+    @contextmanager
+    def record_failure(self, job_name: str) -> Iterator[None]:
+        """Add a FAILED entry only if the block fails. It is for reading a batch, which may turn out to be empty."""
+        try:
+            yield
+        except BaseException:
+            with self.record(job_name, records_read=0):
+                raise
+
     def runs(self) -> DataFrame:
         """One row per run, in its last status. A run that stays RUNNING was killed."""
         if not self._folder.exists():

@@ -1,51 +1,53 @@
 """The span of offsets in each topic partition, which tells where a batch can repeat what is already staged."""
 
-from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
+from pyspark.sql import DataFrame
+
 from starwake.functions.sql import quoted
-from starwake.operators.ranges import MAX_RANGES, Range, in_ranges
+from starwake.model.staging import PARTITION
+from starwake.operators.frames import expressions, union_all
+from starwake.operators.joins import lookup
+from starwake.sources.scratch import Materializer
 
-MAX_TRACKED_PARTITIONS = 10_000
+# Each box is six comparisons in a scan's filter, which must stay short enough to compile.
+_BOXES = 8
 
 
 @dataclass(frozen=True)
 class OffsetSpans:
-    """The least and greatest offset by topic and partition; None if there are too many partitions to track."""
+    """A row per topic partition with the offsets seen so far, a batch's included, and those that the batch shares.
+
+    ``bounds`` is a filter for Parquet that holds all shared spans in a few boxes of topics, partitions and offsets. It
+    is ``false`` for a feed that just moves on.
+    """
 
-    spans: dict[tuple[str, int], Range] | None
+    spans: DataFrame
+    bounds: str
 
     @classmethod
-    def from_rows(cls, rows: Iterable[Sequence] | None) -> "OffsetSpans":
-        """From rows of topic, partition, least and greatest offset."""
-        spans = None if rows is None else {(topic, number): (low, high) for topic, number, low, high in rows}
-        return cls(None if spans is None or len(spans) > MAX_TRACKED_PARTITIONS else spans)
-
-    def to_rows(self) -> list[list] | None:
-        """The opposite of ``from_rows``, in a form that JSON can hold."""
-        return None if self.spans is None else [[*partition, *span] for partition, span in self.spans.items()]
-
-    def merged(self, other: "OffsetSpans") -> "OffsetSpans":
-        """The spans that cover both."""
-        if self.spans is None or other.spans is None:
-            return OffsetSpans(None)
-        ends = {name: self.spans.get(name, ()) + other.spans.get(name, ()) for name in self.spans | other.spans}
-        return OffsetSpans.from_rows((*partition, min(offsets), max(offsets)) for partition, offsets in ends.items())
-
-    def overlap(self, other: "OffsetSpans") -> str:
-        """A SQL filter that passes every position inside both. It is ``false`` for a feed that just moves on."""
-        if self.spans is None or other.spans is None:
-            return "true"
-        shared = {}
-        for partition in sorted(self.spans.keys() & other.spans.keys()):
-            lows, highs = zip(self.spans[partition], other.spans[partition], strict=True)
-            if max(lows) <= min(highs):
-                shared[partition] = (max(lows), min(highs))
-        if len(shared) > MAX_RANGES:
-            lows, highs = zip(*shared.values(), strict=True)
-            return in_ranges("kafka_offset", [(min(lows), max(highs))])
+    def of_batch(cls, batch: DataFrame, stored: DataFrame, keep: Materializer) -> "OffsetSpans":
+        """Compare the positions of ``batch`` with the ``stored`` spans, of which a partition may have several."""
+        ends = expressions(
+            "min(least(first_offset, kafka_offset)) AS first_offset",
+            "max(greatest(last_offset, kafka_offset)) AS last_offset",
+            "greatest(min(first_offset), min(kafka_offset)) AS first_shared",
+            "least(max(last_offset), max(kafka_offset)) AS last_shared",
+            "min(first_offset) <= max(kafka_offset) AND min(kafka_offset) <= max(last_offset) AS is_shared",
+        )
+        spans = keep(union_all([batch.select(*PARTITION, "kafka_offset"), stored]).groupBy(*PARTITION).agg(*ends))
+        boxed = spans.where("is_shared").selectExpr("*", f"ntile({_BOXES}) OVER (ORDER BY first_shared) AS box")
+        corners = expressions(*(f"{end}({column})" for column in PARTITION for end in ("min", "max")))
+        boxes = boxed.groupBy("box").agg(*corners, *expressions("min(first_shared)", "max(last_shared)")).collect()
         tests = (
-            f"kafka_topic = {quoted(topic)} AND kafka_partition = {number} AND {in_ranges('kafka_offset', [span])}"
-            for (topic, number), span in shared.items()
+            f"kafka_topic >= {quoted(first_topic)} AND kafka_topic <= {quoted(last_topic)} "
+            f"AND kafka_partition >= {first} AND kafka_partition <= {last} "
+            f"AND kafka_offset >= {low} AND kafka_offset <= {high}"
+            for _, first_topic, last_topic, first, last, low, high in sorted(boxes)
         )
-        return " OR ".join(tests) or "false"
+        return cls(spans, " OR ".join(tests) or "false")
+
+    def shared(self, rows: DataFrame) -> DataFrame:
+        """The stored rows that lie in a shared span: the only ones that the batch can repeat."""
+        nearby = lookup(rows.where(self.bounds), self.spans.where("is_shared"), PARTITION, "inner")
+        return nearby.where("kafka_offset >= first_shared AND kafka_offset <= last_shared").select(*rows.columns)

@@ -2,6 +2,7 @@
 
 from abc import abstractmethod
 from collections.abc import Mapping
+from string import Formatter
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,7 +22,7 @@ IRREGULAR_SOURCE_NAMES = {
 }
 
 # The columns that a snapshot lacks, because it holds each key once.
-_VERSION_COLUMNS = {
+VERSION_COLUMNS = {
     "insert_seq": "monotonically_increasing_id() + 1",
     "updated_at": "current_timestamp()",
     "is_deleted": "0",
@@ -33,7 +34,7 @@ def source_name(name: str) -> str:
     return IRREGULAR_SOURCE_NAMES.get(name) or name.title().replace("_", "")
 
 
-def _conversion(value: str, found: str | None, kind: str) -> str:
+def conversion(value: str, found: str | None, kind: str) -> str:
     """SQL that casts a source value and fails if it does not fit. Times without a zone are UTC."""
     if (found, kind) == ("string", "timestamp"):
         unreadable = f"raise_error(concat('{value} is not a time: ', {value}))"
@@ -45,6 +46,10 @@ def _conversion(value: str, found: str | None, kind: str) -> str:
     return f"CAST({value} AS {kind})"
 
 
+def _named_tables(statement: str) -> set[str]:
+    return {name for _, name, _, _ in Formatter().parse(statement) if name}
+
+
 class SourceSnapshot(Tables):
     """Source tables, renamed and cast to the declared columns. Undeclared columns are never fetched."""
 
@@ -52,13 +57,17 @@ class SourceSnapshot(Tables):
     def fetch(self, table: Table) -> DataFrame:
         """The table as the source has it."""
 
+    @abstractmethod
+    def query(self, statement: str, table: Table) -> DataFrame:
+        """The result of a statement that fills ``table`` and names source tables in braces."""
+
     def read(self, table: Table) -> DataFrame:
         fetched = self.fetch(table)
         found = {name.lower(): kind for name, kind in fetched.dtypes}
 
         def converted(column: str, kind: str) -> str:
-            value = _VERSION_COLUMNS.get(column, source_name(column))
-            return f"{_conversion(value, found.get(value.lower()), kind)} AS {column}"
+            value = VERSION_COLUMNS.get(column, source_name(column))
+            return f"{conversion(value, found.get(value.lower()), kind)} AS {column}"
 
         return fetched.selectExpr(*(converted(column, kind) for column, kind in table.types.items()))
 
@@ -79,7 +88,14 @@ class DatabaseSnapshot(SourceSnapshot):
         self._connections = connections
 
     def fetch(self, table: Table) -> DataFrame:
-        name, key = f"{self._schema}.{source_name(table.name)}", source_name(table.key[0])
+        return self._in_key_ranges(f"{self._schema}.{source_name(table.name)}", source_name(table.key[0]))
+
+    def query(self, statement: str, table: Table) -> DataFrame:
+        """The database runs the statement, which is therefore in its dialect."""
+        qualified = statement.format(**{name: f"{self._schema}.{name}" for name in _named_tables(statement)})
+        return self._in_key_ranges(f"({qualified}) source_rows", table.key[0])
+
+    def _in_key_ranges(self, name: str, key: str) -> DataFrame:
         bounds = f"SELECT MIN({key}) AS low_key, MAX({key}) AS high_key FROM {name}"
         low, high = self.load({**self._options, "query": bounds}).first()
         ranges = {"partitionColumn": key, "lowerBound": low, "upperBound": high, "numPartitions": self._connections}
@@ -91,19 +107,31 @@ class DatabaseSnapshot(SourceSnapshot):
 
 
 class FileSnapshot(SourceSnapshot):
-    """An export with one file or folder per source table, such as ``DimDate``, in any Spark file format."""
+    """An export with one file or folder per source table, such as ``DimDate`` + ``suffix``, in any file format."""
 
     def __init__(
-        self, spark: SparkSession, path: str, file_format: str = "parquet", options: Mapping[str, str] | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        file_format: str = "parquet",
+        options: Mapping[str, str] | None = None,
+        suffix: str = "",
     ):
         super().__init__(spark)
         self._path = path
+        self._suffix = suffix
         self._format = file_format
         self._options = {"header": "true", "escape": '"', "mode": "FAILFAST", **(options or {})}
 
     def fetch(self, table: Table) -> DataFrame:
         reader = self.spark.read.format(self._format).options(**self._options)
         if self._format == "json":
-            columns = table.columns_except(*_VERSION_COLUMNS)
+            columns = table.columns_except(*VERSION_COLUMNS)
             reader = reader.schema(", ".join(f"{source_name(column)} string" for column in columns))
-        return reader.load(f"{self._path}/{source_name(table.name)}")
+        return reader.load(f"{self._path}/{source_name(table.name)}{self._suffix}")
+
+    def query(self, statement: str, table: Table) -> DataFrame:
+        """The statement is Spark SQL."""
+        reader = self.spark.read.format(self._format).options(**self._options)
+        inputs = {name: reader.load(f"{self._path}/{name}{self._suffix}") for name in _named_tables(statement)}
+        return self.spark.sql(statement, **inputs)

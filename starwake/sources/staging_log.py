@@ -1,23 +1,25 @@
 """The staging log with its control data: watermarks, processed marks, rejected messages and runs."""
 
-import json
 from collections.abc import Mapping
+from contextlib import suppress
 from datetime import datetime
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starwake.functions.calendar import as_utc
-from starwake.model.staging import CDC_EVENTS, LOAD_WATERMARKS, MESSAGE_ERRORS, RUN_LEDGER
+from starwake.functions.sql import count_below
+from starwake.model.staging import CDC_EVENTS, LOAD_WATERMARKS, MESSAGE_ERRORS, PROCESSED_STEPS, RUN_LEDGER
 from starwake.operators.frames import from_records
 from starwake.sources.ledger import RunLedger
-from starwake.sources.store import Snapshot, Store
+from starwake.sources.store import ConcurrentChange, Snapshot, Store
 from starwake.sources.tables import ParquetFolder
 
 DEFAULT_LOAD = "warehouse"
 
 _WATERMARK = "watermark:"
 _PROCESSED = "processed"
+_STEPS_IN_A_COMMIT = 32
 
 
 def processed_watermark(events: DataFrame) -> int:
@@ -49,8 +51,7 @@ class StagingLog:
 
     def events(self, snapshot: Snapshot | None = None) -> DataFrame:
         """All events with their processed marks, as of ``snapshot`` or the newest commit."""
-        snapshot = snapshot or self.store.snapshot()
-        return _with_processed_marks(snapshot.read(CDC_EVENTS), snapshot.marks.get(_PROCESSED))
+        return _with_processed_marks(snapshot or self.store.snapshot())
 
     def rejected_messages(self) -> DataFrame:
         """The error table: each message that the ingest dropped, with its position and the reason."""
@@ -84,7 +85,7 @@ class StagingLog:
             row = {**row, "last_event_id": max(row["last_event_id"], through), "updated_at": now}
             return {_WATERMARK + load_name: row, _PROCESSED: _widened(marks.get(_PROCESSED), after, through, now)}
 
-        self.store.update_marks(advanced)
+        self._move_steps_to_table(self.store.update_marks(advanced))
 
     def forget_marks_of(self, rewritten: Snapshot) -> None:
         """Drop the processed ranges that a rewrite of ``rewritten`` has put into the rows themselves."""
@@ -94,11 +95,24 @@ class StagingLog:
             ranges = marks.get(_PROCESSED)
             if not written or not ranges or ranges["after"] != written["after"]:
                 return {}
-            later = ranges["steps"][len(written["steps"]) :]
-            return {_PROCESSED: {"after": written["steps"][-1][0], "steps": later} if later else None}
+            through = written["steps"][-1][0]
+            later = [step for step in ranges["steps"] if step[0] > through]
+            return {_PROCESSED: {**ranges, "after": through, "steps": later} if later else None}
 
         self.store.update_marks(remaining)
 
+    def _move_steps_to_table(self, snapshot: Snapshot) -> None:
+        """Keep commits small: once the steps in the mark pile up, all but the last go into a table."""
+        ranges = snapshot.marks.get(_PROCESSED)
+        if not ranges or len(ranges["steps"]) < _STEPS_IN_A_COMMIT:
+            return
+        transaction = self.store.begin(snapshot)
+        transaction.replace(PROCESSED_STEPS, _steps(snapshot, ranges, ranges["steps"][:-1]).coalesce(1))
+        transaction.set_mark(_PROCESSED, {**ranges, "steps": ranges["steps"][-1:], "more_in_table": True})
+        # After a lost race the steps just stay in the mark until the next move.
+        with suppress(ConcurrentChange):
+            transaction.commit()
+
 
 def _widened(ranges: dict | None, after: int | None, through: int, at: str) -> dict:
     """Adjacent ranges of processed ids: they start above ``after``, and each step is [last id, time]."""
@@ -109,24 +123,32 @@ def _widened(ranges: dict | None, after: int | None, through: int, at: str) -> d
         start, steps = after, [[start, at], *steps]
     if through > steps[-1][0]:
         steps = [*steps, [through, at]]
-    return {"after": start, "steps": steps}
+    return {**ranges, "after": start, "steps": steps}
+
+
+def _steps(log: Snapshot, ranges: dict, recent: list[list]) -> DataFrame:
+    """The ``recent`` steps, and those in the table that still count."""
+    steps = from_records(log.spark, [dict(zip(PROCESSED_STEPS.columns, step)) for step in recent], PROCESSED_STEPS.ddl)
+    if not ranges.get("more_in_table"):
+        return steps
+    still_counts = "true" if ranges["after"] is None else f"last_event_id > {ranges['after']}"
+    return steps.union(log.read(PROCESSED_STEPS).where(still_counts))
 
 
-def _with_processed_marks(events: DataFrame, ranges: dict | None) -> DataFrame:
+def _with_processed_marks(log: Snapshot) -> DataFrame:
+    events, ranges = log.read(CDC_EVENTS), log.marks.get(_PROCESSED)
     if not ranges:
         return events
-    last_ids, times = zip(*ranges["steps"], strict=True)
-    marked = f"event_id <= {last_ids[-1]}"
+    marked = f"event_id <= {ranges['steps'][-1][0]}"
     if ranges["after"] is not None:
         marked += f" AND event_id > {ranges['after']}"
 
-    # A binary search for each event's range. Spark prunes it unless processed_at is read.
-    bounds = f"from_json('{json.dumps(last_ids)}', 'array<bigint>')"
-    strides = ", ".join(str(2**power) for power in reversed(range(len(last_ids).bit_length())))
-    step = f"aggregate(array({strides}), 0, (i, s) -> IF(get({bounds}, i + s - 1) < event_id, i + s, i))"
-    marked_at = f"get(from_json('{json.dumps(times)}', 'array<timestamp>'), {step})"
+    # A binary search for each event's step. Spark prunes it, and the reading of the steps, unless processed_at is read.
+    in_order = _steps(log, ranges, ranges["steps"]).selectExpr("sort_array(collect_list(struct(*))) AS steps")
+    steps = in_order.selectExpr("struct(steps.last_event_id AS ends, steps.processed_at AS times)").scalar()
+    marked_at = f"get(steps.times, {count_below('steps.ends', 'event_id')})"
     overlaid = {
         "processed": f"processed OR ({marked}) AS processed",
         "processed_at": f"IF(NOT processed AND {marked}, {marked_at}, processed_at) AS processed_at",
     }
-    return events.selectExpr(*(overlaid.get(column, column) for column in CDC_EVENTS.columns))
+    return events.withColumn("steps", steps).selectExpr(*(overlaid.get(name, name) for name in CDC_EVENTS.columns))

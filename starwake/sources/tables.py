@@ -5,6 +5,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starwake.functions.calendar import storage_month
+from starwake.model.star import FACT_ORDERS
 from starwake.model.table import Table
 from starwake.operators.frames import empty
 from starwake.operators.versions import newest_versions, row_per_business_id, without_tombstones
@@ -28,6 +30,14 @@ class Tables(ABC):
         """Each key's newest version, unless that is a tombstone."""
         return without_tombstones(self.newest(table), table)
 
+    def is_compacted(self, table: Table) -> bool:
+        """Whether the bulk of the table has each key once, so that its newest versions need no shuffle."""
+        return False
+
+    def facts_in_months(self, first: int, last: int) -> DataFrame:
+        """The active facts whose order month, as yyyymm, is in this range. Undated ones count as of January 1970."""
+        return self.active(FACT_ORDERS).where(storage_month("order_date").between(first, last))
+
     def by_business_id(self, table: Table) -> DataFrame:
         """The row that stands for each business id, deleted or not."""
         return row_per_business_id(self.newest(table), table)

@@ -6,23 +6,25 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from starwake.functions.calendar import storage_month
-from starwake.model.star import FACT_ORDERS, STAR_TABLES
+from starwake.model.star import FACT_ORDERS, ORDER_MONTH, STAR_TABLES
 from starwake.model.table import Table
 from starwake.operators.frames import expressions, union_all
+from starwake.sources.files import unique_name
 from starwake.sources.store import Snapshot, Transaction
 
-ORDER_MONTH = "order_month"
-
 LAST_INSERT_SEQ = "last_insert_seq"
+# While this mark stays the same, all that is new in the versioned tables has a greater insert_seq than all before.
+GENERATION = "generation"
 
 
 @dataclass(frozen=True)
 class Tally:
-    """What was found in written rows."""
+    """What was found in written rows. ``last_update`` is their greatest ``updated_at`` in microseconds."""
 
     rows: int = 0
     tombstones: int = 0
     last_insert_seq: int = 0
+    last_update: int = 0
 
 
 def tally(frames: Mapping[Table, DataFrame]) -> dict[Table, Tally]:
@@ -32,11 +34,12 @@ def tally(frames: Mapping[Table, DataFrame]) -> dict[Table, Tally]:
             f"'{table.name}' AS name",
             f"{'is_deleted' if table.audited else 0} AS is_deleted",
             f"{'insert_seq' if table.versioned else '0L'} AS insert_seq",
+            f"{'unix_micros(updated_at)' if table.audited else '0L'} AS updated_at",
         )
         for table, frame in frames.items()
     )
-    counts = rows.groupBy("name").agg(*expressions("count(*)", "count_if(is_deleted = 1)", "max(insert_seq)"))
-    found = {name: Tally(*numbers) for name, *numbers in counts.collect()}
+    counts = expressions("count(*)", "count_if(is_deleted = 1)", "max(insert_seq)", "max(updated_at)")
+    found = {name: Tally(*numbers) for name, *numbers in rows.groupBy("name").agg(*counts).collect()}
     return {table: found.get(table.name, Tally()) for table in frames}
 
 
@@ -54,6 +57,11 @@ def record_insert_seq(transaction: Transaction, tallies: Mapping[Table, Tally],
     transaction.set_mark(LAST_INSERT_SEQ, max(at_least, *(found.last_insert_seq for found in tallies.values())))
 
 
+def start_generation(transaction: Transaction) -> None:
+    """Tell those who follow the warehouse by ``insert_seq`` that this job writes out of that order."""
+    transaction.set_mark(GENERATION, unique_name())
+
+
 def next_insert_seq(after: int) -> str:
     """SQL for unique numbers above ``after``. They have gaps, so tasks need not know of each other."""
     return f"{after}L + 1 + monotonically_increasing_id()"

@@ -5,10 +5,16 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from starwake.model.staging import ARCHIVED_EVENTS, CDC_EVENTS
+from starwake.model.table import Table
+from starwake.operators.frames import union_all
 from starwake.sources.scratch import Materializer, scratch_tables
 from starwake.sources.store import Store, Transaction
+from starwake.sources.warehouse import GENERATION
 from starwake.streaming.batches import for_each_batch
 
+_FOLLOWED = "followed_up_to"
+
 
 class LiveView(ABC):
     """A result that is kept current in a store, one batch at a time.
@@ -43,8 +49,27 @@ class LiveView(ABC):
         """Follow the stream in the background: without end at ``interval``, or until it has read what is there."""
         return for_each_batch(self.prepare(stream), self._commit, progress_path, interval)
 
-    def _commit(self, batch: DataFrame) -> None:
-        transaction = self.store.begin()
+    def follow(self, source: Store, table: Table) -> None:
+        """Take in what a staging log or a warehouse has committed to ``table`` since the last call.
+
+        The view's own commit notes how far it has read, by ``event_id`` or ``insert_seq``. So it never sees a part that
+        is still being written, and neither merged files nor a compaction make it miss or repeat a row. After a
+        refresh, rebuild or import, whose numbers do not continue the old ones, it starts from nothing.
+        """
+        snapshot, transaction = source.snapshot(), self.store.begin()
+        order, generation = "insert_seq" if table.versioned else "event_id", snapshot.marks.get(GENERATION)
+        followed_generation, position = transaction.base.marks.get(_FOLLOWED) or (generation, None)
+        if followed_generation != generation:
+            transaction.start_empty()
+            position = None
+        rows = union_all(map(snapshot.read, [table, ARCHIVED_EVENTS] if table == CDC_EVENTS else [table]))
+        rows = rows if position is None else rows.where(f"{order} > {position}")
+        if (end := rows.selectExpr(f"max({order})").first()[0]) is not None or followed_generation != generation:
+            transaction.set_mark(_FOLLOWED, [generation, end])
+            self._commit(self.prepare(rows), transaction)
+
+    def _commit(self, batch: DataFrame, transaction: Transaction | None = None) -> None:
+        transaction = transaction or self.store.begin()
         with scratch_tables(self.store.spark) as keep:
             self.update(batch, transaction, keep)
         transaction.commit()

@@ -12,11 +12,22 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from starwake.model.staging import CDC_EVENTS, CHANGE_MESSAGES
+from starwake.model.staging import CDC_EVENTS, CHANGE_MESSAGES, PIPELINE_RUNS
 from starwake.model.star import STAR_TABLES
 from starwake.model.table import Table
 
-ALL_TABLES = (CHANGE_MESSAGES, CDC_EVENTS, *STAR_TABLES)
+OWN_TABLES = (CHANGE_MESSAGES, CDC_EVENTS, *STAR_TABLES)
+ALL_TABLES = (
+    *OWN_TABLES,
+    PIPELINE_RUNS,
+    Table("customer", "c_custkey bigint, c_name string"),
+    Table("part", "p_partkey bigint, p_type string, p_retailprice double"),
+    Table("orders", "o_orderkey bigint, o_custkey bigint, o_orderdate timestamp_ntz"),
+    Table(
+        "lineitem",
+        "l_orderkey bigint, l_partkey bigint, l_quantity double, l_discount double, l_shipdate timestamp_ntz",
+    ),
+)
 
 _ARROW_TYPES = {
     "string": pa.string(),
@@ -30,6 +41,7 @@ _ARROW_TYPES = {
     "decimal(19,4)": pa.decimal128(19, 4),
     "date": pa.date32(),
     "timestamp": pa.timestamp("us", "UTC"),
+    "timestamp_ntz": pa.timestamp("us"),
 }
 
 
@@ -79,18 +91,18 @@ def cut_to_milliseconds(row: dict) -> dict:
     return {column: cut(value) for column, value in row.items()}
 
 
-def deliver(inbox: Path, table: Table, rows) -> None:
-    """Put a file into a stream's folder that counts as later than those that are there."""
+def deliver(inbox: Path, table: Table, rows, days_old: int = 0) -> None:
+    """Put a file into a stream's folder that counts as later than those that are there, unless it is dated back."""
     inbox.mkdir(exist_ok=True)
     number = len(list(inbox.iterdir()))
-    hidden, arrival = inbox / ".arriving", time.time() + number
+    hidden, arrival = inbox / ".arriving", time.time() + number - days_old * 86400
     pq.write_table(arrow_table(table, rows), hidden)
     os.utime(hidden, (arrival, arrival))
     hidden.rename(inbox / f"{number}.parquet")
 
 
 def write_folder(path: Path, tables: dict[str, list[dict]]) -> str:
-    """A folder with all twelve tables; those that are not given are empty."""
+    """A folder with all tables; those that are not given are empty."""
     path.mkdir(parents=True, exist_ok=True)
     for table in ALL_TABLES:
         pq.write_table(arrow_table(table, tables.get(table.name, [])), path / f"{table.name}.parquet")
@@ -98,7 +110,7 @@ def write_folder(path: Path, tables: dict[str, list[dict]]) -> str:
 
 
 def read_folder(path: str) -> dict[str, list[dict]]:
-    return {table.name: pq.read_table(f"{path}/{table.name}.parquet").to_pylist() for table in ALL_TABLES}
+    return {table.name: pq.read_table(f"{path}/{table.name}.parquet").to_pylist() for table in OWN_TABLES}
 
 
 def run_sql(path: str, sql: str) -> pa.Table:

@@ -2,12 +2,13 @@
 
 from pathlib import Path
 
+from starwake.model.staging import CDC_EVENTS
 from starwake.model.star import STAR_TABLES
 from starwake.sources.staging_log import StagingLog
 from starwake.sources.store import Store
 from starwake.sources.tables import ParquetFolder
 from tests.support.builders import stored
-from tests.support.rows import write_folder
+from tests.support.rows import frame, write_folder
 
 UNFED_ROWS = {
     "dim_suppliers": [stored(supplier_key=11, supplier_alternate_key=1)],
@@ -27,6 +28,13 @@ def open_stores(spark, path: Path, **tables: list[dict]) -> tuple[StagingLog, St
     return log, Store(spark, path / "warehouse").start_from(folder, STAR_TABLES)
 
 
+def stage(log: StagingLog, *events: dict) -> None:
+    """Append events to the log as they are."""
+    transaction = log.store.begin()
+    transaction.append(CDC_EVENTS, frame(log.spark, CDC_EVENTS, events).coalesce(1))
+    transaction.commit()
+
+
 def fail(instance, method: str, times: int = 1, when=lambda *_: True, message: str = "outage") -> None:
     """Make the next calls of this one object's method raise ``Outage``, if ``when`` holds for their arguments."""
     original, left = getattr(instance, method), [Outage(message) for _ in range(times)]

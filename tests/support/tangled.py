@@ -191,6 +191,28 @@ class _Tangle:
             "dim_date": [_calendar_row(day) for day in days],
         }
 
+    def runs(self, count: int) -> list[dict]:
+        statuses = ["SUCCESS", "SUCCESS", "FAILED", "FAILED", "RUNNING", "success", " FAILED", "", None]
+        return [
+            {"run_id": run_id, "pipeline_name": "ingest", "started_at": self.pick(_TIMES[2:]), "records_read": 9}
+            | {"status": self.pick(statuses), "error_message": self.pick([None, "", f"error {run_id}"])}
+            | {"records_written": self.random.randrange(9), "records_failed": self.random.randrange(9)}
+            for run_id in self.random.sample(range(999), count)
+        ]
+
+    def wholesale(self) -> dict[str, list[tuple]]:
+        numbers = [None, 1.0, 2.9, -2.9, 0.00005, 2e9, 1e300, float("nan"), float("inf"), float("-inf")]
+        times = [None, *(moment.replace(tzinfo=None) for moment in _TIMES)]
+        return {
+            "customer": [(key, self.pick(_WORDS)) for key in range(6)],
+            "part": [(key, self.pick(_WORDS), number) for key, number in enumerate(numbers)],
+            "orders": [(key, self.maybe(range(8)), self.pick(times)) for key in range(12)],
+            "lineitem": [
+                (self.pick(range(14)), self.maybe(range(12)), self.pick(numbers), self.pick(numbers), self.pick(times))
+                for _ in range(400)
+            ],
+        }
+
 
 def _calendar_row(day: date) -> dict:
     quarter = (day.month + 2) // 3
@@ -210,4 +232,5 @@ def _calendar_row(day: date) -> dict:
 
 def tangled_tables(seed: int = 1) -> dict[str, list[dict]]:
     tangle = _Tangle(seed)
-    return {"cdc_events": tangle.events(900), "change_messages": tangle.messages(400), **tangle.warehouse()}
+    feed = {"cdc_events": tangle.events(900), "change_messages": tangle.messages(400)}
+    return {**feed, **tangle.warehouse(), "pipeline_runs": tangle.runs(90), **tangle.wholesale()}

@@ -1,5 +1,6 @@
 """The command line, from a first refresh to daily operation."""
 
+import json
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -50,11 +51,17 @@ def test_from_a_first_refresh_to_daily_operation(starwake, tmp_path, capsys):
     deliver(tmp_path / "inbox", CHANGE_MESSAGES, as_messages([event(5, "Order Details", "u", line(Quantity=9))]))
     assert starwake(f"sync {FEED} {STORES} --once") == [(5, 5, 0, True)]
     assert starwake(f"catch-up {STORES} --batch-size all") == [(5, 5, 0, True)]
-    assert len(starwake(f"health {STORES} --strict")) == 14
+    assert len(starwake(f"health {STORES} --strict")) == 16
     statement = """SELECT company_name, quantity, (SELECT max(quantity) FROM current_order_details) AS in_source
                    FROM active_fact_orders JOIN dim_customer USING (customer_key)"""
     assert starwake(f"sql {STORES}", statement) == [("Anna's Pantry", 9, 9)]
 
+    months = starwake("follow monthly-revenue --store @warehouse --target @months")
+    assert [month[1:] for month in months] == [(1, 9, 90.0)]
+    with pytest.raises(SystemExit, match="the command follow"):
+        starwake("live current-state --files @staging/cdc_events --progress @state_progress --target @state --once")
+    assert [len(starwake(f"facts --warehouse @warehouse --months {m} {m}")) for m in (202502, 202503)] == [0, 1]
+
     capsys.readouterr()
     starwake("export --warehouse @warehouse --target @exports")
     assert starwake("import --warehouse @copy --lines", capsys.readouterr().out.strip()) == [(1,)]
@@ -78,6 +85,16 @@ def test_backfill_upkeep_and_publishing(starwake, tmp_path, capsys):
     assert [hour[1:4] for hour in hours] == [("Order Details", "r", 1)]
 
 
+def test_a_refresh_through_mappings(starwake, folders, tmp_path):
+    mappings = {
+        "dim_shippers": {"table": "customer", "columns": {"shipper_key": "c_custkey", "company_name": "c_name"}},
+        "dim_territories": "SELECT DISTINCT l_orderkey AS territory_key FROM {lineitem}",
+    }
+    (tmp_path / "mappings").write_text(json.dumps(mappings))
+    counts = starwake("full-refresh --warehouse @warehouse --mappings @mappings --tables", folders["tangled"])
+    assert sorted(counts) == [("dim_shippers", 6, 6, True), ("dim_territories", 14, 14, True)]
+
+
 def test_strict_checks_name_what_failed(starwake, folders, capsys):
     starwake(f"adopt {STORES} --tables", folders["tangled"])
     expected = {

@@ -1,19 +1,23 @@
 """Replacing the warehouse from a snapshot, and starting the load afterwards."""
 
-from datetime import datetime
+import json
+from datetime import datetime, timedelta
 from decimal import Decimal
 
 import pytest
 
+from starwake.jobs.compaction import compact_log
 from starwake.jobs.control import initialize_load_control
-from starwake.jobs.full_refresh import full_refresh
+from starwake.jobs.full_refresh import full_refresh, load_mapped_tables
 from starwake.jobs.staging import stage_messages
 from starwake.model.staging import CHANGE_MESSAGES
-from starwake.model.star import DIM_PRODUCTS, DIM_SHIPPERS, FACT_ORDERS, VALIDATION_REPORTS
+from starwake.model.star import DIM_CUSTOMER, DIM_PRODUCTS, DIM_SHIPPERS, FACT_ORDERS, STAR_TABLES, VALIDATION_REPORTS
 from starwake.plans.checks import ChecksFailed
+from starwake.sources.mapped import ColumnMap
 from starwake.sources.snapshots import DatabaseSnapshot, FileSnapshot
 from starwake.sources.store import Store
 from starwake.sources.tables import Frames
+from starwake.sources.warehouse import last_insert_seq
 from tests.support.builders import MARCH, RUN_TIME, as_messages, event, fact, first_sale
 from tests.support.rows import at, frame, tuples_of
 from tests.support.stores import open_stores
@@ -78,6 +82,71 @@ def test_an_export_is_read_under_the_declared_names_and_types(spark, tmp_path, f
     assert found == [('Tea, "green"', None, Decimal("2.5"), 1, MARCH, None)]
 
 
+# One row of each source table, with the columns in the order of the warehouse's.
+WHOLE_EXPORT = {
+    "DimDate": "DateKey=20250301 FullDateAlternateKey=2025-03-01 CalendarYear=2025 CalendarSeason=1 SeasonName=Winter "
+    "MonthNumberOfYear=3 MonthName=March DayNumberOfMonth=1 DayOfWeek=6 DayOfWeekName=Saturday",
+    "DimGeography": "GeographyKey=1 Country=Germany Region=South City=Ulm PostalCode=089 Address=Mill",
+    "DimCustomer": "CustomerKey=2 CustomerAlternateKey=ANNA GeographyKey=1 CompanyName=Pantry ContactName=Anna "
+    "ContactTitle=Owner Phone=01 Fax=02 Startdate=2020-01-01 Enddate=2030-01-01",
+    "DimEmployees": "EmployeeKey=3 ParentEmployeeKey=30 EmployeeAlternateKey=31 ReportsTo=32 GeographyKey=1 "
+    "FirstName=Bo LastName=Li Title=Clerk TitleOfCourtesy=Dr BirthDate=1980-01-01 HireDate=2001-01-01 HomePhone=03 "
+    "Extension=04 Notes=None PhotoPath=bo.png Startdate=2020-01-01 Enddate=2030-01-01",
+    "DimSuppliers": "SupplierKey=4 SupplierAlternateKey=41 GeographyKey=1 CompanyName=Leaves ContactName=Cy "
+    "ContactTitle=Agent Phone=05 Fax=06 HomePage=leaves.example Startdate=2020-01-01 Enddate=2030-01-01",
+    "DimProducts": "ProductKey=5 ProductAlternateKey=51 SupplierKey=4 ProductName=Tea CategoryName=Beverages "
+    "QuantityPerUnit=box UnitPrice=2.5000 UnitsInStock=7 UnitsOnOrder=8 ReorderLevel=9 Discontinued=1 "
+    "Startdate=2020-01-01 Enddate=2030-01-01",
+    "DimShippers": "ShipperKey=6 ShipperAlternateKey=61 CompanyName=Swift Phone=07",
+    "DimTerritories": "TerritoryKey=7 TerritoryAlternateKey=071 RegionDescription=South TerritoryDescription=Alb "
+    "Startdate=2020-01-01 Enddate=2030-01-01",
+    "FactEmployeeTerritories": "EmployeeKey=3 TerritoryKey=7",
+    "FactOrders": "OrderID=100 GeographyKey=1 ProductKey=5 CustomerKey=2 EmployeeKey=3 ShipperKey=6 "
+    "OrderdateKey=20250301 RequiredDateKey=20250303 ShippedDateKey=20250302 Freight=1.5000 ShipName=Anna "
+    "UnitPrice=2.0000 Quantity=3 Discount=0.25 OrderDate=2025-03-01 ShippedDate=2025-03-02 RequiredDate=2025-03-03",
+}
+
+
+def test_all_ten_tables_are_loaded_from_an_export_under_the_sources_names(spark, tmp_path):
+    rows = {name: dict(field.split("=") for field in row.split()) for name, row in WHOLE_EXPORT.items()}
+    for name, row in rows.items():
+        (tmp_path / name).write_text(f"{','.join(reversed(row))}\n{','.join(reversed(row.values()))}\n")
+    target = Store(spark, tmp_path / "warehouse")
+    full_refresh(FileSnapshot(spark, str(tmp_path), "csv"), target, RUN_TIME)
+    for table, row in zip(STAR_TABLES, rows.values(), strict=True):
+        (found,) = tuples_of(target.read(table), *table.columns_except("insert_seq", "updated_at", "is_deleted"))
+        assert [str(value).removesuffix(" 00:00:00+00:00") for value in found] == list(row.values())
+
+
+def test_a_source_is_evaluated_once(spark, tmp_path):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    facts = frame(spark, FACT_ORDERS, [fact(number, number, 1) for number in range(5)])
+    full_refresh(Frames(spark, {"fact_orders": facts.mapInArrow(counted, facts.schema)}), Store(spark, tmp_path))
+    assert rows_read.value == 5
+
+
+def test_mapped_tables_replace_only_themselves(spark, folders, tmp_path):
+    _, target = open_stores(spark, tmp_path, fact_orders=[fact(2**40, 1, 1)])
+    source = FileSnapshot(spark, folders["tangled"], suffix=".parquet")
+    mappings = {"dim_customer": ColumnMap("customer", {"customer_key": "c_custkey", "phone": "c_custkey + 100"})}
+    with pytest.raises(ChecksFailed, match="dim_customer has 6 rows instead of 5"):
+        load_mapped_tables(source, target, mappings, expected_rows={"dim_customer": 5})
+    with pytest.raises(ValueError, match="c_name, customer_key"):
+        load_mapped_tables(source, target, {"dim_customer": "SELECT c_name FROM {customer}"})
+    assert (target.snapshot().version, target.snapshot().unused_folders()) == (1, [])
+
+    load_mapped_tables(source, target, mappings, RUN_TIME)
+    first = tuples_of(target.read(DIM_CUSTOMER), "customer_key", "phone", "fax", "start_date", "is_deleted")[0]
+    assert first == (0, "100", None, RUN_TIME, 0)
+    assert (target.read(FACT_ORDERS).count(), last_insert_seq(target.snapshot())) == (1, 2**40)
+
+
 def test_a_database_is_read_in_parallel_key_ranges(spark):
     requests = []
 
@@ -90,6 +159,10 @@ def test_a_database_is_read_in_parallel_key_ranges(spark):
     ranges = {"partitionColumn": "OrderID", "lowerBound": 3, "upperBound": 900, "numPartitions": 4}
     assert {"url": "jdbc:made-up", "dbtable": "dbo.FactOrders", **ranges}.items() <= requests[-1].items()
 
+    Recorded(spark, {}).query(ColumnMap("Carriers", {"shipper_key": "Id"}).as_query(), DIM_SHIPPERS)
+    assert requests[-1]["dbtable"] == "(SELECT Id AS shipper_key FROM dbo.Carriers) source_rows"
+    assert requests[-1]["partitionColumn"] == "shipper_key"
+
 
 def test_the_first_watermark_is_never_overwritten(spark, tmp_path):
     events = [event(1, "Orders", "t", processed=True, processed_at=MARCH), event(3, "Orders", "t")]
@@ -111,3 +184,16 @@ def test_each_run_marks_only_the_events_that_it_passes(spark, tmp_path):
         log.advance_watermark("warehouse", after, after + 2, datetime(2026, 1, day, 12))
     days = [day for _, day in tuples_of(log.events(), "event_id", "day(processed_at)")]
     assert days == [None, 1, 1, 2, 2, 3, 3, 4, 4, 5, 5, None]
+
+
+def test_commits_stay_small_over_a_thousand_moves_of_the_watermark(spark, tmp_path):
+    ids = range(1, 1001)
+    log, _ = open_stores(spark, tmp_path, cdc_events=[event(number, "Orders", "t") for number in ids])
+    sizes = []
+    for number in ids:
+        log.advance_watermark("warehouse", number - 1, number, MARCH + timedelta(minutes=number))
+        sizes.append(len(json.dumps([log.store.snapshot().marks, log.store.snapshot().parts])))
+        if number == 150:
+            compact_log(log)
+    assert max(sizes) < 1.1 * max(sizes[:200])
+    assert tuples_of(log.events(), "event_id", "processed_at") == [(n, MARCH + timedelta(minutes=n)) for n in ids]

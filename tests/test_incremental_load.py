@@ -1,5 +1,6 @@
 """The incremental load and the catch-up, step by step and with failures in between."""
 
+import time
 from dataclasses import replace
 from decimal import Decimal
 
@@ -7,8 +8,9 @@ import pytest
 
 from starwake.jobs.applying import plan_changes
 from starwake.jobs.catch_up import catch_up
-from starwake.jobs.incremental import LoadOptions, applied_mark, load_batch
-from starwake.model.staging import CDC_EVENTS
+from starwake.jobs.compaction import compact_warehouse
+from starwake.jobs.incremental import LoadOptions, applied_mark, find_backlog, load_batch
+from starwake.jobs.validation import validate_changes
 from starwake.model.star import (
     DIM_CUSTOMER,
     DIM_DATE,
@@ -20,25 +22,19 @@ from starwake.model.star import (
     UNSUPPORTED_EVENTS,
     VALIDATION_REPORTS,
 )
-from starwake.plans.checks import ChecksFailed
+from starwake.plans.checks import ChecksFailed, validate_incremental_load
 from starwake.sources.json_lines import import_lines
 from starwake.sources.lease import AlreadyRunning, Lease
 from starwake.sources.scratch import materialize
 from tests.support.brute_force import derived
-from tests.support.builders import MARCH, RUN_TIME, customer, event, first_sale, line, order, product, stored
+from tests.support.builders import MARCH, RUN_TIME, customer, event, fact, first_sale, line, order, product, stored
 from tests.support.rows import at, frame, tuples_of, write_folder
-from tests.support.stores import UNFED_ROWS, Outage, fail, fail_commits, open_stores
+from tests.support.stores import UNFED_ROWS, Outage, fail, fail_commits, open_stores, stage
 
 OPTIONS = LoadOptions(run_time=RUN_TIME)
 APRIL = at("2025-04-01")
 
 
-def stage(log, *events):
-    transaction = log.store.begin()
-    transaction.append(CDC_EVENTS, frame(log.spark, CDC_EVENTS, events).coalesce(1))
-    transaction.commit()
-
-
 def test_rows_are_created_updated_deleted_and_restored(spark, tmp_path):
     log, warehouse = open_stores(spark, tmp_path, cdc_events=first_sale())
     anna, tea, ulm = map(derived, ("customer:ANNA", "product:5", "geography:germany||ulm||"))
@@ -187,6 +183,84 @@ def test_a_strict_catch_up_stays_stopped_while_the_warehouse_is_invalid(spark, t
             catch_up(log, warehouse, replace(OPTIONS, strict=True))
 
 
+def test_a_load_that_outlasts_its_lease_still_excludes_a_second_run(spark, tmp_path):
+    log, warehouse = open_stores(spark, tmp_path, cdc_events=first_sale())
+    record = log.ledger.record
+
+    def slowly(*arguments):
+        time.sleep(5)
+        with pytest.raises(AlreadyRunning):
+            Lease(warehouse, OPTIONS.load_name).renew()
+        return record(*arguments)
+
+    log.ledger.record = slowly
+    assert [run.watermark for run in catch_up(log, warehouse, OPTIONS, lease_seconds=4)] == [4]
+
+
+def test_a_load_that_has_lost_its_lease_does_not_commit(spark, tmp_path):
+    log, warehouse = open_stores(spark, tmp_path, cdc_events=first_sale())
+    record, rival = log.ledger.record, {"owner": "another run", "expires": time.time() + 9999}
+
+    def after_a_takeover(*arguments):
+        warehouse.update_marks(lambda _: {f"lease:{OPTIONS.load_name}": rival})
+        return record(*arguments)
+
+    log.ledger.record = after_a_takeover
+    with pytest.raises(AlreadyRunning):
+        catch_up(log, warehouse, OPTIONS)
+    assert (log.watermark(), warehouse.read(FACT_ORDERS).count()) == (0, 0)
+
+
+@pytest.mark.parametrize("batch_size", [1, 2, None])
+def test_a_tombstone_of_an_earlier_batch_does_not_move_an_id_to_another_key(spark, tmp_path, batch_size):
+    log, warehouse = open_stores(
+        spark,
+        tmp_path,
+        cdc_events=[event(1, "Products", "d", before=product()), *first_sale()[2:]],
+        dim_customer=[stored(1, customer_key=1, customer_alternate_key="ANNA")],
+        dim_products=[stored(key, product_key=key, product_alternate_key=5, updated_at=RUN_TIME) for key in (1, 2)],
+        fact_orders=[fact(1, 100, 2, quantity=9, updated_at=RUN_TIME)],
+    )
+    catch_up(log, warehouse, replace(OPTIONS, batch_size=batch_size))
+    assert tuples_of(warehouse.snapshot().active(FACT_ORDERS), "product_key", "quantity") == [(2, 9)]
+
+
+def test_carried_validation_equals_a_full_one_after_every_batch(spark, tmp_path, tables_of):
+    log, warehouse = open_stores(spark, tmp_path, **tables_of("tangled"))
+    compact_warehouse(warehouse)
+    reports = []
+    for batch_size in (3, 40, None, None):
+        transaction = warehouse.begin()
+        reports.append(tuples_of(validate_changes(transaction)))
+        assert reports[-1] == tuples_of(validate_incremental_load(transaction.commit()))
+        load_batch(log, warehouse, replace(OPTIONS, batch_size=batch_size, last_write_wins=True))
+    assert len(set(map(tuple, reports))) > 2
+
+
+def test_a_carried_validation_reads_no_fact_that_the_load_left_alone(spark, tmp_path):
+    log, warehouse = open_stores(spark, tmp_path, cdc_events=first_sale(), fact_orders=[fact(1, 7, 7)])
+    catch_up(log, warehouse, OPTIONS)
+    # The old fact's file is emptied, so a validation that read it again would miss that fact.
+    write_folder(tmp_path / "tables", {**UNFED_ROWS, "cdc_events": first_sale()})
+    stage(log, event(5, "Order Details", "d", before=line()))
+    catch_up(log, warehouse, OPTIONS)
+    counts = warehouse.read(VALIDATION_REPORTS).where("check_name IN ('active_facts', 'deleted_facts')")
+    assert [row[-1] for row in tuples_of(counts, "warehouse_version", "check_name", "observed")] == [2, 0, 1, 1]
+
+
+def test_a_batch_is_cut_across_gaps_in_the_ids(spark, tmp_path):
+    ids = [3, 4, 5, 90, 91, 5000, 2**40]
+    log, warehouse = open_stores(spark, tmp_path, cdc_events=[event(number, "Orders", "t") for number in ids])
+    backlog = find_backlog(log, warehouse.snapshot(), OPTIONS)
+    assert [backlog.first(size).end for size in (1, 3, 4, 6, 9, None)] == [3, 5, 90, 5000, 2**40, 2**40]
+
+
+def test_a_strict_error_says_how_many_more_tables_are_unsupported(spark, tmp_path):
+    log, warehouse = open_stores(spark, tmp_path, cdc_events=[event(n, f"T{n}", "c") for n in range(10, 33)])
+    with pytest.raises(ChecksFailed, match="T29, and 3 more."):
+        load_batch(log, warehouse, replace(OPTIONS, strict=True))
+
+
 def test_a_batch_cannot_be_empty():
     with pytest.raises(ValueError, match="batch_size"):
         LoadOptions(batch_size=0)

@@ -61,6 +61,29 @@ def test_a_failed_batch_is_recorded_and_read_again(log, ingest):
     assert runs == [("FAILED", 2, 0, 2, 4000, True), ("SUCCESS", 2, 2, 0, None, True)]
 
 
+def test_a_file_that_is_dated_a_year_back_is_staged_after_a_restart(tmp_path, log, ingest):
+    ingest([change(0)])
+    deliver(tmp_path / "inbox", CHANGE_MESSAGES, [change(1)], days_old=365)
+    ingest([change(2)])
+    assert tuples_of(log.events(), "kafka_offset") == [(0,), (1,), (2,)]
+
+
+def test_a_batch_that_cannot_be_read_is_recorded_as_failed(tmp_path, log, ingest):
+    ingest([change(0)])
+    (tmp_path / "inbox" / "damaged.parquet").write_text("no Parquet at all")
+    with pytest.raises(StreamingQueryException):
+        ingest()
+    runs = tuples_of(log.ledger.runs(), *LEDGER_COUNTS, "error_message IS NOT NULL")
+    assert runs == [("FAILED", 0, 0, 0, True), ("SUCCESS", 1, 1, 0, False)]
+
+
+def test_a_value_that_closes_more_brackets_than_it_opened_is_malformed(spark, log):
+    endings = ['],"x":[1', '],"complete":true} junk', ']},"x":{"":[1', '],"":[{"op":"c"}', "]}}", ',{"op":"c"}']
+    messages = [message(offset, '{"op":"c"}' + ending) for offset, ending in enumerate(endings)]
+    errors = keep_dead_letters(frame(spark, CHANGE_MESSAGES, messages), log)
+    assert tuples_of(errors, "error_type") == [("malformed",)] * len(endings)
+
+
 def test_a_run_is_in_the_ledger_while_it_is_running(log):
     with log.ledger.record("ingest", 5):
         assert tuples_of(log.ledger.runs(), *LEDGER_COUNTS, "finished_at") == [("RUNNING", 5, 0, 0, None)]

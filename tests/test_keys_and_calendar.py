@@ -1,11 +1,10 @@
 """Derived keys, address identities and calendar values."""
 
-import re
 import sys
 from datetime import date, timedelta
 
 from starwake.functions.calendar import calendar_columns, date_key, in_year, lenient_timestamp, storage_month
-from starwake.functions.keys import address_identity, derived_key
+from starwake.functions.keys import address_hash, address_identity, derived_key
 from starwake.model.star import ADDRESS
 from tests.support import brute_force as brute
 from tests.support.rows import at, evaluated, frame, rows_of, tuples_of
@@ -31,9 +30,12 @@ def test_addresses_match_across_case_and_outer_space_only(spark):
     assert {row[:-1]: row[-1] for row in found} == expected
 
 
-def test_case_folding_never_adds_or_removes_a_digit():
-    every_character = "".join(map(chr, range(sys.maxunicode + 1)))
-    assert re.sub("[^0-9]+", "", every_character.casefold()) == "0123456789"
+def test_every_character_hashes_like_its_case_folding(spark):
+    characters = [chr(code) for code in range(sys.maxunicode + 1) if chr(code).casefold() != chr(code)]
+    texts = [text for character in characters for text in (character, f"a{character}", f"a{character}b")]
+    ddl = ", ".join(f"{prefix}{name} string" for prefix in ("", "ship_") for name in ADDRESS)
+    pairs = frame(spark, ddl, [{"city": text, "ship_city": f" {text.casefold()}"} for text in texts])
+    assert tuples_of(pairs.where(address_hash() != address_hash("ship_")), "city") == []
 
 
 def test_calendar_columns_over_a_leap_year(spark):

@@ -1,14 +1,17 @@
-"""Compacting, repairing and rebuilding."""
+"""Compacting, serving months, checking health, repairing and rebuilding."""
 
-from starwake.jobs.compaction import compact_facts, compact_log
+from starwake.jobs.compaction import compact_facts, compact_facts_before, compact_log
 from starwake.jobs.rebuild import rebuild_from_log
 from starwake.jobs.repair import repair_drift
-from starwake.model.staging import ARCHIVED_EVENTS
+from starwake.model.staging import ARCHIVED_EVENTS, CDC_EVENTS
 from starwake.model.star import FACT_ORDERS, FED_TABLES, UNRESOLVED_LOOKUPS
+from starwake.plans.health import platform_health
+from starwake.plans.reports import Filters, filtered_facts
 from starwake.sources.staging_log import processed_watermark
+from starwake.sources.tables import Frames
 from tests.support import brute_force as brute
-from tests.support.builders import RUN_TIME, customer, event, fact, first_sale, line, order, product, stored
-from tests.support.rows import assert_same_rows, at, rows_of, tuples_of
+from tests.support.builders import MARCH, RUN_TIME, customer, event, fact, first_sale, line, order, product, stored
+from tests.support.rows import assert_same_rows, at, frame, rows_of, tuples_of
 from tests.support.stores import open_stores
 
 
@@ -41,6 +44,35 @@ def test_compacting_the_facts_keeps_each_newest_version_in_key_order(spark, tmp_
     assert all(f"/order_month={day or at('1970-01-01'):%Y%m}/" in file for file, *_, day in in_stored_order)
 
 
+def test_months_are_served_alike_wherever_the_compaction_falls(spark, tmp_path, tables_of):
+    versions = tables_of("tangled")["fact_orders"]
+    _, warehouse = open_stores(spark, tmp_path, fact_orders=versions[:250])
+    compact_facts(warehouse)
+    transaction = warehouse.begin()
+    transaction.append(FACT_ORDERS, frame(spark, FACT_ORDERS, versions[250:]))
+    loaded, facts = transaction.commit(), brute.active_facts(versions)
+    for first, last in ((197001, 202312), (202401, 202402), (202403, 999912)):
+        expected = [f for f in facts if first <= int(f"{f['order_date'] or at('1970-01-01'):%Y%m}") <= last]
+        assert_same_rows(rows_of(loaded.facts_in_months(first, last)), expected, FACT_ORDERS.columns)
+
+
+def test_other_months_are_not_read_for_an_order_that_moved(spark, tmp_path):
+    moved = [fact(1, 1, 1, order_date=at("2024-12-31")), fact(2, 1, 1, order_date=MARCH, updated_at=RUN_TIME)]
+    _, warehouse = open_stores(spark, tmp_path, fact_orders=[*moved, fact(3, 2, 1, order_date=MARCH)])
+    compact_facts_before(warehouse, MARCH)
+    assert filtered_facts(warehouse.snapshot(), Filters(year=2024)).isEmpty()
+    (other_month,) = tmp_path.glob("warehouse/fact_orders/*/order_month=202412/*.parquet")
+    other_month.write_text("damaged for this test")
+    assert tuples_of(filtered_facts(warehouse.snapshot(), Filters(year=2025)), "insert_seq") == [(2,), (3,)]
+
+
+def test_a_null_position_and_an_unknown_run_status_fail_the_health_check(spark):
+    log = frame(spark, CDC_EVENTS, [event(1, "Orders", "t"), event(2, "Orders", "t", kafka_offset=None)])
+    runs = frame(spark, "status string", zip(["SUCCESS", "success", None]))
+    failed = platform_health(log, runs, 2, Frames(spark, {})).where("component = 'staging' AND NOT passed")
+    assert tuples_of(failed, "check_name", "observed") == [("null_position", 1), ("unknown_run_status", 2)]
+
+
 def test_a_repair_reloads_drifted_orders_and_leaves_pending_ones_to_the_load(spark, tmp_path):
     images = [("Orders", order(n)) for n in range(1, 5)] + [("Order Details", line(n)) for n in range(1, 5)]
     events = [event(n, table, "c", image, processed=True) for n, (table, image) in enumerate(images, start=1)]

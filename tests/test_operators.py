@@ -10,11 +10,12 @@ import pytest
 from starwake.model.star import DIM_PRODUCTS, FACT_ORDERS
 from starwake.operators.asof import as_of_join
 from starwake.operators.baskets import frequent_pairs
-from starwake.operators.hierarchy import ancestor_paths
+from starwake.operators.hierarchy import ancestor_paths, subtree_sums
 from starwake.operators.joins import lookup
 from starwake.operators.ranges import covering_ranges, in_ranges
-from starwake.operators.versions import newest_over_compacted, rows_for_business_ids
+from starwake.operators.versions import newest_over_compacted, versions_of_keys_with
 from starwake.sources.scratch import materialize
+from starwake.sources.tables import Frames
 from tests.support import brute_force as brute
 from tests.support.builders import MARCH
 from tests.support.rows import frame, tuples_of
@@ -39,7 +40,7 @@ def test_as_of_join(spark):
 
     asked = frame(spark, "number bigint, key bigint, moment timestamp", rows)
     entries = frame(spark, "key bigint, since timestamp, entry bigint", history)
-    found = as_of_join(asked, entries, ["key"], "moment", "since", ["entry"])
+    found = as_of_join(asked, entries, ["key"], "moment", "since", ["entry"], materialize)
     assert tuples_of(found) == [(*row, entry_at(*row[1:])) for row in rows]
 
 
@@ -57,7 +58,7 @@ def test_large_baskets_lose_no_pair(spark, min_baskets):
 def test_chains_of_any_depth_end_at_circles(spark):
     deep = {node: node + 1 for node in range(20)}
     circle_with_tail = {30: 31, 31: 32, 32: 33, 33: 34, 34: 32}
-    parents = {**deep, **circle_with_tail, 40: 40, 41: 40, 42: None}
+    parents = {**deep, **circle_with_tail, 40: 40, 41: 40, 42: None, **{50 + n: 50 + (n + 1) % 9 for n in range(9)}}
     expected = []
     for node in parents:
         chain = [node]
@@ -66,6 +67,8 @@ def test_chains_of_any_depth_end_at_circles(spark):
         expected += [(node, ancestor, depth) for depth, ancestor in enumerate(chain) if depth]
     nodes = frame(spark, "node bigint, parent bigint", parents.items())
     assert tuples_of(ancestor_paths(nodes, materialize)) == sorted(expected)
+    sums = [(top, top + sum(node for node, ancestor, _ in expected if ancestor == top)) for top in sorted(parents)]
+    assert tuples_of(subtree_sums(nodes.selectExpr("*", "node AS amount"), ["amount"], materialize)) == sums
 
 
 def test_versions_after_a_compaction_compete_with_it(spark, tables_of):
@@ -79,7 +82,9 @@ def test_versions_after_a_compaction_compete_with_it(spark, tables_of):
 def test_narrowing_a_dimension_keeps_the_row_of_each_wanted_id(spark, tables_of):
     tables, wanted = tables_of("tangled"), (2, 3, 4, 99)
     versions, ids = frame(spark, DIM_PRODUCTS, tables["dim_products"]), frame(spark, "id bigint", zip(wanted * 2))
-    found = rows_for_business_ids(versions, DIM_PRODUCTS, ids).where(f"product_alternate_key IN {wanted}")
+    narrowed = versions_of_keys_with(versions, DIM_PRODUCTS, ids.toDF("product_alternate_key"))
+    by_id = Frames(spark, {"dim_products": narrowed}).by_business_id(DIM_PRODUCTS)
+    found = by_id.where(f"product_alternate_key IN {wanted}")
     stored = brute.Load([], tables).stored
     assert tuples_of(found, "insert_seq") == sorted((stored["product", n]["insert_seq"],) for n in wanted[:-1])
 

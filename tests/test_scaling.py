@@ -8,13 +8,15 @@ from pyspark.sql import functions as F
 from starwake.jobs.compaction import compact_table
 from starwake.model.entities import PRODUCTS
 from starwake.model.staging import CDC_EVENTS, CHANGE_MESSAGES
-from starwake.model.star import FACT_ORDERS
+from starwake.model.star import FACT_ORDERS, STAR_TABLES
 from starwake.operators.joins import lookup
-from starwake.operators.sequences import with_earlier, with_previous
+from starwake.operators.sequences import along, earlier, previous
 from starwake.plans.backlog import pending_events
+from starwake.plans.checks import validate_incremental_load
 from starwake.plans.messages import distinct_messages
 from starwake.plans.reports import Filters, filtered_facts, sales_kpis
 from starwake.plans.state import current_rows
+from starwake.sources.scratch import materialize
 from starwake.sources.store import Store
 from starwake.sources.tables import ParquetFolder
 
@@ -46,13 +48,14 @@ def sample(session, folders):
     return ParquetFolder(session, folders["sample"])
 
 
-def test_ordered_operations_spread_a_hot_key_over_all_tasks(skewed):
-    for result in (
-        with_previous(skewed, ["key"], "position", "position", "value", block_bits=8),
-        with_earlier(skewed, ["key"], "position", "sum", "1L", "value", block_bits=8),
-    ):
-        tasks = result.groupBy(F.spark_partition_id()).agg(F.count("value").alias("rows")).collect()
+@pytest.mark.parametrize("gap", [1, 20_000, 10**12])
+def test_ordered_operations_spread_a_hot_key_over_all_tasks(skewed, gap):
+    sparse = skewed.withColumn("position", F.col("position") * gap)
+    for column in (previous("position"), earlier("sum", "1L")):
+        result = along(sparse, ["key"], "position", materialize, rows_per_block=128, value=column)
+        tasks = result.groupBy(F.spark_partition_id()).agg(F.count("value").alias("rows"), F.max("value")).collect()
         assert max(task.rows for task in tasks) < ROWS / 4
+        assert len(re.findall(r"Exchange hashpartitioning.*\n(?!.*Aggregate)", plan_of(result))) == 1
 
 
 def test_a_lookup_of_a_hot_key_is_split_even_after_an_aggregation(session, skewed):
@@ -87,8 +90,10 @@ def test_a_filter_on_typed_fields_does_not_parse_the_image_again(sample):
     assert plan_of(filtered).count("from_json") == plan_of(products).count("from_json")
 
 
-def test_compacted_facts_are_read_by_year_without_a_shuffle(session, sample, tmp_path):
-    warehouse = Store(session, tmp_path).start_from(sample, [FACT_ORDERS])
+def test_compacted_facts_are_read_by_year_and_validated_without_a_shuffle(session, sample, tmp_path):
+    warehouse = Store(session, tmp_path).start_from(sample, STAR_TABLES)
     compact_table(warehouse, FACT_ORDERS)
     plan = plan_of(filtered_facts(warehouse.snapshot(), Filters(year=2024)))
     assert "Exchange" not in plan and "GreaterThanOrEqual(order_date" in plan
+    assert re.search(r"PartitionFilters: \[[^]]*order_month#\d+ >= 202401", plan)
+    assert "hashpartitioning(order_id" not in plan_of(validate_incremental_load(warehouse.snapshot()))

@@ -8,15 +8,17 @@ import pytest
 
 from starwake.concurrency import side_by_side
 from starwake.jobs.compaction import merge_small_parts
+from starwake.model.staging import OFFSET_SPANS
 from starwake.model.table import Table
 from starwake.sources.lease import AlreadyRunning, Lease
-from starwake.sources.offsets import MAX_TRACKED_PARTITIONS, OffsetSpans
-from starwake.sources.scratch import scratch_tables, shared_root
+from starwake.sources.offsets import OffsetSpans
+from starwake.sources.scratch import materialize, scratch_tables, shared_root
 from starwake.sources.store import ConcurrentChange, Store
 from starwake.sources.tables import ParquetFolder
-from tests.support.rows import tuples_of
+from tests.support.rows import frame, tuples_of
 
 LEFT, RIGHT = (Table(name, "id bigint", key=("id",)) for name in ("left_rows", "right_rows"))
+POSITIONS = "kafka_topic string, kafka_partition int, kafka_offset bigint"
 
 
 @pytest.fixture
@@ -124,17 +126,34 @@ def test_a_cluster_must_name_a_shared_folder():
         shared_root(SimpleNamespace(conf={}, sparkContext=context))
 
 
-def test_only_overlapping_offsets_are_looked_up():
-    stored = OffsetSpans.from_rows([("a", 0, 0, 99), ("a", 1, 0, 99)])
-    assert OffsetSpans.from_rows([("a", 0, 100, 150), ("b", 0, 0, 9)]).overlap(stored) == "false"
-    redelivered = OffsetSpans.from_rows([("a", 0, 100, 150), ("a", 1, 90, 120)])
-    expected = "kafka_topic = 'a' AND kafka_partition = 1 AND (kafka_offset >= 90 AND kafka_offset <= 99)"
-    assert redelivered.overlap(stored) == expected
-    assert stored.merged(redelivered).to_rows() == [["a", 0, 0, 150], ["a", 1, 0, 120]]
+def spans_of(spark, batch: list[tuple], stored: list[tuple]) -> OffsetSpans:
+    return OffsetSpans.of_batch(frame(spark, POSITIONS, batch), frame(spark, OFFSET_SPANS, stored), materialize)
 
 
-def test_many_partitions_widen_the_lookup_instead_of_the_filter():
-    many = OffsetSpans.from_rows(("a", number, number, 500) for number in range(100))
-    assert many.overlap(many) == "(kafka_offset >= 0 AND kafka_offset <= 500)"
-    too_many = OffsetSpans.from_rows(("a", number, 0, 1) for number in range(MAX_TRACKED_PARTITIONS + 1))
-    assert too_many.overlap(many) == many.merged(too_many).overlap(many) == "true"
+def test_only_overlapping_offsets_are_looked_up(spark):
+    stored = [("a", 0, 0, 99), ("a", 1, 0, 99)]
+    assert spans_of(spark, [("a", 0, 100), ("a", 0, 150), ("b", 0, 9)], stored).bounds == "false"
+    redelivered = spans_of(spark, [("a", 0, 100), ("a", 0, 150), ("a", 1, 90), ("a", 1, 120)], stored)
+    log = frame(spark, POSITIONS, [("a", partition, offset) for partition in (0, 1) for offset in (89, 90, 99)])
+    for looked_up in (log.where(redelivered.bounds), redelivered.shared(log)):
+        assert tuples_of(looked_up) == [("a", 1, 90), ("a", 1, 99)]
+    assert tuples_of(redelivered.spans, *OFFSET_SPANS.columns) == [("a", 0, 0, 150), ("a", 1, 0, 120)]
+
+
+def test_any_number_of_partitions_keeps_exact_spans_and_a_short_filter(spark):
+    partitions = range(12_000)
+    spans = spans_of(spark, [("a", n, n % 500) for n in partitions], [("a", n, 0, 400) for n in partitions])
+    log = frame(spark, POSITIONS, [("a", n, 7) for n in partitions])
+    assert tuples_of(spans.shared(log), "kafka_partition") == list(zip(partitions[7::500]))
+    assert len(spans.bounds) < 2000
+
+
+def test_old_commits_can_go_while_a_store_is_in_use(spark, store):
+    idle_reader = Store(spark, store.folder.path)
+    for number in range(12):
+        store.update_marks(lambda _, number=number: {"count": number})
+        if number == 2:
+            idle_reader.snapshot()
+    for file in store.old_commits(recent=3):
+        Path(urlparse(file).path).unlink()
+    assert idle_reader.snapshot().marks == Store(spark, store.folder.path).snapshot().marks == {"count": 11}
