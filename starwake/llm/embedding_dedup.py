@@ -75,8 +75,8 @@ def embedding_groups(
         totals = found.drop("root").union(among_copies).groupBy("digest", "id").agg(F.sum("links").alias("links"))
         linked = materialize(totals.join(components.withColumnRenamed("node", "id"), "id", "left"))
     grouped = rows.select("vec_id", digest).join(linked, "digest", "left")
-    result = grouped.selectExpr("vec_id", "coalesce(links, 0) AS n_links", "coalesce(component, id, vec_id) component_id")
-    return result.withColumn("kept", F.expr("vec_id <=> component_id"))
+    named = grouped.withColumn("component_id", F.coalesce("component", "id", "vec_id"))
+    return named.selectExpr("vec_id", "nvl(links, 0) AS n_links", "component_id", "vec_id <=> component_id AS kept")
 
 
 def _local_links(
@@ -120,7 +120,10 @@ def _index(
             yield pa.record_batch(dict(zip(batch.column_names, batch[block].columns)) | added)
 
 
-def _link_tile(members: pa.Table, visitors: pa.Table, quantizer: Quantizer, min_cosine: float, radius: float) -> pa.Table:
+def _link_tile(
+    members: pa.Table, visitors: pa.Table, quantizer: Quantizer, min_cosine: float, radius: float
+) -> pa.Table:
+    """A row for each member and visitor with links here. Nodes are numbered by id, so a group's root has the least."""
     both = pa.concat_tables([side.select(["digest", "id", "copies", "vector"]) for side in (members, visitors)])
     order = np.argsort(both["id"].to_numpy(), kind="stable")
     node = np.argsort(order)
@@ -143,7 +146,7 @@ def _candidates(
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Blocks of member numbers and visitor numbers, with a mask of the pairs that the codes cannot rule out.
 
-    A pair that also meets the other way round, in the visitor's list, counts only where the member has the lower digest.
+    A pair that also meets the other way round, in the visitor's list, counts where the member's digest is lower.
     """
     codes = flat_bytes(members["codes"].combine_chunks())[0].reshape(len(members), -1)
     bounds = (radius + members["error"].to_numpy()[:, None]) ** 2 + _SINGLE_PRECISION_SLACK

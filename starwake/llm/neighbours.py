@@ -36,7 +36,7 @@ _SCORES_AT_ONCE = 1 << 20
 
 @dataclass(frozen=True)
 class SearchSettings:
-    """``tables`` hash tables, tuned to find the share ``recall`` of the neighbours of at most ``sample_queries`` queries.
+    """``tables`` hash tables, tuned to find the share ``recall`` of the answers to at most ``sample_queries``.
 
     At most ``sample_rows`` vectors serve to estimate how many candidates a setting would score.
     """
@@ -122,9 +122,8 @@ def _cheapest_setting(
 ) -> tuple[StableHashes, int] | None:
     """Hashes and probes per table that reach the recall. Finer buckets are tried while they lower the cost."""
     _, first, asker = np.unique(answers["query_id"].to_numpy(), return_index=True, return_inverse=True)
-    queries, neighbours, others = (
-        vectors.directions(vectors.matrix(each)) for each in (answers["query"].take(first), answers["neighbour"], others)
-    )
+    columns = answers["query"].take(first), answers["neighbour"], others
+    queries, neighbours, others = (vectors.directions(vectors.matrix(column)) for column in columns)
     distance = np.quantile(vectors.lengths(queries[asker] - neighbours), settings.recall)
     width = 3 * max(distance, 0.01)
     best, least_cost = None, math.inf
@@ -187,7 +186,8 @@ def _score_tile(members: pa.Table, visitors: pa.Table, k: int) -> pa.Table:
     best_scores, best_ids = np.full((len(queries), k), -np.inf), np.zeros((len(queries), k), np.int64)
     for guests, bucket in _visits(visitors["buckets"].combine_chunks(), member_keys):
         # Unlike a matrix product, this sums every pair in the same order, so that copies tie exactly.
-        scores = np.einsum("qd,md->qm", queries[guests], rows[bucket]) / np.outer(query_norms[guests], row_norms[bucket])
+        scores = np.einsum("qd,md->qm", queries[guests], rows[bucket])
+        scores /= np.outer(query_norms[guests], row_norms[bucket])
         ids, starts = np.unique(member_ids[bucket], return_index=True)
         if len(ids) < scores.shape[1]:
             scores = np.maximum.reduceat(scores, starts, axis=1)

@@ -36,7 +36,12 @@ class Detector:
 
 # An assignment to a telling name, a cloud access key id, and a long hexadecimal string.
 SPECIFIC_DETECTORS = (
-    Detector("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
+    Detector(
+        "assign",
+        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        value_group=2,
+        min_length=6,
+    ),
     Detector("access", "AKIA[A-Z0-9]{16,}"),
     Detector("hex", "[0-9a-f]{24,}"),
 )

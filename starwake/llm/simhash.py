@@ -31,7 +31,7 @@ _HASHES_AT_ONCE = 1 << 15
 
 @dataclass(frozen=True)
 class SimHash:
-    """``shingle_words`` per shingle, hashed by XXH64 with ``seed``; fingerprints link at ``max_distance`` bits or fewer.
+    """Shingles of ``shingle_words`` are hashed by XXH64 with ``seed``. Fingerprints link within ``max_distance`` bits.
 
     ``crowd`` is the most fingerprints with one segment value that are compared pair by pair. It changes no result.
     """

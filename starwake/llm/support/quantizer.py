@@ -33,7 +33,7 @@ class Quantizer:
         return cls(centroids, [_k_means(part, _CODES) for part in parts])
 
     def probe(self, rows: np.ndarray, margin: float, reach: float) -> tuple[np.ndarray, np.ndarray]:
-        """Each row's own list, and a mask of the lists whose border is within ``margin`` or centroid within ``reach``."""
+        """Each row's own list, and a mask of the lists with a border within ``margin`` or a centroid in ``reach``."""
         squares = _squared_distances(rows, self.centroids)
         own = squares.argmin(axis=1)
         separations = np.sqrt(_squared_distances(self.centroids[own], self.centroids))

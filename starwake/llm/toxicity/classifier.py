@@ -113,12 +113,15 @@ def train_toxicity(documents: DataFrame, labels: DataFrame, training: Training =
 def _sample(documents: DataFrame, labels: DataFrame, training: Training, keep: Materializer) -> DataFrame:
     """Documents of each class in hash order, as far as the bounds allow. Only the chosen texts are shuffled."""
     sized = documents.select("doc_id", *document_key(), F.octet_length("text").alias("size")).distinct()
-    labelled = sized.where(F.col("size").between(1, training.sample_bytes)).join(labels, "doc_id")
-    shuffled = Window.partitionBy("toxic").orderBy(F.xxhash64(F.lit(training.seed), *KEY), *KEY)
-    # Spark applies this bound in every task before it shuffles, so no task gets a whole class.
-    first = labelled.withColumn("place", F.row_number().over(shuffled)).where(f"place <= {training.sample_documents}")
-    chosen = first.withColumn("total", F.sum("size").over(shuffled)).where(f"total <= {training.sample_bytes}")
-    texts = documents.select(*document_key(), "text").join(F.broadcast(keep(chosen.select(*KEY, "toxic"))), KEY)
+    labelled = keep(sized.where(F.col("size").between(1, training.sample_bytes)).join(labels, "doc_id"))
+    shuffled = [F.xxhash64(F.lit(training.seed), *KEY), *KEY]
+
+    def first_of(label: int) -> DataFrame:
+        first = labelled.where(F.col("toxic") == label).orderBy(*shuffled).limit(training.sample_documents)
+        totalled = first.withColumn("total", F.sum("size").over(Window.partitionBy("toxic").orderBy(*shuffled)))
+        return totalled.where(F.col("total") <= training.sample_bytes).select(*KEY, "toxic")
+
+    texts = documents.select(*document_key(), "text").join(F.broadcast(first_of(0).union(first_of(1))), KEY)
     return keep(texts.distinct())
 
 
@@ -154,8 +157,8 @@ def _calibrate(weights: network.Weights, passages: Passages, labels: np.ndarray,
     worst = _worst_windows(passages, logits)
     shifts = np.linspace(-8, 8, 321)
     scores = _probability(logits[worst] + shifts[:, None])
-    means = toxic_share * scores[:, labels[worst]].mean(axis=1) + (1 - toxic_share) * scores[:, ~labels[worst]].mean(axis=1)
-    weights["bias"] += np.interp(toxic_share, means, shifts)
+    of_toxic, of_clean = scores[:, labels[worst]].mean(axis=1), scores[:, ~labels[worst]].mean(axis=1)
+    weights["bias"] += np.interp(toxic_share, toxic_share * of_toxic + (1 - toxic_share) * of_clean, shifts)
 
 
 def _probability(logits: np.ndarray) -> np.ndarray:

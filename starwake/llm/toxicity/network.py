@@ -2,8 +2,11 @@
 
 A word's input is its own embedding beside the pooled embeddings of its character n-grams, so a new spelling of a known
 insult still resembles it. Two gated recurrent layers read a window forwards and backwards, attention weighs their
-states, and the weighted sum gives one logit. Arrays are laid out by place, direction, unit and window, so that one
-matrix product per place serves both directions of all windows.
+states, and the weighted sum gives one logit. Only the gates have a bias, so unknown words leave the state at zero and
+the network cannot judge a text by its mere length.
+
+Arrays are laid out by place, direction, unit and window, so that one matrix product per place serves both directions
+of all windows.
 """
 
 import numpy as np
@@ -28,7 +31,7 @@ def initial_weights(lexicon: Lexicon, width: int, units: int, random: np.random.
         "grams": embeddings(lexicon.grams),
         "input": random.normal(0, (2 * width) ** -0.5, (2, 3 * units, 2 * width)),
         "state": random.normal(0, 0.5 * units**-0.5, (2, 3 * units, units)),
-        "gate_bias": np.zeros((2, 3 * units, 1)),
+        "gate_bias": np.zeros((2, 2 * units, 1)),
         "heads": random.normal(0, 0.1, (2, 2 * units)),
         "bias": np.zeros(1),
     }
@@ -126,9 +129,9 @@ def _recur(weights: Weights, inputs: np.ndarray, trace: list[tuple] | None = Non
     states = np.empty((places, 2, units, windows), inputs.dtype)
     state = np.zeros((2, units, windows), inputs.dtype)
     for place in range(places):
-        driven = weights["input"] @ inputs[[place, -1 - place]].swapaxes(1, 2) + weights["gate_bias"]
+        driven = weights["input"] @ inputs[[place, -1 - place]].swapaxes(1, 2)
         carried = weights["state"] @ state
-        gates = _sigmoid(driven[:, : 2 * units] + carried[:, : 2 * units])
+        gates = _sigmoid(driven[:, : 2 * units] + carried[:, : 2 * units] + weights["gate_bias"])
         update, reset, memory = gates[:, :units], gates[:, units:], carried[:, 2 * units :]
         proposal = np.tanh(driven[:, 2 * units :] + reset * memory)
         if trace is not None:
@@ -153,7 +156,7 @@ def _recur_backwards(
         d_carried = np.concatenate([*d_gates, d_proposal * reset], axis=1)
         gradients["input"] += d_driven @ inputs[[place, -1 - place]]
         gradients["state"] += d_carried @ before.swapaxes(1, 2)
-        gradients["gate_bias"] += d_driven.sum(axis=2, keepdims=True)
+        gradients["gate_bias"] += np.concatenate(d_gates, axis=1).sum(axis=2, keepdims=True)
         d_read = d_driven.swapaxes(1, 2) @ weights["input"]
         d_inputs[place] += d_read[0]
         d_inputs[-1 - place] += d_read[1]

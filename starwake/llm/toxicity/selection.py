@@ -1,7 +1,8 @@
 """Choosing the words and n-grams that get an embedding.
 
 With an embedding for everything, the network would tell a few thousand sampled documents apart by their rare words and
-learn nothing else. So it sees only the features that depend on the label and that no stronger feature explains.
+learn nothing else. So it sees only the signs of toxicity that no stronger sign explains. Signs of a clean text are left
+out: a text would become suspect by lacking them, and could be whitewashed by adding them.
 """
 
 from collections.abc import Iterator
@@ -20,7 +21,7 @@ _STANDING_OUT = 0.5
 
 
 def telling_features(sample: DataFrame, toxic: int, clean: int, min_evidence: float, most: int) -> Lexicon:
-    """The ``most`` features that depend most on the label, in a ``sample`` of so many toxic and clean texts.
+    """The ``most`` features that are the clearest signs of toxicity in a ``sample`` of so many toxic and clean texts.
 
     Evidence is the likelihood ratio statistic for having a feature, or for having it in several words if that tells
     more. Log odds shrink towards 0 as the evidence falls to ``min_evidence``.
@@ -37,14 +38,15 @@ def telling_features(sample: DataFrame, toxic: int, clean: int, min_evidence: fl
     prior = 1 / max(toxic + clean, 1)
     log_odds = F.log((in_toxic / max(toxic, 1) + prior) / (in_clean / max(clean, 1) + prior))
     rating = F.struct(evidence.alias("evidence"), log_odds.alias("log_odds")).alias("rating")
-    rated = counted.groupBy("word", "gram", "several").agg(rating).where(F.col("rating.evidence") > min_evidence)
-    features = rated.groupBy("word", "gram").agg(F.max("rating").alias("best")).select("word", "gram", "best.*")
+    rated = counted.groupBy("word", "gram", "several").agg(rating)
+    telling = rated.where(f"rating.evidence > {min_evidence} AND rating.log_odds > 0")
+    features = telling.groupBy("word", "gram").agg(F.max("rating").alias("best")).select("word", "gram", "best.*")
     best = features.orderBy(F.desc("evidence"), "word", "gram").limit(most)
     return Lexicon(best.withColumn("log_odds", F.col("log_odds") * (1 - min_evidence / F.col("evidence"))).toArrow())
 
 
 def without_bystanders(lexicon: Lexicon, toxic_texts: pa.Array) -> Lexicon:
-    """Drop the signs of toxicity that mostly occur beside much stronger ones, such as the other words of a copied rant."""
+    """Drop the signs of toxicity that mostly occur beside much stronger ones, like a copied rant's other words."""
     passages = Passages(toxic_texts, lexicon, size=1 << 30, stride=1 << 30)
     sequence, texts = passages.words.sequence, expand(np.diff(passages.words.bounds))[0]
     odds, strongest = word_odds(passages, lexicon)[sequence], np.zeros(len(toxic_texts))
@@ -52,7 +54,7 @@ def without_bystanders(lexicon: Lexicon, toxic_texts: pa.Array) -> Lexicon:
     votes = np.bincount(sequence, np.where(odds >= _STANDING_OUT * strongest[texts], 1, -1))
 
     def supported(features: pa.Table, words: np.ndarray, rows: np.ndarray) -> pa.Table:
-        return features.filter((np.bincount(rows, votes[words], len(features)) > 0) | (features["log_odds"].to_numpy() < 0))
+        return features.filter(np.bincount(rows, votes[words], len(features)) > 0)
 
     known = np.flatnonzero(passages.word_rows >= 0)
     words = supported(lexicon.words, known, passages.word_rows[known])
@@ -61,8 +63,8 @@ def without_bystanders(lexicon: Lexicon, toxic_texts: pa.Array) -> Lexicon:
 
 
 def word_odds(passages: Passages, lexicon: Lexicon) -> np.ndarray:
-    """For each distinct word, the greatest log odds of toxicity that it or one of its n-grams has, and at least 0."""
-    odds = np.append(lexicon.words["log_odds"].to_numpy(), 0).clip(min=0)[passages.word_rows]
+    """For each distinct word, the greatest log odds of toxicity that it or one of its n-grams has, or 0."""
+    odds = np.append(lexicon.words["log_odds"].to_numpy(), 0)[passages.word_rows]
     words, rows, _ = passages.grams_of(np.arange(len(odds)))
     np.maximum.at(odds, words, lexicon.grams["log_odds"].to_numpy()[rows])
     return odds

@@ -30,7 +30,8 @@ def assert_meets_targets(decisions: list[dict], rows: list[tuple], slack: float)
     sizes = Counter()
     for _, text, source in rows:
         sizes[source] += len(words_of(text))
-    assert Counter((row["doc_id"], row["size"]) for row in decisions) == Counter((r[0], len(words_of(r[1]))) for r in rows)
+    counted = Counter((doc_id, len(words_of(text))) for doc_id, text, _ in rows)
+    assert Counter((row["doc_id"], row["size"]) for row in decisions) == counted
     targets = exact_targets(sizes)
     for source, own in grouped(decisions, lambda row: row["source"]).items():
         assert {row["source_size"] for row in own} == {sizes[source]}

@@ -16,7 +16,7 @@ FOOTER = prose(0, 60)
 
 
 def write_tables(spark, folder, rows: list[tuple], labels: list[tuple]) -> str:
-    table = documents(spark, rows).selectExpr("doc_id", "text", "'en' AS lang", "source", "bigint(length(text)) n_chars")
+    table = documents(spark, rows).selectExpr("*", "'en' AS lang", "bigint(length(text)) AS n_chars")
     pq.write_table(with_clashing_columns(table).toArrow(), folder / "documents.parquet")
     pq.write_table(arrow_table("doc_id bigint, toxic int", labels), folder / "labels.parquet")
     return str(folder)

@@ -29,10 +29,10 @@ def plain_spans(text: str | None) -> list[str]:
     return [name for *_, name in sorted(found)]
 
 
-def assert_same_spans(spark, folder: str) -> None:
+def assert_same_spans(spark, folder: str, kinds: list[str]) -> None:
     texts = dict(sample_rows(folder, "documents", "doc_id", "text"))
     rows = rows_of(queries.secret_spans(spark, folder))
-    assert len(rows) == len(texts) and all(any(row[f"n_{kind}"] for row in rows) for kind in RULES)
+    assert len(rows) == len(texts) and all(any(row[f"n_{kind}"] for row in rows) for kind in kinds)
     for row in rows:
         spans = plain_spans(texts[row["doc_id"]])
         assert [span for span in row["spans"].split(",") if span.startswith(tuple(RULES))] == spans
@@ -41,7 +41,7 @@ def assert_same_spans(spark, folder: str) -> None:
 
 
 def test_the_sample(spark, folders):
-    assert_same_spans(spark, folders["large"])
+    assert_same_spans(spark, folders["large"], kinds=["assign", "hex"])
 
 
 def test_tangled_matches(spread, tmp_path):
@@ -49,7 +49,7 @@ def test_tangled_matches(spread, tmp_path):
     texts = ["".join(chance.choices(FRAGMENTS, k=chance.choice([5, 80, 3000]))) for _ in range(60)]
     rows = list(enumerate([*texts, None, "", "secret=token: abcdefg"]))
     pq.write_table(documents(spread, rows).toArrow(), tmp_path / "documents.parquet")
-    assert_same_spans(spread, str(tmp_path))
+    assert_same_spans(spread, str(tmp_path), kinds=list(RULES))
 
 
 def test_ownership_separates_examples_from_live_credentials(spark):

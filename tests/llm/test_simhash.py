@@ -32,7 +32,8 @@ def close_pairs(values, distance: int) -> list[tuple]:
 def test_the_sample(spark, folders):
     rows = sample_rows(folders["sample"], "documents", "doc_id", "text")
     prints = {doc_id: plain_fingerprint(text) for doc_id, text in rows}
-    least = least_reachable(prints, [(a, b) for a, b in combinations(prints, 2) if (prints[a] ^ prints[b]).bit_count() <= 2])
+    links = [(a, b) for a, b in combinations(prints, 2) if (prints[a] ^ prints[b]).bit_count() <= 2]
+    least = least_reachable(prints, links)
     expected = [(doc_id, f"{prints[doc_id]:016x}", least[doc_id]) for doc_id in sorted(prints)]
     assert tuples_of(queries.simhash_components(spark, folders["sample"])) == expected
 

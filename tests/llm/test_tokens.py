@@ -1,7 +1,6 @@
 """Tokenizing, packing and token files give back exactly what the tokenizer gives for whole texts."""
 
 import json
-import random
 import zlib
 from collections import Counter
 from functools import cache

@@ -78,7 +78,8 @@ def recall_of(found: list[tuple], rows: np.ndarray, asked: range) -> float:
 
 
 def test_recall_on_the_sample(spark, folders):
-    rows = np.array([vector for _, vector in sorted(sample_rows(folders["large"], "embeddings", "vec_id", "embedding"))])
+    by_id = sorted(sample_rows(folders["large"], "embeddings", "vec_id", "embedding"))
+    rows = np.array([vector for _, vector in by_id])
     found = tuples_of(queries.nearest_embeddings(spark, folders["large"]))
     assert recall_of(found, rows, range(0, len(rows), 50)) >= 0.9
     links = [row[1] for row in tuples_of(queries.embedding_components(spark, folders["large"]))]

@@ -98,7 +98,8 @@ def test_a_damaged_payload_goes_unnoticed_only_if_no_one_wants_it(spark, tmp_pat
 
 def test_pushed_predicates_select_what_spark_would(spark, tmp_path):
     uris = [None, "http://a/x", "http://b/y"]
-    records = [record_bytes({"WARC-Type": kind, "WARC-Target-URI": uri}, b"x" * len(kind)) for kind in "a bb".split() for uri in uris]
+    fields = [{"WARC-Type": kind, "WARC-Target-URI": uri} for kind in ("a", "bb") for uri in uris]
+    records = [record_bytes(each, each["WARC-Type"].encode()) for each in fields]
     (tmp_path / "some.warc").write_bytes(b"".join(records))
     columns = ("record_type", "target_uri", "payload")
     everything = spark.createDataFrame(read_warc(spark, str(tmp_path)).drop("headers").toArrow())
