@@ -48,11 +48,8 @@ def write_warc(
     files.create_dir(folder)
     write = partial(_write_files, location=location, file_bytes=file_bytes, gzip_level=gzip_level)
     with scratch_tables(spark) as keep:
-        records = _records(pages, captured_at, min_revisit_bytes, keep)
-        names = [row.name for row in records.mapInArrow(write, "name string").collect()]
-    for name in names:
-        files.move(f"{folder}/.{name}", f"{folder}/{name}")
-    return names
+        written = keep(_records(pages, captured_at, min_revisit_bytes, keep).mapInArrow(write, "name string"))
+        return [row.name for row in written.mapInArrow(partial(_reveal, location=location), written.schema).collect()]
 
 
 def archived_pages(spark: SparkSession, path: str) -> DataFrame:
@@ -63,7 +60,7 @@ def archived_pages(spark: SparkSession, path: str) -> DataFrame:
     """
     page_id = F.col("headers")[PAGE_ID_FIELD.lower()].try_cast("long").alias("page_id")
     size, digest = F.length("payload").cast("long").alias("payload_bytes"), F.sha1("payload").alias("payload_digest")
-    stored = read_warc(spark, path).where("record_type IN ('response', 'revisit')")
+    stored = read_warc(spark, path, where="record_type IN ('response', 'revisit')")
     records = materialize(stored.select(page_id, size, digest, "record_type", "record_id", "refers_to"))
     responses = records.where("record_type = 'response'")
     originals = responses.selectExpr("record_id", "page_id AS refers_to", "payload_bytes", "payload_digest").distinct()
@@ -125,6 +122,16 @@ def _write_files(
         yield pa.record_batch({"name": [name]})
 
 
+def _reveal(batches: Iterator[pa.RecordBatch], location: str) -> Iterator[pa.RecordBatch]:
+    """Give hidden files their names. A repeated attempt finds some of that done."""
+    files, folder = file_system(location)
+    for batch in batches:
+        for name in batch["name"].to_pylist():
+            if not files.get_file_info(f"{folder}/{name}").is_file:
+                files.move(f"{folder}/.{name}", f"{folder}/{name}")
+        yield batch
+
+
 def _serialized(batch: pa.RecordBatch, gzip_level: int | None) -> Iterator[bytes]:
     for first in range(0, len(batch), _ROWS_AT_ONCE):
         for row in batch[first : first + _ROWS_AT_ONCE].to_pylist():

@@ -13,8 +13,9 @@ from dataclasses import dataclass
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import datasource as api
+from pyspark.sql import functions as F
 
 from starwake.llm.support.workers import file_system, ship_package
 from starwake.llm.warc.records import Headers, MalformedArchive, read_records
@@ -59,25 +60,28 @@ _FILE_BUFFER_BYTES = 1 << 20
 def read_warc(
     spark: SparkSession,
     path: str,
+    where: Column | str = "true",
     payloads: bool = True,
     partition_bytes: int = 128 << 20,
     skip_damaged: bool = False,
 ) -> DataFrame:
-    """A row per record of one file, or of the ``.warc`` and ``.warc.gz`` files below a folder.
+    """A row per record that meets ``where``, from one file or the ``.warc`` and ``.warc.gz`` files below a folder.
 
     The columns are ``HEADER_COLUMNS``, ``content_length``, the map of all ``headers`` by lower-case name,
     ``http_headers``, ``payload`` (an HTTP message's body as it was sent, else the whole block) and ``file``. A missing
     field is null. Without ``payloads`` no block is decoded, and the two columns from it are null. A damaged file is an
     error, unless ``skip_damaged`` has it logged and read up to the damage. A folder without archives gives no rows.
 
-    Spark remembers pushed predicates in the DataFrame that this returns, so call it anew for each selection.
+    Only ``where`` is pushed down. Spark 4.1 keeps one set of pushed predicates per loaded Python source, so a filter
+    that one query put on the result would also thin out the next query's rows.
     """
     ship_package(spark)
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     spark.dataSource.register(WarcSource)
     options = {"payloads": payloads, "partition_bytes": partition_bytes, "skip_damaged": skip_damaged}
     reader = spark.read.format(WarcSource.name()).options(**options, tasks=spark.sparkContext.defaultParallelism)
-    return reader.load(Folder(spark, path).path)
+    # The last filter passes every row, but it is not deterministic, so the optimizer moves no other past it.
+    return reader.load(Folder(spark, path).path).where(where).where(F.spark_partition_id() >= 0)
 
 
 class WarcSource(api.DataSource):

@@ -89,7 +89,7 @@ def test_a_damaged_payload_goes_unnoticed_only_if_no_one_wants_it(spark, tmp_pat
     content = bytearray(LAYOUTS["members with lengths"])
     content[len(content) // 2 : len(content) // 2 + 50] = bytes(50)
     (tmp_path / "damaged.warc.gz").write_bytes(content)
-    wanted = read_warc(spark, str(tmp_path)).where("record_type = 'metadata'")
+    wanted = read_warc(spark, str(tmp_path), where="record_type = 'metadata'")
     assert tuples_of(wanted, "payload") == [(BLOCKS["metadata"],)]
     with pytest.raises(PythonException, match="damaged.warc.gz"):
         read_warc(spark, str(tmp_path)).collect()
@@ -109,5 +109,13 @@ def test_pushed_predicates_select_what_spark_would(spark, tmp_path):
         "target_uri LIKE 'http://%' AND target_uri NOT LIKE '%y' AND length(payload) = 2",
         "record_type NOT IN ('a', NULL) OR target_uri LIKE '%b/%'",
     ):
-        pushed = read_warc(spark, str(tmp_path)).where(condition)
+        pushed = read_warc(spark, str(tmp_path), where=condition)
         assert tuples_of(pushed, *columns) == tuples_of(everything.where(condition), *columns) != []
+
+
+def test_one_reading_serves_several_selections(spark, tmp_path):
+    (tmp_path / "some.warc").write_bytes(LAYOUTS["plain"])
+    records = read_warc(spark, str(tmp_path)).select("record_type")
+    both = records.where("record_type = 'metadata'").union(records.where("record_type = 'resource'"))
+    assert tuples_of(both) == [("metadata",), ("resource",)]
+    assert records.count() == len(RECORDS)
