@@ -66,10 +66,10 @@ def nearest_neighbours(
         raise ValueError("k must be positive")
     spark = embeddings.sparkSession
     ship_package(spark)
-    dimension, count = vectors.usual_dimension(embeddings)
-    rows = vectors.usable_vectors(embeddings, dimension)
+    dimension, _ = vectors.usual_dimension(embeddings)
     with scratch_tables(spark) as keep:
-        asked = keep(vectors.usable_vectors(queries, dimension))
+        rows = keep(_possible_answers(vectors.usable_vectors(embeddings, dimension), k))
+        asked, count = keep(vectors.usable_vectors(queries, dimension)), rows.count()
         search = partial(_search, rows, count, k=k, tile_rows=settings.tile_rows, keep=keep)
         single_bucket = StableHashes.draw(dimension, 1, 0, 1.0, settings.seed), 1
 
@@ -86,6 +86,15 @@ def nearest_neighbours(
         return materialize(_best(found.union(search(short, *single_bucket)), k))
 
 
+def _possible_answers(rows: DataFrame, k: int) -> DataFrame:
+    """Equal vectors tie, so only their ``k`` least ids can be returned, or the next if one of these is the query's.
+
+    Spark applies the rank limit in each task before the shuffle, so a group of copies of any size costs no more.
+    """
+    ranked = rows.withColumn("rank", F.dense_rank().over(Window.partitionBy("vector").orderBy("id")))
+    return ranked.where(F.col("rank") <= k + 1).drop("rank")
+
+
 def _search(
     rows: DataFrame,
     count: int,

@@ -94,6 +94,14 @@ def test_recall_beyond_the_tuning_sample_with_a_hot_bucket(spread):
     assert recall_of(found, rows, range(0, len(rows), 5)) >= 0.9
 
 
+def test_a_large_group_of_copies_answers_with_its_least_ids(spread):
+    rows = np.random.default_rng(5).standard_normal((900, 8)).astype(np.float32)
+    rows[::3] = rows[0]
+    table = embeddings(spread, enumerate(rows))
+    found = tuples_of(nearest_neighbours(table.where("vec_id IN (3, 600)"), table, 5), "query_id", "rank", "vec_id")
+    assert [vec_id for *_, vec_id in found] == [0, 6, 9, 12, 15] + [0, 3, 6, 9, 12]
+
+
 def test_few_and_odd_candidates_are_all_returned_with_ties_by_id(spark):
     usable = [(0, [1.0, 0.0]), (0, [1.0, 0.0]), (3, [2.0, 0.0]), (2, [4.0, 0.0]), (2, [0.0, 1.0]), (1, [-1.0, 0.0])]
     table = with_clashing_columns(embeddings(spark, [*usable, (None, [1.0, 0.0]), *enumerate(UNUSABLE, start=10)]))
