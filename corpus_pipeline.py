@@ -1,8 +1,11 @@
 """From raw documents to packed training sequences. The stages and their settings are in ``starwake.llm.recipe``."""
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starwake.llm import recipe
+from starwake.session import build_session
 
 STAGES: list[tuple[str, recipe.Stage]] = [
     ("toxicity", recipe.drop_toxic),
@@ -16,3 +19,11 @@ STAGES: list[tuple[str, recipe.Stage]] = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The packed pieces, with their token ids, of the cleaned and mixed ``documents`` in the folder ``sf_dir``."""
     return recipe.run_stages(spark, sf_dir, [stage for _, stage in STAGES])
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description="Clean, mix and pack a corpus for training.")
+    parser.add_argument("tables", help="a folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the packed pieces")
+    args = parser.parse_args()
+    run(build_session(), args.tables).write.parquet(args.output)
