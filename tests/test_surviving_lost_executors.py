@@ -1,35 +1,11 @@
 """Jobs give the same rows when shuffle output vanishes under them, as it does when an executor is lost."""
 
-import threading
-from contextlib import contextmanager
-
 import pytest
 
 from starwake.queries.catalog import QUERIES
+from tests.support.failures import losing_shuffle_output
 from tests.support.rows import assert_same_rows, rows_of
 
-SECONDS_BETWEEN_LOSSES = 0.3
-LOSSES = 50
-
-
-@contextmanager
-def losing_shuffle_output(spark):
-    tracker, done = spark._jvm.org.apache.spark.SparkEnv.get().mapOutputTracker(), threading.Event()
-
-    def lose():
-        for _ in range(LOSSES):
-            if done.wait(SECONDS_BETWEEN_LOSSES):
-                return
-            tracker.removeOutputsOnHost(spark.conf.get("spark.driver.host"))
-
-    saboteur = threading.Thread(target=lose)
-    saboteur.start()
-    try:
-        yield
-    finally:
-        done.set()
-        saboteur.join()
-
 
 @pytest.mark.parametrize("folder", ["tangled"])
 @pytest.mark.parametrize("query", ["stream_ingest_to_staging", "incremental_warehouse_load"])
