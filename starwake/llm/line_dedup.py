@@ -1,22 +1,24 @@
 """Deleting the later copies of runs of lines that repeat anywhere in a corpus.
 
 Every line becomes a 64-bit id, a hash of its content without outer white space. A line that occurs once can be in no
-repeat, so only the stretches of repeated lines between such lines go into a suffix array. Its longest-common-prefix
-intervals give the maximal runs that also begin earlier, in a document with a lower id or further up in the same one.
-Texts are read twice and joined once; all other steps handle ids only.
+repeat, so only the stretches of repeated lines between such lines go into a suffix array, and of equal stretches only
+the first. Its longest-common-prefix intervals give the maximal runs that also begin earlier, in a document with a lower
+id or further up in the same one. Texts are read twice and joined once; all other steps handle ids only.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starwake.llm.support.documents import KEY, NON_SPACE, document_key, evaluated_once, keyed_rows
+from starwake.llm.support.ordering import ranked
 from starwake.llm.support.suffix_array import longest_earlier_matches
-from starwake.operators.numbering import with_total_before
+from starwake.operators.joins import having_key
 from starwake.sources.scratch import Materializer, materialize, scratch_tables
 
 # A line break before a line that is not blank.
 _LINE_BREAK = rf"\n(?=[\x20\x09\x0B-\x0D]*+{NON_SPACE})"
 _WHITE_SPACE = " \t\n\v\f\r"
+_PLACE = [*KEY, "first_line"]
 
 
 def remove_repeated_lines(
@@ -33,10 +35,15 @@ def remove_repeated_lines(
     one document and get the same result. An empty table gives no rows. Other columns pass through whatever their
     names, except that one named like ``runs_column`` is replaced.
     """
+    if min_chars < 1 or min_lines < 1:
+        raise ValueError("min_chars and min_lines must be positive")
     with scratch_tables(documents.sparkSession) as keep:
         stretches = _repeated_stretches(documents, min_chars, min_lines, keep)
-        matches = longest_earlier_matches(stretches.select("start", "symbols"), keep)
-        runs = materialize(_runs_per_document(stretches, matches, min_chars, min_lines))
+        firsts = keep(_first_occurrences(stretches))
+        copies = stretches.join(firsts, _PLACE, "anti").selectExpr(*_PLACE, "first_line + size(symbols) AS end_line")
+        found = copies.union(_maximal_runs(firsts, longest_earlier_matches(firsts, keep), min_chars, min_lines))
+        in_order = F.sort_array(F.collect_list(F.struct("first_line", "end_line")))
+        runs = materialize(found.groupBy(*KEY).agg(in_order.alias("runs")))
     shortened = evaluated_once(F.split("row.text", _LINE_BREAK), lambda lines: _outside(lines, F.col("runs")))
     text = F.when(F.col("runs").isNull(), F.col("row.text")).otherwise(shortened)
     row = F.col("row").withField("text", text).withField(runs_column, F.coalesce("runs", F.array()))
@@ -46,41 +53,39 @@ def remove_repeated_lines(
 def _repeated_stretches(documents: DataFrame, min_chars: int, min_lines: int, keep: Materializer) -> DataFrame:
     """The longest stretches of lines that all occur twice or more, where they are large enough to hold a run.
 
-    ``symbols`` are a stretch's line ids, and ``chars`` counts characters up to each of its lines and up to its end.
+    ``symbols`` are a stretch's line ids, and ``sizes`` the numbers of their characters.
     """
     contents = F.transform(F.split("text", _LINE_BREAK), lambda line: F.btrim(line, F.lit(_WHITE_SPACE)))
     measured = F.transform(contents, lambda line: F.struct(F.xxhash64(line).alias("id"), F.length(line).alias("size")))
     per_document = keep(documents.select(*document_key(), measured.alias("lines")).distinct())
     lines = per_document.selectExpr(*KEY, "posexplode(lines) AS (line, it)").selectExpr(*KEY, "line", "it.*")
-    repeated = keep(lines.where("size > 0").groupBy("id").count().where("count > 1").select("id"))
-
-    in_document = Window.partitionBy(*KEY).orderBy("line")
-    numbered = lines.join(repeated, "id", "semi").withColumns(
-        {"stretch": F.col("line") - F.row_number().over(in_document), "chars": F.sum("size").over(in_document)}
-    )
-    grouped = numbered.groupBy(*KEY, "stretch").agg(
-        F.sort_array(F.collect_list(F.struct("line", "id", "size", "chars"))).alias("lines"),
-        F.sum("size").alias("size"),
-    )
-    stretches = grouped.where(f"size >= {min_chars} AND size(lines) >= {min_lines}").selectExpr(
-        *KEY,
-        "lines[0].line AS first_line",
-        "lines.id AS symbols",
-        "array_prepend(lines.chars, lines[0].chars - lines[0].size) AS chars",
+    repeated = lines.where("size > 0").groupBy("id").count().where("count > 1").select("id")
+
+    stretch = F.col("line") - F.row_number().over(Window.partitionBy(*KEY).orderBy("line"))
+    grouped = having_key(lines, repeated).withColumn("stretch", stretch).groupBy(*KEY, "stretch")
+    in_order = F.sort_array(F.collect_list(F.struct("line", "id", "size")))
+    stretches = grouped.agg(in_order.alias("lines"), F.sum("size").alias("size"))
+    large = stretches.where(f"size >= {min_chars} AND size(lines) >= {min_lines}")
+    return keep(large.selectExpr(*KEY, "lines[0].line AS first_line", "lines.id AS symbols", "lines.size AS sizes"))
+
+
+def _first_occurrences(stretches: DataFrame) -> DataFrame:
+    """Each distinct stretch where it first occurs, with a ``sequence`` number that rises along the corpus."""
+    firsts = stretches.groupBy("symbols", "sizes").agg(F.min(F.struct(*_PLACE)).alias("place"))
+    return ranked(firsts.select("place.*", "symbols", "sizes"), _PLACE, "sequence")
+
+
+def _maximal_runs(firsts: DataFrame, matches: DataFrame, min_chars: int, min_lines: int) -> DataFrame:
+    """The matches that are large enough and reach further than the one before them, as runs of a document's lines."""
+    in_order = F.sort_array(F.collect_list(F.struct("offset", "length", F.expr("offset + length AS end"))))
+    is_maximal = "it.end > coalesce(get(matches, number - 1).end, 0)"
+    # No line is empty, so the first min_chars lines of a run decide whether it has enough characters.
+    chars = f"aggregate(slice(sizes, it.offset + 1, least(it.length, {min_chars})), 0L, (total, size) -> total + size)"
+    runs = f"filter(matches, (it, number) -> {is_maximal} AND it.length >= {min_lines} AND {chars} >= {min_chars})"
+    matched = firsts.join(matches.groupBy("sequence").agg(in_order.alias("matches")), "sequence")
+    return matched.selectExpr(*_PLACE, f"inline({runs})").selectExpr(
+        *KEY, "first_line + offset AS first_line", "first_line + end AS end_line"
     )
-    return keep(with_total_before(stretches, [*KEY, "first_line"], "size(symbols)", "start", keep)[0])
-
-
-def _runs_per_document(stretches: DataFrame, matches: DataFrame, min_chars: int, min_lines: int) -> DataFrame:
-    """The maximal runs that are large enough, in order. A match is maximal if none before it reaches as far."""
-    spans = matches.selectExpr("start", "int(position - start) AS low", "int(position - start + length) AS high")
-    reached = F.lag("high", default=0).over(Window.partitionBy("start").orderBy("low"))
-    maximal = spans.withColumn("reached", reached).where("high > reached")
-    per_stretch = maximal.groupBy("start").agg(F.collect_list(F.struct("low", "high")).alias("spans"))
-    large = f"filter(spans, s -> s.high - s.low >= {min_lines} AND chars[s.high] - chars[s.low] >= {min_chars})"
-    runs = f"transform({large}, s -> struct(first_line + s.low AS first_line, first_line + s.high AS end_line))"
-    found = stretches.join(per_stretch, "start").selectExpr(*KEY, f"explode({runs}) AS run")
-    return found.groupBy(*KEY).agg(F.sort_array(F.collect_list("run")).alias("runs"))
 
 
 def _outside(lines: Column, runs: Column) -> Column:

@@ -1,8 +1,8 @@
 """A distributed suffix array over many sequences of 64-bit symbols, and the repeats that it reveals.
 
-The input has a row per sequence: ``symbols``, and ``start``, the position of its first symbol when all sequences are
-laid end to end. A suffix ends with its sequence. Nothing is grouped by symbol or prefix before it is combined or
-reduced, so a symbol or a whole sequence that is everywhere overloads no task.
+The input has a row per sequence: its unique number ``sequence`` and at least one of ``symbols``. A suffix starts at an
+``offset`` and ends with its sequence, and it is earlier than another if its sequence, or else its offset, is lower.
+Nothing is grouped by symbol or prefix before it is combined or reduced, so one that is everywhere overloads no task.
 """
 
 from collections.abc import Iterator
@@ -14,111 +14,112 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starwake.llm.support.ordering import numbered, ranked
 from starwake.llm.support.workers import ship_package
 from starwake.operators.frames import union_all
-from starwake.operators.numbering import with_total_before
 from starwake.sources.scratch import Materializer
 
-# Sorts before every rank, and may not be used as a symbol.
-_END = -(2**63)
+# Suffixes are compared symbol by symbol this far, and doubling starts from there. It changes no result.
+HEAD = 16
 
 
 class _Suffix(NamedTuple):
     """A suffix at ``slot`` of the suffix array that shares ``lcp`` symbols with the one before it."""
 
+    sequence: int
+    offset: int
     slot: int
     lcp: int
     symbol: int
-    start: int
-    position: int
 
 
 _SWEPT = ", ".join(f"{name} long" for name in _Suffix._fields) + ", settled boolean"
 
 
-def longest_earlier_matches(sequences: DataFrame, keep: Materializer) -> DataFrame:
-    """``start``, ``position`` and the greatest ``length`` of symbols from there that also begin at a lower position.
+def longest_earlier_matches(sequences: DataFrame, keep: Materializer, head: int = HEAD) -> DataFrame:
+    """``sequence``, ``offset`` and the greatest ``length`` of symbols from there that also begin an earlier suffix.
 
-    Positions that hold the first occurrence of a symbol have no row.
+    Places that hold the first occurrence of a symbol have no row.
     """
     ship_package(sequences.sparkSession)
-    suffixes = keep(with_common_prefixes(suffix_array(sequences, keep), keep))
+    suffixes = with_common_prefixes(suffix_array(sequences, keep, head), sequences, head)
     ranges = suffixes.repartitionByRange("slot").sortWithinPartitions("slot")
     within = keep(ranges.mapInArrow(partial(_merge_intervals, complete=False), _SWEPT))
     # An interval never spans two first symbols, and a range leaves only one suffix per interval that crosses its ends.
     crossing = within.where("NOT settled").repartition("symbol").sortWithinPartitions("slot")
     across = crossing.mapInArrow(partial(_merge_intervals, complete=True), _SWEPT)
-    return within.union(across).where("settled").selectExpr("start", "position", "lcp AS length")
+    return within.union(across).where("settled").selectExpr("sequence", "int(offset) AS offset", "int(lcp) AS length")
 
 
-def suffix_array(sequences: DataFrame, keep: Materializer) -> DataFrame:
-    """Every suffix with its ``slot`` from 0 in sorted order, by prefix doubling. Equal suffixes go by position.
+def suffix_array(sequences: DataFrame, keep: Materializer, head: int = HEAD) -> DataFrame:
+    """Every suffix with its ``slot`` from 0 in sorted order, by prefix doubling. Of equal ones the earlier is first.
 
-    Each pass pairs the rank of a suffix's first ``step`` symbols with the rank of the next ``step``, and ranks the
-    distinct pairs. The second ranks add up to the sort key ``blocks``, whose entries stand for 1, 1, 2, 4, ... symbols.
-    A sequence leaves once its keys cover it, so later passes handle only the long sequences.
+    A suffix's sort ``key`` starts with its first ``head`` symbols. Each pass ranks the distinct prefixes of ``step``
+    symbols, adds the rank of the next ``step`` symbols to the key, and pairs the two ranks to a prefix of twice the
+    length. A sequence leaves once its keys cover it, so later passes handle only the long sequences.
     """
     longest = sequences.agg(F.max(F.size("symbols"))).first()[0] or 0
-    in_sequence = Window.partitionBy("start").orderBy("position")
-    symbols = sequences.selectExpr("start", "size(symbols) AS size", "posexplode(symbols) AS (offset, symbol)")
-    suffixes = symbols.selectExpr(
-        "start", "size", "start + offset AS position", "symbol", "symbol AS rank", "array(symbol) AS blocks"
-    ).withColumn("previous_symbol", F.lag("symbol").over(in_sequence))
-    finished, step = [], 1
-    while True:
-        paired = suffixes.withColumn("next_rank", F.lead("rank", step, _END).over(in_sequence))
-        extended = F.when(F.col("next_rank") != _END, F.array_append("blocks", F.col("next_rank")))
-        paired = keep(paired.withColumn("blocks", F.coalesce(extended, "blocks")))
+    suffixes = sequences.selectExpr("sequence", "symbols", "posexplode(symbols) AS (offset, symbol)").selectExpr(
+        "sequence",
+        "offset",
+        "size(symbols) AS size",
+        "get(symbols, offset - 1) AS previous_symbol",
+        f"slice(symbols, offset + 1, {head}) AS key",
+        "key AS prefix",
+    )
+    covered, step = [], head
+    while step < longest:
+        covered.append(suffixes.where(F.col("size") <= step))
+        suffixes = keep(_doubled(suffixes.where(F.col("size") > step), step))
         step *= 2
-        finished.append(paired.where(F.col("size") <= step).drop("rank", "next_rank"))
-        if longest <= step:
-            return keep(with_total_before(union_all(finished), ["symbol", "blocks", "position"], "1", "slot", keep)[0])
-        suffixes = _ranked_by_pair(paired.where(F.col("size") > step))
+    return numbered(union_all([*covered, suffixes]).drop("prefix"), ["key", "sequence", "offset"], "slot", keep)
 
 
-def _ranked_by_pair(suffixes: DataFrame) -> DataFrame:
-    """Replace ``rank`` and ``next_rank`` by one rank in the same order. The pairs are distinct, so retries agree."""
-    pair = ["rank", "next_rank"]
-    in_order = suffixes.select(*pair).distinct().repartitionByRange(*pair).sortWithinPartitions(*pair)
-    ranks = in_order.withColumn("pair_rank", F.monotonically_increasing_id())
-    return suffixes.join(ranks, pair).drop(*pair).withColumnRenamed("pair_rank", "rank")
+def _doubled(suffixes: DataFrame, step: int) -> DataFrame:
+    """From a ``key`` and a ``prefix`` that stand for ``step`` symbols to those for twice as many."""
+    ranks = ranked(suffixes.select("prefix").distinct(), ["prefix"], "rank")
+    next_rank = F.lead("rank", step).over(Window.partitionBy("sequence").orderBy("offset"))
+    paired = suffixes.join(ranks, "prefix").withColumn("next", F.array_compact(F.array(next_rank)))
+    extended = {"key": F.concat("key", "next"), "prefix": F.array_prepend("next", F.col("rank"))}
+    return paired.withColumns(extended).select(*suffixes.columns)
 
 
-def with_common_prefixes(suffixes: DataFrame, keep: Materializer) -> DataFrame:
+def with_common_prefixes(suffixes: DataFrame, sequences: DataFrame, head: int = HEAD) -> DataFrame:
     """The suffix array with ``lcp``, the length of the prefix that each suffix shares with the one before it.
 
-    If both follow the same symbol, that length is one less than at the previous position. For the others the sort keys
+    If both follow the same symbol, that length is one less than at the previous offset. For the others the sort keys
     tell the block in which they part, and only its symbols are compared: O(n log n) in all, however repetitive the
     input (Kärkkäinen, Manzini and Puglisi, "Permuted Longest-Common-Prefix Array", 2009).
     """
-    suffixes = suffixes.withColumn("remaining", F.expr("start + size - position"))
-    before = suffixes.selectExpr("slot + 1 AS slot", "struct(position, remaining, blocks, previous_symbol) AS other")
-    equal_blocks = "array_position(array_append(zip_with(blocks, other.blocks, (a, b) -> a <=> b), false), false) - 1"
-    known = f"coalesce(shiftleft(1L, CAST({equal_blocks} AS int)) DIV 2, 0)"
-    neighbours = keep(
-        suffixes.join(before, "slot", "left").selectExpr(
-            "slot",
-            "symbol",
-            "start",
-            "position",
-            "other.position AS other_position",
-            "coalesce(previous_symbol = other.previous_symbol, false) AS inherited",
-            f"{known} AS at_least",
-            f"least(2 * {known}, remaining, other.remaining) AS at_most",
-        )
-    )
-    offsets = neighbours.where("NOT inherited AND at_least < at_most").selectExpr(
-        "slot", "position", "other_position", "explode(sequence(at_least, at_most - 1)) AS offset"
+    before = suffixes.selectExpr("slot + 1 AS slot", "struct(* EXCEPT (slot)) AS other")
+    neighbours = suffixes.join(before, "slot", "left").selectExpr(
+        "sequence",
+        "offset",
+        "slot",
+        "key[0] AS symbol",
+        "other.sequence AS other_sequence",
+        "other.offset AS other_offset",
+        "coalesce(previous_symbol = other.previous_symbol, false) AS inherited",
+        f"coalesce({_shared_entries('key', 'other.key')}, 0) AS entries",
+        "least(size - offset, other.size - other.offset) AS at_most",
+        f"least(if(entries < {head}, entries, shiftleft({head}, entries - {head})), at_most) AS known",
+        f"if(inherited OR entries < {head}, 0, least(known, at_most - known)) AS unknown",
     )
+    theirs = sequences.selectExpr("sequence AS other_sequence", "symbols")
     compared = (
-        offsets.selectExpr("slot", "offset", "position + offset AS here", "other_position + offset AS there")
-        .join(suffixes.selectExpr("position AS here", "symbol AS symbol_here"), "here")
-        .join(suffixes.selectExpr("position AS there", "symbol AS symbol_there"), "there")
+        neighbours.join(theirs, "other_sequence", "left")
+        .selectExpr(*neighbours.columns, "slice(symbols, other_offset + known + 1, unknown) AS other_block")
+        .join(sequences.select("sequence", "symbols"), "sequence")
     )
-    partings = compared.where("symbol_here != symbol_there").groupBy("slot").agg(F.min("offset").alias("parting"))
-    own_end = F.expr("if(inherited, NULL, position + coalesce(parting, at_most))")
-    end = F.last(own_end, ignorenulls=True).over(Window.partitionBy("start").orderBy("position"))
-    return neighbours.join(partings, "slot", "left").withColumn("lcp", end - F.col("position")).select(*_Suffix._fields)
+    further = f"if(unknown > 0, {_shared_entries('slice(symbols, offset + known + 1, unknown)', 'other_block')}, 0)"
+    own_end = F.expr(f"if(inherited, NULL, offset + known + {further})")
+    end = F.last(own_end, ignorenulls=True).over(Window.partitionBy("sequence").orderBy("offset"))
+    return compared.withColumn("lcp", end - F.col("offset")).select(*_Suffix._fields)
+
+
+def _shared_entries(left: str, right: str) -> str:
+    """SQL for the number of leading entries in which two arrays agree."""
+    return f"int(array_position(array_append(zip_with({left}, {right}, (a, b) -> a <=> b), false), false) - 1)"
 
 
 def _merge_intervals(batches: Iterator[pa.RecordBatch], complete: bool) -> Iterator[pa.RecordBatch]:
@@ -133,8 +134,8 @@ def _merge_intervals(batches: Iterator[pa.RecordBatch], complete: bool) -> Itera
     def close_deeper_than(depth: int) -> Iterator[_Suffix]:
         while len(stack) > 1 and stack[-1].lcp >= max(depth, stack[-2].lcp):
             right, left = stack.pop(), stack.pop()
-            earlier, later = (left, right) if left.position < right.position else (right, left)
-            stack.append(left._replace(start=earlier.start, position=earlier.position))
+            earlier, later = sorted((left, right))
+            stack.append(left._replace(sequence=earlier.sequence, offset=earlier.offset))
             if right.lcp:
                 yield later._replace(lcp=right.lcp)
 

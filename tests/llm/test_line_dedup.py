@@ -3,13 +3,13 @@
 import os
 import random
 from collections import defaultdict
-from itertools import accumulate, pairwise
+from itertools import pairwise
 
 import pytest
 
 from starwake.llm import queries
 from starwake.llm.line_dedup import remove_repeated_lines
-from starwake.llm.support.suffix_array import suffix_array, with_common_prefixes
+from starwake.llm.support.suffix_array import longest_earlier_matches, suffix_array, with_common_prefixes
 from starwake.sources.scratch import materialize
 from tests.llm.corpus import documents, odd_documents, sample_rows, with_clashing_columns
 from tests.support.rows import tuples_of
@@ -39,16 +39,31 @@ def without_repeats(rows: list[tuple], min_chars: int, min_lines: int) -> list[t
     return results
 
 
-def test_suffixes_are_sorted_and_know_their_common_prefixes(spread):
+def repetitive_sequences(spark):
+    """A table of sequences over two symbols, and all their suffixes with sequence and offset, earliest first."""
     chance = random.Random(1)
     lists = [chance.choices([-5, 7], k=chance.randint(1, 14)) for _ in range(30)] + [[7] * 16, [7] * 16, [7, -5] * 7]
-    starts = list(accumulate(map(len, lists), initial=0))
-    table = spread.createDataFrame(list(zip(starts, lists)), "start long, symbols array<long>")
-    suffixes = sorted((each[at:], start + at) for start, each in zip(starts, lists) for at in range(len(each)))
-    neighbours = enumerate(pairwise([([], None), *suffixes]))
-    expected = [(slot, position, shared(before, suffix)) for slot, ((before, _), (suffix, position)) in neighbours]
-    found = with_common_prefixes(suffix_array(table, materialize), materialize)
-    assert tuples_of(found, "slot", "position", "lcp") == expected
+    suffixes = [(each[at:], number, at) for number, each in enumerate(lists) for at in range(len(each))]
+    return spark.createDataFrame(list(enumerate(lists)), "sequence long, symbols array<long>"), suffixes
+
+
+@pytest.mark.parametrize("head", [1, 3, 16])
+def test_suffixes_are_sorted_and_know_their_common_prefixes(spread, head):
+    table, suffixes = repetitive_sequences(spread)
+    neighbours = enumerate(pairwise([([],), *sorted(suffixes)]))
+    expected = [(slot, *place, shared(before, suffix)) for slot, ((before, *_), (suffix, *place)) in neighbours]
+    found = with_common_prefixes(suffix_array(table, materialize, head), table, head)
+    assert tuples_of(found, "slot", "sequence", "offset", "lcp") == expected
+
+
+def test_matches_are_found_in_intervals_that_span_several_tasks(spread):
+    table, suffixes = repetitive_sequences(spread)
+    longest = [
+        (*place, max((shared(suffix, earlier) for earlier, *_ in suffixes[:number]), default=0))
+        for number, (suffix, *place) in enumerate(suffixes)
+    ]
+    found = longest_earlier_matches(table, materialize, head=8)
+    assert tuples_of(found) == [match for match in longest if match[-1]]
 
 
 @pytest.mark.parametrize(("min_chars", "min_lines"), [(9, 1), (1, 5)])
