@@ -25,7 +25,8 @@ def pack(encoded: DataFrame, window: int = 2048, documents_per_group: int = 2048
 
     Returns a row per piece: ``doc_id``, ``start`` (the document's tokens before it), ``length``, ``doc_tokens``,
     ``token_ids``, ``sequence_id`` and ``offset`` (gapless from 0 in the sequence). Larger groups leave slightly less
-    padding and less parallel work. The result does not depend on how the input is partitioned.
+    padding and less parallel work, so take smaller ones for a corpus of whole books. The result does not depend on how
+    the input is partitioned.
 
     Every row is a document of its own, also with a null or repeated id. Pieces of equal length are placed in the order
     of their ids. A row without tokens has no piece, an empty table gives none, and further columns are ignored.
