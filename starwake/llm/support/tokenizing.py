@@ -1,6 +1,7 @@
 """Token ids from a file of the ``tokenizers`` library. Ids travel as bytes: little-endian unsigned 32-bit integers."""
 
 import os
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 from itertools import chain
@@ -17,9 +18,10 @@ from starwake.llm.support.workers import cut_bytes, flat_bytes, ship_package, te
 
 ID_TYPE = np.dtype("<u4")
 
-_CHUNK_BYTES = 4 << 20
+_CHUNK_BYTES = 2 << 20
 _REMEMBERED_BYTES = 24 << 20
 _WORDS_PER_CALL = 2048
+_IS_ASCII_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
 _TRIAL_TEXTS = ["It's one of the 12 345 words,  in a line. \n\n Ünï ́x   ΑΣ 'll - end ", " a\tb c"]
 
 
@@ -40,13 +42,16 @@ class Vocabulary:
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """Each whole text's ids, followed by the end id. Null counts as empty."""
+        return pa.chunked_array(self.encode_in_chunks(texts), pa.binary()).combine_chunks()
+
+    def encode_in_chunks(self, texts: pa.Array) -> Iterator[pa.Array]:
+        """``encode`` for a few texts at a time, so that a worker's memory does not follow Spark's batch size."""
         encoder = _encoder(self.definition)
         end = np.array(self.end_id, ID_TYPE).tobytes()
-        chunks = [
-            pc.binary_join_element_wise(encoder.encode(chunk).cast(pa.binary()), end, b"")
-            for chunk in text_chunks(texts, _CHUNK_BYTES)
-        ]
-        return pa.chunked_array(chunks, pa.binary()).combine_chunks()
+        for chunk in text_chunks(texts, _CHUNK_BYTES):
+            yield pc.binary_join_element_wise(encoder.encode(chunk).cast(pa.binary()), end, b"")
+            # Workers outlive their tasks, and Arrow would keep the freed memory for them.
+            pa.default_memory_pool().release_unused()
 
 
 def encode_documents(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -54,8 +59,8 @@ def encode_documents(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     ship_package(documents.sparkSession)
 
     @F.arrow_udf("binary")
-    def token_ids(texts: pa.Array) -> pa.Array:
-        return vocabulary.encode(texts)
+    def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return chain.from_iterable(map(vocabulary.encode_in_chunks, batches))
 
     return documents.select("doc_id", token_ids("text").alias("token_ids"))
 
@@ -63,8 +68,8 @@ def encode_documents(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 class _Encoder:
     """Gives the tokenizer each distinct word once and remembers the answers, because a corpus mostly repeats words.
 
-    Texts are cut before a space that follows a visible character, where the usual split patterns cut anyway. A
-    tokenizer for which that changes the ids of the trial texts gets whole texts instead.
+    Texts are cut where a word ends, as the usual split patterns do anyway. A tokenizer for which that changes the ids
+    of the trial texts gets whole texts instead.
     """
 
     def __init__(self, definition: str):
@@ -76,10 +81,10 @@ class _Encoder:
         self._words = self._ids = pa.array([], pa.large_binary())
         added = [f"a {token.content} b" for token in self._tokenizer.get_added_tokens_decoder().values()]
         trial = pa.array(_TRIAL_TEXTS + added)
-        self._cuts_at_spaces = self._by_word(trial).equals(self._whole(trial))
+        self._cuts_at_words = self._by_word(trial).equals(self._whole(trial))
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        return self._by_word(texts) if self._cuts_at_spaces else self._whole(texts.fill_null(""))
+        return self._by_word(texts) if self._cuts_at_words else self._whole(texts.fill_null(""))
 
     def _whole(self, texts: pa.Array) -> pa.Array:
         parts = []
@@ -111,11 +116,16 @@ class _Encoder:
 
 
 def _word_bounds(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
-    """The bounds of the texts, and the spaces after visible ASCII or after a character from U+00C0 to U+07FF."""
+    """The bounds of the texts, the spaces after a visible character, and the commas and stops after an ASCII letter.
+
+    Beyond ASCII, only the characters from U+00C0 to U+07FF are taken to be visible.
+    """
     ends_visible = (data > 0x20) & (data < 0x7F)
     ends_visible[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
     is_bound = np.zeros(len(data) + 1, bool)
     is_bound[1:-1] = ends_visible[:-1] & (data[1:] == 0x20)
+    marks = np.flatnonzero((data == ord(",")) | (data == ord(".")))
+    is_bound[marks] = _IS_ASCII_LETTER[data[marks - 1]]
     is_bound[text_bounds] = True
     return np.flatnonzero(is_bound)
 

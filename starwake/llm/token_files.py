@@ -23,14 +23,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starwake.llm.support.documents import KEY, document_key
 from starwake.llm.support.tokenizing import ID_TYPE, Vocabulary
-from starwake.llm.support.workers import bounded_slices, cut_bytes, file_system, flat_bytes, ship_package, text_chunks
+from starwake.llm.support.workers import bounded_slices, cut_bytes, file_system, flat_bytes, ship_package
 from starwake.sources.files import Folder, unique_name
 
 MANIFEST = "manifest.json"
 
 _OFFSET_TYPE = np.dtype("<u8")
 _DOC_ID_TYPE = np.dtype("<i8")
-_TEXT_BYTES_PER_WRITE = 4 << 20
 _TOKENS_PER_READ = 2 << 20
 
 
@@ -105,8 +104,7 @@ def _write_shard(
             document_file.write(np.asarray(batch["doc_id"].fill_null(0), _DOC_ID_TYPE))
             documents += len(batch)
             without_id += batch["doc_id"].null_count
-            for texts in text_chunks(batch["text"], _TEXT_BYTES_PER_WRITE):
-                ids, bounds = flat_bytes(vocabulary.encode(texts))
+            for ids, bounds in map(flat_bytes, vocabulary.encode_in_chunks(batch["text"])):
                 token_file.write(ids.view(ID_TYPE).astype(token_type))
                 offset_file.write((tokens + bounds[1:] // ID_TYPE.itemsize).astype(_OFFSET_TYPE))
                 tokens += len(ids) // ID_TYPE.itemsize

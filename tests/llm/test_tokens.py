@@ -17,12 +17,12 @@ from starwake.llm import queries
 from starwake.llm.packing import OpenWindows, pack, sequences
 from starwake.llm.support.tokenizing import Vocabulary, encode_documents
 from starwake.llm.token_files import read_token_files, write_token_files
-from tests.llm.corpus import documents, odd_documents, sample_rows, with_clashing_columns
+from tests.llm.corpus import documents, odd_documents, prose, sample_rows, with_clashing_columns
 from tests.support.rows import frame, grouped, rows_of, tuples_of
 
 BYTE_LEVEL, WORD_LEVEL = "byte_bpe_50k.json", "word_bpe_49k.json"
 
-FRAGMENTS = [*" \t\n'.-sAΣßİé9 \u0085́ 　語😀", " ", " ", "'ll", "word", "<|endoftext|>"]
+FRAGMENTS = [*" \t\n'.,-sAΣßİé9 \u0085́ 　語😀", " ", " ", "'ll", "word", "<|endoftext|>"]
 
 
 @cache
@@ -54,6 +54,13 @@ def test_a_tokenizer_that_looks_beyond_words_gets_whole_texts():
     assert prepending.encode(pa.array(["a b", None])).to_pylist() == [plain_ids(prepending, t) for t in ("a b", None)]
 
 
+def test_ids_stay_with_their_documents_in_a_batch_of_several_chunks(spark):
+    texts, used = [prose(number, 20_000) for number in range(3)], vocabulary(BYTE_LEVEL)
+    checksums = [zlib.crc32(plain_ids(used, text)) for text in texts]
+    encoded = encode_documents(documents(spark, enumerate(texts * 15), partitions=1), used)
+    assert tuples_of(encoded, "doc_id", "crc32(token_ids)") == list(enumerate(checksums * 15))
+
+
 @settings(deadline=None, database=None, derandomize=True)
 @given(st.integers(1, 40).flatmap(lambda size: st.tuples(st.just(size), st.lists(st.integers(1, size)))))
 def test_the_tree_picks_the_tightest_window(case):
