@@ -9,7 +9,16 @@ from pyspark.sql import functions as F
 
 from starwake.functions.keys import address_hash
 from starwake.model.entities import CUSTOMERS, ORDER_DETAILS, ORDERS, PRODUCTS
-from starwake.model.star import DIM_CUSTOMER, DIM_GEOGRAPHY, DIM_PRODUCTS, DIMENSION_INDEX
+from starwake.model.star import (
+    DIM_CUSTOMER,
+    DIM_EMPLOYEES,
+    DIM_GEOGRAPHY,
+    DIM_PRODUCTS,
+    DIM_SHIPPERS,
+    DIM_SUPPLIERS,
+    DIMENSION_INDEX,
+    UNFED_DIMENSIONS,
+)
 from starwake.model.table import Table
 from starwake.operators.frames import union_all
 from starwake.operators.joins import having_key
@@ -27,7 +36,10 @@ _ENTRIES = LiveTable(DIMENSION_INDEX, lambda entries: entries.distinct())
 def versions_near(
     warehouse: Snapshot, affected: DataFrame, source_rows: DataFrame, keep: Materializer
 ) -> dict[str, DataFrame]:
-    """By table name, all versions of the keys that have carried an id or address that the batch changes or uses."""
+    """By table name, all versions of the keys that have carried an id or address that the batch changes or uses.
+
+    Suppliers, employees and shippers have one row per key, so they are found by their ids without the index.
+    """
 
     def ids(subject: str) -> DataFrame:
         return affected.where(f"entity = '{subject}'")
@@ -43,19 +55,26 @@ def versions_near(
             _lookups(DIM_PRODUCTS, lines, F.col("product_id")),
         ]
     )
+    unfed = union_all(
+        [
+            _lookups(DIM_SUPPLIERS, rows_of(source_rows, PRODUCTS), F.col("supplier_id")),
+            _lookups(DIM_EMPLOYEES, orders, F.col("employee_id")),
+            _lookups(DIM_SHIPPERS, orders, F.col("ship_via")),
+        ]
+    )
     stored = warehouse.read(DIMENSION_INDEX)
     if warehouse.parts_of(DIMENSION_INDEX):
         stored = stored.where(in_grouped_ranges("dimension", "lookup", ranges_by_group(wanted, "dimension", "lookup")))
     found = having_key(stored.union(_unindexed_entries(warehouse)), wanted.distinct())
-    keys = keep(found.select("dimension", "key").distinct())
+    keys = keep(found.select("dimension", "key").union(unfed).distinct())
     ranges = ranges_by_group(keys, "dimension", "key")
-    return {
-        table.name: having_key(
-            warehouse.read(table).where(in_ranges(*table.key, ranges.get(table.name, []))),
-            keys.where(f"dimension = '{table.name}'").select("key").toDF(*table.key),
-        )
-        for table in _INDEXED_TABLES
-    }
+
+    def narrowed(table: Table) -> DataFrame:
+        column = table.key[0] if table.versioned else table.alternate_key
+        nearby = warehouse.read(table).where(in_ranges(column, ranges.get(table.name, [])))
+        return having_key(nearby, keys.where(f"dimension = '{table.name}'").selectExpr(f"key AS {column}"))
+
+    return {table.name: narrowed(table) for table in (*_INDEXED_TABLES, *UNFED_DIMENSIONS)}
 
 
 def extend_index(transaction: Transaction) -> None:
