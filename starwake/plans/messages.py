@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from starwake.functions.calendar import instant
 from starwake.functions.json_fields import exact_member, json_or_raw, object_shape, parsed, raw_json, text_shape, typed
-from starwake.functions.sql import if_present, named_struct, quoted, quoted_list
+from starwake.functions.sql import if_present, let, named_struct, quoted, quoted_list
 from starwake.model.entities import OPERATIONS
 from starwake.model.staging import CHANGE_MESSAGES, MAX_ERROR_LENGTH, POSITION
 from starwake.operators.frames import expressions
@@ -32,6 +32,7 @@ REJECTION_REASONS = {
 _SOURCE_SHAPE = text_shape([*SOURCE_COLUMNS, "ts_ms", "snapshot"])
 # A key of whole numbers and plain words. It is JSON, so the parser need not be asked.
 _PLAIN_KEY = r"""r'\A\{("\w++":([1-9][0-9]*+|"\w*+")(,(?=")|(?=\}))){1,4}\}\z'"""
+_FLAT_OBJECT = r"""\{(?:[^{}"]++|"(?:[^"\\]++|\\.)*+")*+\}"""
 
 
 def distinct_messages(messages: DataFrame) -> DataFrame:
@@ -87,13 +88,16 @@ def _source_columns() -> list[str]:
 def _image(member: str) -> str:
     """SQL for an image as JSON text.
 
-    An image that stands in the message letter for letter was an object and has lost no digit. Any other may have
-    been a string, whose content must be checked, or may hold numbers that the parser has respelled.
+    An image that stands in the message letter for letter was an object and has lost no digit. Any other may hold
+    numbers that the parser has respelled, so a flat object is cut out of the message as it was sent. What remains
+    is nested, or was a string whose content must be checked.
     """
     image = f"envelope.{member}"
     verbatim = f"""startswith({image}, '{{') AND contains(text, concat('"{member}":', {image}))"""
     exact = f"coalesce({exact_member('text', f'payload.{member}')}, {exact_member('text', member)}, {image})"
-    return f"IF({image} IS NULL OR {verbatim}, {image}, {json_or_raw(exact)})"
+    cut_out = rf"""regexp_extract(text, r'"{member}"\s*+:\s*+({_FLAT_OBJECT})')"""
+    as_sent = let("sent", cut_out, f"IF({parsed('sent', 'string')} = {image}, sent, NULL)")
+    return f"IF({image} IS NULL OR {verbatim}, {image}, coalesce({as_sent}, {json_or_raw(exact)}))"
 
 
 def _event_key() -> str:

@@ -5,7 +5,9 @@ from pyspark.errors import StreamingQueryException
 
 from starwake.jobs.compaction import compact_log
 from starwake.jobs.staging import keep_dead_letters, stage_messages
+from starwake.model.entities import CUSTOMERS
 from starwake.model.staging import CHANGE_MESSAGES
+from starwake.plans.state import current_rows
 from starwake.sources.feeds import as_change_messages, file_stream, kafka_options
 from starwake.sources.staging_log import StagingLog
 from starwake.streaming.ingest import ingest_available
@@ -84,6 +86,13 @@ def test_a_value_that_closes_more_brackets_than_it_opened_is_malformed(spark, lo
     assert tuples_of(errors, "error_type") == [("malformed",)] * len(endings)
 
 
+def test_unquoted_numbers_in_text_fields_keep_their_spelling_from_message_to_state(spark, log):
+    image = r'{"CustomerID": "A\"}", "Phone": 555.1200, "PostalCode": 12E3}'
+    value = f'{{"payload": {{"op": "c", "after": {image}, "source": {{"table": "Customers"}}}}}}'
+    staged = stage_messages(frame(spark, CHANGE_MESSAGES, [message(0, value)]), log)
+    assert tuples_of(current_rows(staged, CUSTOMERS), "phone", "postal_code") == [("555.1200", "12E3")]
+
+
 def test_a_run_is_in_the_ledger_while_it_is_running(log):
     with log.ledger.record("ingest", 5):
         assert tuples_of(log.ledger.runs(), *LEDGER_COUNTS, "finished_at") == [("RUNNING", 5, 0, 0, None)]
