@@ -29,8 +29,8 @@ def pytest_collection_modifyitems(items):
 def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "6g",
-        # The tests generate more code than the JVM's default cache holds.
-        "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        # The tests generate more code than the JVM's default cache holds, and run it too briefly to repay optimizing.
+        "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -XX:TieredStopAtLevel=1",
         "spark.sql.shuffle.partitions": "8",
         # One test takes shuffle output away much more often than a cluster would.
         "spark.stage.maxConsecutiveAttempts": "50",
