@@ -75,7 +75,7 @@ def drop_near_duplicates(documents: DataFrame, method: SimHash = SimHash()) -> D
 
 
 def close_fingerprints(fingerprints: DataFrame, method: SimHash, keep: Materializer) -> DataFrame:
-    """Links (``fingerprint``, ``other``) within the distance, enough to connect all close distinct fingerprints."""
+    """Links (``one``, ``other``) within the distance, enough to connect all close distinct fingerprints."""
     count = method.max_distance // 2 + 1
     spans = pairwise(_BITS * number // count for number in range(count + 1))
     layout = ", ".join(f"({low}, {high - 1}, {_signed((1 << high) - (1 << low))}L)" for low, high in spans)
@@ -86,10 +86,10 @@ def close_fingerprints(fingerprints: DataFrame, method: SimHash, keep: Materiali
     segments = keep(segments.join(crowds.withColumn("crowded", F.lit(True)), ["low", "value"], "left"))
     sparse, crowded = segments.where("crowded IS NULL"), segments.where("crowded")
 
-    index = _signatures(sparse).withColumnRenamed("fingerprint", "other")
-    among_sparse = _signatures(sparse).join(index, "signature").where("fingerprint < other")
-    candidates = among_sparse.union(_signatures(crowded).join(index, "signature")).select("fingerprint", "other")
-    verified = candidates.where(f"bit_count(fingerprint ^ other) <= {method.max_distance}")
+    index = _signatures(sparse, "other")
+    among_sparse = _signatures(sparse, "one").join(index, "signature").where("one < other")
+    candidates = among_sparse.union(_signatures(crowded, "one").join(index, "signature")).select("one", "other")
+    verified = candidates.where(f"bit_count(one ^ other) <= {method.max_distance}")
     return verified.union(_meeting_halfway(crowded.select("fingerprint").distinct(), method.max_distance)).distinct()
 
 
@@ -112,11 +112,14 @@ def _grouped(documents: DataFrame, method: SimHash) -> DataFrame:
     return placed.join(leaders, "component")
 
 
-def _signatures(segments: DataFrame) -> DataFrame:
-    """Each segment once per bit: the value without that bit, shifted to make room for the wildcard's position."""
+def _signatures(segments: DataFrame, alias: str) -> DataFrame:
+    """Each segment once per bit: the value without that bit, shifted to make room for the wildcard's position.
+
+    The fingerprint is always renamed, so that both sides of a self-join have the same plan and share one shuffle.
+    """
     variants = segments.selectExpr("fingerprint", "low", "value", "explode(sequence(low, high)) AS wildcard")
     rest = "shiftrightunsigned(value & ~shiftleft(1L, wildcard), low)"
-    return variants.selectExpr(f"shiftleft({rest}, 6) | wildcard AS signature", "fingerprint")
+    return variants.selectExpr(f"shiftleft({rest}, 6) | wildcard AS signature", f"fingerprint AS {alias}")
 
 
 def _meeting_halfway(fingerprints: DataFrame, max_distance: int) -> DataFrame:

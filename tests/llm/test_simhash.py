@@ -51,6 +51,12 @@ def test_links_connect_what_all_close_pairs_would(spread, distance, crowd):
     assert least_reachable(signed, links) == least_reachable(signed, close_pairs(signed, distance))
 
 
+def test_both_sides_of_the_signature_join_share_one_shuffle(spread):
+    links = close_fingerprints(frame(spread, "fingerprint bigint", [(0,), (3,), (-1,)]), SimHash(), materialize)
+    assert links.collect() == [(0, 3)]
+    assert "ReusedExchange" in links._jdf.queryExecution().executedPlan().toString()
+
+
 def test_components_of_a_long_chain_and_a_hub_over_many_tasks(spread):
     chance = random.Random(2)
     links = [*pairwise(chance.sample(range(-60, 60), 120)), *((999, leaf) for leaf in range(100, 200)), (300, 300)]
