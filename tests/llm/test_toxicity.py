@@ -20,7 +20,8 @@ def insulting(seed: int) -> str:
 
 @pytest.fixture(scope="module")
 def labelled(spark):
-    rows = [(number, insulting(number) if number % 5 == 0 else prose(number, 80)) for number in range(100, 400)]
+    """Clean texts have the word "it". Otherwise these labels would make that ending of an insult a sign of one."""
+    rows = [(number, f"it {prose(number, 80)}" if number % 5 else insulting(number)) for number in range(100, 400)]
     labels = [(number, int(number % 5 == 0)) for number, _ in rows] + [(3, 1), (4, 0), (6, None), (None, 1), (100, 0)]
     return with_clashing_columns(documents(spark, rows + odd_documents())), frame(spark, LABEL, labels)
 
