@@ -22,9 +22,11 @@ _PLACE = [*KEY, "first_line"]
 
 
 def remove_repeated_lines(
-    documents: DataFrame, min_chars: int = 50, min_lines: int = 1, runs_column: str = "removed_runs"
+    documents: DataFrame, min_chars: int = 1, min_lines: int = 1, runs_column: str = "removed_runs"
 ) -> DataFrame:
-    """The documents without the runs of ``min_lines`` lines and ``min_chars`` characters or more that occurred before.
+    """The documents without the runs of lines that occurred before.
+
+    Every later copy goes, however short, unless the caller spares runs under ``min_chars`` or ``min_lines``.
 
     ``text`` is replaced, and ``runs_column`` lists each deleted maximal run as ``first_line`` and exclusive
     ``end_line``; two runs can overlap. Blank lines are not counted: they stay or go with the line above them. The first

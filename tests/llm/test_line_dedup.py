@@ -7,7 +7,7 @@ from itertools import pairwise
 
 import pytest
 
-from starwake.llm import queries
+from starwake.llm import queries, recipe
 from starwake.llm.line_dedup import remove_repeated_lines
 from starwake.llm.support.suffix_array import longest_earlier_matches, suffix_array, with_common_prefixes
 from starwake.sources.scratch import materialize
@@ -79,9 +79,25 @@ def test_repetitive_documents_lose_exactly_the_later_runs(spread, min_chars, min
 def test_the_sample(spark, folders):
     rows = sample_rows(folders["sample"], "documents", "doc_id", "text")
     found = tuples_of(queries.deduplicated_lines(spark, folders["sample"]), "doc_id", "text")
+    assert found == without_repeats(rows, 1, 1) != sorted(rows)
+
+
+def test_the_sample_with_a_chosen_minimum_length(spark, folders):
+    rows = sample_rows(folders["sample"], "documents", "doc_id", "text")
+    found = tuples_of(remove_repeated_lines(documents(spark, rows), min_chars=50), "doc_id", "text")
     assert found == without_repeats(rows, 50, 1) != sorted(rows)
 
 
+def test_short_lines_stay_only_where_they_first_occur(spark, tmp_path):
+    # A footer of 30 characters, made up for the test.
+    footer = "All rights reserved by Kamiro."
+    rows = [(number, f"above {number}\n{footer}\nbelow {number}") for number in range(40)]
+    rows += [(40, "Twice.\nfirst"), (41, "second\nTwice.")]
+    shortened = [(number, f"above {number}\nbelow {number}") for number in range(1, 40)]
+    found = recipe.drop_repeated_lines(spark, documents(spark, rows), str(tmp_path))
+    assert tuples_of(found, "doc_id", "text") == [rows[0], *shortened, rows[40], (41, "second")]
+
+
 def test_of_odd_rows_only_the_later_copy_changes(spark):
     given = with_clashing_columns(documents(spark, odd_documents()))
     found = remove_repeated_lines(given)
