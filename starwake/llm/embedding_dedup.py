@@ -1,9 +1,10 @@
 """Near-duplicate embeddings by product quantisation with an exact cosine check.
 
-Equal vectors are counted and handled once. Every distinct vector is coded in one inverted list and visits all lists
-that could hold a neighbour. Spark brings each list's members and visitors together. There, table lookups give each
-visitor's distance from each coded member; allowing for the member's own coding error, this rules out most pairs and no
-true one. The rest are checked in double precision. A task returns link counts and a spanning forest, never the pairs.
+Equal vectors are counted and handled once. Every distinct vector is coded in one inverted list and visits so many lists
+that of any two neighbours at least one visits the other's. Spark brings each list's members and visitors together.
+There, table lookups give each visitor's distance from each coded member; allowing for the member's own coding error,
+this rules out most pairs and no true one. The rest are checked in double precision, so every link is found. A task
+returns link counts and a spanning forest, never the pairs.
 """
 
 import math
@@ -19,31 +20,25 @@ from pyspark.sql import functions as F
 
 from starwake.llm.support import vectors
 from starwake.llm.support.components import connected_components, unite
-from starwake.llm.support.quantizer import Quantizer
+from starwake.llm.support.quantizer import ROUNDING_SLACK, Quantizer
 from starwake.llm.support.workers import cut_bytes, flat_bytes, ship_package
 from starwake.sources.scratch import Materializer, materialize, scratch_tables
 
 _BLOCK = 1024
-_SINGLE_PRECISION_SLACK = 1e-4
 
 
 @dataclass(frozen=True)
 class IndexSettings:
-    """How the index is built.
+    """How the index is built. This decides the cost, and never which links are found.
 
     The quantiser is fitted on at most ``sample_values`` numbers, that is, on so many divided by the dimension vectors;
     all vectors are indexed. There are ``lists`` inverted lists, by default the square root of the number of vectors,
     and at most one per eight sampled vectors. A subspace has about ``subspace_size`` dimensions.
-
-    A vector probes every list whose border is within ``probe_deviations`` standard deviations of the step, along one
-    direction, to a neighbour at the threshold. A pair is found if either side probes the other's list, so the default
-    finds over 99 % of the pairs at the threshold and practically all closer ones.
     """
 
     sample_values: int = 1 << 22
     lists: int | None = None
     subspace_size: int = 8
-    probe_deviations: float = 2.0
     tile_rows: int = vectors.TILE_ROWS
     seed: int = 0
 
@@ -82,7 +77,10 @@ def embedding_groups(
 def _local_links(
     distinct: DataFrame, dimension: int, count: int, min_cosine: float, settings: IndexSettings, keep: Materializer
 ) -> DataFrame:
-    """For each vector with links in a tile: how many rows they lead to, and the least id that they reach there."""
+    """For each vector with links in a tile: how many rows they lead to, and the least id that they reach there.
+
+    Small lists share a cell, to which a vector travels once with the numbers of all lists that it probes there.
+    """
     schema = "digest binary, id long, links long, root long"
     if not count:
         return distinct.sparkSession.createDataFrame([], schema)
@@ -92,23 +90,23 @@ def _local_links(
     sample = vectors.directions(vectors.matrix(sampled["vector"]))
     quantizer = Quantizer.fit(sample, lists, math.ceil(dimension / settings.subspace_size), radius)
 
-    margin = radius * min(settings.probe_deviations / math.sqrt(dimension), 1)
-    index = partial(_index, quantizer=quantizer, margin=margin, reach=2 * radius)
+    index = partial(_index, quantizer=quantizer, radius=radius)
     added = "own_list int, probed array<int>, codes binary, error float"
     indexed = keep(distinct.mapInArrow(index, f"{distinct.schema.toNullable().toDDL()}, {added}"))
-    members = indexed.withColumnRenamed("own_list", "cell")
-    visitors = indexed.withColumn("cell", F.explode("probed")).drop("probed", "codes", "error")
+    cells = math.ceil(2 * count / settings.tile_rows)
+    members = indexed.withColumn("cell", F.col("own_list") % cells)
+    visited = F.explode(F.array_distinct(F.transform("probed", lambda number: number % cells)))
+    probed_there = F.filter("probed", lambda number: number % cells == F.col("cell"))
+    visitors = indexed.withColumn("cell", visited).withColumn("probed", probed_there).drop("codes", "error")
     link = partial(_link_tile, quantizer=quantizer, min_cosine=min_cosine, radius=radius)
     return vectors.compare_in_tiles(members, visitors, link, schema, settings.tile_rows, keep)
 
 
-def _index(
-    batches: Iterator[pa.RecordBatch], quantizer: Quantizer, margin: float, reach: float
-) -> Iterator[pa.RecordBatch]:
+def _index(batches: Iterator[pa.RecordBatch], quantizer: Quantizer, radius: float) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for block in _blocks(len(batch)):
             rows = vectors.directions(vectors.matrix(batch["vector"][block])).astype(np.float32)
-            own, probed = quantizer.probe(rows, margin, reach)
+            own, probed = quantizer.probe(rows, radius)
             codes, errors = quantizer.encode(rows, own)
             probed_bounds = np.concatenate([[0], probed.sum(axis=1).cumsum()]).astype(np.int32)
             added = {
@@ -149,17 +147,17 @@ def _candidates(
     A pair that also meets the other way round, in the visitor's list, counts where the member's digest is lower.
     """
     codes = flat_bytes(members["codes"].combine_chunks())[0].reshape(len(members), -1)
-    bounds = (radius + members["error"].to_numpy()[:, None]) ** 2 + _SINGLE_PRECISION_SLACK
+    bounds = (radius + members["error"].to_numpy()[:, None]) ** 2 + ROUNDING_SLACK
     digests = pa.chunked_array(members["digest"].chunks + visitors["digest"].chunks)
     member_ranks, visitor_ranks = np.split(pc.rank(digests, tiebreaker="dense").to_numpy(), [len(members)])
     visitor_lists, member_probes = visitors["own_list"].to_numpy(), members["probed"].combine_chunks()
     queries = vectors.directions(visitor_rows).astype(np.float32)
-    for guests in _blocks(len(visitors)):
-        tables = quantizer.tables(queries[guests], members["cell"][0].as_py())
-        for hosts in _blocks(len(members)):
+    for list_number, listed, guests in _visits(members, visitors):
+        tables = quantizer.tables(queries[guests], list_number)
+        for hosts in (listed[block] for block in _blocks(len(listed))):
             possible = quantizer.look_up(tables, codes[hosts]) <= bounds[hosts]
             here, there = np.flatnonzero(possible.any(axis=1)), np.flatnonzero(possible.any(axis=0))
-            possible, here, there = possible[here][:, there], here + hosts.start, there + guests.start
+            possible, here, there = possible[here][:, there], hosts[here], guests[there]
             probes = member_probes.take(here)
             visits = np.zeros((len(here), len(quantizer.centroids)), bool)
             visits[pc.list_parent_indices(probes).to_numpy(), probes.flatten().to_numpy()] = True
@@ -167,5 +165,14 @@ def _candidates(
             yield here, there, possible & decided_here
 
 
+def _visits(members: pa.Table, visitors: pa.Table) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Each list of a tile with the numbers of its members, once for each block of the visitors that probe it."""
+    member_lists, probes = members["own_list"].to_numpy(), visitors["probed"].combine_chunks()
+    probing, probed = pc.list_parent_indices(probes).to_numpy(), probes.flatten().to_numpy()
+    for list_number in np.unique(member_lists):
+        listed, guests = np.flatnonzero(member_lists == list_number), probing[probed == list_number]
+        yield from ((list_number, listed, guests[block]) for block in _blocks(len(guests)))
+
+
 def _blocks(count: int) -> Iterator[slice]:
     return (slice(first, first + _BLOCK) for first in range(0, count, _BLOCK))

@@ -4,6 +4,9 @@ from dataclasses import dataclass
 
 import numpy as np
 
+# More than single precision can be off in a squared distance between vectors of length 1.
+ROUNDING_SLACK = 1e-4
+
 _CODES = 256
 _ITERATIONS = 8
 _ROWS_AT_ONCE = 1024
@@ -32,13 +35,16 @@ class Quantizer:
         parts = np.array_split(residuals, min(subspaces, sample.shape[1]), axis=1)
         return cls(centroids, [_k_means(part, _CODES) for part in parts])
 
-    def probe(self, rows: np.ndarray, margin: float, reach: float) -> tuple[np.ndarray, np.ndarray]:
-        """Each row's own list, and a mask of the lists with a border within ``margin`` or a centroid in ``reach``."""
+    def probe(self, rows: np.ndarray, radius: float) -> tuple[np.ndarray, np.ndarray]:
+        """Each row's own list, and a mask of the lists whose border with it is within half the ``radius`` of the row.
+
+        The way from a row of one list to a row of another crosses the plane midway between their centroids. So of two
+        rows at most ``radius`` apart, in whatever direction, at least one probes the other's list.
+        """
         squares = _squared_distances(rows, self.centroids)
         own = squares.argmin(axis=1)
         separations = np.sqrt(_squared_distances(self.centroids[own], self.centroids))
-        near_border = squares - squares.min(axis=1, keepdims=True) <= 2 * margin * separations
-        return own, near_border | (squares <= reach**2)
+        return own, squares - squares.min(axis=1, keepdims=True) <= radius * separations + ROUNDING_SLACK
 
     def encode(self, rows: np.ndarray, lists: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The codes of the rows' residuals, and each row's distance from what its codes describe."""

@@ -57,6 +57,21 @@ def test_nearly_all_pairs_just_above_the_threshold_are_found_and_none_below(spar
     assert above.mean() > 0.99 and above.max() == 1 and not below.any()
 
 
+@pytest.mark.parametrize(("dimension", "tile_rows"), [(384, 1000), (768, 10_000)])
+def test_every_pair_is_found_among_wide_vectors_that_vary_in_few_directions(spark, dimension, tile_rows):
+    random, pairs, cosine = np.random.default_rng(6), 1500, 0.951
+    firsts, aside = random.standard_normal((2, pairs, dimension)) / np.sqrt(np.arange(1, dimension + 1))
+    firsts /= np.linalg.norm(firsts, axis=1, keepdims=True)
+    aside -= (aside * firsts).sum(axis=1, keepdims=True) * firsts
+    seconds = cosine * firsts + np.sqrt(1 - cosine**2) * aside / np.linalg.norm(aside, axis=1, keepdims=True)
+    rows = np.concatenate([firsts, seconds]).astype(np.float32)
+    linked = cosines(rows) >= 0.95
+    least = least_reachable(range(len(rows)), np.argwhere(np.triu(linked)).tolist())
+    found = tuples_of(embedding_groups(embeddings(spark, enumerate(rows)), settings=IndexSettings(tile_rows=tile_rows)))
+    assert sum(links for _, links, *_ in found) == linked.sum() >= 2 * pairs
+    assert found == [(number, linked[number].sum(), root, root == number) for number, root in least.items()]
+
+
 def test_odd_vectors_link_with_nothing(spark):
     usable = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [1.0, -0.0]), (3, [1e300, 1e298]), (4, [0.0, 1e-320])]
     rows = [*usable, (None, [1.0, 0.0]), *enumerate(UNUSABLE, start=10)]
