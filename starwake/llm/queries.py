@@ -54,10 +54,10 @@ def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's secrets as ``kind:start:end``, taking its source as the owner and itself as the repository.
 
     The counts and ``base_sha256`` cover the matches of the specific detectors. ``spans`` adds the values that the whole
-    corpus shows to be ``live`` or an ``example``.
+    corpus shows to be ``live``, an ``example`` or ``shared`` by a few owners.
     """
     kinds = [detector.kind for detector in SPECIFIC_DETECTORS]
-    verdicts = ["live", "example"]
+    verdicts = ["live", "example", "shared"]
     order = F.lit(kinds + verdicts)
 
     def spans(label: str, start: str, wanted: list[str]) -> Column:

@@ -24,7 +24,7 @@ from starwake.sources.scratch import Materializer, materialize, scratch_tables
 class Detector:
     """Leftmost, non-overlapping matches of a Java ``pattern`` whose group ``value_group`` has ``min_length`` or more.
 
-    The value ends the match. A match of a ``loose`` detector is reported only if its verdict is ``live``.
+    The value ends the match. A match of a ``loose`` detector is reported unless it is an ``example`` or ``weak``.
     """
 
     kind: str
@@ -85,7 +85,7 @@ def scan_secrets(
     with scratch_tables(documents.sparkSession) as keep:
         candidates = keep(_candidates(texts, detectors))
         judged = candidates.join(_ownership(candidates, keep), "value_hash").withColumn("verdict", verdict)
-        reported = judged.where(~is_loose | (F.col("verdict") == "live"))
+        reported = judged.where(~is_loose | ~F.col("verdict").isin("example", "weak"))
         found = materialize(reported.groupBy(*KEY).agg(ordered["finding"].alias("findings")))
     rows = documents.select("doc_id", *document_key()).join(found, KEY, "left")
     return rows.select("doc_id", F.coalesce("findings", F.array()).alias("findings"))

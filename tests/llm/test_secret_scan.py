@@ -72,6 +72,17 @@ def test_ownership_separates_examples_from_live_credentials(spark):
     ]
 
 
+def test_a_loose_token_is_still_reported_after_its_document_is_copied(spark, tmp_path):
+    # Both tokens are made up for the test.
+    leaked, placeholder = "mk_" + "q7Zx4M2pW9" * 3, "Example_" + "r5Ty8U1oP3" * 3
+    rows = [(number, f"see {leaked} or {placeholder}", f"owner {number}") for number in range(2)]
+    found = scan_secrets(documents(spark, rows)).selectExpr("doc_id", "inline(findings)")
+    assert tuples_of(found, "doc_id", "kind", "owners", "verdict") == [(n, "mixed", 2, "shared") for n in range(2)]
+    pq.write_table(documents(spark, rows).toArrow(), tmp_path / "documents.parquet")
+    report = queries.secret_spans(spark, str(tmp_path))
+    assert tuples_of(report, "spans", "n_live", "n_shared") == [("shared:4:37", 0, 1)] * 2
+
+
 def test_odd_rows_and_an_empty_table(spark):
     rows = [*odd_documents(), (None, "a" * 500_000 + " token=k3Jd81Lq", None)]
     found = scan_secrets(with_clashing_columns(documents(spark, rows)))
