@@ -86,7 +86,8 @@ def close_fingerprints(fingerprints: DataFrame, method: SimHash, keep: Materiali
     segments = keep(segments.join(crowds.withColumn("crowded", F.lit(True)), ["low", "value"], "left"))
     sparse, crowded = segments.where("crowded IS NULL"), segments.where("crowded")
 
-    index = _signatures(sparse, "other")
+    # Spark sizes the signatures by the segments that they come from, and would broadcast 64 rows per fingerprint.
+    index = _signatures(sparse, "other").hint("merge")
     among_sparse = _signatures(sparse, "one").join(index, "signature").where("one < other")
     candidates = among_sparse.union(_signatures(crowded, "one").join(index, "signature")).select("one", "other")
     verified = candidates.where(f"bit_count(one ^ other) <= {method.max_distance}")

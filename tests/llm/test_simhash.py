@@ -29,6 +29,10 @@ def close_pairs(values, distance: int) -> list[tuple]:
     return [(a, b) for a, b in combinations(values, 2) if ((a ^ b) & MASK).bit_count() <= distance]
 
 
+def broadcasts(rows) -> bool:
+    return "BroadcastExchange" in rows._jdf.queryExecution().executedPlan().toString()
+
+
 def test_the_sample(spark, folders):
     rows = sample_rows(folders["sample"], "documents", "doc_id", "text")
     prints = {doc_id: plain_fingerprint(text) for doc_id, text in rows}
@@ -57,6 +61,13 @@ def test_both_sides_of_the_signature_join_share_one_shuffle(spread):
     assert "ReusedExchange" in links._jdf.queryExecution().executedPlan().toString()
 
 
+def test_signatures_are_not_broadcast_however_small_their_segments_look(spark):
+    fingerprints = frame(spark, "fingerprint bigint", zip([0, 1, 2, 1 << 40 | 4, -1]))
+    links = close_fingerprints(fingerprints, SimHash(crowd=2), materialize)
+    assert {end for link in links.collect() for end in link} == {0, 1, 2, 1 << 40 | 4}
+    assert not broadcasts(links)
+
+
 def test_components_of_a_long_chain_and_a_hub_over_many_tasks(spread):
     chance = random.Random(2)
     links = [*pairwise(chance.sample(range(-60, 60), 120)), *((999, leaf) for leaf in range(100, 200)), (300, 300)]
