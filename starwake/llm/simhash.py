@@ -71,7 +71,8 @@ def simhash_groups(documents: DataFrame, method: SimHash = SimHash()) -> DataFra
 def drop_near_duplicates(documents: DataFrame, method: SimHash = SimHash()) -> DataFrame:
     """One row of each group, that with the least id, with all its columns whatever their names."""
     leaders = _grouped(documents, method).where(" AND ".join(f"{name} = leader.{name}" for name in KEY))
-    return keyed_rows(documents).dropDuplicates(KEY).join(leaders.select(*KEY).distinct(), KEY, "semi").select("row.*")
+    kept = leaders.select(*KEY).distinct().hint("merge")
+    return keyed_rows(documents).dropDuplicates(KEY).join(kept, KEY, "semi").select("row.*")
 
 
 def close_fingerprints(fingerprints: DataFrame, method: SimHash, keep: Materializer) -> DataFrame:
@@ -110,7 +111,8 @@ def _grouped(documents: DataFrame, method: SimHash) -> DataFrame:
         placed = rows.join(components, "fingerprint", "left")
         placed = materialize(placed.withColumn("component", F.coalesce("component", "fingerprint")))
     leaders = materialize(placed.groupBy("component").agg(F.min(F.struct(*KEY, "doc_id")).alias("leader")))
-    return placed.join(leaders, "component")
+    # Most documents lead a group of their own, and their rows take several times more room in memory than in Parquet.
+    return placed.join(leaders.hint("merge"), "component")
 
 
 def _signatures(segments: DataFrame, alias: str) -> DataFrame:

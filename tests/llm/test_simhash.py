@@ -68,6 +68,13 @@ def test_signatures_are_not_broadcast_however_small_their_segments_look(spark):
     assert not broadcasts(links)
 
 
+@pytest.mark.parametrize(("operator", "ids"), [(simhash_groups, [1, 2, 3]), (drop_near_duplicates, [1, 3])])
+def test_the_leaders_of_the_groups_are_not_broadcast(spark, operator, ids):
+    found = operator(frame(spark, "doc_id bigint, text string", [(1, "a b c d"), (2, "A B C D"), (3, "e f g")]))
+    assert sorted(row.doc_id for row in found.collect()) == ids
+    assert not broadcasts(found)
+
+
 def test_components_of_a_long_chain_and_a_hub_over_many_tasks(spread):
     chance = random.Random(2)
     links = [*pairwise(chance.sample(range(-60, 60), 120)), *((999, leaf) for leaf in range(100, 200)), (300, 300)]
