@@ -65,7 +65,7 @@ def versions_near(
     stored = warehouse.read(DIMENSION_INDEX)
     if warehouse.parts_of(DIMENSION_INDEX):
         stored = stored.where(in_grouped_ranges("dimension", "lookup", ranges_by_group(wanted, "dimension", "lookup")))
-    found = having_key(stored.union(_unindexed_entries(warehouse)), wanted.distinct())
+    found = having_key(stored.union(_unindexed_entries(warehouse)), wanted.select("lookup", "dimension").distinct())
     keys = keep(found.select("dimension", "key").union(unfed).distinct())
     ranges = ranges_by_group(keys, "dimension", "key")
 

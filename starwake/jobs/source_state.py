@@ -46,4 +46,6 @@ def latest_events_of(log: Snapshot, subjects: DataFrame, id_ranges: Mapping[str,
     """The state's rows for these distinct subjects, whose id numbers all lie in the ``id_ranges`` of their entity."""
     # Only a state from before text ids were hashed has null numbers. Parquet skips the pages that hold none.
     nearby = f"id_number IS NULL OR {in_grouped_ranges('entity', 'id_number', id_ranges)}"
-    return LATEST_EVENTS.read(log, lambda stored: having_key(stored.where(nearby), subjects.select(*SUBJECT)))
+    # A large batch is joined by sorting, which is much faster by the id than by one of three entities.
+    wanted = subjects.select(*reversed(SUBJECT))
+    return LATEST_EVENTS.read(log, lambda stored: having_key(stored.where(nearby), wanted))

@@ -4,7 +4,7 @@ from decimal import Decimal
 
 import pytest
 
-from starwake.functions.json_fields import is_regular_image, json_or_raw, typed_image
+from starwake.functions.json_fields import is_regular_image, json_or_raw, typed_image, with_quoted_numbers
 from starwake.functions.sql import quoted
 from starwake.model.entities import Field
 from tests.support.rows import at, evaluated
@@ -59,6 +59,19 @@ def test_only_one_complete_object_is_an_image(spark):
     assert found == [None] * len(not_objects) + [{"v": value} for value in objects.values()]
 
 
+def test_a_flat_image_is_parsed_without_being_rewritten(spark):
+    fields = [Field("V", "v", "string"), Field("Next", "next", "bigint")]
+    read = typed_image("text", fields).replace(with_quoted_numbers("text", fields), "string(raise_error(text))")
+    documents = ['{"V":"12 Elm Row","Next":1}', '{"Next": 2, "Other": [1.50], "V": 7}', "{}"]
+    expected = [{"v": "12 Elm Row", "next": 1}, {"v": "7", "next": 2}, {"v": None, "next": None}]
+    assert evaluated(spark, read, documents) == expected
+
+
+def test_braces_in_texts_and_after_the_object_are_told_apart(spark):
+    expected = {'{"V":"}"}': {"v": "}"}, '{"V":"{"}': {"v": "{"}, '{"V":"a"}}': None, '{"V":"a}': None, "{} {}": None}
+    assert evaluated(spark, typed_image("text", [Field("V", "v")]), [*expected]) == [*expected.values()]
+
+
 def test_text_that_is_not_json_is_wrapped(spark):
     expected = {'{"a": 1.50}': '{"a": 1.50}', "7": "7", "id=7": '{"raw":"id=7"}', "": '{"raw":""}', "null": None}
     assert evaluated(spark, json_or_raw("text"), [*expected, None]) == [*expected.values(), None]

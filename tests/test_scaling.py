@@ -15,7 +15,7 @@ from starwake.plans.backlog import pending_events
 from starwake.plans.checks import validate_incremental_load
 from starwake.plans.messages import distinct_messages
 from starwake.plans.reports import Filters, filtered_facts, sales_kpis
-from starwake.plans.state import current_rows
+from starwake.plans.state import current_rows, latest_events
 from starwake.sources.scratch import materialize
 from starwake.sources.store import Store
 from starwake.sources.tables import ParquetFolder
@@ -97,3 +97,8 @@ def test_compacted_facts_are_read_by_year_and_validated_without_a_shuffle(sessio
     assert "Exchange" not in plan and "GreaterThanOrEqual(order_date" in plan
     assert re.search(r"PartitionFilters: \[[^]]*order_month#\d+ >= 202401", plan)
     assert "hashpartitioning(order_id" not in plan_of(validate_incremental_load(warehouse.snapshot()))
+
+
+def test_the_latest_events_are_sorted_by_a_number_first(session, folders):
+    plan = plan_of(latest_events(ParquetFolder(session, folders["tangled"]).read(CDC_EVENTS)))
+    assert re.findall(r"Sort \[(\w+)#", plan) == ["id_number", "id_number"]
